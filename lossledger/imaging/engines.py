@@ -1,0 +1,92 @@
+"""Recognisers with OCR settings: Tesseract, and a plain stand-in for machines without it."""
+
+from __future__ import annotations
+
+import shutil
+import subprocess
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from lossledger.imaging import stamps
+
+Recognizer = Callable[[np.ndarray], str]
+
+# Tesseract's page segmentation modes that suit date stamps.
+UNIFORM_BLOCK, SINGLE_LINE, SPARSE_TEXT, SPARSE_TEXT_WITH_ORIENTATION = 6, 7, 11, 12
+# The characters of dates and clock times.
+WHITELIST = "0123456789.:-/"
+
+
+@dataclass(frozen=True)
+class OcrSettings:
+    """A page segmentation mode, and whether to allow only the characters of dates.
+
+    The whitelist is off by default, since it also turns letters next to a date into digits.
+    """
+
+    psm: int = SPARSE_TEXT
+    whitelist: bool = False
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.psm <= 13:
+            raise ValueError(f"page segmentation mode {self.psm} is not between 0 and 13")
+
+
+@dataclass(frozen=True)
+class Tesseract:
+    """The ``tesseract`` program, which must be installed on every executor."""
+
+    settings: OcrSettings = OcrSettings()
+    program: str = "tesseract"
+    timeout_seconds: float = 120
+
+    def __call__(self, picture: np.ndarray) -> str:
+        height, width, channels = picture.shape
+        portable_map = f"P{5 if channels == 1 else 6}\n{width} {height}\n255\n".encode() + picture[..., ::-1].tobytes()
+        command = [self.program, "stdin", "stdout", "--psm", str(self.settings.psm)]
+        if self.settings.whitelist:
+            command += ["-c", f"tessedit_char_whitelist={WHITELIST}"]
+        done = subprocess.run(command, input=portable_map, capture_output=True, check=True, timeout=self.timeout_seconds)
+        return done.stdout.decode(errors="replace")
+
+
+@dataclass(frozen=True)
+class GlyphMatcher:
+    """Reads one line in the stamp font by template matching. It knows no other font.
+
+    The sparse modes search the whole picture; the others look only where stamps usually are.
+    With the whitelist, an unknown shape is read as the nearest glyph instead of ``?``.
+    """
+
+    settings: OcrSettings = OcrSettings()
+
+    def __call__(self, picture: np.ndarray) -> str:
+        line_width = stamps.CELLS * stamps.CELL_PITCH
+        ink = np.pad(stamps.dark_pixels(picture), ((0, stamps.CELL_HEIGHT), (0, line_width + stamps.CELL_WIDTH)))
+        shapes = np.einsum("yxij,ij->yx", sliding_window_view(ink, stamps.PIXEL_BITS.shape), stamps.PIXEL_BITS)
+        glyphs = np.array(list(stamps.GLYPHS.values()))
+
+        top, left = stamps.STAMP_TOP, stamps.STAMP_LEFT
+        if self.settings.psm in (SPARSE_TEXT, SPARSE_TEXT_WITH_ORIENTATION):
+            known_ink = np.isin(shapes, glyphs) * np.bitwise_count(shapes)
+            per_line = sliding_window_view(known_ink, line_width, axis=1)[..., :: stamps.CELL_PITCH].sum(axis=2)
+            top, left = np.unravel_index(per_line.argmax(), per_line.shape)
+
+        differences = np.bitwise_count(shapes[top, left : left + line_width : stamps.CELL_PITCH, np.newaxis] ^ glyphs)
+        nearest = np.array(list(stamps.GLYPHS))[differences.argmin(axis=1)]
+        return "".join(np.where(self.settings.whitelist | (differences.min(axis=1) == 0), nearest, "?"))
+
+
+ENGINES = {"tesseract": Tesseract, "glyphs": GlyphMatcher}
+
+
+def choose_engine(name: str) -> str:
+    """Check an engine's name. ``auto`` is Tesseract where it is installed, else ``glyphs``."""
+    if name == "auto":
+        return "tesseract" if shutil.which(Tesseract.program) else "glyphs"
+    if name not in ENGINES:
+        raise ValueError(f"unknown OCR engine {name!r}; choose auto, {' or '.join(ENGINES)}")
+    return name

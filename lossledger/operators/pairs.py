@@ -1,0 +1,157 @@
+"""Pictures and models that belong together, found without comparing everything with everything."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossledger.operators.analytics import count_units
+from lossledger.operators.images import map_pictures, picture_digest
+from lossledger.operators.skew import hash_bucket, lookup, top_per_group
+from lossledger.sources.storage import stage
+
+# A large group is cut into tiles of about this many members, and tasks work on pairs of tiles.
+TILE_SIZE = 256
+
+# Two pictures at the greatest allowed distance share each band with at least this probability,
+# so they share none of the bands with a probability below 0.03%.
+BANDS = 16
+BAND_HIT_RATE = 0.4
+MAX_BAND_BITS = 256
+
+
+def reposted_pictures(pictures: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each picture that has exact copies, with its group and the units logged on both."""
+    digests = map_pictures(pictures, lambda picture: [] if picture is None else [(picture_digest(picture),)], "digest binary")
+    logged = count_units(facts, F.col("source_link_final").alias("url"))
+    members = stage(digests.join(logged, "url", "left").fillna({"units": 0}), "digests")
+    groups = members.groupBy("digest").agg(
+        F.min("url").alias("first_url"), F.count("*").alias("copies"), F.sum("units").alias("group_units")
+    )
+    return lookup(members, groups.where(F.col("copies") > 1), "digest", "inner").select(
+        "url", "first_url", "copies", "units", "group_units"
+    )
+
+
+def similar_pictures(pictures: DataFrame, max_distance: float, seed: int = 1) -> DataFrame:
+    """Pairs of equally sized pictures whose channel values differ by ``max_distance`` on average.
+
+    A signature bit says whether a random channel value exceeds a random threshold. Two pictures at
+    distance ``d`` disagree on a bit with probability ``d / 255`` whatever they show, which fixes
+    how many bits a band may hold. Only pictures that share a band are compared, exactly. Copies
+    are folded into one picture for the search and named again only in the result.
+    """
+    agreement = 1 - min(max_distance / 255, 1 - 1e-9)
+    bits = min(int(math.log(BAND_HIT_RATE, agreement)), MAX_BAND_BITS) if agreement < 1 else MAX_BAND_BITS
+    random = np.random.default_rng(seed)
+    places, thresholds = random.random((BANDS, bits)), random.integers(0, 255, (BANDS, bits))
+
+    def sign(picture: np.ndarray | None) -> Iterator[tuple]:
+        if picture is not None:
+            values = picture.reshape(-1)
+            bands = np.packbits(values[(places * values.size).astype(int)] > thresholds, axis=1)
+            yield picture_digest(picture), str(picture.shape), [band.tobytes() for band in bands], values.tobytes()
+
+    signed = stage(
+        map_pictures(pictures, sign, "digest binary, shape string, bands array<binary>, pixels binary"), "signatures"
+    )
+    originals = signed.groupBy("digest", "shape", "bands").agg(F.min("url").alias("url"))
+    buckets = originals.select("url", "shape", F.posexplode("bands")).select(
+        F.struct("shape", "pos", "col").alias("bucket"), "url"
+    )
+    candidates = _pairs_within(_tiles(buckets, "bucket", "url"), "bucket").select("a", "b").distinct()
+    for side in "ab":
+        content = signed.select("url", "digest", "pixels").toDF(side, f"digest_{side}", f"pixels_{side}")
+        candidates = lookup(candidates, content, side, "inner")
+    distance = F.pandas_udf(_mean_distances, "double")("pixels_a", "pixels_b")
+    measured = stage(candidates.select("digest_a", "digest_b", distance.alias("distance")), "distances")
+
+    copies = _tiles(signed, "digest", "url")
+    near = measured.where(F.col("distance") <= max_distance)
+    for side in "ab":
+        near = near.join(copies.toDF(f"digest_{side}", f"tile_{side}", f"members_{side}"), f"digest_{side}")
+    equal = _pairs_within(copies, "digest").select("a", "b", F.lit(0.0).alias("distance"))
+    return _member_pairs(near).select("a", "b", "distance").union(equal).toDF("url_a", "url_b", "distance")
+
+
+def shared_evidence(facts: DataFrame, min_links: int) -> DataFrame:
+    """Pairs of models shown together on at least ``min_links`` links, with their Jaccard index.
+
+    A collage of thousands of models would pair them all. But each model can set aside its
+    ``min_links - 1`` most crowded links: a pair with enough links in common still meets on one that
+    neither has set aside. Only those pairs are formed, and the links set aside are then looked up
+    for them, so the counts are exact.
+    """
+    if min_links < 1:
+        raise ValueError("min_links must be at least 1")
+    shown = stage(facts.select("source_link_final", "equipment_type").toDF("link", "model").dropna().distinct(), "shown")
+    crowds = shown.groupBy("link").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    shared = stage(lookup(shown, crowds, "link", "inner"), "shared")
+    aside = stage(top_per_group(shared, ["model"], [F.desc("crowd"), "link"], min_links - 1), "aside")
+
+    meetings = _pairs_within(_tiles(shared.join(aside, ["link", "model"], "left_anti"), "link", "model"), "link")
+    candidates = meetings.groupBy("a", "b").agg(F.count("*").alias("shared_links"))
+
+    aside_lists = aside.groupBy("model").agg(F.collect_list("link").alias("links"))
+    crowded = candidates
+    for side in "ab":
+        crowded = lookup(crowded, aside_lists.toDF(side, f"aside_{side}"), side, "inner")
+    crowded = crowded.select("a", "b", F.explode(F.array_union("aside_a", "aside_b")).alias("link"))
+    for side in "ab":
+        crowded = crowded.join(shared.select("link", F.col("model").alias(side)), ["link", side], "left_semi")
+
+    pairs = (
+        candidates.union(crowded.select("a", "b", F.lit(1)))
+        .groupBy("a", "b")
+        .agg(F.sum("shared_links").alias("shared_links"))
+        .where(F.col("shared_links") >= min_links)
+    )
+    for side in "ab":
+        pairs = lookup(pairs, shown.groupBy("model").count().toDF(side, f"links_{side}"), side)
+    either = F.col("links_a") + F.col("links_b") - F.col("shared_links")
+    return pairs.withColumnsRenamed({"a": "model_a", "b": "model_b"}).select(
+        "model_a", "model_b", "shared_links", "links_a", "links_b", (F.col("shared_links") / either).alias("jaccard")
+    )
+
+
+def _tiles(rows: DataFrame, group: str, member: str) -> DataFrame:
+    """Each group's distinct members, dealt into as many ``tile`` lists as keep them short."""
+    counts = rows.groupBy(group).agg(F.ceil(F.count("*") / TILE_SIZE).alias("tiles")).where(F.col("tiles") > 1)
+    tile = hash_bucket(member, buckets=F.coalesce("tiles", F.lit(1))).alias("tile")
+    return stage(lookup(rows, counts, group).groupBy(group, tile).agg(F.collect_list(member).alias("members")), "tiles")
+
+
+def _pairs_within(tiles: DataFrame, group: str) -> DataFrame:
+    """The members that meet in a group of :func:`_tiles`."""
+    met = tiles.toDF(group, "tile_a", "members_a").join(tiles.toDF(group, "tile_b", "members_b"), group)
+    same_tile = (F.col("tile_a") == F.col("tile_b")) & (F.size("members_a") > 1)
+    return _member_pairs(met.where((F.col("tile_a") < F.col("tile_b")) | same_tile))
+
+
+def _member_pairs(tile_pairs: DataFrame) -> DataFrame:
+    """Unfold pairs of tiles into members ``a`` < ``b``, after dealing them out to all tasks.
+
+    The number of partitions is fixed, or Spark would merge them by their small size beforehand.
+    """
+    partitions = int(tile_pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first_a, first_b = F.array_min("members_a"), F.array_min("members_b")
+    return (
+        tile_pairs.repartition(partitions, first_a, first_b)
+        .withColumn("two_tiles", first_a != first_b)
+        .withColumn("one", F.explode("members_a"))
+        .withColumn("other", F.explode("members_b"))
+        .where(F.col("two_tiles") | (F.col("one") < F.col("other")))
+        .withColumns({"a": F.least("one", "other"), "b": F.greatest("one", "other")})
+    )
+
+
+def _mean_distances(first: pd.Series, second: pd.Series) -> pd.Series:
+    def distance(a: bytes, b: bytes) -> float:
+        return np.abs(np.frombuffer(a, np.uint8).astype(np.int16) - np.frombuffer(b, np.uint8)).mean()
+
+    return pd.Series(list(map(distance, first, second)), dtype="float64")

@@ -1,0 +1,139 @@
+"""Folders on the cluster's shared file system: scratch space, staged results and job outputs."""
+
+from __future__ import annotations
+
+import posixpath
+import tempfile
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_COMMIT_MARKER = "_COMMITTED"
+
+
+class FileSystem:
+    """The few Hadoop file system calls that the sinks need, for any scheme Spark can write to."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if the folder does not exist."""
+        if not self.exists(folder):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def mark_committed(self, folder: str) -> None:
+        """Record that a folder is complete. Creating one file is atomic on every store."""
+        self._fs.createNewFile(self._path(folder, _COMMIT_MARKER))
+
+    def is_committed(self, folder: str) -> bool:
+        return self.exists(posixpath.join(folder, _COMMIT_MARKER))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that must be free."""
+        self.make_folder(posixpath.dirname(target))
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def make_temporary_folder(self, parent: str, label: str) -> str:
+        """Make a folder with a new, unique name that is removed when the application ends."""
+        folder = self._fs.makeQualified(self._path(parent, unique_name(f"lossledger-{label}")))
+        self._fs.mkdirs(folder)
+        self._fs.deleteOnExit(folder)
+        return folder.toString()
+
+
+def unique_name(label: str) -> str:
+    """A file name that no other run has used."""
+    return f"{label}-{uuid.uuid4().hex}"
+
+
+def table_path(root: str, table: str) -> str:
+    """Where a table lies under a folder. It may be one Parquet file or a folder of them."""
+    return posixpath.join(root, f"{table}.parquet")
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate results. Only a local session may leave it unset."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    spark.sparkContext.setCheckpointDir(Path(tempfile.mkdtemp(prefix="lossledger-")).as_uri())
+    return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new shared folder that lives as long as the application."""
+    root = checkpoint_root(spark)
+    return FileSystem(spark, root).make_temporary_folder(root, label)
+
+
+def stage(frame: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute a result once into the shared checkpoint folder and go on from the written table.
+
+    The lineage ends there, so a lost executor costs a re-read, and later steps get column
+    pruning and the table's true size for choosing their joins.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, label)
+    frame.write.mode("append").parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side and return their results in order."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
+def swap_in(files: FileSystem, written: str, target: str) -> None:
+    """Put a finished folder in place. What it replaces is kept beside it, under ``_replaced``."""
+    if files.exists(target):
+        folder, name = posixpath.split(target)
+        files.move(target, posixpath.join(folder, "_replaced", unique_name(name)))
+    files.move(written, target)
+
+
+class Output:
+    """A job's output folder; scratch space if the caller names none.
+
+    A rerun replaces each result, but only once the new one is complete, so a failed run leaves
+    the last good result in place.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
+        self.root = root or scratch_folder(spark, "output")
+
+    def folder(self, name: str, write: Callable[[str], None]) -> str:
+        """Publish under ``name`` whatever ``write`` puts at the path it is given."""
+        written = posixpath.join(self.root, "_writing", unique_name(name))
+        target = posixpath.join(self.root, name)
+        write(written)
+        swap_in(FileSystem(self.spark, self.root), written, target)
+        return target
+
+    def table(self, name: str, frame: DataFrame) -> DataFrame:
+        """Publish a Parquet table and return it as stored."""
+        path = self.folder(table_path("", name), frame.write.parquet)
+        return self.spark.read.schema(frame.schema).parquet(path)
