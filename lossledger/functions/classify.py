@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lossledger.functions.text import bind
+from lossledger.functions.columns import bind, reusable
 
 Rules = Sequence[tuple[Sequence[str], str]]
 
@@ -98,16 +98,19 @@ def first_rule(text: Column, rules: Rules) -> Column:
     )
 
 
+@reusable
 def producer(flag_address: Column | str) -> Column:
     """The country that a flag image stands for; ``''`` if unknown."""
     return F.coalesce(first_rule(F.lower(flag_address), PRODUCER_RULES), F.lit(""))
 
 
+@reusable
 def action(label: Column | str) -> Column:
     """The outcome that a label states, or the label itself if no rule knows it."""
     return F.coalesce(first_rule(F.lower(label), ACTION_RULES), label)
 
 
+@reusable
 def equipment_type(category: Column | str) -> Column:
     """The bucket of a category; null only for a null category."""
     fallback = F.when(F.isnotnull(category), DEFAULT_BUCKET)

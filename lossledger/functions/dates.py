@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lossledger.functions.text import bind
+from lossledger.functions.columns import bind
 
 CONFLICT_START = date(2022, 2, 24)
 DEFAULT_AS_OF = date(2022, 12, 31)
@@ -86,8 +86,7 @@ def stamp_readings(token: Column | str, window: DateWindow) -> Column:
         )
         return F.filter(F.transform(orders, read), lambda day: window.contains(day))
 
-    uniform = F.translate(token, STAMP_SEPARATORS, "-" * len(STAMP_SEPARATORS))
-    return bind(F.split(uniform, "-"), readings)
+    return bind(F.regexp_extract_all(token, F.lit(f"[^{re.escape(STAMP_SEPARATORS)}]+"), 0), readings)
 
 
 def stamp_date(token: Column | str, window: DateWindow) -> Column:

@@ -11,7 +11,8 @@ from html.entities import codepoint2name
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lossledger.functions.text import trim
+from lossledger.functions.columns import reusable
+from lossledger.functions.text import extract, trim
 
 _NAME_END = r"(?=[\s/>])"
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
@@ -65,37 +66,39 @@ def elements(markup: Column | str, name: str, having: str | None = None) -> Colu
 
 
 def first_element(markup: Column | str, name: str, depth: int = 4) -> Column:
-    """The first element ``name``, with up to ``depth`` levels of its own kind inside; else null."""
+    """The first element ``name``, with up to ``depth`` levels of its own kind inside; else ``''``."""
     flat = markup_until(rf"</?(?i:{name}){_NAME_END}")
     element = start_tag(name) + flat
     for _ in range(depth):
         element = rf"{start_tag(name)}{flat}(?:{element}(?:{end_tag(name)})?+{flat})*+"
-    return _first_match(markup, element)
+    return F.regexp_extract(markup, element, 0)
 
 
 def first_tag(markup: Column | str, name: str) -> Column:
-    """The first start tag ``name``; null if there is none."""
-    return _first_match(markup, start_tag(name))
+    """The first start tag ``name``; ``''`` if there is none."""
+    return F.regexp_extract(markup, start_tag(name), 0)
 
 
 def first_tag_with_id(markup: Column | str, element_id: str) -> Column:
-    """The first start tag, of any name, whose id is exactly ``element_id``; else null."""
+    """The first start tag, of any name, whose id is exactly ``element_id``; else ``''``."""
     exact = rf"\Q{element_id}\E"
     value = rf"""\s*+=\s*+(?:"{exact}"|'{exact}'|{exact}[\s>])"""
-    return _first_match(markup, rf"<[A-Za-z][^\s/>]*+(?={_up_to_attribute('id')}{value}){_TAG_REST}")
+    return F.regexp_extract(markup, rf"<[A-Za-z][^\s/>]*+(?={_up_to_attribute('id')}{value}){_TAG_REST}", 0)
 
 
 def attribute(element: Column | str, name: str) -> Column:
     """The decoded value of an attribute in an element's start tag; null if it is absent."""
     value = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+))?"""
-    return decode_entities(_first_match(element, rf"^<[^\s/>]++{_up_to_attribute(name)}{value}", 1))
+    return decode_entities(extract(element, rf"^<[^\s/>]++{_up_to_attribute(name)}{value}"))
 
 
+@reusable
 def link(element: Column | str, name: str) -> Column:
     """The address in an attribute such as ``href`` or ``src``, without padding."""
     return trim(attribute(element, name))
 
 
+@reusable
 def text(markup: Column | str) -> Column:
     """What a reader sees: tags removed with nothing in their place, then entities decoded."""
     return decode_entities(F.regexp_replace(markup, _ANY_TAG, ""))
@@ -123,8 +126,3 @@ def _numbered_character(name: Column) -> Column:
     # Surrogates and numbers beyond U+10FFFF name no character: they become U+FFFD.
     utf32 = F.regexp_replace(F.lpad(code, 8, "0"), "(?i)^(?:0000d[89a-f]..|(?!000|0010).+)", "0000fffd")
     return F.decode(F.unhex(utf32), "UTF-32")
-
-
-def _first_match(markup: Column | str, pattern: str, group: int = 0) -> Column:
-    """A group of the first match, or null. Unlike ``regexp_substr`` it reads its input once."""
-    return F.get(F.regexp_extract_all(markup, F.lit(pattern), group), 0)

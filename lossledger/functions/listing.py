@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lossledger.functions import html
-from lossledger.functions.text import bind, title_case, trim, without_apostrophes
+from lossledger.functions.columns import bind, reusable
+from lossledger.functions.text import extract, title_case, trim, without_apostrophes
 
 # One match per unit number in a label. It counts separators, so '1,2,3, sunk' has two.
 UNIT_NUMBER_PATTERN = r"(^[0-9]*[ ,])|([, ][0-9]*[ ,])"
@@ -21,16 +22,16 @@ UNIT_NUMBER_PATTERN = r"(^[0-9]*[ ,])|([, ][0-9]*[ ,])"
 _BLOCK_START = html.start_tag("h3|ul")
 _OWN_END = html.end_tag(r"\1")
 _BLOCK = html.start_tag("(h3|ul)") + html.markup_until(f"{_OWN_END}|{_BLOCK_START}") + f"(?:{_OWN_END})?"
-_CLOSED_BLOCK = rf"(?s)^<(..).*{_OWN_END}\z"
 _LOSS_LIST_OPENING = r"\p{IsWhite_Space}*+".join(map(html.start_tag, ("ul", "li", "img|span")))
 
-_CATEGORY_HEADING = r"^([^\n]*?)\([0-9][^\n]*of which"
+_CATEGORY_HEADING = r"^((?:[^\n(]++|\((?![0-9]))*+)\([0-9][^\n]*?of which"
 # 'Name - 9, of which: a: 5, b: 4' or 'Name (9, of which a: 5, b: 4)'.
 _STATED = r"([0-9]{1,18}), of which:?((?: [^\n]*)?)"
 _TOTALS_HEADING = rf"^([^\n]*?) (?:- {_STATED}|\({_STATED}\))\z"
 _MEASURE = r"^[^:]*+:\p{IsWhite_Space}*+[0-9]{1,18}\p{IsWhite_Space}*+\z"
 
 
+@reusable
 def blocks(page: Column | str) -> Column:
     """The markup of every visible heading and list, in document order.
 
@@ -46,7 +47,8 @@ def block_tag(block: Column) -> Column:
 
 def is_broken(block: Column) -> Column:
     """Whether another block, or the end of the page, came before the block's end tag."""
-    return ~block.rlike(_CLOSED_BLOCK)
+    ends = F.concat(F.substring(block, 2, 2), F.lit("<"), F.substring_index(block, "<", -1))
+    return ~ends.rlike(rf"^(..){_OWN_END}\z")
 
 
 def block_text(block: Column) -> Column:
@@ -54,9 +56,10 @@ def block_text(block: Column) -> Column:
     return F.when(~is_broken(block), trim(html.text(block)))
 
 
-def heading_text(block: Column) -> Column:
-    """The text of an unbroken heading; null for any other block."""
-    return F.when(block_tag(block) == "h3", block_text(block))
+@reusable
+def headings(page_blocks: Column | str) -> Column:
+    """For each block its text if it is an unbroken heading, and null otherwise."""
+    return F.transform(page_blocks, lambda block: F.when(block_tag(block) == "h3", block_text(block)))
 
 
 def is_loss_list(block: Column) -> Column:
@@ -66,8 +69,7 @@ def is_loss_list(block: Column) -> Column:
 
 def category_name(heading: Column) -> Column:
     """The category that a heading such as ``Tanks (4, of which ...)`` names; else null."""
-    name = F.regexp_extract(heading, _CATEGORY_HEADING, 1)
-    return F.when(heading.rlike(_CATEGORY_HEADING), without_apostrophes(title_case(trim(name))))
+    return without_apostrophes(title_case(trim(extract(heading, _CATEGORY_HEADING))))
 
 
 def stated_subject(heading: Column) -> Column:
@@ -98,21 +100,25 @@ def stated_totals(heading: Column) -> Column:
     return F.when(heading.rlike(_TOTALS_HEADING), F.map_from_entries(bind(pairs, without_repeats)))
 
 
+@reusable
 def items(loss_list: Column | str) -> Column:
     """The markup of a list's items."""
     return html.elements(loss_list, "li")
 
 
+@reusable
 def item_text(item: Column | str) -> Column:
     """An item's trimmed text, such as ``2 Model: (1 and 2, destroyed)``."""
     return trim(html.text(item))
 
 
+@reusable
 def flag_address(item: Column | str) -> Column:
     """The address of an item's first image; null if it has none."""
     return html.attribute(html.first_tag(item, "img"), "src")
 
 
+@reusable
 def model_name(text: Column | str) -> Column:
     """The title-cased name between an item's leading count and its first colon.
 
@@ -132,6 +138,7 @@ def stated_units(text: Column | str) -> Column:
     return F.regexp_extract(text, r"^[0-9]{1,9}(?![0-9])", 0).try_cast("bigint")
 
 
+@reusable
 def anchors(markup: Column | str) -> Column:
     """The markup of the anchors that lead somewhere."""
     return html.elements(markup, "a", having="href")

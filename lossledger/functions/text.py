@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,13 +9,9 @@ from pyspark.sql import functions as F
 WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F)
 
 
-def bind(value: Column | str, body: Callable[[Column], Column]) -> Column:
-    """Return ``body(value)``, evaluating ``value`` once however often ``body`` mentions it.
-
-    Spark copies an expression into every place that uses it, and shares the copies neither in
-    filters nor in lambdas. That matters when the expression runs a regular expression.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def extract(text: Column | str, pattern: str) -> Column:
+    """The group of a pattern anchored at the text's start. No match gives null, unlike an empty one."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
 def trim(text: Column | str) -> Column:

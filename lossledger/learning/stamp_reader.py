@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossledger.functions.dates import DateWindow
-from lossledger.functions.text import bind
+from lossledger.functions.columns import bind
 from lossledger.imaging.stamps import inked_shapes
 from lossledger.learning.classifier import FOLDS, fold_of
 from lossledger.operators.images import map_pictures, picture_digest

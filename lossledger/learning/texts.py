@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.functions.classify import OUTCOMES
-from lossledger.functions.text import bind, match_key
+from lossledger.functions.columns import bind
+from lossledger.functions.text import match_key
 from lossledger.learning.classifier import Classifier, fold_of
 
 GRAM_LENGTHS = (2, 3, 4)

@@ -20,7 +20,7 @@ from lossledger.operators.dating import DEFAULT_POST_HOST, Evidence
 from lossledger.operators.reconcile import CategoryKey, Provenance
 from lossledger.operators.report import expand_units
 from lossledger.operators.skew import lookup
-from lossledger.operators.star import entry_key, loss_key, named_facts
+from lossledger.operators.star import entry_key, logged_keys, loss_key, named_facts
 from lossledger.sources.schemas import CATEGORIES, FACTS, MODELS
 from lossledger.sources.storage import stage, together
 from lossledger.sources.warehouse import Warehouse
@@ -109,7 +109,7 @@ def _stage_with_log(records: DataFrame, warehouse: Warehouse, key: Callable[...,
     return together(
         warehouse.spark,
         lambda: stage(records.withColumn(name, key()), "records"),
-        lambda: stage(reconcile.logged(warehouse, key(), name), "logged-keys"),
+        lambda: stage(logged_keys(warehouse, name).select(name), "logged-keys"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lossledger.functions.classify import OUTCOMES
 from lossledger.functions.dates import DateWindow, day_literal
-from lossledger.functions.text import bind
+from lossledger.functions.columns import bind
 from lossledger.operators.skew import lookup, top_per_group
 from lossledger.operators.star import Star, with_category, with_model, with_producer, with_side
 

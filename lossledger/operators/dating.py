@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from lossledger.functions import classify, dates, html, listing
 from lossledger.functions.dates import DateWindow
-from lossledger.functions.text import bind, trim, without_white_space
+from lossledger.functions.columns import bind, reusable
+from lossledger.functions.text import trim, without_white_space
 from lossledger.operators.skew import lookup
 
 OCR_ATTEMPTS = 5
@@ -68,14 +69,7 @@ def post_timestamps(post_pages: DataFrame, host: str = DEFAULT_POST_HOST) -> Dat
 
     Quoted posts show their dates in the same way, but link to other paths.
     """
-
-    def link_to(path: Column) -> Column:
-        anchors = listing.anchors(html.visible("html"))
-        return F.get(F.filter(anchors, lambda anchor: html.attribute(anchor, "href") == path), 0)
-
-    own_link = bind(F.regexp_replace("url", rf"^https?://\Q{host}\E(?![^/?#])", ""), link_to)
-    stamp = trim(html.text(html.first_element(own_link, "span")))
-    return post_pages.withColumn("stamp_text", F.coalesce(stamp, F.lit("")))
+    return post_pages.withColumn("stamp_text", _own_timestamp(host))
 
 
 def post_dates(post_pages: DataFrame, window: DateWindow, host: str = DEFAULT_POST_HOST) -> DataFrame:
@@ -95,6 +89,7 @@ def picture_attempts(ocr_texts: DataFrame, link_headers: DataFrame) -> DataFrame
     return recognised.unionByName(headers)
 
 
+@reusable
 def attempt_date(window: DateWindow) -> Column:
     """The valid date that a row of :func:`picture_attempts` yields; null if it yields none."""
     from_header = window.keep(dates.header_date("recognized_text"))
@@ -102,6 +97,7 @@ def attempt_date(window: DateWindow) -> Column:
     return F.when(F.col("attempt") == HEADER_ATTEMPT, from_header).otherwise(from_stamp)
 
 
+@reusable
 def winning_attempt(last: int, day: str = "event_date") -> Column:
     """Aggregate a link's fetches to the struct ``(attempt, recognized_text, event_date)``.
 
@@ -155,6 +151,16 @@ def attach_dates(rows: DataFrame, link_dates: DataFrame) -> DataFrame:
     )
 
 
+@reusable
+def _own_timestamp(host: str) -> Column:
+    def link_to(path: Column) -> Column:
+        anchors = listing.anchors(html.visible("html"))
+        return F.get(F.filter(anchors, lambda anchor: html.attribute(anchor, "href") == path), 0)
+
+    own_link = bind(F.regexp_replace("url", rf"^https?://\Q{host}\E(?![^/?#])", ""), link_to)
+    return F.coalesce(trim(html.text(html.first_element(own_link, "span"))), F.lit(""))
+
+
 def _settle(attempts: DataFrame, last: int) -> DataFrame:
     """Pick each url's winning attempt. Text that cannot win, such as noise, is not shuffled."""
     can_win = F.col("event_date").isNotNull() | (F.col("attempt") == last)

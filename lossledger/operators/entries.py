@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossledger.functions import classify, html
+from lossledger.functions.columns import reusable
 from lossledger.operators.pages import LINK_POSITION, listed_links
 from lossledger.operators.skew import lookup
 
@@ -29,8 +30,7 @@ ENTRY_COLUMNS = (*LINK_POSITION, *ENTRY_FIELDS)
 
 def landing_images(landing_pages: DataFrame) -> DataFrame:
     """The ``main_image`` of every fetch of a landing page; null where the fetch shows none."""
-    tag = html.first_tag_with_id(html.visible("html"), MAIN_IMAGE_ID)
-    return landing_pages.select("url", "fetched_at", html.link(tag, "src").alias("main_image"))
+    return landing_pages.select("url", "fetched_at", _main_image("html").alias("main_image"))
 
 
 def landing_targets(landing_pages: DataFrame) -> DataFrame:
@@ -99,3 +99,8 @@ def extract_entries(pages: DataFrame, targets: DataFrame, rules: DataFrame) -> D
     listed = [name for name in ENTRY_COLUMNS if name != "link_final"]
     links = listed_links(pages).select("url", "fetched_at", *listed)
     return resolve_links(apply_corrections(links, rules), targets).select("url", "fetched_at", *ENTRY_COLUMNS)
+
+
+@reusable
+def _main_image(page: str) -> Column:
+    return html.link(html.first_tag_with_id(html.visible(page), MAIN_IMAGE_ID), "src")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.operators.skew import lookup, with_neighbours
-from lossledger.operators.star import Star, entry_key, loss_key, named_facts
+from lossledger.operators.star import Star, entry_key, keyed_facts, loss_key
 
 SECONDS_PER_DAY = 86_400
 
@@ -126,11 +126,10 @@ def current_totals(headlines: DataFrame) -> DataFrame:
 def logged_outcomes(star: Star) -> DataFrame:
     """The ``units`` of each loss, load time and outcome in the log."""
     return (
-        named_facts(star)
+        keyed_facts(star, "loss_key")
         .where(F.col("impact_type").isNotNull())
-        .groupBy(loss_key().alias("loss_key"), "loaded_at", "impact_type")
+        .groupBy("loss_key", "loaded_at", "impact_type")
         .agg(F.count("*").alias("units"))
-        .where(F.col("loss_key").isNotNull())
     )
 
 

@@ -6,10 +6,13 @@ Each step keeps the page's other columns, and Spark prunes those that a job does
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.functions import classify, html, listing
+from lossledger.functions.columns import bind
 
 ITEM_POSITION = ("page_id", "block_pos", "item_pos")
 LINK_POSITION = (*ITEM_POSITION, "link_pos")
@@ -32,50 +35,12 @@ def page_blocks(pages: DataFrame) -> DataFrame:
     )
 
 
-def with_headings(pages: DataFrame) -> DataFrame:
-    """Add the arrays ``blocks`` and ``headings``: each block's markup and, for a heading, text."""
-    return pages.withColumn("blocks", listing.blocks("html")).withColumn(
-        "headings", F.transform("blocks", listing.heading_text)
-    )
-
-
 def with_loss_lists(pages: DataFrame) -> DataFrame:
-    """Add ``blocks`` and ``lists``, the page's loss lists with the headings that govern them.
-
-    Owner headings cut the page into sections, so each block is visited once.
-    """
-    blocks, headings, categories, cuts = map(F.col, ("blocks", "headings", "categories", "cuts"))
-    owner_positions = F.array_compact(
-        F.transform(headings, lambda heading, pos: F.when(classify.owner(heading).isNotNull(), pos))
-    )
-
-    def describe(pos: Column, owner_pos: Column) -> Column:
-        behind = F.sequence(pos - 1, pos - CATEGORY_REACH)
-        category_pos = F.get(F.filter(behind, lambda at: F.get(categories, at).isNotNull()), 0)
-        return F.struct(
-            pos.alias("block_pos"),
-            owner_pos.alias("owner_pos"),
-            F.coalesce(classify.owner(F.get(headings, owner_pos)), F.lit("")).alias("country"),
-            category_pos.alias("category_pos"),
-            F.coalesce(F.get(categories, category_pos), F.lit("")).alias("category"),
-            F.get(blocks, pos).alias("list_markup"),
-        )
-
-    def section(start: Column, index: Column) -> Column:
-        stop = F.coalesce(F.get(cuts, index + 1), F.size(blocks))
-        found = F.filter(F.sequence(start, stop), lambda pos: listing.is_loss_list(F.get(blocks, pos)))
-        return F.transform(found, lambda pos: describe(pos, F.when(start >= 0, start)))
-
-    return (
-        with_headings(pages)
-        .withColumns(
-            {
-                "categories": F.transform(headings, listing.category_name),
-                "cuts": F.concat(F.array(F.lit(-1)), owner_positions),
-            }
-        )
-        .select(*pages.columns, "blocks", F.flatten(F.transform(cuts, section)).alias("lists"))
-    )
+    """Add the arrays ``blocks`` and ``lists``, the loss lists with the headings that govern them."""
+    outlined = pages
+    for step in _outline_steps():
+        outlined = outlined.withColumns(step)
+    return outlined.select(*pages.columns, "blocks", "lists")
 
 
 def loss_lists(pages: DataFrame) -> DataFrame:
@@ -122,7 +87,7 @@ def heading_totals(pages: DataFrame) -> DataFrame:
     """One row per figure that a heading states: ``block_pos``, ``subject``, ``measure``, ``n``."""
     kept = (*_page_columns(pages), "block_pos")
     heading = F.col("heading")
-    headings = F.transform(listing.blocks("html"), listing.heading_text)
+    headings = listing.headings(listing.blocks("html"))
     return (
         pages.select(*_page_columns(pages), F.posexplode(headings).alias("block_pos", "heading"))
         .where(heading.isNotNull())
@@ -141,10 +106,10 @@ def headlines(pages: DataFrame) -> DataFrame:
     def first_for(side: str) -> Column:
         return F.get(F.filter("found", lambda it: (it["country"] == side) & it["stated"].isNotNull()), 0)
 
-    owner_headings = F.filter("headings", lambda heading: classify.owner(heading).isNotNull())
+    headings = listing.headings(listing.blocks("html"))
+    owner_headings = F.filter(headings, lambda heading: classify.owner(heading).isNotNull())
     return (
-        with_headings(pages)
-        .withColumn("found", F.transform(owner_headings, headline))
+        pages.withColumn("found", F.transform(owner_headings, headline))
         .select(*_page_columns(pages), F.inline(F.array_compact(F.array(*map(first_for, classify.SIDES)))))
     )
 
@@ -158,5 +123,45 @@ def page_problems(pages: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _outline_steps() -> tuple[dict[str, Column], ...]:
+    """The arrays that lead from ``html`` to ``lists``; each step's are indexed by the next step.
+
+    Owner headings cut the page into sections, so each block is visited once.
+    """
+    blocks, headings, categories, cuts = map(F.col, ("blocks", "headings", "categories", "cuts"))
+    owner_positions = F.array_compact(
+        F.transform(headings, lambda heading, pos: F.when(classify.owner(heading).isNotNull(), pos))
+    )
+
+    def describe(pos: Column, owner_pos: Column, country: Column) -> Column:
+        behind = F.sequence(pos - 1, pos - CATEGORY_REACH)
+        category_pos = F.get(F.filter(behind, lambda at: F.get(categories, at).isNotNull()), 0)
+        return F.struct(
+            pos.alias("block_pos"),
+            F.when(owner_pos >= 0, owner_pos).alias("owner_pos"),
+            F.coalesce(country, F.lit("")).alias("country"),
+            category_pos.alias("category_pos"),
+            F.coalesce(F.get(categories, category_pos), F.lit("")).alias("category"),
+            F.get(blocks, pos).alias("list_markup"),
+        )
+
+    def section(start: Column, index: Column) -> Column:
+        stop = F.coalesce(F.get(cuts, index + 1), F.size(blocks))
+        found = F.filter(F.sequence(start, stop), lambda pos: listing.is_loss_list(F.get(blocks, pos)))
+        owner = classify.owner(F.get(headings, start))
+        return bind(owner, lambda country: F.transform(found, lambda pos: describe(pos, start, country)))
+
+    return (
+        {"blocks": listing.blocks("html")},
+        {"headings": listing.headings("blocks")},
+        {
+            "categories": F.transform(headings, listing.category_name),
+            "cuts": F.concat(F.array(F.lit(-1)), owner_positions),
+        },
+        {"lists": F.flatten(F.transform(cuts, section))},
+    )
+
+
 def _page_columns(pages: DataFrame) -> list[str]:
     return [name for name in pages.columns if name != "html"]

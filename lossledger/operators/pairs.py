@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lossledger.operators.analytics import count_units
 from lossledger.operators.images import map_pictures, picture_digest
-from lossledger.operators.skew import hash_bucket, lookup, top_per_group
+from lossledger.operators.skew import hash_bucket, lookup, shuffle_partitions, top_per_group
 from lossledger.sources.storage import stage
 
 # A large group is cut into tiles of about this many members, and tasks work on pairs of tiles.
@@ -138,10 +138,9 @@ def _member_pairs(tile_pairs: DataFrame) -> DataFrame:
 
     The number of partitions is fixed, or Spark would merge them by their small size beforehand.
     """
-    partitions = int(tile_pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first_a, first_b = F.array_min("members_a"), F.array_min("members_b")
     return (
-        tile_pairs.repartition(partitions, first_a, first_b)
+        tile_pairs.repartition(shuffle_partitions(tile_pairs), first_a, first_b)
         .withColumn("two_tiles", first_a != first_b)
         .withColumn("one", F.explode("members_a"))
         .withColumn("other", F.explode("members_b"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lossledger.functions import classify
 from lossledger.functions.text import match_key
 from lossledger.operators.skew import HASH_BUCKETS, hash_bucket, lookup
-from lossledger.operators.star import Star, entry_key, model_key, named_facts, named_models
+from lossledger.operators.star import Star, logged_keys, model_key, named_models
 
 SNAPSHOT_ORDER = ("fetched_at", "page_id")
 
@@ -136,11 +136,6 @@ def model_members(models: DataFrame, star: Star, key: CategoryKey) -> DataFrame:
     return with_new_ids(placed, "model_key", [star.models.select("id"), star.facts.select("equipment_type")])
 
 
-def logged(star: Star, key: Column, name: str) -> DataFrame:
-    """The distinct values of a key among the facts, as the column ``name``."""
-    return named_facts(star).select(key.alias(name)).distinct()
-
-
 def first_sightings(records: DataFrame, key: str, known: DataFrame, order: Sequence[str]) -> DataFrame:
     """The records of each key outside ``known``, from the first page or file that holds the key.
 
@@ -154,7 +149,7 @@ def first_sightings(records: DataFrame, key: str, known: DataFrame, order: Seque
 
 def new_entries(entries: DataFrame, star: Star) -> DataFrame:
     """The entries whose ``entry_key`` is not logged yet, each from its first snapshot."""
-    return first_sightings(entries, "entry_key", logged(star, entry_key(), "entry_key"), SNAPSHOT_ORDER)
+    return first_sightings(entries, "entry_key", logged_keys(star), SNAPSHOT_ORDER)
 
 
 def entry_reject_reason(has_model: Column) -> Column:

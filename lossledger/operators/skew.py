@@ -25,6 +25,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return hashed[0].join(hashed[1], ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a table of a few small files out to all cores before costly work on each row.
+
+    A table large enough to occupy the cluster by itself is returned without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, *keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's partition count, for a shuffle that must not be coalesced."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hash_bucket(*columns: Column | str, buckets: Column | int = HASH_BUCKETS) -> Column:
     """A salt that depends on values alone, so a retried task sends each row to the same place."""
     return F.pmod(F.xxhash64(*columns), F.lit(buckets))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.functions.text import match_key
+from lossledger.operators.skew import spread
 
 
 class Star(Protocol):
@@ -79,17 +80,29 @@ def named_facts(star: Star) -> DataFrame:
     )
 
 
-def logged_keys(star: Star) -> DataFrame:
-    """One row per logged ``entry_key``, with its ``units`` and when it was first loaded."""
-    return per_key(
-        named_facts(star),
-        entry_key().alias("entry_key"),
-        F.count("*").alias("units"),
-        F.min("loaded_at").alias("first_loaded_at"),
+def keyed_facts(star: Star, key: str) -> DataFrame:
+    """The facts that have a ``loss_key``, or an ``entry_key``, with that key as a column.
+
+    A key is its parts' keys put together, so each name is reduced once, in its dimension.
+    """
+    parts = {"loss_key": ["source_link_original"], "entry_key": ["source_link_original", "impact_type"]}[key]
+    names = {
+        "full_name": ("impacted_side_id", star.countries),
+        "c_eng_name": ("equipment_category", star.categories),
+        "series_number": ("equipment_type", star.models),
+    }
+    facts = spread(star.facts).dropna(subset=parts)
+    for name, (foreign_key, dimension) in names.items():
+        members = dimension.where(F.isnotnull(name)).select("id", match_key(name)).toDF(foreign_key, name)
+        facts = facts.join(members, foreign_key)
+    # concat_ws is never null, so Spark does not compute the key a second time to test for null.
+    return facts.withColumn(key, F.concat_ws("", *names, match_key(*parts))).drop(*names)
+
+
+def logged_keys(star: Star, key: str = "entry_key") -> DataFrame:
+    """One row per logged key, with its ``units`` and when it was first loaded."""
+    return (
+        keyed_facts(star, key)
+        .groupBy(key)
+        .agg(F.count("*").alias("units"), F.min("loaded_at").alias("first_loaded_at"))
     )
-
-
-def per_key(rows: DataFrame, key: Column, *aggregates: Column) -> DataFrame:
-    """Aggregate by a match key, leaving out the rows whose key is null."""
-    grouped = rows.groupBy(key).agg(*aggregates)
-    return grouped.where(grouped[0].isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lossledger.functions.classify import OUTCOMES
 from lossledger.functions.dates import DateWindow
 from lossledger.operators.skew import lookup
-from lossledger.operators.star import Star, entry_key, logged_keys, loss_key, named_facts, named_models, per_key
+from lossledger.operators.star import Star, entry_key, keyed_facts, logged_keys, loss_key, named_models
 from lossledger.sources.schemas import CATEGORIES, COUNTRIES, FACTS, MODELS
 
 
@@ -88,13 +88,9 @@ def match_key_collisions(entries: DataFrame, star: Star) -> DataFrame:
 
     Repeats are folded first, so a key's list holds only spellings of one and the same address.
     """
-
-    def pairs(rows: DataFrame, logged: bool) -> DataFrame:
-        return rows.select(entry_key().alias("entry_key"), "link_original", F.lit(logged).alias("logged"))
-
     return (
-        pairs(entries, False)
-        .union(pairs(named_facts(star), True).where(F.col("entry_key").isNotNull()))
+        entries.select(entry_key().alias("entry_key"), "link_original", F.lit(False).alias("logged"))
+        .union(keyed_facts(star, "entry_key").select("entry_key", "source_link_original", F.lit(True)))
         .groupBy("entry_key", "link_original")
         .agg(F.bool_or("logged").alias("logged"))
         .groupBy("entry_key")
@@ -109,13 +105,16 @@ def match_key_collisions(entries: DataFrame, star: Star) -> DataFrame:
 
 def compare_sources(entries: DataFrame, legacy_records: DataFrame, star: Star) -> DataFrame:
     """How many losses each combination of pages, legacy files and log knows."""
-    sources = {"pages": entries, "legacy": legacy_records, "log": named_facts(star)}
-    sightings = reduce(
-        DataFrame.union,
-        (rows.select(loss_key().alias("loss_key"), F.lit(name).alias("source")) for name, rows in sources.items()),
-    )
+    complete_records = legacy_records.dropna(subset=["country", "category", "model", "link_original"])
+    sources = {
+        "pages": entries.select(loss_key()),
+        "legacy": complete_records.select(loss_key()),
+        "log": keyed_facts(star, "loss_key").select("loss_key"),
+    }
     return (
-        per_key(sightings, F.col("loss_key"), *(F.count_if(F.col("source") == name).alias(name) for name in sources))
+        reduce(DataFrame.union, (keys.toDF("loss_key").withColumn("source", F.lit(name)) for name, keys in sources.items()))
+        .groupBy("loss_key")
+        .agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
         .groupBy(*((F.col(name) > 0).alias(f"in_{name}") for name in sources))
         .agg(F.count("*").alias("losses"), F.sum("legacy").alias("legacy_records"), F.sum("log").alias("logged_units"))
     )

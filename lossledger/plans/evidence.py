@@ -65,7 +65,7 @@ def dating_coverage(
 
 def picture_dates(spark: SparkSession, source: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Find and read the first numeric date in every recognised text."""
-    dated = dating.picture_dates(Archive(spark, source).table("ocr_texts"), DateWindow(as_of))
+    dated = dating.picture_dates(Archive(spark, source).ocr_texts(), DateWindow(as_of))
     return dated.select(*_FETCH, "token", "event_date").distinct()
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossledger.operators import history, pages
 from lossledger.operators.analytics import with_share
+from lossledger.operators.skew import spread
 from lossledger.plans.extraction import archived_entries
-from lossledger.sources.archive import Archive, spread
+from lossledger.sources.archive import Archive
 from lossledger.sources.batch_table import BatchTable
 from lossledger.sources.storage import Output, stage
 from lossledger.sources.warehouse import ParquetWarehouse

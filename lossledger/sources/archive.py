@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lossledger.operators.dating import Evidence
+from lossledger.operators.skew import spread
 from lossledger.sources.schemas import SCHEMAS
 from lossledger.sources.storage import table_path
 
@@ -16,17 +17,6 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(root, table))
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a table of a few small files out to all cores before costly work on each row.
-
-    A table large enough to occupy the cluster by itself is returned without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, *keys)
-
-
 @dataclass(frozen=True)
 class Archive:
     """Everything that was fetched or hand-written, as DataFrames."""
@@ -43,9 +33,12 @@ class Archive:
     def picture_files(self) -> DataFrame:
         return spread(self.table("picture_files"), "url")
 
+    def ocr_texts(self) -> DataFrame:
+        return spread(self.table("ocr_texts"))
+
     def picture_logs(self) -> tuple[DataFrame, DataFrame]:
         """The recognised texts and the file headers, which together date a picture."""
-        return self.table("ocr_texts"), self.table("link_headers")
+        return self.ocr_texts(), self.table("link_headers")
 
     def evidence(self) -> Evidence:
         return Evidence(*self.picture_logs(), self.table("post_pages"))

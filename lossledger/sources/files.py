@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lossledger.operators.skew import shuffle_partitions
 from lossledger.sources.storage import stage
 
 REPORT_SCHEMA = (
@@ -82,8 +83,11 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_reports(report: DataFrame, folder: str) -> None:
     """Write one ``;``-separated file per page, ``page_id=<id>/part-*.csv``, in row order."""
-    by_page = report.repartition("page_id").sortWithinPartitions("page_id", "row_index")
-    by_page.write.partitionBy("page_id").options(**_REPORT_DIALECT).csv(folder)
+    # The cost lies in the number of files, so Spark must not merge partitions by their size.
+    by_page = report.repartition(shuffle_partitions(report), "page_id").sortWithinPartitions("page_id", "row_index")
+    # Tasks move their own files into place; moving millions of them in the job's commit takes hours.
+    writer = by_page.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    writer.partitionBy("page_id").options(**_REPORT_DIALECT).csv(folder)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ from lossledger.functions.dates import DateWindow
 from lossledger.loading import load_entries
 from lossledger.operators import analytics, dating, entries, history, pages
 from lossledger.operators.reconcile import Provenance
-from lossledger.sources.archive import Archive, spread
+from lossledger.operators.skew import spread
+from lossledger.sources.archive import Archive
 from lossledger.sources.batch_table import BatchTable
 from lossledger.sources.storage import stage, together
 from lossledger.sources.warehouse import Warehouse
