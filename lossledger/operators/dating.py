@@ -79,14 +79,13 @@ def post_dates(post_pages: DataFrame, window: DateWindow, host: str = DEFAULT_PO
 
 
 def picture_attempts(ocr_texts: DataFrame, link_headers: DataFrame) -> DataFrame:
-    """Both picture logs as one, in which reading the header is the last attempt."""
-    recognised = ocr_texts.where(F.col("attempt").between(1, OCR_ATTEMPTS)).select(
-        "url", "attempt", "fetched_at", without_white_space("text").alias("recognized_text")
-    )
-    headers = link_headers.select(
-        "url", F.lit(HEADER_ATTEMPT).alias("attempt"), "fetched_at", F.col("last_modified").alias("recognized_text")
-    )
-    return recognised.unionByName(headers)
+    """Both picture logs as one, in which reading the header is the last attempt.
+
+    A recognition under any other number gets a null attempt: its picture is known, but not dated.
+    """
+    attempt = F.when(F.col("attempt").between(1, OCR_ATTEMPTS), F.col("attempt")).alias("attempt")
+    recognised = ocr_texts.select("url", attempt, "fetched_at", without_white_space("text").alias("recognized_text"))
+    return recognised.union(link_headers.select("url", F.lit(HEADER_ATTEMPT), "fetched_at", "last_modified"))
 
 
 @reusable
@@ -104,15 +103,15 @@ def winning_attempt(last: int, day: str = "event_date") -> Column:
     Only the latest fetch of each attempt counts, even if it failed. The lowest attempt with a
     date wins; if none has one, attempt ``last`` stands, with whatever text it read.
     """
-    fetch = F.struct("fetched_at", "attempt", "recognized_text", F.col(day).alias("event_date"))
-    latest = [F.max(F.when(F.col("attempt") == number, fetch)) for number in range(1, last + 1)]
-    dated = [F.when(candidate["event_date"].isNotNull(), candidate) for candidate in latest[:-1]]
-    winner = F.coalesce(*dated, latest[-1])
-    return F.struct(
-        F.coalesce(winner["attempt"], F.lit(last)).alias("attempt"),
-        winner["recognized_text"].alias("recognized_text"),
-        winner["event_date"].alias("event_date"),
-    )
+    fetch = F.struct("fetched_at", "recognized_text", F.col(day).alias("event_date"))
+
+    def candidate(number: int) -> Column:
+        latest = F.max(F.when(F.col("attempt") == number, fetch))
+        fields = (latest[name].alias(name) for name in ("recognized_text", "event_date"))
+        result = F.struct(F.lit(number).alias("attempt"), *fields)
+        return result if number == last else F.when(latest["event_date"].isNotNull(), result)
+
+    return F.coalesce(*map(candidate, range(1, last + 1)))
 
 
 def date_pictures(ocr_texts: DataFrame, link_headers: DataFrame, window: DateWindow) -> DataFrame:

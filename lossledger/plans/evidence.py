@@ -12,6 +12,7 @@ from lossledger.operators import dating, dating_audit
 from lossledger.operators.dating import DEFAULT_POST_HOST, Evidence
 from lossledger.operators.report import report_rows
 from lossledger.plans.extraction import archived_entries
+from lossledger.plans.history import newest_entries
 from lossledger.sources.archive import Archive
 from lossledger.sources.files import write_reports
 from lossledger.sources.storage import Output, stage
@@ -149,6 +150,18 @@ def spot_check_accuracy(spark: SparkSession, source: str, *, as_of: date = DEFAU
     return dating_audit.spot_check_accuracy(checked, date_pictures(spark, source, as_of=as_of))
 
 
+def estimate_missing_dates(
+    spark: SparkSession, source: str, *, as_of: date = DEFAULT_AS_OF, post_host: str = DEFAULT_POST_HOST
+) -> DataFrame:
+    """Estimate the dates of the listings' undated entries from their neighbours.
+
+    An item lists its losses roughly in the order in which they were found.
+    """
+    archive = Archive(spark, source)
+    link_dates = dating.date_evidence(archive.evidence(), DateWindow(as_of), post_host)
+    return dating_audit.estimate_missing_dates(dating.attach_dates(newest_entries(archive), link_dates))
+
+
 def _cited_link_dates(archive: Archive, as_of: date, post_host: str) -> DataFrame:
     link_dates = dating.date_evidence(archive.evidence(), DateWindow(as_of), post_host)
     return dating.attach_dates(dating.distinct_links(archived_entries(archive)), link_dates)
