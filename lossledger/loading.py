@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from lossledger.functions.dates import DateWindow, day_literal
 from lossledger.operators import dating, legacy, reconcile
 from lossledger.operators.dating import DEFAULT_POST_HOST, Evidence
-from lossledger.operators.reconcile import CategoryKey, Provenance
+from lossledger.operators.reconcile import CategoryKey, Provenance, by_exact_name, by_loose_name_and_bucket
 from lossledger.operators.report import expand_units
 from lossledger.operators.skew import lookup
-from lossledger.operators.star import entry_key, logged_keys, loss_key, named_facts
+from lossledger.operators.star import entry_key, loss_key, named_facts
 from lossledger.sources.schemas import CATEGORIES, FACTS, MODELS
-from lossledger.sources.storage import stage, together
+from lossledger.sources.storage import Scratch, stage, together
 from lossledger.sources.warehouse import Warehouse
 
 # Takes the name of a table of rejects, and its rows.
@@ -44,25 +44,32 @@ def load_entries(
     An entry is taken from the earliest fetch that shows it. A stream cannot wait for that one, so
     ``in_arrival_order`` takes it from the first page to arrive on which it can be stored.
     """
-    warehouse.recover()
-    entries, known = _stage_with_log(entries, warehouse, entry_key, "entry_key")
-    added = grow_dimensions(entries, warehouse, reconcile.by_exact_name, quarantine)
 
     def place(rows: DataFrame) -> DataFrame:
         reason = reconcile.entry_reject_reason(has_model=F.isnotnull("model_id"))
-        return reconcile.with_foreign_keys(rows, warehouse, reconcile.by_exact_name).withColumn("reason", reason)
-
-    if in_arrival_order:
-        new = reconcile.first_sightings(place(entries), "entry_key", known, ["reason", "page_id"])
-    else:
-        new = place(reconcile.first_sightings(entries, "entry_key", known, reconcile.SNAPSHOT_ORDER))
-    new = stage(new, "new-entries")
-    quarantine("rejected_entries", new.where(F.isnotnull("reason")).select(*entries.columns, "reason"))
+        return reconcile.with_foreign_keys(rows, warehouse, by_exact_name).withColumn("reason", reason)
 
-    storable = _storable(new, known, entry_key)
-    link_dates = dating.date_evidence(evidence.cited_by(new), window, post_host)
-    units = expand_units(dating.attach_dates(storable, link_dates))
-    return {**added, FACTS: warehouse.append(FACTS, reconcile.project_facts(units, provenance))}
+    warehouse.recover()
+    with Scratch(warehouse.spark, "load") as scratch:
+        entries = scratch.stage(entries.withColumn("entry_key", entry_key()), "entries")
+        added, known = together(
+            warehouse.spark,
+            lambda: _grow_dimensions(entries, warehouse, by_exact_name, quarantine, scratch),
+            partial(scratch.stage, reconcile.already_logged(entries, "entry_key", warehouse), "known"),
+        )
+        if in_arrival_order:
+            new = reconcile.first_sightings(place(entries), "entry_key", known, ["reason", "page_id"])
+        else:
+            new = place(reconcile.first_sightings(entries, "entry_key", known, reconcile.SNAPSHOT_ORDER))
+        new = scratch.stage(new, "new")
+        _, storable, link_dates = together(
+            warehouse.spark,
+            lambda: quarantine("rejected_entries", _rejects(new, entries)),
+            lambda: _not_logged_as_stored(new.where(F.isnull("reason")), "entry_key", entry_key, warehouse),
+            lambda: scratch.stage(dating.date_evidence(evidence.cited_by(new), window, post_host), "dates"),
+        )
+        facts = reconcile.project_facts(expand_units(dating.attach_dates(storable, link_dates)), provenance)
+        return {**added, FACTS: warehouse.append(FACTS, facts)}
 
 
 def load_legacy_records(
@@ -70,33 +77,44 @@ def load_legacy_records(
 ) -> dict[str, int]:
     """Log one fact, dated ``event_date``, per unseen legacy record. Returns the rows added."""
     warehouse.recover()
-    records, known = _stage_with_log(records, warehouse, loss_key, "loss_key")
-    added = grow_dimensions(records, warehouse, reconcile.by_loose_name_and_bucket, quarantine)
-
-    placed = reconcile.with_foreign_keys(records, warehouse, reconcile.by_loose_name_and_bucket)
-    placed = stage(placed.withColumn("reason", legacy.reject_reason()), "placed-records")
-    quarantine("rejected_records", placed.where(F.isnotnull("reason")).select(*records.columns, "reason"))
-
-    new = reconcile.first_sightings(placed.where(F.isnull("reason")), "loss_key", known, legacy.FILE_ORDER)
-    units = _storable(new, known, loss_key).withColumn("event_date", day_literal(event_date))
-    return {**added, FACTS: warehouse.append(FACTS, reconcile.project_facts(units, provenance))}
-
-
-def grow_dimensions(records: DataFrame, warehouse: Warehouse, key: CategoryKey, quarantine: Quarantine) -> dict[str, int]:
-    """Append the records' new categories and then their accepted new models."""
-    categories, found = reconcile.category_members(records, warehouse, key), reconcile.new_models(records, warehouse)
-    added_categories, found = together(
-        warehouse.spark, partial(warehouse.append, CATEGORIES, categories), partial(stage, found, "new-models")
-    )
-    refused = found.where(~F.col("accepted")).select(
-        "model_key", "category", "model", "producer", "records", F.lit("unknown_producer").alias("reason")
-    )
-    added_models, _ = together(
+    with Scratch(warehouse.spark, "load") as scratch:
+        records = scratch.stage(records.withColumn("loss_key", loss_key()), "records")
+        added, known = together(
+            warehouse.spark,
+            lambda: _grow_dimensions(records, warehouse, by_loose_name_and_bucket, quarantine, scratch),
+            partial(scratch.stage, reconcile.already_logged(records, "loss_key", warehouse), "known"),
+        )
+        placed = reconcile.with_foreign_keys(records, warehouse, by_loose_name_and_bucket)
+        placed = scratch.stage(placed.withColumn("reason", legacy.reject_reason()), "placed")
+        new = reconcile.first_sightings(placed.where(F.isnull("reason")), "loss_key", known, legacy.FILE_ORDER)
+        _, new = together(
+            warehouse.spark,
+            lambda: quarantine("rejected_records", _rejects(placed, records)),
+            partial(scratch.stage, new, "new"),
+        )
+        storable = _not_logged_as_stored(new, "loss_key", loss_key, warehouse)
+        facts = reconcile.project_facts(storable.withColumn("event_date", day_literal(event_date)), provenance)
+        return {**added, FACTS: warehouse.append(FACTS, facts)}
+
+
+def add_categories(entries: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """A load's first step alone: append the entries' new categories, and return them."""
+    members = stage(reconcile.category_members(entries, warehouse, by_exact_name), "new-categories")
+    warehouse.append(CATEGORIES, members)
+    return members
+
+
+def add_models(entries: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """A load's first two steps alone. Returns the new models, with an ``id`` if they were added."""
+    names = stage(entries.select("equipment_type", "category", "model", "producer").distinct(), "names")
+    _, found = together(
         warehouse.spark,
-        partial(warehouse.append, MODELS, reconcile.model_members(found, warehouse, key)),
-        partial(quarantine, "rejected_models", refused),
+        partial(add_categories, names, warehouse),
+        partial(stage, reconcile.new_models(names, warehouse), "new-models"),
     )
-    return {CATEGORIES: added_categories, MODELS: added_models}
+    members = stage(reconcile.model_members(found, warehouse, by_exact_name), "model-members")
+    warehouse.append(MODELS, members)
+    return found.join(members.select("model_key", "id"), "model_key", "left")
 
 
 def facts_of(warehouse: Warehouse, *loads: Provenance) -> DataFrame:
@@ -104,20 +122,38 @@ def facts_of(warehouse: Warehouse, *loads: Provenance) -> DataFrame:
     return named_facts(warehouse).where(F.col("loaded_at").isin([load.load_time() for load in loads]))
 
 
-def _stage_with_log(records: DataFrame, warehouse: Warehouse, key: Callable[..., Column], name: str) -> list[DataFrame]:
-    """The records with their key, and the keys in the log. Both are read several times."""
-    return together(
+def _grow_dimensions(
+    records: DataFrame, warehouse: Warehouse, key: CategoryKey, quarantine: Quarantine, scratch: Scratch
+) -> dict[str, int]:
+    """Append the records' new categories and then their accepted new models."""
+    categories, found = together(
         warehouse.spark,
-        lambda: stage(records.withColumn(name, key()), "records"),
-        lambda: stage(logged_keys(warehouse, name).select(name), "logged-keys"),
+        partial(warehouse.append, CATEGORIES, reconcile.category_members(records, warehouse, key)),
+        partial(scratch.stage, reconcile.new_models(records, warehouse), "models"),
     )
+    refused = found.where(~F.col("accepted")).select("model_key", "category", "model", "producer", "records")
+    models, _ = together(
+        warehouse.spark,
+        partial(warehouse.append, MODELS, reconcile.model_members(found, warehouse, key)),
+        partial(quarantine, "rejected_models", refused.withColumn("reason", F.lit("unknown_producer"))),
+    )
+    return {CATEGORIES: categories, MODELS: models}
+
+
+def _rejects(placed: DataFrame, records: DataFrame) -> DataFrame:
+    return placed.where(F.isnotnull("reason")).select(*records.columns, "reason")
 
 
-def _storable(new: DataFrame, known: DataFrame, key: Callable[..., Column]) -> DataFrame:
-    """The new records without a reject reason, less any that is logged under another key.
+def _not_logged_as_stored(new: DataFrame, name: str, key: Callable[[str], Column], warehouse: Warehouse) -> DataFrame:
+    """The new records, less any that is already logged under the key that its facts would get.
 
     Keys have no separators, so the model 'T-1 Ukraine' with no producer is the stored 'T-1' from
-    Ukraine. Its facts then carry another key than its records, and would be added by every load.
+    Ukraine. Its facts then carry another key than its records, and every load would add them again.
+    This is rare, and the log is read again only if it happens.
     """
-    accepted = new.where(F.isnull("reason")).withColumn("stored_key", key("stored_model"))
-    return lookup(accepted, known.toDF("stored_key"), "stored_key", "left_anti")
+    renamed = new.where((F.col("model") != F.col("stored_model")) & (F.col(name) != key("stored_model")))
+    if renamed.count() == 0:
+        return new
+    as_stored = {name: key("stored_model")}
+    logged = reconcile.already_logged(renamed.withColumns(as_stored), name, warehouse)
+    return lookup(new.withColumns(as_stored), logged, name, "left_anti")

@@ -10,7 +10,7 @@ from lossledger.functions.dates import DateWindow
 from lossledger.operators import dating
 from lossledger.operators.dating import HEADER_ATTEMPT, OCR_ATTEMPTS, POST_ATTEMPTS, Evidence
 from lossledger.operators.pages import ITEM_POSITION, LINK_POSITION
-from lossledger.operators.skew import lookup, top_per_group
+from lossledger.operators.skew import top_per_group
 
 
 def dating_coverage(link_dates: DataFrame) -> DataFrame:
@@ -128,12 +128,15 @@ def redate(ocr_texts: DataFrame, link_headers: DataFrame, old: DateWindow, new:
     )
 
 
-def evidence_backlog(entries: DataFrame, link_dates: DataFrame, evidence: Evidence) -> DataFrame:
-    """The next ``task`` for every address that undated entries wait on, with their units."""
+def evidence_backlog(citations: DataFrame, link_dates: DataFrame, evidence: Evidence) -> DataFrame:
+    """The next ``task`` for every address that undated entries wait on.
+
+    ``citations`` has each ``link_original`` with its ``link_final``, ``entries`` and ``units``.
+    """
     unresolved, post = F.col("unresolved"), classify.is_post("url")
-    waiting = entries.groupBy(
+    waiting = citations.groupBy(
         F.coalesce("link_final", "link_original").alias("url"), F.col("link_final").isNull().alias("unresolved")
-    ).agg(F.count("*").alias("entries"), F.sum("unit_count").alias("units"))
+    ).agg(F.sum("entries").alias("entries"), F.sum("units").alias("units"))
 
     pictures = dating.picture_attempts(evidence.ocr_texts, evidence.link_headers).where(~post)
     posts = evidence.post_pages.where(post & F.col("attempt").between(1, POST_ATTEMPTS))
@@ -170,14 +173,10 @@ def limit_links(entries: DataFrame, k: int) -> DataFrame:
 
 def spot_check_sample(picture_dates: DataFrame, size: int, seed: str) -> DataFrame:
     """A repeatable random sample of the pictures dated by their stamp; a larger one only adds."""
-    drawn = (
-        picture_dates.where(F.col("date_source") == "picture")
-        .withColumn("draw", F.sha2(F.concat(F.lit(f"{seed}:"), "url"), 256))
-        .orderBy("draw")
-        .limit(size)
-    )
-    position = F.row_number().over(Window.partitionBy("date_source").orderBy("draw"))
-    return drawn.select("url", position.alias("position"), "attempt", "recognized_text", "event_date")
+    stamped = picture_dates.where(F.col("date_source") == "picture")
+    lots = stamped.withColumn("lot", F.sha2(F.concat(F.lit(f"{seed}:"), "url"), 256))
+    drawn = top_per_group(lots, ["date_source"], ["lot"], size)
+    return drawn.select("url", "position", "attempt", "recognized_text", "event_date")
 
 
 def verdict_counts() -> list[Column]:

@@ -26,6 +26,7 @@ ENTRY_FIELDS = (
     "country",
 )
 ENTRY_COLUMNS = (*LINK_POSITION, *ENTRY_FIELDS)
+_SNAPSHOT_ENTRY_COLUMNS = ("url", "fetched_at", *ENTRY_COLUMNS)
 
 
 def landing_images(landing_pages: DataFrame) -> DataFrame:
@@ -53,52 +54,63 @@ def resolve_links(links: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def mark_corrections(links: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``effect``, ``rule_id`` and ``new_label``, which are null where no rule applies.
+def drop_known_errors(links: DataFrame, rules: DataFrame) -> DataFrame:
+    """Remove every link that a drop rule matches."""
+    return _match(links, rules, "drop").where(F.isnull("rule_id")).select(*links.columns)
 
-    A drop rule takes every entry it matches, a patch rule only its first on each page. Rules are
-    reduced to the oldest per target beforehand, so repeated rules never multiply entries.
-    """
-    folded = {"_model": F.lower("model"), "_label": F.lower("action_label")}
-    target = ["link_original", "category", "_model", "country"]
-    rules = rules.withColumns(folded)
-    drops = rules.where(F.col("kind") == "drop").groupBy(*target).agg(F.min("rule_id").alias("_drop"))
-    patches = (
-        rules.where((F.col("kind") == "patch") & F.col("new_label").isNotNull())
-        .groupBy(*target, "_label")
-        .agg(F.min("rule_id").alias("_patch"), F.min_by("new_label", "rule_id").alias("_new_label"))
-    )
-    matched = lookup(lookup(links.withColumns(folded), drops, target), patches, [*target, "_label"])
-
-    on_page = Window.partitionBy("page_id", "_patch").orderBy(*LINK_POSITION[1:])
-    dropped = F.col("_drop").isNotNull()
-    patched = ~dropped & F.col("_patch").isNotNull() & (F.col("_occurrence") == 1)
-    return matched.withColumn("_occurrence", F.row_number().over(on_page)).select(
-        *links.columns,
-        F.when(dropped, "drop").when(patched, "patch").alias("effect"),
-        F.coalesce("_drop", F.when(patched, F.col("_patch"))).alias("rule_id"),
-        F.when(patched, F.col("_new_label")).alias("new_label"),
-    )
+
+def patch_known_errors(links: DataFrame, rules: DataFrame) -> DataFrame:
+    """Relabel each patch rule's first match on every page. Outcome and unit count stay."""
+    label = F.coalesce(F.when(_is_first_match(), F.col("new_label")), "action_label")
+    return _match(links, rules, "patch").withColumn("action_label", label).select(*links.columns)
 
 
-def apply_corrections(links: DataFrame, rules: DataFrame) -> DataFrame:
-    """Remove dropped entries and relabel patched ones, which keep their outcome and unit count."""
+def corrections(links: DataFrame, rules: DataFrame) -> DataFrame:
+    """The links that the rules drop or relabel, with the ``effect``, ``rule_id`` and ``new_label``."""
+    dropped = F.isnotnull("drop_rule")
+    matched = _match(_match(links, rules, "drop").withColumnRenamed("rule_id", "drop_rule"), rules, "patch")
     return (
-        mark_corrections(links, rules)
-        .where(~F.col("effect").eqNullSafe("drop"))
-        .withColumn("action_label", F.coalesce("new_label", "action_label"))
-        .drop("effect", "rule_id", "new_label")
+        matched.where(dropped | F.isnotnull("rule_id"))
+        .withColumn("first_match", _is_first_match())
+        .where(dropped | F.col("first_match"))
+        .select(
+            *links.columns,
+            F.when(dropped, "drop").otherwise("patch").alias("effect"),
+            F.coalesce("drop_rule", "rule_id").alias("rule_id"),
+            F.when(~dropped, F.col("new_label")).alias("new_label"),
+        )
     )
 
 
-def extract_entries(pages: DataFrame, targets: DataFrame, rules: DataFrame) -> DataFrame:
-    """The corrected, resolved entries of every page, with the page's ``url`` and ``fetched_at``.
+def corrected_links(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """The pages' entries but for ``link_final``, each with its page's ``url`` and ``fetched_at``."""
+    listed = [name for name in _SNAPSHOT_ENTRY_COLUMNS if name != "link_final"]
+    return patch_known_errors(drop_known_errors(listed_links(pages).select(*listed), rules), rules)
+
+
+def resolve_entries(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """Complete :func:`corrected_links` to entries, given the :func:`landing_targets`."""
+    return resolve_links(links, targets).select(*_SNAPSHOT_ENTRY_COLUMNS)
+
+
+def _match(links: DataFrame, rules: DataFrame, kind: str) -> DataFrame:
+    """Add the ``rule_id`` of the oldest matching rule of a kind, and a patch's ``new_label``.
 
-    ``targets`` is the result of :func:`landing_targets`.
+    Rules are reduced to one per target first, so repeated rules never multiply links.
     """
-    listed = [name for name in ENTRY_COLUMNS if name != "link_final"]
-    links = listed_links(pages).select("url", "fetched_at", *listed)
-    return resolve_links(apply_corrections(links, rules), targets).select("url", "fetched_at", *ENTRY_COLUMNS)
+    folded = {"_model": F.lower("model")}
+    oldest = [F.min("rule_id").alias("rule_id")]
+    rules = rules.where(F.col("kind") == kind)
+    if kind == "patch":
+        folded["_label"] = F.lower("action_label")
+        oldest.append(F.min_by("new_label", "rule_id").alias("new_label"))
+        rules = rules.where(F.isnotnull("new_label"))
+    target = ["link_original", "category", "country", *folded]
+    return lookup(links.withColumns(folded), rules.withColumns(folded).groupBy(*target).agg(*oldest), target)
+
+
+def _is_first_match() -> Column:
+    return F.row_number().over(Window.partitionBy("page_id", "rule_id").orderBy(*LINK_POSITION[1:])) == 1
 
 
 @reusable

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lossledger.functions import classify
 from lossledger.functions.text import match_key
-from lossledger.operators.skew import lookup
+from lossledger.operators.skew import lookup, shuffle_partitions
 from lossledger.sources.storage import stage
 
 
@@ -62,12 +62,7 @@ def evidence_clusters(landing_images: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def model_name_families(entries: DataFrame, models: DataFrame) -> DataFrame:
-    """Every model name's key, with the family it reaches by slips of one non-digit character.
-
-    A key is filed under each pattern made by putting ``*`` for one of its non-digits or between
-    two characters. Keys under the same pattern are one slip apart, and linking each to the
-    smallest connects them all. Patterns are shuffled as digests, whatever the names' length.
-    """
+    """Every model name's key, with the family it reaches by slips of one non-digit character."""
     key = F.col("name_key")
     names = (
         entries.select("model", F.lit(False).alias("stored"))
@@ -76,20 +71,7 @@ def model_name_families(entries: DataFrame, models: DataFrame) -> DataFrame:
         .agg(F.bool_or("stored").alias("stored"))
     )
     names = stage(names.withColumn("node", _digest(key)), "names").where(key != "")
-
-    # An even slot lies between two characters and an odd slot on one.
-    slot = F.col("slot")
-    kept, replaced = F.shiftright(slot, 1), slot % 2
-    pattern = F.concat(F.left(key, kept), F.lit("*"), F.substr(key, kept + replaced + 1))
-    filed = stage(
-        names.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(key))))
-        .where(~F.substr(key, kept + 1, replaced).between("0", "9"))
-        .select(_digest(pattern).alias("pattern"), "node"),
-        "patterns",
-    )
-    hubs = filed.groupBy("pattern").agg(F.min("node").alias("hub"), F.count("*").alias("keys")).where(F.col("keys") > 1)
-    components = connected_components(filed.join(hubs, "pattern").select("node", "hub"))
-
+    components = connected_components(_slips(names))
     members = names.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     members = stage(members, "families")
     families = members.groupBy("component").agg(F.min(key).alias("family"), F.count("*").alias("family_size"))
@@ -124,6 +106,38 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(roots, components, "into").select("node", "component", "size", "degree")
 
 
+def _slips(names: DataFrame) -> DataFrame:
+    """Links between nodes that connect all keys that are one slip apart, without forming all pairs.
+
+    A key is filed under each pattern made by putting ``*`` for one of its non-digits or between
+    two characters. Keys under the same pattern are one slip apart, and each is linked to the
+    smallest. Patterns are shuffled as digests, whatever the names' length.
+    """
+    key, slot = F.col("name_key"), F.col("slot")
+
+    # A key can have a partner only if another has the same digits and nearly its length.
+    sized = names.select(
+        "node",
+        F.xxhash64(F.regexp_replace(key, "[^0-9]+", "")).alias("digits"),
+        F.explode(F.array(F.length(key), F.length(key) + 1)).alias("length"),
+    )
+    shared = sized.groupBy("digits", "length").count().where(F.col("count") > 1)
+    hopeful = names.join(lookup(sized, shared, ["digits", "length"], "left_semi"), "node", "left_semi")
+
+    # An even slot lies between two characters and an odd slot on one.
+    kept, replaced = F.shiftright(slot, 1), slot.bitwiseAND(1)
+    pattern = F.concat(F.left(key, kept), F.lit("*"), F.substr(key, kept + replaced + 1))
+    filed = (
+        hopeful.repartition(shuffle_partitions(names), "node")
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(key))))
+        .where(~F.substr(key, kept + 1, replaced).between("0", "9"))
+        .select(_digest(pattern).alias("pattern"), "node")
+    )
+    filed = stage(filed, "patterns")
+    hubs = filed.groupBy("pattern").agg(F.min("node").alias("hub"), F.count("*").alias("keys"))
+    return filed.join(hubs.where(F.col("keys") > 1), "pattern").select("node", "hub")
+
+
 def _undirected(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     return ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossledger.operators.entries import corrected_links
 from lossledger.operators.skew import lookup, with_neighbours
 from lossledger.operators.star import Star, entry_key, keyed_facts, loss_key
+from lossledger.sources.storage import stage
 
 SECONDS_PER_DAY = 86_400
 
@@ -19,16 +21,23 @@ def newest_snapshots(rows: DataFrame) -> DataFrame:
     return rows.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("newest")).select("url", "newest.*")
 
 
-def of_newest_snapshots(rows: DataFrame) -> DataFrame:
-    """The rows that come from their listing's newest page."""
-    return rows.join(newest_snapshots(rows).select("page_id"), "page_id", "left_semi").select(*rows.columns)
+def newest_usable_links(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """The corrected links of each listing's newest snapshot that has any.
+
+    Parsing is the costly part, so only each listing's newest page is parsed at first. Older pages
+    are parsed only for the listings whose newest one was a failed or empty fetch.
+    """
+    newest = stage(corrected_links(_only(pages, newest_snapshots(pages)), rules), "newest-links")
+    unserved = lookup(pages, newest.select("url").distinct(), "url", "left_anti")
+    older = stage(corrected_links(_only(pages, unserved), rules), "older-links")
+    return newest.unionByName(_only(older, newest_snapshots(older)))
 
 
 def newer_than(pages: DataFrame, stored: DataFrame) -> DataFrame:
     """The pages that are newer than everything that ``stored`` holds of their listing."""
     held = newest_snapshots(stored).select("url", F.struct("fetched_at", "page_id").alias("held"))
     is_newer = F.col("held").isNull() | (F.struct("fetched_at", "page_id") > F.col("held"))
-    return lookup(pages, held, "url").where(is_newer).drop("held")
+    return _only(pages, stage(lookup(pages, held, "url").where(is_newer).select("page_id"), "newer-pages"))
 
 
 def snapshot_sequence(entries: DataFrame) -> DataFrame:
@@ -162,6 +171,11 @@ def outcome_transitions(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _only(rows: DataFrame, chosen_pages: DataFrame) -> DataFrame:
+    """Select by ``page_id``, so that markup is never shuffled by a listing that may be hot."""
+    return rows.join(chosen_pages.select("page_id"), "page_id", "left_semi")
+
+
 def _before_and_after(states: DataFrame, key: str, sequence: DataFrame) -> DataFrame:
     """Per listing, ordinal and key: the ``old`` state from the snapshot before, and the ``new``.
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lossledger.functions import classify, csv
 from lossledger.functions.text import title_case, without_apostrophes
-from lossledger.operators.reconcile import first_sightings
-from lossledger.operators.star import Star, logged_keys
+from lossledger.operators.reconcile import already_logged, first_sightings
+from lossledger.operators.star import Star
 
 # Our columns, and their names in the files' headers.
 HEADER_NAMES = {
@@ -96,4 +96,4 @@ def new_records(records: DataFrame, star: Star) -> DataFrame:
 
     The key leaves out the outcome, so an old file never logs a loss again in an outdated state.
     """
-    return first_sightings(records, "loss_key", logged_keys(star, "loss_key"), FILE_ORDER)
+    return first_sightings(records, "loss_key", already_logged(records, "loss_key", star), FILE_ORDER)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.functions import classify, html, listing
-from lossledger.operators.entries import apply_corrections
+from lossledger.operators.entries import drop_known_errors
 from lossledger.operators.pages import (
     ITEM_POSITION,
     heading_totals,
@@ -60,7 +60,7 @@ def reconcile_heading_totals(pages: DataFrame, rules: DataFrame) -> DataFrame:
     governing = F.array_distinct(F.array_compact(F.array("owner_pos", "category_pos")))
     # A null outcome stands for the heading's total, which no label can be mistaken for.
     counted = (
-        apply_corrections(listed_links(pages), rules)
+        drop_known_errors(listed_links(pages), rules)
         .select("page_id", F.explode(governing).alias("block_pos"), "action", "unit_count")
         .withColumn("outcome", F.explode(F.array(F.lower("action"), F.lit(None))))
         .groupBy("page_id", "block_pos", F.struct("outcome").alias("scope"))

@@ -136,6 +136,15 @@ def model_members(models: DataFrame, star: Star, key: CategoryKey) -> DataFrame:
     return with_new_ids(placed, "model_key", [star.models.select("id"), star.facts.select("equipment_type")])
 
 
+def already_logged(records: DataFrame, key: str, star: Star) -> DataFrame:
+    """The distinct values of the records' ``key`` that the log has.
+
+    If the records are few, as in a routine load, Spark filters the log by them as it is scanned
+    and shuffles none of it. Otherwise it folds repeated keys first.
+    """
+    return logged_keys(star, key).select(key).join(records.select(key).distinct(), key, "left_semi")
+
+
 def first_sightings(records: DataFrame, key: str, known: DataFrame, order: Sequence[str]) -> DataFrame:
     """The records of each key outside ``known``, from the first page or file that holds the key.
 
@@ -149,7 +158,7 @@ def first_sightings(records: DataFrame, key: str, known: DataFrame, order: Seque
 
 def new_entries(entries: DataFrame, star: Star) -> DataFrame:
     """The entries whose ``entry_key`` is not logged yet, each from its first snapshot."""
-    return first_sightings(entries, "entry_key", logged_keys(star), SNAPSHOT_ORDER)
+    return first_sightings(entries, "entry_key", already_logged(entries, "entry_key", star), SNAPSHOT_ORDER)
 
 
 def entry_reject_reason(has_model: Column) -> Column:

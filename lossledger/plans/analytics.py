@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossledger.functions.classify import SIDES
 from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow
 from lossledger.operators import analytics, pairs, sketches
-from lossledger.plans.history import newest_entries
+from lossledger.plans.history import newest_links
 from lossledger.sources.archive import Archive
 from lossledger.sources.storage import Output, stage
 from lossledger.sources.warehouse import ParquetWarehouse
@@ -17,7 +17,7 @@ from lossledger.sources.warehouse import ParquetWarehouse
 
 def losses_by_side(spark: SparkSession, source: str) -> DataFrame:
     """Count each side's lost units by bucket and outcome, as the listings show them now."""
-    return analytics.losses_by_side(newest_entries(Archive(spark, source)))
+    return analytics.losses_by_side(newest_links(Archive(spark, source)))
 
 
 def loss_rollup(spark: SparkSession, source: str) -> DataFrame:

@@ -16,7 +16,7 @@ from lossledger.operators.analytics import count_units
 from lossledger.operators.dating import DEFAULT_POST_HOST
 from lossledger.operators.pages import LINK_POSITION
 from lossledger.plans.evidence import loss_report
-from lossledger.plans.extraction import archived_entries
+from lossledger.plans.extraction import archived_citations, archived_entries, archived_links
 from lossledger.sources.archive import Archive
 from lossledger.sources.files import read_reports
 from lossledger.sources.storage import Output
@@ -49,7 +49,7 @@ def validate_dates(spark: SparkSession, source: str, *, as_of: date = DEFAULT_AS
 
 def distinct_links(spark: SparkSession, source: str) -> DataFrame:
     """List the pictures and posts that the entries cite: everything that has to be dated."""
-    return dating.distinct_links(archived_entries(Archive(spark, source)))
+    return dating.distinct_links(archived_citations(Archive(spark, source)))
 
 
 def union_link_dates(
@@ -69,12 +69,12 @@ def attach_dates(
 
 def expand_units(spark: SparkSession, source: str) -> DataFrame:
     """List every lost unit with the entry that it belongs to."""
-    return report.expand_units(archived_entries(Archive(spark, source))).select(*LINK_POSITION, "unit", "unit_count")
+    return report.expand_units(archived_links(Archive(spark, source))).select(*LINK_POSITION, "unit", "unit_count")
 
 
 def order_report(spark: SparkSession, source: str) -> DataFrame:
     """Show the row of its page's report at which every entry starts."""
-    return report.order_entries(archived_entries(Archive(spark, source))).select(*LINK_POSITION, "first_row")
+    return report.order_entries(archived_links(Archive(spark, source))).select(*LINK_POSITION, "first_row")
 
 
 def write_report_csv(

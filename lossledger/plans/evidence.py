@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow
 from lossledger.operators import dating, dating_audit
 from lossledger.operators.dating import DEFAULT_POST_HOST, Evidence
+from lossledger.operators.entries import resolve_entries
 from lossledger.operators.report import report_rows
-from lossledger.plans.extraction import archived_entries
-from lossledger.plans.history import newest_entries
+from lossledger.operators.skew import shuffle_partitions
+from lossledger.plans.extraction import archived_citations, archived_entries, archived_targets
+from lossledger.plans.history import newest_links
 from lossledger.sources.archive import Archive
 from lossledger.sources.files import write_reports
 from lossledger.sources.storage import Output, stage
@@ -24,7 +26,8 @@ def publish_report(entries: DataFrame, evidence: Evidence, out: Output, window:
     """Date the entries from the evidence, publish ``reports`` and return their rows."""
     link_dates = dating.date_evidence(evidence, window, post_host)
     dated = stage(dating.attach_dates(entries, link_dates), "dated-entries")
-    report = report_rows(dated)
+    # Writing costs by the file, not by the byte, so Spark must not merge these partitions.
+    report = report_rows(dated.repartition(shuffle_partitions(dated), "page_id"))
     out.folder("reports", partial(write_reports, report))
     return report
 
@@ -128,13 +131,13 @@ def evidence_backlog(
     archive = Archive(spark, source)
     evidence = archive.evidence()
     link_dates = dating.date_evidence(evidence, DateWindow(as_of), post_host)
-    backlog = dating_audit.evidence_backlog(archived_entries(archive), link_dates, evidence)
+    backlog = dating_audit.evidence_backlog(archived_citations(archive), link_dates, evidence)
     return Output(spark, output).table("backlog", backlog)
 
 
 def limit_links(spark: SparkSession, source: str, *, k: int = 2) -> DataFrame:
     """Pick the same ``k`` pictures and ``k`` posts every time, for a trial of the dating step."""
-    return dating_audit.limit_links(archived_entries(Archive(spark, source)), k)
+    return dating_audit.limit_links(archived_citations(Archive(spark, source)), k)
 
 
 def spot_check_sample(
@@ -159,9 +162,10 @@ def estimate_missing_dates(
     """
     archive = Archive(spark, source)
     link_dates = dating.date_evidence(archive.evidence(), DateWindow(as_of), post_host)
-    return dating_audit.estimate_missing_dates(dating.attach_dates(newest_entries(archive), link_dates))
+    entries = resolve_entries(newest_links(archive), archived_targets(archive))
+    return dating_audit.estimate_missing_dates(dating.attach_dates(entries, link_dates))
 
 
 def _cited_link_dates(archive: Archive, as_of: date, post_host: str) -> DataFrame:
     link_dates = dating.date_evidence(archive.evidence(), DateWindow(as_of), post_host)
-    return dating.attach_dates(dating.distinct_links(archived_entries(archive)), link_dates)
+    return dating.attach_dates(dating.distinct_links(archived_citations(archive)), link_dates)

@@ -13,13 +13,27 @@ from lossledger.sources.files import read_page_files
 from lossledger.sources.storage import Output, together
 
 
-def archived_entries(archive: Archive, listing_pages: DataFrame | None = None) -> DataFrame:
-    """The entries of the archive's pages, or of the given ones, with ``url`` and ``fetched_at``."""
-    return entries.extract_entries(
-        archive.listing_pages() if listing_pages is None else listing_pages,
-        entries.landing_targets(archive.table("landing_pages")),
-        archive.table("correction_rules"),
+def archived_links(archive: Archive) -> DataFrame:
+    """The archive's entries without their final links, for jobs that need no landing page."""
+    return entries.corrected_links(archive.listing_pages(), archive.table("correction_rules"))
+
+
+def archived_targets(archive: Archive) -> DataFrame:
+    """Where each of the archive's landing pages leads."""
+    return entries.landing_targets(archive.table("landing_pages"))
+
+
+def archived_entries(archive: Archive) -> DataFrame:
+    """The entries of all the archive's pages, with each page's ``url`` and ``fetched_at``."""
+    return entries.resolve_entries(archived_links(archive), archived_targets(archive))
+
+
+def archived_citations(archive: Archive) -> DataFrame:
+    """Each ``link_original`` of the entries with its ``link_final``, ``entries`` and ``units``."""
+    counted = archived_links(archive).groupBy("link_original").agg(
+        F.count("*").alias("entries"), F.sum("unit_count").alias("units")
     )
+    return entries.resolve_links(counted, archived_targets(archive))
 
 
 def ingest_pages(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
@@ -78,16 +92,14 @@ def resolve_links(spark: SparkSession, source: str) -> DataFrame:
     """Tell for each distinct listed link what it is and which picture or post it leads to."""
     archive = Archive(spark, source)
     links = pages.listed_links(archive.listing_pages()).select("link_original").distinct()
-    return entries.resolve_links(links, entries.landing_targets(archive.table("landing_pages")))
+    return entries.resolve_links(links, archived_targets(archive))
 
 
 def apply_corrections(spark: SparkSession, source: str) -> DataFrame:
     """Show each entry that a correction rule drops or relabels, with the rule responsible."""
     archive = Archive(spark, source)
-    marked = entries.mark_corrections(pages.listed_links(archive.listing_pages()), archive.table("correction_rules"))
-    return marked.where(F.isnotnull("effect")).select(
-        *LINK_POSITION, "effect", "rule_id", F.col("action_label").alias("old_label"), "new_label"
-    )
+    changed = entries.corrections(pages.listed_links(archive.listing_pages()), archive.table("correction_rules"))
+    return changed.select(*LINK_POSITION, "effect", "rule_id", F.col("action_label").alias("old_label"), "new_label")
 
 
 def heading_totals(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ They answer "why did this entry come out like that?", and show what a changed ru
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,12 +81,12 @@ def landing_images(spark: SparkSession, source: str) -> DataFrame:
 
 def drop_known_errors(spark: SparkSession, source: str) -> DataFrame:
     """List the links that the drop rules leave."""
-    return _corrected_by(Archive(spark, source), "drop")
+    return _corrected_by(Archive(spark, source), entries.drop_known_errors)
 
 
 def patch_known_errors(spark: SparkSession, source: str) -> DataFrame:
     """List all links with the labels that the patch rules give them."""
-    return _corrected_by(Archive(spark, source), "patch")
+    return _corrected_by(Archive(spark, source), entries.patch_known_errors)
 
 
 def _lists(spark: SparkSession, source: str) -> DataFrame:
@@ -96,7 +98,6 @@ def _count_links(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     return links.groupBy(*columns).agg(F.count("*").alias("links"))
 
 
-def _corrected_by(archive: Archive, kind: str) -> DataFrame:
-    rules = archive.table("correction_rules").where(F.col("kind") == kind)
-    corrected = entries.apply_corrections(pages.listed_links(archive.listing_pages()), rules)
+def _corrected_by(archive: Archive, correct: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    corrected = correct(pages.listed_links(archive.listing_pages()), archive.table("correction_rules"))
     return corrected.select(*LINK_POSITION, "link_original", "action_label")

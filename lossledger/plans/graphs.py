@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossledger.operators import graphs
 from lossledger.operators.entries import landing_images, landing_targets
-from lossledger.plans.extraction import archived_entries
+from lossledger.plans.extraction import archived_links
 from lossledger.sources.archive import Archive
 from lossledger.sources.warehouse import ParquetWarehouse
 
@@ -24,4 +24,4 @@ def evidence_clusters(spark: SparkSession, source: str) -> DataFrame:
 
 def model_name_families(spark: SparkSession, source: str) -> DataFrame:
     """Group the model names of pages and warehouse that differ only by typing slips."""
-    return graphs.model_name_families(archived_entries(Archive(spark, source)), ParquetWarehouse(spark, source).models)
+    return graphs.model_name_families(archived_links(Archive(spark, source)), ParquetWarehouse(spark, source).models)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossledger.operators import history, pages
 from lossledger.operators.analytics import with_share
+from lossledger.operators.entries import resolve_entries
 from lossledger.operators.skew import spread
-from lossledger.plans.extraction import archived_entries
+from lossledger.plans.extraction import archived_links, archived_targets
 from lossledger.sources.archive import Archive
 from lossledger.sources.batch_table import BatchTable
 from lossledger.sources.storage import Output, stage
@@ -17,31 +18,26 @@ from lossledger.sources.warehouse import ParquetWarehouse
 from lossledger.streaming.inbox import in_instalments
 
 
-def newest_entries(archive: Archive, listing_pages: DataFrame | None = None) -> DataFrame:
-    """The entries of each listing's newest snapshot that has any."""
-    return history.of_newest_snapshots(stage(archived_entries(archive, listing_pages), "entries"))
-
-
-def merge_snapshots(table: BatchTable, archive: Archive, listing_pages: DataFrame) -> None:
-    """Replace the entries of each listing for which the pages hold a newer usable snapshot.
-
-    Pages that are no newer than what the table holds are not even parsed.
-    """
-    batch = table.next_batch()
-    candidates = history.newer_than(listing_pages, table.read()) if batch else listing_pages
-    table.write(newest_entries(archive, candidates), batch)
+def newest_links(archive: Archive) -> DataFrame:
+    """What each of the archive's listings shows now: its entries, without their final links."""
+    return history.newest_usable_links(archive.listing_pages(), archive.table("correction_rules"))
 
 
 def current_entries(spark: SparkSession, source: str, *, output: str | None = None, instalments: int = 2) -> DataFrame:
     """Bring the table ``current_entries``, what each listing shows now, up to date and return it.
 
     Pages are merged in ``instalments`` by arrival, each committed by itself, so a stopped run keeps
-    its progress. A failed or empty fetch never replaces a good one.
+    its progress. A listing's rows are replaced together, and only by a newer snapshot that has
+    entries. Pages that are no newer than what the table holds are not even parsed.
     """
     archive = Archive(spark, source)
     table = BatchTable(spark, posixpath.join(Output(spark, output).root, "current_entries"), keys=["url"])
-    for instalment in in_instalments(archive.table("listing_pages"), instalments):
-        merge_snapshots(table, archive, spread(instalment, "page_id"))
+    targets = stage(archived_targets(archive), "landing-targets")
+    for batch, instalment in enumerate(in_instalments(archive.table("listing_pages"), instalments), table.next_batch()):
+        arrived = spread(instalment, "page_id")
+        candidates = history.newer_than(arrived, table.read()) if batch else arrived
+        links = history.newest_usable_links(candidates, archive.table("correction_rules"))
+        table.write(resolve_entries(links, targets), batch)
     return table.read()
 
 
@@ -73,7 +69,7 @@ def outcome_transitions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _entries_and_sequence(archive: Archive) -> tuple[DataFrame, DataFrame]:
-    entries = stage(archived_entries(archive).drop("link_final", "action_label", "producer"), "entries")
+    entries = stage(archived_links(archive).drop("equipment_type", "action_label", "producer"), "entries")
     return entries, stage(history.snapshot_sequence(entries), "snapshots")
 
 

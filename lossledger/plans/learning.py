@@ -15,7 +15,7 @@ from lossledger.learning.classifier import Classifier, Stages, accuracy_report,
 from lossledger.operators.pages import listed_links
 from lossledger.plans.analytics import daily_loss_series
 from lossledger.plans.evidence import date_pictures
-from lossledger.plans.extraction import archived_entries
+from lossledger.plans.extraction import archived_links
 from lossledger.sources.archive import Archive
 from lossledger.sources.storage import Output, stage, together
 
@@ -106,7 +106,7 @@ def forecast_daily_losses(
 
 
 def _classify_names(archive: Archive, label: Column, out: Output, name: str, seed: int) -> DataFrame:
-    examples = texts.name_examples(archived_entries(archive), label, seed)
+    examples = texts.name_examples(archived_links(archive), label, seed)
     return _train(examples, texts.text_stages, out, name).select("model", "target", "predicted", "confidence")
 
 

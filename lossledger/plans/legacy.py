@@ -23,8 +23,7 @@ from lossledger.sources.warehouse import ParquetWarehouse, open_warehouse
 
 def scanned_lines(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Every record line with its status and values."""
-    lines = read_csv_lines(spark, folder) if folder else Archive(spark, source).table("legacy_csv_lines")
-    return legacy.scan_lines(lines)
+    return legacy.scan_lines(read_csv_lines(spark, folder) if folder else Archive(spark, source).legacy_lines())
 
 
 def legacy_records(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:

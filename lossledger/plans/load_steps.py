@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lossledger.functions.classify import canonical_country
 from lossledger.functions.dates import DEFAULT_AS_OF
 from lossledger.functions.text import title_case
+from lossledger.loading import add_categories, add_models
 from lossledger.operators import dating, legacy, reconcile, star
 from lossledger.operators.dating import DEFAULT_POST_HOST
 from lossledger.operators.pages import LINK_POSITION
@@ -18,7 +19,7 @@ from lossledger.operators.reconcile import Provenance, by_exact_name
 from lossledger.operators.report import expand_units
 from lossledger.plans import loads
 from lossledger.plans.dating_steps import union_link_dates
-from lossledger.plans.extraction import archived_entries
+from lossledger.plans.extraction import archived_entries, archived_links
 from lossledger.plans.legacy import legacy_records, scanned_lines
 from lossledger.sources.archive import Archive
 from lossledger.sources.schemas import CATEGORIES, MODELS, WAREHOUSE_TABLES
@@ -53,17 +54,17 @@ def canonical_countries(spark: SparkSession, source: str) -> DataFrame:
 def match_keys(spark: SparkSession, source: str) -> DataFrame:
     """Show the keys by which every entry's model, loss and outcome are matched."""
     keys = {"model_key": star.model_key(), "loss_key": star.loss_key(), "entry_key": star.entry_key()}
-    return archived_entries(Archive(spark, source)).withColumns(keys).select(*LINK_POSITION, *keys)
+    return archived_links(Archive(spark, source)).withColumns(keys).select(*LINK_POSITION, *keys)
 
 
 def distinct_categories(spark: SparkSession, source: str) -> DataFrame:
     """Count the entries of every spelling of a category on the pages."""
-    return reconcile.distinct_categories(archived_entries(Archive(spark, source)))
+    return reconcile.distinct_categories(archived_links(Archive(spark, source)))
 
 
 def distinct_models(spark: SparkSession, source: str) -> DataFrame:
     """Count the entries of every spelling of a model on the pages."""
-    return reconcile.distinct_models(archived_entries(Archive(spark, source)))
+    return reconcile.distinct_models(archived_links(Archive(spark, source)))
 
 
 def distinct_logged_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -114,29 +115,29 @@ def project_facts(
 
 def append_categories(spark: SparkSession, source: str) -> DataFrame:
     """Show the categories as they are stored once the new ones have been appended."""
-    copy = open_warehouse(spark, source, None)
-    loads.new_categories(spark, source, warehouse=copy.root)
+    copy = open_warehouse(spark, source)
+    add_categories(archived_links(Archive(spark, source)), copy)
     return copy.categories.drop("id")
 
 
 def append_models(spark: SparkSession, source: str) -> DataFrame:
     """Show the models, by name, as they are stored once the new ones have been appended."""
-    copy = open_warehouse(spark, source, None)
-    loads.new_models(spark, source, warehouse=copy.root)
+    copy = open_warehouse(spark, source)
+    add_models(archived_links(Archive(spark, source)), copy)
     return star.named_models(copy).select("category", "model", "producer")
 
 
 def append_facts(spark: SparkSession, source: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Show the whole log, by name, as it is stored once the new facts have been appended."""
-    copy = open_warehouse(spark, source, None)
-    loads.incremental_load(spark, source, warehouse=copy.root, as_of=as_of)
+    copy = open_warehouse(spark, source)
+    loads.load_archive(Archive(spark, source), copy, Output(spark), Provenance(), as_of)
     return star.named_facts(copy).select(*loads.LOADED_FACT_COLUMNS)
 
 
 def load_counts(spark: SparkSession, source: str) -> DataFrame:
     """Tell how many rows the next load would add to each table."""
-    archive, copy = Archive(spark, source), open_warehouse(spark, source, None)
-    return loads.load_archive(archive, copy, Output(spark), Provenance(), DEFAULT_AS_OF, DEFAULT_POST_HOST)
+    archive, copy = Archive(spark, source), open_warehouse(spark, source)
+    return loads.load_archive(archive, copy, Output(spark), Provenance())
 
 
 def _legacy_names(spark: SparkSession, source: str, *columns: str) -> DataFrame:
@@ -146,7 +147,7 @@ def _legacy_names(spark: SparkSession, source: str, *columns: str) -> DataFrame:
 
 def _model_members(spark: SparkSession, source: str) -> DataFrame:
     stored = ParquetWarehouse(spark, source)
-    found = reconcile.new_models(archived_entries(Archive(spark, source)), stored)
+    found = reconcile.new_models(archived_links(Archive(spark, source)), stored)
     return reconcile.model_members(found, stored, by_exact_name)
 
 

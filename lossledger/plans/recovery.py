@@ -14,8 +14,8 @@ from lossledger.operators.reconcile import Provenance
 from lossledger.plans.extraction import archived_entries
 from lossledger.sources.archive import Archive
 from lossledger.sources.schemas import CATEGORIES, FACTS, MODELS, WAREHOUSE_TABLES
-from lossledger.sources.storage import Output, stage, together
-from lossledger.sources.warehouse import ParquetWarehouse, open_warehouse
+from lossledger.sources.storage import Output, Scratch, stage, together
+from lossledger.sources.warehouse import ParquetWarehouse
 
 
 class PlannedStop(Exception):
@@ -40,19 +40,21 @@ class StoppingWarehouse(ParquetWarehouse):
         super().append(table, rows.repartition(files) if table == FACTS else rows)
         raise PlannedStop(table)
 
-    def _move_in(self, file: str, folder: str) -> None:
-        super()._move_in(file, folder)
-        if posixpath.basename(folder).startswith(FACTS):
+    def _move_in(self, file: str, target: str) -> None:
+        super()._move_in(file, target)
+        if posixpath.basename(target).startswith(FACTS):
             raise PlannedStop(FACTS)
 
 
 def resume_load(spark: SparkSession, source: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Crash a load after the categories, after the models and amid the facts, restarting it each time.
 
-    Each restart knows only what is stored. Returns per table the rows before, the rows that all
-    these runs added, the rows after, and what one further run added, which should be nothing.
+    Each restart knows only its input and what the warehouse holds. Returns per table the rows
+    before, the rows that these runs added, the rows after, and what one further run added: nothing.
     """
-    archive, out, copy = Archive(spark, source), Output(spark), open_warehouse(spark, source, None)
+    archive, out = Archive(spark, source), Output(spark)
+    copy = ParquetWarehouse(spark, Scratch(spark, "warehouse").root)
+    copy.fill_from(ParquetWarehouse(spark, source))
     entries = stage(archived_entries(archive), "entries")
 
     def load(target: ParquetWarehouse) -> None:

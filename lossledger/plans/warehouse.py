@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow
 from lossledger.operators import dating, star, warehouse_audit
 from lossledger.operators.dating import DEFAULT_POST_HOST
-from lossledger.plans.extraction import archived_entries
-from lossledger.plans.history import newest_entries
+from lossledger.plans.extraction import archived_links
+from lossledger.plans.history import newest_links
 from lossledger.plans.legacy import legacy_records
 from lossledger.sources.archive import Archive
 from lossledger.sources.schemas import FACTS, MODELS
@@ -55,17 +55,17 @@ def warehouse_integrity(
 
 def missed_units(spark: SparkSession, source: str) -> DataFrame:
     """Find logged entries whose unit count has since changed on the pages, which no load notices."""
-    return warehouse_audit.missed_units(newest_entries(Archive(spark, source)), ParquetWarehouse(spark, source))
+    return warehouse_audit.missed_units(newest_links(Archive(spark, source)), ParquetWarehouse(spark, source))
 
 
 def match_key_collisions(spark: SparkSession, source: str) -> DataFrame:
     """Find entry keys shared by distinct links, where a real loss could pass for a logged one."""
-    return warehouse_audit.match_key_collisions(archived_entries(Archive(spark, source)), ParquetWarehouse(spark, source))
+    return warehouse_audit.match_key_collisions(archived_links(Archive(spark, source)), ParquetWarehouse(spark, source))
 
 
 def compare_sources(spark: SparkSession, source: str) -> DataFrame:
     """Count the losses known to each combination of pages, legacy files and log."""
-    entries = archived_entries(Archive(spark, source))
+    entries = archived_links(Archive(spark, source))
     return warehouse_audit.compare_sources(entries, legacy_records(spark, source), ParquetWarehouse(spark, source))
 
 

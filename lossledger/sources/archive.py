@@ -33,6 +33,9 @@ class Archive:
     def picture_files(self) -> DataFrame:
         return spread(self.table("picture_files"), "url")
 
+    def legacy_lines(self) -> DataFrame:
+        return spread(self.table("legacy_csv_lines"))
+
     def ocr_texts(self) -> DataFrame:
         return spread(self.table("ocr_texts"))
 

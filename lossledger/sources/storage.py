@@ -52,12 +52,33 @@ class FileSystem:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def make_temporary_folder(self, parent: str, label: str) -> str:
-        """Make a folder with a new, unique name that is removed when the application ends."""
-        folder = self._fs.makeQualified(self._path(parent, unique_name(f"lossledger-{label}")))
-        self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
-        return folder.toString()
+
+class Scratch(FileSystem):
+    """A new folder of its own under the checkpoint folder.
+
+    It is removed at the end of a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        root = checkpoint_root(spark)
+        super().__init__(spark, root)
+        self._folder = self._fs.makeQualified(self._path(root, unique_name(f"lossledger-{label}")))
+        self._fs.mkdirs(self._folder)
+        self._fs.deleteOnExit(self._folder)
+        self.root: str = self._folder.toString()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._fs.delete(self._folder, True)
+        self._fs.cancelDeleteOnExit(self._folder)
+
+    def stage(self, frame: DataFrame, name: str) -> DataFrame:
+        """Write a result here and return it as stored."""
+        path = table_path(self.root, name)
+        frame.write.parquet(path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def unique_name(label: str) -> str:
@@ -81,22 +102,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder that lives as long as the application."""
-    root = checkpoint_root(spark)
-    return FileSystem(spark, root).make_temporary_folder(root, label)
-
-
 def stage(frame: DataFrame, label: str = "stage") -> DataFrame:
     """Compute a result once into the shared checkpoint folder and go on from the written table.
 
     The lineage ends there, so a lost executor costs a re-read, and later steps get column
     pruning and the table's true size for choosing their joins.
     """
-    spark = frame.sparkSession
-    path = scratch_folder(spark, label)
-    frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return Scratch(frame.sparkSession, label).stage(frame, label)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -123,7 +135,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root or scratch_folder(spark, "output")
+        self.root = root or Scratch(spark, "output").root
 
     def folder(self, name: str, write: Callable[[str], None]) -> str:
         """Publish under ``name`` whatever ``write`` puts at the path it is given."""

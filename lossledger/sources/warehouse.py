@@ -4,14 +4,23 @@ from __future__ import annotations
 
 import posixpath
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossledger.sources.archive import read_table
 from lossledger.sources.schemas import CATEGORIES, COUNTRIES, FACTS, MODELS, SCHEMAS, WAREHOUSE_TABLES, column_types
-from lossledger.sources.storage import FileSystem, scratch_folder, swap_in, table_path, together, unique_name
+from lossledger.sources.storage import FileSystem, Scratch, swap_in, table_path, together, unique_name
+
+_APPEND, _REPLACE = "append", "replace"
+
+
+class _Change(NamedTuple):
+    table: str
+    kind: str
+    folder: str
 
 
 class Warehouse(ABC):
@@ -65,77 +74,102 @@ class ParquetWarehouse(Warehouse):
 
     Spark publishes the files of a write one by one, so a crash could leave some of an entry's
     units in the log, and the entry would pass for loaded. Each change is therefore written in
-    full under ``_pending`` and marked as committed before anything moves. :meth:`recover` completes
-    the moves of a committed change; an uncommitted one is never read.
+    full under ``_pending`` and marked as committed before anything moves. From then on reads
+    include it, and :meth:`recover` completes its moves. An uncommitted change is never read.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self.files = FileSystem(spark, root)
+        self._files = FileSystem(spark, root)
         self._pending = posixpath.join(root, "_pending")
 
     def read(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.root, table)
+        paths = [table_path(self.root, table)]
+        for change in self._committed_changes():
+            if change.table == table:
+                kept = paths if change.kind == _APPEND else []
+                paths = [*filter(self._files.exists, kept), change.folder]
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*paths)
 
     def create(self, table: str, rows: DataFrame) -> None:
         conform(table, rows).write.parquet(table_path(self.root, table))
 
     def append(self, table: str, rows: DataFrame) -> int:
-        change = self._write_change(table, "append", rows)
-        added = self.spark.read.schema(SCHEMAS[table]).parquet(change).count()
+        folder = self._write_change(table, _APPEND, rows)
+        added = self.spark.read.schema(SCHEMAS[table]).parquet(folder).count()
         if added:
-            self.files.mark_committed(change)
+            self._files.mark_committed(folder)
             self.recover()
         else:
-            self._retire(change)
+            self._retire(folder)
         return added
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Swap a whole table for the rows. The former table is kept under ``_replaced``."""
-        self.files.mark_committed(self._write_change(table, "replace", rows))
+        self._files.mark_committed(self._write_change(table, _REPLACE, rows))
         self.recover()
 
     def recover(self) -> None:
-        for name in self.files.names(self._pending):
-            change = posixpath.join(self._pending, name)
-            if not self.files.is_committed(change):
-                continue
-            table, kind, _ = name.split("-")
-            if kind == "replace":
-                swap_in(self.files, change, table_path(self.root, table))
+        for change in self._committed_changes():
+            target = table_path(self.root, change.table)
+            if change.kind == _REPLACE:
+                swap_in(self._files, change.folder, target)
             else:
-                self._finish_append(change, table_path(self.root, table))
+                self._finish_append(change.folder, target)
 
     def _write_change(self, table: str, kind: str, rows: DataFrame) -> str:
-        change = posixpath.join(self._pending, unique_name(f"{table}-{kind}"))
-        conform(table, rows).write.parquet(change)
-        return change
-
-    def _finish_append(self, change: str, target: str) -> None:
-        if self.files.is_file(target):
+        folder = posixpath.join(self._pending, unique_name(f"{table}-{kind}"))
+        conform(table, rows).write.parquet(folder)
+        return folder
+
+    def _committed_changes(self) -> Iterator[_Change]:
+        for name in self._files.names(self._pending):
+            folder = posixpath.join(self._pending, name)
+            if self._files.is_committed(folder):
+                table, kind, _ = name.split("-")
+                yield _Change(table, kind, folder)
+
+    def _finish_append(self, folder: str, target: str) -> None:
+        if self._files.is_file(target):
             # A table delivered as a single file becomes one of the files in its folder.
-            self.files.move(target, posixpath.join(change, "part-initial.parquet"))
-        for name in self.files.names(change):
+            self._files.move(target, posixpath.join(folder, "part-initial.parquet"))
+        for name in self._files.names(folder):
             if name.endswith(".parquet"):
-                self._move_in(posixpath.join(change, name), target)
-        self._retire(change)
+                self._move_in(posixpath.join(folder, name), target)
+        self._retire(folder)
+
+    def _move_in(self, file: str, target: str) -> None:
+        self._files.move(file, posixpath.join(target, posixpath.basename(file)))
+
+    def _retire(self, folder: str) -> None:
+        self._files.move(folder, posixpath.join(self.root, "_applied", posixpath.basename(folder)))
 
-    def _move_in(self, file: str, folder: str) -> None:
-        self.files.move(file, posixpath.join(folder, posixpath.basename(file)))
 
-    def _retire(self, change: str) -> None:
-        self.files.move(change, posixpath.join(self.root, "_applied", posixpath.basename(change)))
+class WarehouseCopy(ParquetWarehouse):
+    """A scratch copy of a warehouse for a dry run. Each table is copied when it is first changed."""
+
+    def __init__(self, original: Warehouse) -> None:
+        super().__init__(original.spark, Scratch(original.spark, "warehouse").root)
+        self._original = original
+
+    def read(self, table: str) -> DataFrame:
+        return super().read(table) if self._has(table) else self._original.read(table)
+
+    def append(self, table: str, rows: DataFrame) -> int:
+        if not self._has(table):
+            self.create(table, self._original.read(table))
+        return super().append(table, rows)
+
+    def _has(self, table: str) -> bool:
+        return self._files.exists(table_path(self.root, table))
 
 
-def open_warehouse(spark: SparkSession, source: str, location: str | None) -> ParquetWarehouse:
+def open_warehouse(spark: SparkSession, source: str, location: str | None = None) -> ParquetWarehouse:
     """The warehouse that a job may change: the one at ``location``, ready for writing.
 
-    Without a location the job is a dry run, on a scratch copy of the tables under ``source``.
+    Without a location the job is a dry run, on a copy of the warehouse under ``source``.
     """
-    warehouse = ParquetWarehouse(spark, location or scratch_folder(spark, "warehouse"))
-    if location:
-        warehouse.recover()
-    else:
-        warehouse.fill_from(ParquetWarehouse(spark, source))
+    warehouse = ParquetWarehouse(spark, location) if location else WarehouseCopy(ParquetWarehouse(spark, source))
+    warehouse.recover()
     return warehouse

@@ -126,7 +126,12 @@ def ocr_health(inbox: Inbox, output: str, window: DateWindow) -> StreamJob:
 def _extractor(archive: Archive) -> Callable[[DataFrame], DataFrame]:
     """Extraction for many batches. Landing pages are parsed once, when the job is set up."""
     targets = stage(entries.landing_targets(archive.table("landing_pages")), "landing-targets")
-    return lambda batch: entries.extract_entries(spread(batch, "page_id"), targets, archive.table("correction_rules"))
+
+    def extract(batch: DataFrame) -> DataFrame:
+        links = entries.corrected_links(spread(batch, "page_id"), archive.table("correction_rules"))
+        return entries.resolve_entries(links, targets)
+
+    return extract
 
 
 def _table(inbox: Inbox, output: str, name: str, keys: Sequence[str] = ()) -> BatchTable:

@@ -20,7 +20,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

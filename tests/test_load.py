@@ -88,15 +88,17 @@ def test_more_new_models_than_hash_buckets_get_distinct_ids(spark, archive):
     assert min(ids) > 3
 
 
-def test_a_half_published_append_is_completed_by_the_next_writer(spark, archive):
+def test_a_half_published_append_reads_whole_and_is_completed_by_the_next_writer(spark, archive):
     source = archive(**STORED)
     units = spark.createDataFrame([fact(source_link_original="new.jpg")] * 100, SCHEMAS[FACTS])
     with pytest.raises(PlannedStop):
         StoppingWarehouse(spark, source, FACTS).append(FACTS, units)
-    restarted = ParquetWarehouse(spark, source)
-    assert 0 < restarted.facts.where("source_link_original = 'new.jpg'").count() < 100
+    restarted, folder = ParquetWarehouse(spark, source), f"{source}/{FACTS}.parquet"
+    whole = {("a.jpg",): 1, ("new.jpg",): 100}
+    assert 0 < spark.read.parquet(folder).where("source_link_original = 'new.jpg'").count() < 100
+    assert rows_of(restarted.facts, "source_link_original") == whole
     restarted.recover()
-    assert rows_of(restarted.facts, "source_link_original") == {("a.jpg",): 1, ("new.jpg",): 100}
+    assert rows_of(spark.read.parquet(folder), "source_link_original") == whole
 
 
 @pytest.mark.parametrize(("step", "survived_calls"), [("mark_committed", 0), ("move", 0), ("move", 1)])
