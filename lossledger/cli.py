@@ -19,7 +19,7 @@ from lossledger import plans
 from lossledger.imaging.engines import Recognizer
 from lossledger.session import build_session
 from lossledger.sources.database import DatabaseSettings
-from lossledger.sources.storage import Output
+from lossledger.storage import Output
 
 Job = Callable[..., DataFrame]
 

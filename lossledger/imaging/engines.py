@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import shutil
 import subprocess
 from collections.abc import Callable
@@ -45,11 +46,12 @@ class Tesseract:
 
     def __call__(self, picture: np.ndarray) -> str:
         height, width, channels = picture.shape
-        portable_map = f"P{5 if channels == 1 else 6}\n{width} {height}\n255\n".encode() + picture[..., ::-1].tobytes()
+        # The picture goes in as a portable grey or pixel map, which has red first.
+        image = f"P{5 if channels == 1 else 6}\n{width} {height}\n255\n".encode() + picture[..., ::-1].tobytes()
         command = [self.program, "stdin", "stdout", "--psm", str(self.settings.psm)]
         if self.settings.whitelist:
             command += ["-c", f"tessedit_char_whitelist={WHITELIST}"]
-        done = subprocess.run(command, input=portable_map, capture_output=True, check=True, timeout=self.timeout_seconds)
+        done = subprocess.run(command, input=image, capture_output=True, check=True, timeout=self.timeout_seconds)
         return done.stdout.decode(errors="replace")
 
 
@@ -86,7 +88,10 @@ ENGINES = {"tesseract": Tesseract, "glyphs": GlyphMatcher}
 def choose_engine(name: str) -> str:
     """Check an engine's name. ``auto`` is Tesseract where it is installed, else ``glyphs``."""
     if name == "auto":
-        return "tesseract" if shutil.which(Tesseract.program) else "glyphs"
+        if shutil.which(Tesseract.program):
+            return "tesseract"
+        logging.getLogger(__name__).warning("tesseract is not installed; only the stamp font will be read")
+        return "glyphs"
     if name not in ENGINES:
         raise ValueError(f"unknown OCR engine {name!r}; choose auto, {' or '.join(ENGINES)}")
     return name

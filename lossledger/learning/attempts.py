@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
@@ -13,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lossledger.imaging.stamps import ink_features
 from lossledger.learning.classifier import Classifier, fold_of
-from lossledger.operators.images import map_pictures, picture_digest
+from lossledger.operators.images import measure_pictures
 
 TREE_DEPTH = 5
 
@@ -25,12 +22,7 @@ def attempt_stages(seed: int) -> list[Estimator | Transformer]:
 
 def picture_features(pictures: DataFrame) -> DataFrame:
     """The ``features`` and ``digest`` of each readable picture."""
-
-    def measure(picture: np.ndarray | None) -> Iterator[tuple]:
-        if picture is not None:
-            yield picture_digest(picture), ink_features(picture)
-
-    measured = map_pictures(pictures, measure, "digest binary, features array<double>")
+    measured = measure_pictures(pictures, lambda picture: [ink_features(picture)], ["features array<double>"])
     return measured.withColumn("features", array_to_vector(F.col("features")))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.operators.skew import hash_bucket
-from lossledger.sources.storage import together
+from lossledger.storage import together
 
 FOLDS = 5
 
@@ -49,7 +49,8 @@ class Classifier:
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add the ``predicted`` label and the model's ``confidence`` in it."""
         if self.pipeline is None:
-            return examples.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+            unknown = F.lit(None)
+            return examples.withColumns({"predicted": unknown.cast("string"), "confidence": unknown.cast("double")})
         confidence = F.array_max(vector_to_array(F.col("probability")))
         return self.pipeline.transform(examples).select(*examples.columns, "predicted", confidence.alias("confidence"))
 

@@ -46,7 +46,8 @@ def forecast_losses(series: DataFrame, cutoff: date) -> DataFrame:
             F.greatest(F.percentile(error, INTERVAL[1]), F.lit(0.0)).alias("above"),
         )
     )
-    return series.where(ahead.between(1, HORIZON_DAYS)).join(fitted, "side").select(
+    horizon = series.where(ahead.between(1, HORIZON_DAYS))
+    return horizon.join(fitted, "side").select(
         "side",
         "day",
         "forecast",
@@ -64,7 +65,9 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
         return F.avg(F.abs(F.col(estimate) - F.col("actual"))).alias(f"{estimate}_error")
 
     covered = F.col("actual").between(F.col("low"), F.col("high")).cast("int")
-    return forecasts.groupBy("side").agg(mean_error("forecast"), mean_error("baseline"), F.avg(covered).alias("coverage"))
+    return forecasts.groupBy("side").agg(
+        mean_error("forecast"), mean_error("baseline"), F.avg(covered).alias("coverage")
+    )
 
 
 def _days(first: int, last: int) -> WindowSpec:

@@ -6,17 +6,16 @@ cells would then hold, each true glyph outvotes both smudges and stamps in anoth
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossledger.functions.dates import DateWindow
 from lossledger.functions.columns import bind
+from lossledger.functions.dates import DateWindow
 from lossledger.imaging.stamps import inked_shapes
 from lossledger.learning.classifier import FOLDS, fold_of
-from lossledger.operators.images import map_pictures, picture_digest
+from lossledger.operators.images import measure_pictures
 
 # The ways in which a read text may spell a date. Every kind of separator is learned as a dot.
 LAYOUTS = ("dd.MM.yyyy", "yyyy.MM.dd", "MM.dd.yyyy")
@@ -28,12 +27,7 @@ MAX_SMUDGE = 2
 
 def stamp_shapes(pictures: DataFrame, keep: Sequence[str] = ("url",)) -> DataFrame:
     """The ``shapes`` in the stamp's ten cells, and the ``digest``, of each readable picture."""
-
-    def measure(picture: np.ndarray | None) -> Iterator[tuple]:
-        if picture is not None:
-            yield picture_digest(picture), inked_shapes(picture)
-
-    return map_pictures(pictures, measure, "digest binary, shapes array<int>", keep)
+    return measure_pictures(pictures, lambda picture: [inked_shapes(picture)], ["shapes array<int>"], keep)
 
 
 def stamp_examples(pictures: DataFrame, seed: int) -> DataFrame:

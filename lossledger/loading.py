@@ -21,9 +21,9 @@ from lossledger.operators.reconcile import CategoryKey, Provenance, by_exact_nam
 from lossledger.operators.report import expand_units
 from lossledger.operators.skew import lookup
 from lossledger.operators.star import entry_key, loss_key, named_facts
-from lossledger.sources.schemas import CATEGORIES, FACTS, MODELS
-from lossledger.sources.storage import Scratch, stage, together
+from lossledger.schemas import CATEGORIES, FACTS, MODELS
 from lossledger.sources.warehouse import Warehouse
+from lossledger.storage import Scratch, stage, together
 
 # Takes the name of a table of rejects, and its rows.
 Quarantine = Callable[[str, DataFrame], object]

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossledger.functions.classify import OUTCOMES
-from lossledger.functions.dates import DateWindow, day_literal
 from lossledger.functions.columns import bind
+from lossledger.functions.dates import DateWindow, day_literal
 from lossledger.operators.skew import lookup, top_per_group
 from lossledger.operators.star import Star, with_category, with_model, with_producer, with_side
 
@@ -109,7 +109,10 @@ def weekly_loss_ratio(star: Star, side_a: str, side_b: str, window: DateWindow)
         with_category(with_side(counts, star.countries), star.categories)
         .where(F.col("side").isin(side_a, side_b))
         .groupBy("bucket", "week")
-        .agg(_units_where(F.col("side") == side_a).alias("units_a"), _units_where(F.col("side") == side_b).alias("units_b"))
+        .agg(
+            _units_where(F.col("side") == side_a).alias("units_a"),
+            _units_where(F.col("side") == side_b).alias("units_b"),
+        )
         .withColumn("ratio", F.try_divide("units_a", "units_b"))
         .withColumn("cumulative_ratio", F.try_divide(F.sum("units_a").over(so_far), F.sum("units_b").over(so_far)))
     )
@@ -125,7 +128,11 @@ def model_losses(star: Star) -> DataFrame:
         _named(counts, star)
         .dropna(subset=names)
         .groupBy(*names)
-        .agg(F.sum("units").alias("units"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+        .agg(
+            F.sum("units").alias("units"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
     )
 
 
@@ -138,7 +145,8 @@ def top_models(losses: DataFrame, k: int) -> DataFrame:
 
 def producer_shares(star: Star) -> DataFrame:
     """Per side and month, the units made by each producing country and their share."""
-    counts = count_units(star.facts, "impacted_side_id", "equipment_type", F.trunc("event_date", "month").alias("month"))
+    month = F.trunc("event_date", "month").alias("month")
+    counts = count_units(star.facts, "impacted_side_id", "equipment_type", month)
     producers = with_producer(star.models, star.countries).select(F.col("id").alias("equipment_type"), "producer")
     named = with_side(counts, star.countries).join(producers, "equipment_type", "left")
     return _sum_units(named, "side", "month", "producer").withColumn(
@@ -191,7 +199,11 @@ def daily_losses(facts: DataFrame, countries: DataFrame) -> DataFrame:
     return (
         with_side(facts, countries)
         .groupBy("side", "event_date", "impact_type")
-        .agg(F.count("*").alias("units"), F.count_if(late).alias("late_units"), F.max("loaded_at").alias("last_loaded_at"))
+        .agg(
+            F.count("*").alias("units"),
+            F.count_if(late).alias("late_units"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
     )
 
 

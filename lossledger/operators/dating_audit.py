@@ -213,7 +213,8 @@ def estimate_missing_dates(dated_entries: DataFrame) -> DataFrame:
 
     earlier, later = F.least("previous_date", "next_date"), F.greatest("previous_date", "next_date")
     return (
-        dated_entries.withColumns({"previous_date": nearest(F.asc("link_pos")), "next_date": nearest(F.desc("link_pos"))})
+        dated_entries.withColumn("previous_date", nearest(F.asc("link_pos")))
+        .withColumn("next_date", nearest(F.desc("link_pos")))
         .where(F.col("event_date").isNull())
         .select(*LINK_POSITION, "previous_date", "next_date")
         .withColumn("estimated_date", F.date_add(earlier, F.floor(F.datediff(later, earlier) / 2).cast("int")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lossledger.functions import classify
 from lossledger.functions.text import match_key
 from lossledger.operators.skew import lookup, shuffle_partitions
-from lossledger.sources.storage import stage
+from lossledger.storage import stage
 
 
 def follow_landing_chains(targets: DataFrame) -> DataFrame:
@@ -27,27 +27,19 @@ def follow_landing_chains(targets: DataFrame) -> DataFrame:
     hops = F.isnotnull("target").cast("bigint")
     started = stage(targets.select("url", "target", hops.alias("hops"), status.alias("status")), "walks")
     under_way = F.isnull("status")
+    walks, direct = started.where(under_way), started.where(~under_way)
 
-    # Only the finished walks that another can run into take part in the passes.
-    walks = started.where(under_way)
-    ended = [started.where(~under_way)]
-    reachable = [stage(ended[0].join(walks.select(F.col("target").alias("url")).distinct(), "url", "left_semi"), "walks")]
+    # Most pages lead straight to a picture. Only those that a walk can run into take part.
+    reachable = stage(direct.join(walks.select(F.col("target").alias("url")).distinct(), "url", "left_semi"), "ends")
+    ended: list[DataFrame] = []
     remaining, before = walks.count(), None
     while remaining not in (0, before):
-        ahead = _union([walks, *reachable]).toDF("target", "next_target", "next_hops", "next_status")
-        moved = lookup(walks, ahead, "target").select(
-            "url",
-            F.col("next_target").alias("target"),
-            (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
-            F.when(F.isnull("next_hops"), "dead_end").otherwise(F.col("next_status")).alias("status"),
-        )
-        moved = stage(moved, "walks")
+        moved = stage(_leap(walks, _union([walks, reachable, *ended])), "walks")
         walks = moved.where(under_way)
         ended.append(moved.where(~under_way))
-        reachable.append(ended[-1])
         remaining, before = walks.count(), remaining
 
-    return _union([*ended, walks]).select(
+    return _union([direct, *ended, walks]).select(
         "url",
         F.coalesce("status", F.lit("cycle")).alias("status"),
         F.when(F.col("status") == "resolved", F.col("target")).alias("link_final"),
@@ -90,9 +82,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = stage(_undirected(links), "edges")
     merges = [stage(_merge_into_neighbours(edges, 0), "merges")]
     while True:
-        for end in "ab":
-            edges = lookup(edges, merges[-1].select(F.col("node").alias(end), F.col("into").alias(f"new_{end}")), end)
-        edges = stage(_undirected(edges.select("new_a", "new_b")), "edges")
+        edges = stage(_remaining_edges(edges, merges[-1]), "edges")
         if edges.isEmpty():
             break
         merges.append(stage(_merge_into_neighbours(edges, len(merges)), "merges"))
@@ -106,6 +96,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(roots, components, "into").select("node", "component", "size", "degree")
 
 
+def _leap(walks: DataFrame, known: DataFrame) -> DataFrame:
+    """Move each walk as far as the walk that started at its target has come."""
+    ahead = known.select("url", "target", "hops", "status").toDF("target", "next_target", "next_hops", "next_status")
+    return lookup(walks, ahead, "target").select(
+        "url",
+        F.col("next_target").alias("target"),
+        (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
+        F.when(F.isnull("next_hops"), "dead_end").otherwise(F.col("next_status")).alias("status"),
+    )
+
+
 def _slips(names: DataFrame) -> DataFrame:
     """Links between nodes that connect all keys that are one slip apart, without forming all pairs.
 
@@ -152,7 +153,15 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         return F.struct(degree.alias("degree"), F.xxhash64(node, F.lit(seed)).alias("draw"), F.col(node).alias("node"))
 
     best = F.greatest(F.max(rank("neighbour", F.coalesce("degree", F.lit(1)))), rank("node", F.count("*")))
-    return lookup(arcs, degrees, "neighbour").groupBy("node").agg(best["node"].alias("into"), F.count("*").alias("degree"))
+    ranked = lookup(arcs, degrees, "neighbour")
+    return ranked.groupBy("node").agg(best["node"].alias("into"), F.count("*").alias("degree"))
+
+
+def _remaining_edges(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The edges that remain between the merged nodes."""
+    moves = merges.select("node", "into")
+    renamed = lookup(lookup(edges, moves.toDF("a", "new_a"), "a"), moves.toDF("b", "new_b"), "b")
+    return _undirected(renamed.select("new_a", "new_b"))
 
 
 def _digest(text: Column) -> Column:

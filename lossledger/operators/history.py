@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lossledger.operators.entries import corrected_links
 from lossledger.operators.skew import lookup, with_neighbours
 from lossledger.operators.star import Star, entry_key, keyed_facts, loss_key
-from lossledger.sources.storage import stage
+from lossledger.storage import stage
 
 SECONDS_PER_DAY = 86_400
 
@@ -48,11 +48,8 @@ def snapshot_sequence(entries: DataFrame) -> DataFrame:
 
 def snapshot_changes(entries: DataFrame, sequence: DataFrame) -> DataFrame:
     """The losses that each snapshot ``added``, ``removed`` or ``changed`` since the one before."""
-    states = entries.groupBy("page_id", loss_key().alias("loss_key")).agg(
-        F.struct(F.sort_array(F.collect_set("action")).alias("actions"), F.sum("unit_count").alias("units")).alias(
-            "state"
-        )
-    )
+    state = F.struct(F.sort_array(F.collect_set("action")).alias("actions"), F.sum("unit_count").alias("units"))
+    states = entries.groupBy("page_id", loss_key().alias("loss_key")).agg(state.alias("state"))
     old, new = F.col("old"), F.col("new")
     return (
         _before_and_after(states, "loss_key", sequence)
@@ -84,8 +81,8 @@ def entry_events(entries: DataFrame, sequence: DataFrame) -> DataFrame:
         _before_and_after(states, "entry_key", sequence)
         .where(F.col("old").isNull() | F.col("new").isNull())
         .join(sequence, ["url", "ordinal"], "left")
-        .select("url", "entry_key", "ordinal", "page_id", "old.units", F.coalesce("fetched_at", "old.seen_at").alias("at"))
-        .withColumnRenamed("ordinal", "snapshot")
+        .withColumn("at", F.coalesce("fetched_at", "old.seen_at"))
+        .select("url", "entry_key", "at", F.col("ordinal").alias("snapshot"), "page_id", "old.units")
     )
 
 
@@ -181,10 +178,10 @@ def _before_and_after(states: DataFrame, key: str, sequence: DataFrame) -> DataF
 
     Each state is sent to its own snapshot and to the next, so one aggregation compares them all.
     """
-    step = F.col("step")
+    step, state = F.col("step"), F.col("state")
     return (
         states.join(sequence.select("page_id", "url", "ordinal"), "page_id")
         .withColumn("step", F.explode(F.array(F.lit(0), F.lit(1))))
         .groupBy("url", (F.col("ordinal") + step).alias("ordinal"), key)
-        .agg(F.max(F.when(step == 1, F.col("state"))).alias("old"), F.max(F.when(step == 0, F.col("state"))).alias("new"))
+        .agg(F.max(F.when(step == 1, state)).alias("old"), F.max(F.when(step == 0, state)).alias("new"))
     )

@@ -70,9 +70,22 @@ def map_pictures(
     return pictures.select(*keep, *stored).mapInArrow(run, schema)
 
 
-def picture_digest(picture: np.ndarray) -> bytes:
-    """What copies of a picture have in common, however their files store them."""
-    return hashlib.sha256(str(picture.shape).encode() + picture.tobytes()).digest()
+def measure_pictures(
+    pictures: DataFrame,
+    measure: Callable[[np.ndarray], Sequence[Any]] = lambda picture: (),
+    fields: Sequence[str] = (),
+    keep: Sequence[str] = ("url",),
+) -> DataFrame:
+    """One row per readable picture: the ``fields`` that ``measure`` returns, and a ``digest``.
+
+    Copies of a picture have the same digest, however their files store them.
+    """
+
+    def describe(picture: np.ndarray | None) -> Iterator[tuple]:
+        if picture is not None:
+            yield hashlib.sha256(str(picture.shape).encode() + picture.tobytes()).digest(), *measure(picture)
+
+    return map_pictures(pictures, describe, ", ".join(["digest binary", *fields]), keep)
 
 
 def scan_images(pictures: DataFrame) -> DataFrame:
@@ -106,7 +119,10 @@ def recognize_cascade(pictures: DataFrame, window: DateWindow, recognizer: Recog
 
 
 def settings_trial(
-    pictures: DataFrame, engine: Callable[[OcrSettings], Recognizer], candidates: Sequence[OcrSettings], window: DateWindow
+    pictures: DataFrame,
+    engine: Callable[[OcrSettings], Recognizer],
+    candidates: Sequence[OcrSettings],
+    window: DateWindow,
 ) -> DataFrame:
     """Per candidate setting: the recogniser ``calls`` spent on hand-checked pictures, and grades."""
 

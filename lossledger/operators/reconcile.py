@@ -76,9 +76,8 @@ def new_models(records: DataFrame, star: Star) -> DataFrame:
     found = _smallest_spelling(keyed, "model_key", ("category", "model", "producer"))
     unseen = found.join(named_models(star).select("model_key"), "model_key", "left_anti")
     producers = _country_ids(star.countries).toDF("producer", "country_of_origin_id")
-    return lookup(unseen, producers, "producer").withColumn(
-        "accepted", F.col("country_of_origin_id").isNotNull() | (F.col("producer") == "")
-    ).withColumn("country_of_origin_id", F.when(F.col("producer") != "", F.col("country_of_origin_id")))
+    accepted = F.isnotnull("country_of_origin_id") | (F.col("producer") == "")
+    return lookup(unseen, producers.where(F.col("producer") != ""), "producer").withColumn("accepted", accepted)
 
 
 def with_new_ids(members: DataFrame, key: str, taken: Sequence[DataFrame]) -> DataFrame:
@@ -91,9 +90,8 @@ def with_new_ids(members: DataFrame, key: str, taken: Sequence[DataFrame]) -> Da
     ids = reduce(DataFrame.union, taken).toDF("id")
     highest = ids.agg(F.greatest(F.max("id"), F.lit(0))).scalar()
     turn = F.row_number().over(Window.partitionBy(hash_bucket(key)).orderBy(key)).cast("bigint") - 1
-    return members.withColumn("id", turn * HASH_BUCKETS + hash_bucket(key) + 1).withColumn(
-        "id", F.col("id") + highest
-    )
+    numbered = members.withColumn("id", turn * HASH_BUCKETS + hash_bucket(key) + 1)
+    return numbered.withColumn("id", F.col("id") + highest)
 
 
 def with_category_id(rows: DataFrame, categories: DataFrame, key: CategoryKey) -> DataFrame:

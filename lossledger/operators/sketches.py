@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossledger.operators.analytics import count_units
 from lossledger.operators.star import Star, with_category, with_side
 
 # 2**14 registers give a standard error of 0.8%.
@@ -29,7 +32,9 @@ def evidence_sketches(star: Star) -> DataFrame:
 
 def merge_sketches(sketches: DataFrame) -> DataFrame:
     """Combine the sketches that have the same side and period."""
-    return sketches.groupBy("side", "period").agg(F.sum("units").alias("units"), F.hll_union_agg("sketch").alias("sketch"))
+    return sketches.groupBy("side", "period").agg(
+        F.sum("units").alias("units"), F.hll_union_agg("sketch").alias("sketch")
+    )
 
 
 def distinct_evidence(sketches: DataFrame) -> DataFrame:
@@ -62,12 +67,12 @@ def frequent_links(facts: DataFrame, min_share: float) -> DataFrame:
     A frequent-items summary names at most ``2 / min_share`` candidates and misses no such link.
     A second pass counts only those, and lumps all other links together for the total.
     """
-    link = "source_link_final"
-    links = facts.select(link).where(F.col(link).isNotNull())
-    candidates = links.stat.freqItems([link], min_share / 2).select(F.explode(f"{link}_freqItems").alias("candidate"))
-    counts = links.join(F.broadcast(candidates), F.col(link) == F.col("candidate"), "left").groupBy("candidate").count()
+    links = facts.select(F.col("source_link_final").alias("link")).dropna()
+    candidates = links.stat.freqItems(["link"], min_share / 2).select(F.explode("link_freqItems").alias("candidate"))
+    frequent = F.col("units") >= F.col("total_units") * F.lit(Decimal(str(min_share)))
     return (
-        counts.agg(F.sum("count").alias("total_units"), F.collect_list(F.struct("candidate", "count")).alias("counts"))
-        .select(F.inline("counts").alias(link, "units"), "total_units")
-        .where(F.col(link).isNotNull() & (F.col("units") >= F.col("total_units") * F.lit(min_share).cast("decimal(9, 8)")))
+        count_units(links.join(F.broadcast(candidates), F.col("link") == F.col("candidate"), "left"), "candidate")
+        .agg(F.sum("units").alias("total_units"), F.collect_list(F.struct("candidate", "units")).alias("counts"))
+        .select(F.inline("counts").alias("source_link_final", "units"), "total_units")
+        .where(F.isnotnull("source_link_final") & frequent)
     )

@@ -14,7 +14,7 @@ from lossledger.functions.classify import OUTCOMES
 from lossledger.functions.dates import DateWindow
 from lossledger.operators.skew import lookup
 from lossledger.operators.star import Star, entry_key, keyed_facts, logged_keys, loss_key, named_models
-from lossledger.sources.schemas import CATEGORIES, COUNTRIES, FACTS, MODELS
+from lossledger.schemas import CATEGORIES, COUNTRIES, FACTS, MODELS
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,10 @@ class TableAudit:
     def summary(self, stored_offenders: DataFrame) -> DataFrame:
         """One row per check, even one that nothing fails, counted from the written offenders."""
         lines = [
-            F.struct(F.lit(name).alias("check_name"), F.count_if(F.array_contains("failed_checks", name)).alias("violations"))
+            F.struct(
+                F.lit(name).alias("check_name"),
+                F.count_if(F.array_contains("failed_checks", name)).alias("violations"),
+            )
             for name in self.checks
         ]
         violations = stored_offenders.agg(F.array(*lines).alias("lines")).select(F.inline_outer("lines"))
@@ -45,7 +48,11 @@ def audit_integrity(star: Star, window: DateWindow) -> dict[str, TableAudit]:
     """Check each table for dangling ids, contradictions, invalid values and repeated names."""
     countries, categories, models, facts = star.countries, star.categories, star.models, star.facts
     model_categories = models.select(F.col("id").alias("equipment_type"), "category_type_id", F.lit(1).alias("model"))
-    fact_members = _find(_find(facts, "impacted_side_id", countries, "side"), "equipment_category", categories, "category")
+    fact_members = (
+        facts.transform(_find, "impacted_side_id", countries, "side")
+        .transform(_find, "equipment_category", categories, "category")
+        .join(model_categories, "equipment_type", "left")
+    )
     fact_checks = {
         "fact_side": F.isnull("side"),
         "fact_category": F.isnull("category"),
@@ -55,15 +62,14 @@ def audit_integrity(star: Star, window: DateWindow) -> dict[str, TableAudit]:
         "fact_outcome": F.isnull("impact_type") | ~F.col("impact_type").isin(*OUTCOMES),
         "fact_date": ~window.contains(F.col("event_date")),
     }
-    model_members = _find(
-        _find(models, "category_type_id", categories, "category"), "country_of_origin_id", countries, "producer"
-    )
+    model_members = _find(models, "category_type_id", categories, "category")
+    model_members = _find(model_members, "country_of_origin_id", countries, "producer")
     model_checks = {
         "model_category": F.isnull("category"),
         "model_producer": F.isnotnull("country_of_origin_id") & F.isnull("producer"),
     }
     return {
-        FACTS: TableAudit.of(facts, fact_members.join(model_categories, "equipment_type", "left"), fact_checks),
+        FACTS: TableAudit.of(facts, fact_members, fact_checks),
         MODELS: TableAudit.of(models, model_members, model_checks),
         COUNTRIES: _audit_names(countries, "full_name", "country_name"),
         CATEGORIES: _audit_names(categories, "c_eng_name", "category_name"),
@@ -111,8 +117,9 @@ def compare_sources(entries: DataFrame, legacy_records: DataFrame, star: Star) -
         "legacy": complete_records.select(loss_key()),
         "log": keyed_facts(star, "loss_key").select("loss_key"),
     }
+    sightings = [keys.toDF("loss_key").withColumn("source", F.lit(name)) for name, keys in sources.items()]
     return (
-        reduce(DataFrame.union, (keys.toDF("loss_key").withColumn("source", F.lit(name)) for name, keys in sources.items()))
+        reduce(DataFrame.union, sightings)
         .groupBy("loss_key")
         .agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
         .groupBy(*((F.col(name) > 0).alias(f"in_{name}") for name in sources))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossledger.functions.classify import SIDES
 from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow
-from lossledger.operators import analytics, pairs, sketches
+from lossledger.operators import analytics, cooccurrence, sketches
 from lossledger.plans.history import newest_links
 from lossledger.sources.archive import Archive
-from lossledger.sources.storage import Output, stage
 from lossledger.sources.warehouse import ParquetWarehouse
+from lossledger.storage import Output, stage
 
 
 def losses_by_side(spark: SparkSession, source: str) -> DataFrame:
@@ -64,7 +64,7 @@ def monthly_restatements(spark: SparkSession, source: str) -> DataFrame:
 
 def shared_evidence(spark: SparkSession, source: str, *, min_links: int = 2) -> DataFrame:
     """Find the pairs of models that are repeatedly pictured together."""
-    return pairs.shared_evidence(ParquetWarehouse(spark, source).facts, min_links)
+    return cooccurrence.shared_evidence(ParquetWarehouse(spark, source).facts, min_links)
 
 
 def approx_distinct_evidence(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:

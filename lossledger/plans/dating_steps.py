@@ -19,8 +19,8 @@ from lossledger.plans.evidence import loss_report
 from lossledger.plans.extraction import archived_citations, archived_entries, archived_links
 from lossledger.sources.archive import Archive
 from lossledger.sources.files import read_reports
-from lossledger.sources.storage import Output
 from lossledger.sources.warehouse import ParquetWarehouse
+from lossledger.storage import Output
 
 
 def post_timestamps(spark: SparkSession, source: str, *, post_host: str = DEFAULT_POST_HOST) -> DataFrame:

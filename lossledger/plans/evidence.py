@@ -17,12 +17,14 @@ from lossledger.plans.extraction import archived_citations, archived_entries, ar
 from lossledger.plans.history import newest_links
 from lossledger.sources.archive import Archive
 from lossledger.sources.files import write_reports
-from lossledger.sources.storage import Output, stage
+from lossledger.storage import Output, stage
 
 _FETCH = ("url", "attempt", "fetched_at")
 
 
-def publish_report(entries: DataFrame, evidence: Evidence, out: Output, window: DateWindow, post_host: str) -> DataFrame:
+def publish_report(
+    entries: DataFrame, evidence: Evidence, out: Output, window: DateWindow, post_host: str
+) -> DataFrame:
     """Date the entries from the evidence, publish ``reports`` and return their rows."""
     link_dates = dating.date_evidence(evidence, window, post_host)
     dated = stage(dating.attach_dates(entries, link_dates), "dated-entries")
@@ -44,8 +46,8 @@ def loss_report(
 
     Publishes ``reports``, with one ``;``-separated file per page.
     """
-    archive = Archive(spark, source)
-    return publish_report(archived_entries(archive), archive.evidence(), Output(spark, output), DateWindow(as_of), post_host)
+    archive, out = Archive(spark, source), Output(spark, output)
+    return publish_report(archived_entries(archive), archive.evidence(), out, DateWindow(as_of), post_host)
 
 
 def date_links(

@@ -10,7 +10,7 @@ from lossledger.operators.entries import ENTRY_COLUMNS
 from lossledger.operators.pages import ITEM_POSITION, LINK_POSITION
 from lossledger.sources.archive import Archive
 from lossledger.sources.files import read_page_files
-from lossledger.sources.storage import Output, together
+from lossledger.storage import Output, together
 
 
 def archived_links(archive: Archive) -> DataFrame:
@@ -30,9 +30,8 @@ def archived_entries(archive: Archive) -> DataFrame:
 
 def archived_citations(archive: Archive) -> DataFrame:
     """Each ``link_original`` of the entries with its ``link_final``, ``entries`` and ``units``."""
-    counted = archived_links(archive).groupBy("link_original").agg(
-        F.count("*").alias("entries"), F.sum("unit_count").alias("units")
-    )
+    by_link = archived_links(archive).groupBy("link_original")
+    counted = by_link.agg(F.count("*").alias("entries"), F.sum("unit_count").alias("units"))
     return entries.resolve_links(counted, archived_targets(archive))
 
 

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lossledger.operators import graphs
-from lossledger.operators.entries import landing_images, landing_targets
-from lossledger.plans.extraction import archived_links
+from lossledger.operators.entries import landing_images
+from lossledger.plans.extraction import archived_links, archived_targets
 from lossledger.sources.archive import Archive
 from lossledger.sources.warehouse import ParquetWarehouse
 
 
 def follow_landing_chains(spark: SparkSession, source: str) -> DataFrame:
     """Follow each landing page through its mirrors to a picture, a dead end or a circle."""
-    return graphs.follow_landing_chains(landing_targets(Archive(spark, source).table("landing_pages")))
+    return graphs.follow_landing_chains(archived_targets(Archive(spark, source)))
 
 
 def evidence_clusters(spark: SparkSession, source: str) -> DataFrame:

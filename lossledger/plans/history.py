@@ -13,9 +13,8 @@ from lossledger.operators.skew import spread
 from lossledger.plans.extraction import archived_links, archived_targets
 from lossledger.sources.archive import Archive
 from lossledger.sources.batch_table import BatchTable
-from lossledger.sources.storage import Output, stage
 from lossledger.sources.warehouse import ParquetWarehouse
-from lossledger.streaming.inbox import in_instalments
+from lossledger.storage import Output, stage
 
 
 def newest_links(archive: Archive) -> DataFrame:
@@ -33,7 +32,7 @@ def current_entries(spark: SparkSession, source: str, *, output: str | None = No
     archive = Archive(spark, source)
     table = BatchTable(spark, posixpath.join(Output(spark, output).root, "current_entries"), keys=["url"])
     targets = stage(archived_targets(archive), "landing-targets")
-    for batch, instalment in enumerate(in_instalments(archive.table("listing_pages"), instalments), table.next_batch()):
+    for batch, instalment in enumerate(archive.instalments("listing_pages", instalments), table.next_batch()):
         arrived = spread(instalment, "page_id")
         candidates = history.newer_than(arrived, table.read()) if batch else arrived
         links = history.newest_usable_links(candidates, archive.table("correction_rules"))

@@ -17,7 +17,7 @@ from lossledger.plans.analytics import daily_loss_series
 from lossledger.plans.evidence import date_pictures
 from lossledger.plans.extraction import archived_links
 from lossledger.sources.archive import Archive
-from lossledger.sources.storage import Output, stage, together
+from lossledger.storage import Output, stage, together
 
 
 def predict_category(spark: SparkSession, source: str, *, output: str | None = None, seed: int = 1) -> DataFrame:
@@ -25,7 +25,8 @@ def predict_category(spark: SparkSession, source: str, *, output: str | None = N
 
     Every prediction is held out. Publishes ``category_model`` and ``category_accuracy``.
     """
-    predictions = _classify_names(Archive(spark, source), match_key("category"), Output(spark, output), "category", seed)
+    archive, out = Archive(spark, source), Output(spark, output)
+    predictions = _classify_names(archive, match_key("category"), out, "category", seed)
     return predictions.toDF("model", "category_key", "predicted_key", "confidence")
 
 
@@ -34,7 +35,8 @@ def predict_producer(spark: SparkSession, source: str, *, output: str | None = N
 
     Every prediction is held out. Publishes ``producer_model`` and ``producer_accuracy``.
     """
-    predictions = _classify_names(Archive(spark, source), F.col("producer"), Output(spark, output), "producer", seed)
+    archive, out = Archive(spark, source), Output(spark, output)
+    predictions = _classify_names(archive, F.col("producer"), out, "producer", seed)
     return predictions.toDF("model", "producer", "predicted_producer", "confidence")
 
 

@@ -17,8 +17,8 @@ from lossledger.operators.reconcile import Provenance
 from lossledger.plans.loads import LOADED_FACT_COLUMNS, report_counts
 from lossledger.sources.archive import Archive
 from lossledger.sources.files import read_csv_lines
-from lossledger.sources.storage import Output, stage
 from lossledger.sources.warehouse import ParquetWarehouse, open_warehouse
+from lossledger.storage import Output, stage
 
 
 def scanned_lines(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
@@ -54,7 +54,9 @@ def incremental_load_csv(
     return facts_of(target, provenance).select(*LOADED_FACT_COLUMNS)
 
 
-def scan_entries_csv(spark: SparkSession, source: str, *, folder: str | None = None, output: str | None = None) -> DataFrame:
+def scan_entries_csv(
+    spark: SparkSession, source: str, *, folder: str | None = None, output: str | None = None
+) -> DataFrame:
     """Read each line by its own file's header and give it a status. Publishes ``rejected_lines``."""
     return _quarantine_lines(scanned_lines(spark, source, folder), Output(spark, output)).drop("line")
 

@@ -21,10 +21,10 @@ from lossledger.plans import loads
 from lossledger.plans.dating_steps import union_link_dates
 from lossledger.plans.extraction import archived_entries, archived_links
 from lossledger.plans.legacy import legacy_records, scanned_lines
+from lossledger.schemas import CATEGORIES, MODELS, WAREHOUSE_TABLES
 from lossledger.sources.archive import Archive
-from lossledger.sources.schemas import CATEGORIES, MODELS, WAREHOUSE_TABLES
-from lossledger.sources.storage import Output, stage
 from lossledger.sources.warehouse import ParquetWarehouse, open_warehouse
+from lossledger.storage import Output, stage
 
 _FOREIGN_KEYS = ("side_id", "category_id", "model_id")
 
@@ -35,7 +35,9 @@ def scan_warehouse(spark: SparkSession, source: str) -> DataFrame:
 
     def profile(table: str) -> DataFrame:
         rows = stored.read(table)
-        columns = (F.struct(F.lit(table), F.lit(name), F.count(name), F.count_if(F.isnull(name))) for name in rows.columns)
+        columns = [
+            F.struct(F.lit(table), F.lit(name), F.count(name), F.count_if(F.isnull(name))) for name in rows.columns
+        ]
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline_outer("columns"))
 
     return reduce(DataFrame.union, map(profile, WAREHOUSE_TABLES)).toDF("table_name", "column_name", "filled", "nulls")

@@ -14,13 +14,13 @@ from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow, day_literal
 from lossledger.imaging import engines
 from lossledger.imaging.engines import ENGINES, OcrSettings, Recognizer
 from lossledger.imaging.stamps import read_stamp
-from lossledger.operators import dating, images, pairs
+from lossledger.operators import dating, images, picture_copies
 from lossledger.plans.evidence import publish_report
 from lossledger.plans.extraction import archived_entries
 from lossledger.sources.archive import Archive
 from lossledger.sources.files import read_picture_files
-from lossledger.sources.storage import Output, stage
 from lossledger.sources.warehouse import ParquetWarehouse
+from lossledger.storage import Output, stage
 
 
 def scan_images(spark: SparkSession, source: str, *, folder: str | None = None, output: str | None = None) -> DataFrame:
@@ -84,7 +84,9 @@ def photo_ocr_report(
     return publish_report(entries, evidence, out, window, post_host)
 
 
-def ocr_settings_trial(spark: SparkSession, source: str, *, engine: str = "auto", as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def ocr_settings_trial(
+    spark: SparkSession, source: str, *, engine: str = "auto", as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Try each segmentation mode, with and without the whitelist, on the hand-checked pictures.
 
     ``rank`` 1 dates the most pictures correctly; ties go to fewer wrong dates, then fewer calls.
@@ -92,19 +94,23 @@ def ocr_settings_trial(spark: SparkSession, source: str, *, engine: str = "auto"
     engine = engines.choose_engine(engine)
     modes = (engines.UNIFORM_BLOCK, engines.SINGLE_LINE, engines.SPARSE_TEXT, engines.SPARSE_TEXT_WITH_ORIENTATION)
     candidates = [OcrSettings(psm, whitelist) for psm in modes for whitelist in (False, True)]
-    graded = images.settings_trial(Archive(spark, source).picture_files(), ENGINES[engine], candidates, DateWindow(as_of))
+    pictures = Archive(spark, source).picture_files()
+    graded = images.settings_trial(pictures, ENGINES[engine], candidates, DateWindow(as_of))
     best_first = Window.partitionBy("engine").orderBy(F.desc("correct"), F.desc("accuracy"), "calls")
     return graded.select(F.lit(engine).alias("engine"), "*").withColumn("rank", F.rank().over(best_first))
 
 
 def reposted_pictures(spark: SparkSession, source: str) -> DataFrame:
     """Find photos archived under several addresses, whose losses may be logged more than once."""
-    return pairs.reposted_pictures(Archive(spark, source).picture_files(), ParquetWarehouse(spark, source).facts)
+    pictures = Archive(spark, source).picture_files()
+    return picture_copies.reposted_pictures(pictures, ParquetWarehouse(spark, source).facts)
 
 
-def similar_pictures(spark: SparkSession, source: str, *, folder: str | None = None, max_distance: float = 4.0) -> DataFrame:
+def similar_pictures(
+    spark: SparkSession, source: str, *, folder: str | None = None, max_distance: float = 4.0
+) -> DataFrame:
     """Find pairs of nearly equal photos, such as re-uploads a shade lighter."""
-    return pairs.similar_pictures(_pictures(spark, source, folder), max_distance)
+    return picture_copies.similar_pictures(_pictures(spark, source, folder), max_distance)
 
 
 def _pictures(spark: SparkSession, source: str, folder: str | None) -> DataFrame:

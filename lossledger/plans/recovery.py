@@ -12,10 +12,10 @@ from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow
 from lossledger.loading import load_entries
 from lossledger.operators.reconcile import Provenance
 from lossledger.plans.extraction import archived_entries
+from lossledger.schemas import CATEGORIES, FACTS, MODELS, WAREHOUSE_TABLES
 from lossledger.sources.archive import Archive
-from lossledger.sources.schemas import CATEGORIES, FACTS, MODELS, WAREHOUSE_TABLES
-from lossledger.sources.storage import Output, Scratch, stage, together
 from lossledger.sources.warehouse import ParquetWarehouse
+from lossledger.storage import Output, Scratch, stage, together
 
 
 class PlannedStop(Exception):

@@ -1,7 +1,10 @@
 -- uses: extract_entries
 WITH RECURSIVE names AS (
     SELECT regexp_replace(lower(model), '[^\pL\pN_]', '', 'g') AS name_key, bool_or(in_warehouse) AS stored
-    FROM (SELECT model, false AS in_warehouse FROM extract_entries UNION SELECT series_number, true FROM equipment_types)
+    FROM (
+        SELECT model, false AS in_warehouse FROM extract_entries
+        UNION SELECT series_number, true FROM equipment_types
+    )
     WHERE name_key <> ''
     GROUP BY name_key
 ), slips AS (

@@ -11,7 +11,8 @@ WITH facts AS (
     LEFT JOIN equipment_types ON equipment_types.id = equipment_type
 ), models AS (
     SELECT (category_type_id IN (SELECT id FROM equipment_categories)) IS NOT TRUE AS model_category,
-        country_of_origin_id IS NOT NULL AND country_of_origin_id NOT IN (SELECT id FROM countries_orgs) AS model_producer
+        country_of_origin_id IS NOT NULL
+            AND country_of_origin_id NOT IN (SELECT id FROM countries_orgs) AS model_producer
     FROM equipment_types
 ), outcomes (check_name, failed) AS (
     FROM (UNPIVOT facts ON COLUMNS(*))

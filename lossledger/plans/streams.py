@@ -20,23 +20,29 @@ from lossledger.loading import facts_of
 from lossledger.operators.dating import DEFAULT_POST_HOST
 from lossledger.operators.reconcile import Provenance
 from lossledger.operators.star import entry_key
+from lossledger.schemas import FACTS
 from lossledger.sources.archive import Archive
-from lossledger.sources.schemas import FACTS
-from lossledger.sources.storage import Output, together
 from lossledger.sources.warehouse import ParquetWarehouse, open_warehouse
+from lossledger.storage import Output, together
 from lossledger.streaming import jobs
-from lossledger.streaming.inbox import Inbox, in_instalments
+from lossledger.streaming.inbox import Inbox
 from lossledger.streaming.jobs import StreamJob
 
 INSTALMENTS = 3
 
 
 def stream_extract_entries(
-    spark: SparkSession, source: str, *, inbox: str | None = None, output: str | None = None, instalments: int = INSTALMENTS
+    spark: SparkSession,
+    source: str,
+    *,
+    inbox: str | None = None,
+    output: str | None = None,
+    instalments: int = INSTALMENTS,
 ) -> DataFrame:
     """Extract entries from listing pages as they arrive, into ``entries`` and ``quarantine``."""
     archive = Archive(spark, source)
-    return _catch_up(partial(jobs.extract_entries, archive=archive), archive, ["listing_pages"], inbox, output, instalments)
+    job = partial(jobs.extract_entries, archive=archive)
+    return _catch_up(job, archive, ["listing_pages"], inbox, output, instalments)
 
 
 def stream_incremental_load(
@@ -61,7 +67,12 @@ def stream_incremental_load(
         return loads[-1]
 
     job = partial(
-        jobs.load_warehouse, archive=archive, warehouse=target, window=DateWindow(as_of), post_host=post_host, provenance=next_load
+        jobs.load_warehouse,
+        archive=archive,
+        warehouse=target,
+        window=DateWindow(as_of),
+        post_host=post_host,
+        provenance=next_load,
     )
     _catch_up(job, archive, ["listing_pages"], inbox, output, instalments)
     return (
@@ -90,7 +101,12 @@ def stream_date_pictures(
 
 
 def stream_daily_losses(
-    spark: SparkSession, source: str, *, inbox: str | None = None, output: str | None = None, instalments: int = INSTALMENTS
+    spark: SparkSession,
+    source: str,
+    *,
+    inbox: str | None = None,
+    output: str | None = None,
+    instalments: int = INSTALMENTS,
 ) -> DataFrame:
     """Keep the counts per side, day and outcome in ``daily_losses``, revising old days as needed."""
     job = partial(jobs.daily_losses, countries=ParquetWarehouse(spark, source).countries)
@@ -98,7 +114,12 @@ def stream_daily_losses(
 
 
 def stream_current_totals(
-    spark: SparkSession, source: str, *, inbox: str | None = None, output: str | None = None, instalments: int = INSTALMENTS
+    spark: SparkSession,
+    source: str,
+    *,
+    inbox: str | None = None,
+    output: str | None = None,
+    instalments: int = INSTALMENTS,
 ) -> DataFrame:
     """Keep each listing's newest stated total per side in ``current_totals``."""
     return _catch_up(jobs.current_totals, Archive(spark, source), ["listing_pages"], inbox, output, instalments)
@@ -133,7 +154,7 @@ def _catch_up(
     if inbox:
         job.catch_up()
     else:
-        parts = [in_instalments(archive.table(table), instalments) for table in tables]
+        parts = [archive.instalments(table, instalments) for table in tables]
         for number, rows in enumerate(zip(*parts), start=1):
             name = f"replay-{number}-of-{instalments}"
             together(spark, *(partial(arrivals.deliver, table, name, part) for table, part in zip(tables, rows)))

@@ -14,10 +14,10 @@ from lossledger.operators.dating import DEFAULT_POST_HOST
 from lossledger.plans.extraction import archived_links
 from lossledger.plans.history import newest_links
 from lossledger.plans.legacy import legacy_records
+from lossledger.schemas import FACTS, MODELS
 from lossledger.sources.archive import Archive
-from lossledger.sources.schemas import FACTS, MODELS
-from lossledger.sources.storage import Output, stage, together
 from lossledger.sources.warehouse import ParquetWarehouse, open_warehouse
+from lossledger.storage import Output, stage, together
 
 
 def models_decoded(spark: SparkSession, source: str) -> DataFrame:
@@ -49,7 +49,8 @@ def warehouse_integrity(
     """Count the violations of each integrity check. Publishes ``<table>_violations``, the rows."""
     out = Output(spark, output)
     audits = warehouse_audit.audit_integrity(ParquetWarehouse(spark, source), DateWindow(as_of))
-    offenders = together(spark, *(partial(out.table, f"{name}_violations", audit.offenders) for name, audit in audits.items()))
+    writes = [partial(out.table, f"{table}_violations", audit.offenders) for table, audit in audits.items()]
+    offenders = together(spark, *writes)
     return reduce(DataFrame.union, (audit.summary(rows) for audit, rows in zip(audits.values(), offenders)))
 
 
@@ -84,8 +85,10 @@ def backfill_fact_dates(
     target = open_warehouse(spark, source, warehouse)
     undated = stage(warehouse_audit.undated_links(target.facts), "undated-links")
     link_dates = dating.date_evidence(Archive(spark, source).evidence().cited_by(undated), DateWindow(as_of), post_host)
-    found = undated.join(link_dates.where(F.isnotnull("event_date")), "link_final").select("link_final", "event_date", "facts")
-    found = stage(found.toDF("source_link_final", "event_date", "facts_updated"), "found-dates")
+    found = undated.join(link_dates.where(F.isnotnull("event_date")), "link_final").select(
+        F.col("link_final").alias("source_link_final"), "event_date", F.col("facts").alias("facts_updated")
+    )
+    found = stage(found, "found-dates")
     if not found.isEmpty():
         target.replace(FACTS, warehouse_audit.fill_dates(target.facts, found))
     return found

@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lossledger.operators.dating import Evidence
 from lossledger.operators.skew import spread
-from lossledger.sources.schemas import SCHEMAS
-from lossledger.sources.storage import table_path
-
-
-def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read ``<root>/<table>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(root, table))
+from lossledger.schemas import SCHEMAS
+from lossledger.storage import table_path
 
 
 @dataclass(frozen=True)
@@ -25,7 +22,22 @@ class Archive:
     root: str
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """``<root>/<name>.parquet``, read with its declared schema."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.root, name))
+
+    def instalments(self, name: str, count: int) -> list[DataFrame]:
+        """A table cut into ``count`` about equal parts in order of arrival, each row in one of them.
+
+        Pages are numbered as they arrive; the rows of a log lie in that order in its files.
+        """
+        if count < 1:
+            raise ValueError("at least one instalment is needed")
+        rows = self.table(name)
+        arrival = F.col("page_id" if "page_id" in rows.columns else "_metadata.row_index")
+        shares = [part / count for part in range(1, count + 1)]
+        ends = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or [0] * count
+        later = [F.lit(True), *(arrival > end for end in ends[:-1]), F.lit(False)]
+        return [rows.where(begun & ~ended) for begun, ended in pairwise(later)]
 
     def listing_pages(self) -> DataFrame:
         return spread(self.table("listing_pages"), "page_id")

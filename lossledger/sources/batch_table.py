@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lossledger.sources.storage import FileSystem
+from lossledger.storage import FileSystem
 
 # A snapshot's folder sorts after the folders of the last batch that it covers.
 _CHANGES, _SNAPSHOT = "changes", "snapshot"

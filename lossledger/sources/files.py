@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lossledger.sources.storage import stage
+from lossledger.storage import stage
 
 REPORT_SCHEMA = (
     "page_id bigint, row_index bigint, equipment_type string, category string, model string, "

@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossledger.sources.schemas import CATEGORIES, COUNTRIES, FACTS, MODELS, SCHEMAS, WAREHOUSE_TABLES, column_types
-from lossledger.sources.storage import FileSystem, Scratch, swap_in, table_path, together, unique_name
+from lossledger.schemas import CATEGORIES, COUNTRIES, FACTS, MODELS, SCHEMAS, WAREHOUSE_TABLES, column_types
+from lossledger.storage import FileSystem, Scratch, swap_in, table_path, together, unique_name
 
 _APPEND, _REPLACE = "append", "replace"
 

@@ -6,10 +6,9 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lossledger.sources.schemas import SCHEMAS
-from lossledger.sources.storage import FileSystem, Output
+from lossledger.schemas import SCHEMAS
+from lossledger.storage import FileSystem, Output
 
 
 @dataclass(frozen=True)
@@ -33,18 +32,3 @@ class Inbox:
         delivery = posixpath.join(table, name)
         if not FileSystem(self.spark, self.root).exists(posixpath.join(self.root, delivery)):
             Output(self.spark, self.root).folder(delivery, rows.write.parquet)
-
-
-def in_instalments(rows: DataFrame, count: int) -> list[DataFrame]:
-    """Cut a stored table into ``count`` about equal parts, in order of arrival.
-
-    Pages are numbered as they arrive; the rows of a log lie in that order in its files. Every row
-    is in exactly one part.
-    """
-    if count < 1:
-        raise ValueError("at least one instalment is needed")
-    arrival = F.col("page_id" if "page_id" in rows.columns else "_metadata.row_index")
-    shares = [part / count for part in range(1, count + 1)]
-    ends = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or [0] * count
-    passed = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
-    return [rows.where(passed == part) for part in range(count)]

@@ -22,8 +22,8 @@ from lossledger.operators.reconcile import Provenance
 from lossledger.operators.skew import spread
 from lossledger.sources.archive import Archive
 from lossledger.sources.batch_table import BatchTable
-from lossledger.sources.storage import stage, together
 from lossledger.sources.warehouse import Warehouse
+from lossledger.storage import stage, together
 from lossledger.streaming.inbox import Inbox
 
 
@@ -80,8 +80,8 @@ def load_warehouse(
         def quarantine(name: str, rejects: DataFrame) -> None:
             _table(inbox, output, name).write(rejects, number)
 
-        evidence = archive.evidence()
-        load_entries(extract(batch), evidence, warehouse, quarantine, provenance(), window, post_host, in_arrival_order=True)
+        arrived, evidence = extract(batch), archive.evidence()
+        load_entries(arrived, evidence, warehouse, quarantine, provenance(), window, post_host, in_arrival_order=True)
 
     return StreamJob(inbox.stream("listing_pages"), load, _table(inbox, output, "rejected_entries"))
 

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lossledger.imaging.stamps import GLYPHS
-from lossledger.sources.schemas import SCHEMAS, column_types
+from lossledger.schemas import SCHEMAS, column_types
 
 RUSSIA, UKRAINE = "Russian Federation", "Ukraine"
 COUNTRIES = [(1, RUSSIA), (2, UKRAINE), (3, "USSR"), (9, "USSR")]
@@ -105,7 +105,9 @@ def bitmap(picture: np.ndarray, top_down: bool = False) -> bytes:
     return struct.pack("<2sI4xI", b"BM", 54 + len(body), 54) + info + body
 
 
-def photo(seed: int, stamp: str = "", ink: tuple[int, int, int] = (0, 0, 0), corner: tuple[int, int] = (1, 1)) -> np.ndarray:
+def photo(
+    seed: int, stamp: str = "", ink: tuple[int, int, int] = (0, 0, 0), corner: tuple[int, int] = (1, 1)
+) -> np.ndarray:
     """A noisy mid-grey picture with a stamp whose top left pixel is ``corner``."""
     picture = np.random.default_rng(seed).integers(96, 160, (16, 50, 3), np.uint8)
     for cell, character in enumerate(stamp):
@@ -115,7 +117,8 @@ def photo(seed: int, stamp: str = "", ink: tuple[int, int, int] = (0, 0, 0), cor
     return picture
 
 
-PICTURE, LANDING, BEHIND_LANDING = "https://img.example/a.jpg", "https://host.example/AbCdEfGh", "https://img.example/b.png"
+PICTURE = "https://img.example/a.jpg"
+LANDING, BEHIND_LANDING = "https://host.example/AbCdEfGh", "https://img.example/b.png"
 POST = "https://twitter.example/u/status/1234567"
 
 # One page with a link of each kind, and evidence that dates each in another way.

@@ -9,7 +9,8 @@ from tests.support import SAMPLE, rows_of
 
 def test_options_get_the_types_of_the_job():
     parse = build_parser().parse_args
-    options = parse(["recognize_cascade", "in", "--as-of", "2022-05-25", "--recognizer", "lossledger.imaging.stamps:read_stamp"])
+    recognizer = "lossledger.imaging.stamps:read_stamp"
+    options = parse(["recognize_cascade", "in", "--as-of", "2022-05-25", "--recognizer", recognizer])
     assert (options.as_of, options.recognizer, options.folder) == (date(2022, 5, 25), read_stamp, None)
     options = parse(["photo_ocr_report", "in", "--psm", "6", "--whitelist"])
     assert (options.psm, options.whitelist) == (6, True)

@@ -40,7 +40,7 @@ def test_stamps_are_read_within_the_window(spark, window, column):
         None: (None, None),
     }
     found = stamp_dates(spark, cases, window)
-    assert {text: day and str(day) for text, day in found.items()} == {text: days[column] for text, days in cases.items()}
+    assert found == {text: days[column] and date.fromisoformat(days[column]) for text, days in cases.items()}
 
 
 def test_field_orders_agree_with_a_general_date_parser(spark):
@@ -49,7 +49,8 @@ def test_field_orders_agree_with_a_general_date_parser(spark):
     def first_valid(token):
         for day_first, year_first in [(True, False), (False, True), (True, True), (False, False)]:
             with suppress(ValueError):
-                if window.start <= (day := parse(token, dayfirst=day_first, yearfirst=year_first).date()) <= window.as_of:
+                day = parse(token, dayfirst=day_first, yearfirst=year_first).date()
+                if window.start <= day <= window.as_of:
                     return day
         return None
 
@@ -62,7 +63,9 @@ def test_field_orders_agree_with_a_general_date_parser(spark):
 def test_the_rule_inside_tasks_equals_the_column_rule(spark):
     draw = random.Random(2)
     numbers, marks = ["2022", "22", "3", "04", "12", "13", "31", "0", "0022", "123"], "..--//:_ж²?"
-    texts = {"".join(draw.choice(numbers) + draw.choice(marks) for _ in range(draw.randrange(2, 6))) for _ in range(5000)}
+    texts = {
+        "".join(draw.choice(numbers) + draw.choice(marks) for _ in range(draw.randrange(2, 6))) for _ in range(5000)
+    }
     found = stamp_dates(spark, texts, DECEMBER)
     assert found == {text: dates.read_stamp_date(text, DECEMBER) for text in texts}
     assert sum(day is not None for day in found.values()) > 50

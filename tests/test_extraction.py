@@ -15,7 +15,8 @@ def pages(*markups):
 
 def test_sample_page(spark, archive):
     entries = extraction.extract_entries(spark, archive(**SAMPLE))
-    assert rows_of(entries, "equipment_type", "category", "model", "action", "unit_count", "producer", "country") == bag(
+    columns = ("equipment_type", "category", "model", "action", "unit_count", "producer", "country")
+    assert rows_of(entries, *columns) == bag(
         [
             ("Battle", "Tanks", "T-64Bv", "Destroyed", 1, "USSR", RUSSIA),
             ("Battle", "Tanks", "T-64Bv", "Destroyed", 3, "USSR", RUSSIA),
@@ -28,8 +29,9 @@ def test_sample_page(spark, archive):
 def test_a_side_reaches_any_distance_but_a_category_only_four_blocks(spark, archive):
     page = f"{LIST}<h3>UKRAINE, Of Which</h3><h3>crew's (MRAP) cars (2 of which</h3>{LIST * 5}<h3>Russia</h3>{LIST}"
     lists = extraction.loss_lists(spark, archive(listing_pages=pages(page)))
+    in_reach = [(pos, UKRAINE, "CrewS (Mrap) Cars") for pos in (3, 4, 5, 6)]
     assert rows_of(lists, "block_pos", "country", "category") == bag(
-        [(0, "", ""), *((pos, UKRAINE, "CrewS (Mrap) Cars") for pos in (3, 4, 5, 6)), (7, UKRAINE, ""), (9, UKRAINE, "")]
+        [(0, "", ""), *in_reach, (7, UKRAINE, ""), (9, UKRAINE, "")]
     )
 
 
@@ -77,7 +79,8 @@ class Reader(HTMLParser):
 def test_tag_soup_is_read_as_an_html_parser_reads_it(spark, archive):
     # Deliberately corrupted markup, made up for the test.
     pieces = [
-        *["<ul><li><img src=f>", "<UL class='a>b'>\n <LI> <span>", "</ul>", "</UL >", "<h3>", "<H3 id=x>", "</h3>", "<ul>"],
+        *["<ul><li><img src=f>", "<UL class='a>b'>\n <LI> <span>", "</ul>", "</UL >"],
+        *["<h3>", "<H3 id=x>", "</h3>", "<ul>"],
         *["<li>", "</li>", "<a href=' x&amp;y '>", '<A title="href=no" HREF="z">', "<a name=n>", "</a>", "<abbr>"] * 3,
         *["<!-- </ul><h3> -->", "<script>'<ul>'</script>", "<ulx>", "<link>", "<b>", "</b>", "<br/>"],
         *["(1, sunk)", " ", "&nbsp;", "&lt;li&gt;", "it&#39;s", "é 1 < 2 "] * 2,
@@ -87,7 +90,8 @@ def test_tag_soup_is_read_as_an_html_parser_reads_it(spark, archive):
     blocks, links = [], []
     for page_id, markup in enumerate(markups):
         for pos, block in enumerate(Reader(markup).blocks):
-            blocks.append((page_id, pos, block["tag"], not block["closed"], block["text"].strip() if block["closed"] else None))
+            text = block["text"].strip() if block["closed"] else None
+            blocks.append((page_id, pos, block["tag"], not block["closed"], text))
             if block["closed"] and block["tag"] == "ul" and block["opening"][:2] in (["li", "img"], ["li", "span"]):
                 links += [
                     (page_id, pos, item_pos, link_pos, address, label.strip(" ()").replace("'", ""))

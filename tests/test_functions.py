@@ -32,9 +32,10 @@ def test_match_key_ignores_case_and_punctuation_but_not_accents(spark):
 
 
 def test_entities_are_decoded_exactly_once(spark):
-    encoded = ["&amp;lt;", "a &lt;b&gt; &quot;&#39;&apos;", "&#8217;&#x1F600;&eacute;&ndash;&nbsp;", "R&D; &; &", "&#xD800;&#9999999;"]
-    check(spark, html.decode_entities(TEXT), {**{value: standard_html.unescape(value) for value in encoded}, None: None})
-    check(spark, html.decode_entities(TEXT), {"?a=1&copy=2": "?a=1&copy=2"})
+    named = ["&amp;lt;", "a &lt;b&gt; &quot;&apos;", "&eacute;&ndash;&nbsp;", "R&D; &; &"]
+    numbered = ["&#39;&#8217;&#x1F600;", "&#xD800;&#9999999;"]
+    check(spark, html.decode_entities(TEXT), {value: standard_html.unescape(value) for value in named + numbered})
+    check(spark, html.decode_entities(TEXT), {"?a=1&copy=2": "?a=1&copy=2", None: None})
 
 
 def test_text_drops_tags_before_decoding(spark):
@@ -97,8 +98,8 @@ def test_the_first_matching_rule_wins(spark):
     check(spark, classify.equipment_type(TEXT), {**buckets, "": "Battle", None: None})
     aliases = {"Former Soviet Union": "USSR", "russia": "russia", "Czech Republic": "Czechia", None: None}
     check(spark, classify.canonical_country(F.col(TEXT)), aliases)
-    routes = {"x/twitter.png": "post", "x/Twitter/12345678": "landing", "a.12345": "image", "a.123456": "landing", "": "landing"}
-    check(spark, classify.route(TEXT), routes)
+    routes = {"x/twitter.png": "post", "x/Twitter/12345678": "landing", "a.12345": "image", "a.123456": "landing"}
+    check(spark, classify.route(TEXT), {**routes, "": "landing"})
 
 
 def test_model_names(spark):
@@ -116,7 +117,7 @@ def test_model_names(spark):
 def test_stated_totals(spark):
     cases = {
         "Side - 9, of which: destroyed: 5, Captured : 4": ("Side", {"total": 9, "destroyed": 5, "Captured": 4}),
-        "Cars, Vans And (MRAP) Carts (2, of which a: 1, b: ?, c: 1: 2, a: 7)": ("Cars and Vans and Carts", {"total": 2, "a": 7}),
+        "A, B And (MRAP) C (2, of which a: 1, b: ?, c: 1: 2, a: 7)": ("A and B and C", {"total": 2, "a": 7}),
         "A - B - 3, of which": ("A - B", {"total": 3}),
         "A (3, of which total: 4)": ("A", {"total": 4}),
         "A (3, of which a: 1": ("", None),

@@ -11,7 +11,8 @@ def test_chains_equal_a_walk_step_by_step(spark, archive):
     targets = {f"chain-{n}": f"chain-{n + 1}" for n in range(70)} | {"chain-70": "end.jpg", "self-loop": "self-loop"}
     targets |= {f"circle-{n}": f"circle-{(n + 1) % 9}" for n in range(9)} | {"end.jpg": "never-followed"}
     ends = [None, "unfetched", "twitter/1", "circle-3", "chain-5"]
-    targets |= {f"random-{n}": draw.choice([draw.choice(ends), *[f"random-{draw.randrange(200)}"] * 5]) for n in range(200)}
+    for n in range(200):
+        targets[f"random-{n}"] = draw.choice([draw.choice(ends), *[f"random-{draw.randrange(200)}"] * 5])
 
     def walk(place):
         for hops in range(len(targets) + 1):

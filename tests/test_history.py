@@ -13,8 +13,10 @@ def page(*links):
 
 def test_only_a_newer_usable_snapshot_replaces_a_listing(spark, archive, tmp_path):
     def merge(*pages):
-        source = archive(listing_pages=pages, correction_rules=[(1, "drop", "Tanks", "T-1", None, "x.jpg", RUSSIA, None)])
-        return rows_of(history.current_entries(spark, source, output=str(tmp_path), instalments=1), "url", "link_original")
+        rules = [(1, "drop", "Tanks", "T-1", None, "x.jpg", RUSSIA, None)]
+        source = archive(listing_pages=pages, correction_rules=rules)
+        current = history.current_entries(spark, source, output=str(tmp_path), instalments=1)
+        return rows_of(current, "url", "link_original")
 
     first = [(1, "u", at(5), page("a", "b")), (2, "v", at(5), page("c"))]
     assert merge(*first) == bag([("u", "a.jpg"), ("u", "b.jpg"), ("v", "c.jpg")])
@@ -24,7 +26,9 @@ def test_only_a_newer_usable_snapshot_replaces_a_listing(spark, archive, tmp_pat
     assert merge(*first) == expected
 
 
-@pytest.mark.parametrize("job", [history.snapshot_changes, history.entry_history, history.headline_trend, analytics.losses_by_side])
+@pytest.mark.parametrize(
+    "job", [history.snapshot_changes, history.entry_history, history.headline_trend, analytics.losses_by_side]
+)
 def test_a_busy_listing_with_ties_failures_and_returning_entries(spark, archive, job):
     draw = random.Random(4)
     pages = [

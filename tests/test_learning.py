@@ -27,7 +27,8 @@ def accuracy_and_commonest_share(rows):
     ],
 )
 def test_held_out_accuracy_on_the_sample_archive(spark, data_dir, tmp_path, job, report, at_least, gain):
-    accuracy, commonest = accuracy_and_commonest_share(job(spark, str(data_dir / "sf0.1"), output=str(tmp_path)).collect())
+    predictions = job(spark, str(data_dir / "sf0.1"), output=str(tmp_path))
+    accuracy, commonest = accuracy_and_commonest_share(predictions.collect())
     assert accuracy >= max(at_least, commonest + gain)
     assert spark.read.parquet(f"{tmp_path}/{report}.parquet").first()[1:] == pytest.approx((accuracy, commonest))
 
@@ -49,7 +50,8 @@ def test_no_spelling_of_a_name_gives_its_label_away(spark, archive, tmp_path):
     assert bag(rows) == rows_of(learning.predict_category(spark, source))
 
     new_names = spark.createDataFrame([("Zy-2 sled",)], "name string")
-    assert texts.classify_texts(Classifier.load(f"{tmp_path}/category_model"), new_names, "name").first().predicted == "sledges"
+    saved = Classifier.load(f"{tmp_path}/category_model")
+    assert texts.classify_texts(saved, new_names, "name").first().predicted == "sledges"
 
 
 def test_without_labels_there_are_no_predictions(spark, archive, tmp_path):
@@ -84,7 +86,8 @@ def test_saved_picture_models_score_new_pictures(spark, archive, tmp_path):
         picture_files=[*files, ("dot", bitmap(photo(0)[:1, :1]), None), ("broken", None, days[0])],
         ocr_texts=[(str(n), 1 + n % 2, at(0), "1.4.22") for n in range(40)],
     )
-    assert ("dot", None) in rows_of(learning.predict_winning_attempt(spark, source, output=str(tmp_path)), "url", "attempt")
+    predictions = learning.predict_winning_attempt(spark, source, output=str(tmp_path))
+    assert ("dot", None) in rows_of(predictions, "url", "attempt")
     read = learning.learn_stamp_reader(spark, source, output=str(tmp_path))
     assert rows_of(read) == bag([("dot", None, None), *((str(n), day, day) for n, day in enumerate(days))])
 

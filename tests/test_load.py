@@ -6,9 +6,9 @@ from lossledger.plans import load_steps, loads
 from lossledger.plans import warehouse as repairs
 from lossledger.plans.recovery import PlannedStop, StoppingWarehouse
 from lossledger.plans.sql import statement
-from lossledger.sources.schemas import FACTS, SCHEMAS
-from lossledger.sources.storage import FileSystem
+from lossledger.schemas import FACTS, SCHEMAS
 from lossledger.sources.warehouse import ParquetWarehouse
+from lossledger.storage import FileSystem
 from tests.support import COUNTRIES, RUSSIA, SAMPLE, at, bag, fact, item, listing, rows_of, sql_result
 
 STORED = {
@@ -53,7 +53,9 @@ def test_what_makes_an_entry_new(spark, archive, tmp_path):
     stored = ParquetWarehouse(spark, source)
     assert rows_of(stored.facts, "equipment_category", "equipment_type") == {(1, 1): 4, (1, 3): 1}
     rejected = spark.read.parquet(f"{tmp_path}/rejected_entries.parquet")
-    assert rows_of(rejected, "link_original", "reason") == bag([("c.jpg", "unknown_producer"), ("e.jpg", "unknown_country")])
+    assert rows_of(rejected, "link_original", "reason") == bag(
+        [("c.jpg", "unknown_producer"), ("e.jpg", "unknown_country")]
+    )
     assert rows_of(spark.read.parquet(f"{tmp_path}/rejected_models.parquet"), "model") == bag([("Unheard-Of",)])
     assert loads.incremental_load(spark, source, warehouse=source).isEmpty()
 
@@ -83,7 +85,8 @@ def test_new_members_match_their_statement_and_get_fresh_ids(spark, data_dir, jo
 
 def test_more_new_models_than_hash_buckets_get_distinct_ids(spark, archive):
     page = listing(*(item(f"M-{number}", ("a.jpg", "1")) for number in range(3_000)))
-    ids = [row.id for row in load_steps.assign_surrogate_ids(spark, archive(**STORED, listing_pages=[(1, "u", at(0), page)])).collect()]
+    source = archive(**STORED, listing_pages=[(1, "u", at(0), page)])
+    ids = [row.id for row in load_steps.assign_surrogate_ids(spark, source).collect()]
     assert len(set(ids)) == 3_000
     assert min(ids) > 3
 

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from lossledger.operators import pairs
+from lossledger.operators import tiles
 from lossledger.plans import analytics, pictures
 from tests.support import bag, bitmap, fact, photo, rows_of
 
@@ -13,7 +13,7 @@ from tests.support import bag, bitmap, fact, photo, rows_of
 @pytest.fixture(autouse=True)
 def small_tiles(monkeypatch):
     """Make even these few rows spill over several tiles."""
-    monkeypatch.setattr(pairs, "TILE_SIZE", 4)
+    monkeypatch.setattr(tiles, "TILE_SIZE", 4)
 
 
 def test_reposts_need_equal_pixels_in_an_equal_shape(spark, archive):
@@ -41,7 +41,7 @@ def test_similar_pictures_equal_a_comparison_of_all_pairs(spark, archive, max_di
     for seed in range(1, 15):
         patched = photo(seed)
         patched[:2, :10] = 255
-        shots |= {f"{seed}": photo(seed), f"{seed} + 4": photo(seed) + 4, f"{seed} + 5": photo(seed) + 5, f"{seed} p": patched}
+        shots |= {f"{seed} + {shade}": photo(seed) + shade for shade in (0, 4, 5)} | {f"{seed} patched": patched}
     shots["reshaped"] = photo(0).reshape(50, 16, 3)
     distances = [
         (a, b, float(np.abs(shots[a].astype(int) - shots[b]).mean()))
@@ -61,11 +61,12 @@ def test_shared_evidence_equals_a_comparison_of_all_pairs(spark, archive, min_li
     links = defaultdict(set)
     for link, model in shown:
         links[model].add(link)
-    expected = [
-        (a, b, len(links[a] & links[b]), len(links[a]), len(links[b]), len(links[a] & links[b]) / len(links[a] | links[b]))
-        for a, b in itertools.combinations(sorted(links), 2)
-    ]
-    rows = [fact(source_link_final=link, equipment_type=model) for link, model in [*shown, (None, 1), (None, 2), ("x", None)]]
+    expected = []
+    for a, b in itertools.combinations(sorted(links), 2):
+        both, either = len(links[a] & links[b]), len(links[a] | links[b])
+        expected.append((a, b, both, len(links[a]), len(links[b]), both / either))
+    incomplete = [(None, 1), (None, 2), ("x", None)]
+    rows = [fact(source_link_final=link, equipment_type=model) for link, model in shown + incomplete]
     found = analytics.shared_evidence(spark, archive(daily_losses_log=rows * 2), min_links=min_links)
     assert rows_of(found) == bag(pair for pair in expected if pair[2] >= min_links)
 

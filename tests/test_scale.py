@@ -11,7 +11,7 @@ from lossledger.operators import pages
 from lossledger.operators.skew import lookup, top_per_group, with_neighbours
 from lossledger.plans import analytics
 from lossledger.sources.archive import Archive
-from lossledger.sources.storage import Output, checkpoint_root, stage
+from lossledger.storage import Output, checkpoint_root, stage
 from tests.support import SAMPLE, at, bag, rows_of
 
 
@@ -54,14 +54,16 @@ def test_the_log_is_filtered_and_pruned_at_the_scan(spark, data_dir, capsys):
 
 def test_neighbours_and_top_rows_equal_a_plain_sort(spark):
     draw = random.Random(10)
-    rows = [(draw.choice("aaab"), at(draw.randrange(-300, 300) / 7), serial) for serial in range(600)] + [("c", at(0), 0)]
+    rows = [(draw.choice("aaab"), at(draw.randrange(-300, 300) / 7), serial) for serial in range(600)]
+    rows.append(("c", at(0), 0))
     frame = spark.createDataFrame(rows, "key string, time timestamp_ntz, serial int")
     expected = []
     for key in "abc":
         ordered = [None, *sorted(row[1:] for row in rows if row[0] == key), None]
         expected += [(key, *ordered[n], n, ordered[n - 1], ordered[n + 1]) for n in range(1, len(ordered) - 1)]
     assert rows_of(with_neighbours(frame, ["key"], "time", ["serial"])) == bag(expected)
-    assert rows_of(top_per_group(frame, ["key"], ["time", "serial"], 3)) == bag(row[:4] for row in expected if row[3] <= 3)
+    first_three = top_per_group(frame, ["key"], ["time", "serial"], 3)
+    assert rows_of(first_three) == bag(row[:4] for row in expected if row[3] <= 3)
 
 
 def test_staged_results_lie_in_the_configured_checkpoint_folder(spark):

@@ -64,7 +64,8 @@ def test_a_call_counts_once_across_batches_and_crashes(spark, archive, arrive, c
 def test_null_groups_are_upserted_like_any_other(spark, archive, arrive):
     source, day = archive(countries_orgs=COUNTRIES), date(2022, 6, 1)
     unknown = fact(impacted_side_id=None, impact_type=None)
-    streams.stream_daily_losses(spark, source, **arrive(daily_losses_log=[unknown, fact(event_date=day, loaded_at=at(191))]))
+    timely = arrive(daily_losses_log=[unknown, fact(event_date=day, loaded_at=at(191))])
+    streams.stream_daily_losses(spark, source, **timely)
     late = arrive(daily_losses_log=[unknown, fact(event_date=day, loaded_at=at(192))])
     assert rows_of(streams.stream_daily_losses(spark, source, **late)) == bag(
         [(None, None, None, 2, 0, at(0)), (RUSSIA, day, "Destroyed", 2, 1, at(192))]
