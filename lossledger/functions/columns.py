@@ -1,11 +1,11 @@
-"""Two aids for building large column expressions cheaply."""
+"""Aids for building costly column expressions once, and having Spark evaluate them once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cache, wraps
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,14 @@ def bind(value: Column | str, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def filter_here(rows: DataFrame, condition: Column) -> DataFrame:
+    """``where`` for a condition on freshly parsed columns.
+
+    Spark would push an ordinary filter below the parsing, by doing the parsing again inside it.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
     """Remember the expressions that ``build`` makes from column names and constants.
 

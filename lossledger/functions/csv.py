@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"((?:[^"]++|"")*+)"'
+_QUOTED = r'"((?:[^"]+|"")*+)"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 
 

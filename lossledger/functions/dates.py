@@ -6,6 +6,7 @@ import re
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,25 +27,32 @@ HEADER_PATTERN = r"[0-9]{1,2} [A-Za-z]{3} [0-9]{4}"
 # Only these separators make a date; a colon makes a clock time.
 STAMP_SEPARATORS = "-/."
 
-# Field orders of a stamp, most trusted first: after a four-digit first number, when the middle
-# number could be a month, and when it could not.
-ORDERS_AFTER_FULL_YEAR = ("ydm", "ymd")
-ORDERS_AROUND_MONTH = ("dmy", "ymd", "ydm", "mdy")
-ORDERS_AROUND_DAY = ("mdy",)
-
 MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec"
 
 
+class FieldOrders(NamedTuple):
+    """The orders of year, month and day in which a stamp's numbers are tried, most trusted first.
+
+    They depend on whether the first number has four digits, and else on whether the middle one
+    could be a month.
+    """
+
+    after_full_year: tuple[str, ...] = ("ydm", "ymd")
+    around_month: tuple[str, ...] = ("dmy", "ymd", "ydm", "mdy")
+    around_day: tuple[str, ...] = ("mdy",)
+
+
 @dataclass(frozen=True)
 class DateWindow:
     """The days on which a loss can have happened, both ends included.
 
-    The end is a parameter and never the clock, because it decides how an ambiguous stamp is read:
-    ``3/7/2022`` is 7 March until the window reaches 3 July.
+    An ambiguous stamp is read in the first of the ``orders`` that falls inside, so ``3/7/2022`` is
+    7 March until the window reaches 3 July. That is why the end is a parameter, never the clock.
     """
 
     as_of: date = DEFAULT_AS_OF
     start: date = CONFLICT_START
+    orders: FieldOrders = FieldOrders()
 
     def __post_init__(self) -> None:
         if self.as_of < self.start:
@@ -80,9 +88,9 @@ def stamp_readings(token: Column | str, window: DateWindow) -> Column:
 
         orders = (
             F.when(F.size(fields) != 3, None)
-            .when(F.length(fields[0]) == 4, F.lit(list(ORDERS_AFTER_FULL_YEAR)))
-            .when(fields[1].cast("int") <= 12, F.lit(list(ORDERS_AROUND_MONTH)))
-            .otherwise(F.lit(list(ORDERS_AROUND_DAY)))
+            .when(F.length(fields[0]) == 4, F.lit(list(window.orders.after_full_year)))
+            .when(fields[1].cast("int") <= 12, F.lit(list(window.orders.around_month)))
+            .otherwise(F.lit(list(window.orders.around_day)))
         )
         return F.filter(F.transform(orders, read), lambda day: window.contains(day))
 
@@ -100,8 +108,8 @@ def read_stamp_date(text: str, window: DateWindow) -> date | None:
     fields = re.split(f"[{re.escape(STAMP_SEPARATORS)}]", token[0]) if token else []
     if len(fields) != 3:
         return None
-    around = ORDERS_AROUND_MONTH if int(fields[1]) <= 12 else ORDERS_AROUND_DAY
-    for order in ORDERS_AFTER_FULL_YEAR if len(fields[0]) == 4 else around:
+    around = window.orders.around_month if int(fields[1]) <= 12 else window.orders.around_day
+    for order in window.orders.after_full_year if len(fields[0]) == 4 else around:
         year, month, day = (fields[order.index(part)] for part in "ymd")
         with suppress(ValueError):
             reading = date(int(year) + (2000 if len(year) <= 2 else 0), int(month), int(day))

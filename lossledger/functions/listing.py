@@ -24,7 +24,7 @@ _OWN_END = html.end_tag(r"\1")
 _BLOCK = html.start_tag("(h3|ul)") + html.markup_until(f"{_OWN_END}|{_BLOCK_START}") + f"(?:{_OWN_END})?"
 _LOSS_LIST_OPENING = r"\p{IsWhite_Space}*+".join(map(html.start_tag, ("ul", "li", "img|span")))
 
-_CATEGORY_HEADING = r"^((?:[^\n(]++|\((?![0-9]))*+)\([0-9][^\n]*?of which"
+_CATEGORY_HEADING = r"^((?:[^\n(]+|\((?![0-9]))*+)\([0-9][^\n]*?of which"
 # 'Name - 9, of which: a: 5, b: 4' or 'Name (9, of which a: 5, b: 4)'.
 _STATED = r"([0-9]{1,18}), of which:?((?: [^\n]*)?)"
 _TOTALS_HEADING = rf"^([^\n]*?) (?:- {_STATED}|\({_STATED}\))\z"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.functions.classify import OUTCOMES
-from lossledger.functions.columns import bind
+from lossledger.functions.columns import bind, filter_here
 from lossledger.functions.text import match_key
 from lossledger.learning.classifier import Classifier, fold_of
 
@@ -49,7 +49,7 @@ def name_examples(entries: DataFrame, label: Column, seed: int) -> DataFrame:
         .count()
         .groupBy("model")
         .agg(F.min(vote)["target"].alias("target"))
-        .where(F.col("model") != "")
+        .transform(filter_here, F.col("model") != "")
         .select("model", "target", grams("model"), fold_of(match_key("model"), seed))
     )
 
@@ -59,7 +59,7 @@ def label_examples(links: DataFrame) -> DataFrame:
     return (
         links.select("action_label", F.when(F.col("action").isin(*OUTCOMES), F.col("action")).alias("target"))
         .distinct()
-        .where(F.col("action_label").rlike(r"\p{L}"))
+        .transform(filter_here, F.col("action_label").rlike(r"\p{L}"))
         .withColumn("grams", grams("action_label"))
     )
 

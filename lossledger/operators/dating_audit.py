@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossledger.functions import classify, dates
+from lossledger.functions.columns import filter_here
 from lossledger.functions.dates import DateWindow
 from lossledger.operators import dating
 from lossledger.operators.dating import HEADER_ATTEMPT, OCR_ATTEMPTS, POST_ATTEMPTS, Evidence
@@ -65,7 +66,7 @@ def ambiguous_dates(stamped: DataFrame, window: DateWindow) -> DataFrame:
     return (
         stamped.withColumn("token", dates.stamp_token("recognized_text"))
         .withColumn("candidates", F.sort_array(F.array_distinct(dates.stamp_readings("token", window))))
-        .where(F.size("candidates") > 1)
+        .transform(filter_here, F.size("candidates") > 1)
         .select("url", "token", "event_date", "candidates", "header_date")
         .withColumn("suggested_date", F.coalesce(F.array_max(before_upload), "event_date"))
     )

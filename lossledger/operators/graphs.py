@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.functions import classify
+from lossledger.functions.columns import filter_here
 from lossledger.functions.text import match_key
 from lossledger.operators.skew import lookup, shuffle_partitions
 from lossledger.storage import stage
@@ -140,7 +141,7 @@ def _slips(names: DataFrame) -> DataFrame:
 
 
 def _undirected(links: DataFrame) -> DataFrame:
-    ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
+    ends = filter_here(links.toDF("a", "b"), F.col("a") != F.col("b"))
     return ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

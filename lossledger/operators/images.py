@@ -14,7 +14,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,7 +23,7 @@ import lossledger
 from lossledger.functions.dates import DateWindow, read_stamp_date
 from lossledger.functions.text import WHITE_SPACE
 from lossledger.imaging.bitmap import decode_bitmap
-from lossledger.imaging.engines import OcrSettings, Recognizer
+from lossledger.imaging.engines import ENGINES, OcrSettings, Recognizer
 from lossledger.imaging.stamps import read_stamp
 from lossledger.imaging.treatments import ATTEMPTS, Treatment
 from lossledger.operators.dating_audit import verdict_counts
@@ -119,22 +119,27 @@ def recognize_cascade(pictures: DataFrame, window: DateWindow, recognizer: Recog
 
 
 def settings_trial(
-    pictures: DataFrame,
-    engine: Callable[[OcrSettings], Recognizer],
-    candidates: Sequence[OcrSettings],
-    window: DateWindow,
+    pictures: DataFrame, engine: str, candidates: Sequence[OcrSettings], window: DateWindow
 ) -> DataFrame:
-    """Per candidate setting: the recogniser ``calls`` spent on hand-checked pictures, and grades."""
+    """Per candidate setting: the recogniser ``calls`` spent on hand-checked pictures, and grades.
+
+    ``rank`` 1 dates the most pictures correctly; ties go to fewer wrong dates, then fewer calls.
+    """
 
     def try_all(picture: np.ndarray | None) -> Iterator[tuple]:
         if picture is not None:
             for settings in candidates:
-                attempts = list(_cascade(picture, engine(settings), window))
-                yield settings.psm, settings.whitelist, len(attempts), attempts[-1][-1]
-
-    checked = pictures.where(F.col("checked_date").isNotNull())
-    results = map_pictures(checked, try_all, "psm int, whitelist boolean, calls int, event_date date", ["checked_date"])
-    return results.groupBy("psm", "whitelist").agg(F.sum("calls").alias("calls"), *verdict_counts())
+                *_, (calls, _, day) = _cascade(picture, ENGINES[engine](settings), window)
+                yield engine, settings.psm, settings.whitelist, calls, day
+
+    fields = "engine string, psm int, whitelist boolean, calls int, event_date date"
+    best_first = Window.partitionBy("engine").orderBy(F.desc("correct"), F.desc("accuracy"), "calls")
+    return (
+        map_pictures(pictures.where(F.isnotnull("checked_date")), try_all, fields, ["checked_date"])
+        .groupBy("engine", "psm", "whitelist")
+        .agg(F.sum("calls").alias("calls"), *verdict_counts())
+        .withColumn("rank", F.rank().over(best_first))
+    )
 
 
 def _cascade(picture: np.ndarray | None, recognizer: Recognizer, window: DateWindow) -> Iterator[tuple]:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.functions import classify, html, listing
+from lossledger.functions.columns import filter_here
 from lossledger.operators.entries import drop_known_errors
 from lossledger.operators.pages import (
     ITEM_POSITION,
@@ -85,18 +86,17 @@ def unit_number_audit(pages: DataFrame) -> DataFrame:
     )
     in_range = _count(F.array_distinct(numbers), lambda number: number.between(1, stated))
     repeats = F.filter(numbers, lambda number, index: number == F.get(numbers, index - 1))
-    slips = F.struct(
-        stated,
-        (stated - in_range).alias("missing"),
-        _count(F.array_distinct(repeats)).alias("repeated"),
-        (_count(F.array_distinct(numbers)) - in_range).alias("excess"),
-    )
-    # Filtering inside the generator keeps Spark from repeating the parsing in a pushed-down filter.
-    if_any = F.filter(F.array(slips), lambda found: found["missing"] + found["repeated"] + found["excess"] > 0)
+    slips = {
+        "missing": stated - in_range,
+        "repeated": _count(F.array_distinct(repeats)),
+        "excess": _count(F.array_distinct(numbers)) - in_range,
+    }
     return (
         list_items(loss_lists(pages))
         .withColumns({"stated": listing.stated_units("item_text"), "numbers": F.sort_array(F.flatten(per_link))})
-        .select(*ITEM_POSITION, "model", F.inline(if_any))
+        .withColumns(slips)
+        .select(*ITEM_POSITION, "model", "stated", *slips)
+        .transform(filter_here, stated.isNotNull() & (F.greatest(*slips) > 0))
     )
 
 

@@ -21,12 +21,15 @@ LINK_POSITION = (*ITEM_POSITION, "link_pos")
 CATEGORY_REACH = 4
 
 
+def block_markup(pages: DataFrame) -> DataFrame:
+    """One row per heading or list, with its ``block_pos`` and its markup as ``block``."""
+    return pages.select(*_page_columns(pages), F.posexplode(listing.blocks("html")).alias("block_pos", "block"))
+
+
 def page_blocks(pages: DataFrame) -> DataFrame:
     """One row per heading or list: ``block_pos``, ``tag``, ``broken`` and ``text``."""
     block = F.col("block")
-    return pages.select(
-        *_page_columns(pages), F.posexplode(listing.blocks("html")).alias("block_pos", "block")
-    ).select(
+    return block_markup(pages).select(
         *_page_columns(pages),
         "block_pos",
         listing.block_tag(block).alias("tag"),
@@ -50,18 +53,14 @@ def loss_lists(pages: DataFrame) -> DataFrame:
     """
     # A plain inline would make Spark test the array for emptiness first, parsing each page again.
     lists = with_loss_lists(pages).select(*_page_columns(pages), F.inline_outer("lists"))
-    return lists.where(F.col("block_pos").isNotNull()).withColumn(
-        "equipment_type", classify.equipment_type("category")
-    )
+    return lists.where(F.col("block_pos").isNotNull()).withColumn("equipment_type", classify.equipment_type("category"))
 
 
 def list_items(lists: DataFrame) -> DataFrame:
     """One row per item of a loss list, with its ``item_pos``, ``model`` and ``producer``."""
     return (
         lists.select("*", F.posexplode(listing.items("list_markup")).alias("item_pos", "item_markup"))
-        .withColumns(
-            {"item_text": listing.item_text("item_markup"), "flag": listing.flag_address("item_markup")}
-        )
+        .withColumns({"item_text": listing.item_text("item_markup"), "flag": listing.flag_address("item_markup")})
         .withColumns({"model": listing.model_name("item_text"), "producer": classify.producer("flag")})
     )
 
@@ -72,9 +71,7 @@ def evidence_links(items: DataFrame) -> DataFrame:
         items.select("*", F.posexplode(listing.anchors("item_markup")).alias("link_pos", "anchor"))
         .withColumns({"link_original": html.link("anchor", "href"), "link_text": html.text("anchor")})
         .withColumn("action_label", listing.clean_label("link_text"))
-        .withColumns(
-            {"action": classify.action("action_label"), "unit_count": listing.unit_count("action_label")}
-        )
+        .withColumns({"action": classify.action("action_label"), "unit_count": listing.unit_count("action_label")})
     )
 
 
@@ -108,10 +105,8 @@ def headlines(pages: DataFrame) -> DataFrame:
 
     headings = listing.headings(listing.blocks("html"))
     owner_headings = F.filter(headings, lambda heading: classify.owner(heading).isNotNull())
-    return (
-        pages.withColumn("found", F.transform(owner_headings, headline))
-        .select(*_page_columns(pages), F.inline(F.array_compact(F.array(*map(first_for, classify.SIDES)))))
-    )
+    found = pages.withColumn("found", F.transform(owner_headings, headline))
+    return found.select(*_page_columns(pages), F.inline(F.array_compact(F.array(*map(first_for, classify.SIDES)))))
 
 
 def page_problems(pages: DataFrame) -> DataFrame:

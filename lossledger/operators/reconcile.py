@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossledger.functions import classify
+from lossledger.functions.columns import filter_here
 from lossledger.functions.text import match_key
 from lossledger.operators.skew import HASH_BUCKETS, hash_bucket, lookup
 from lossledger.operators.star import Star, logged_keys, model_key, named_models
@@ -48,13 +49,13 @@ class Provenance:
 
 def distinct_categories(records: DataFrame) -> DataFrame:
     """Each spelling of a category, with its bucket and its number of ``records``."""
-    named = records.where(F.col("category").isNotNull())
+    named = filter_here(records, F.isnotnull("category"))
     return named.groupBy("category", "equipment_type").agg(F.count("*").alias("records"))
 
 
 def distinct_models(records: DataFrame) -> DataFrame:
     """Each spelling of a category, model and producer, with its number of ``records``."""
-    named = records.where(F.col("category").isNotNull() & F.col("model").isNotNull())
+    named = filter_here(records, F.isnotnull("category") & F.isnotnull("model"))
     return named.groupBy("category", "model", "producer").agg(F.count("*").alias("records"))
 
 

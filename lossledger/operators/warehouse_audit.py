@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.functions.classify import OUTCOMES
+from lossledger.functions.columns import filter_here
 from lossledger.functions.dates import DateWindow
 from lossledger.operators.skew import lookup
 from lossledger.operators.star import Star, entry_key, keyed_facts, logged_keys, loss_key, named_models
@@ -111,15 +112,14 @@ def match_key_collisions(entries: DataFrame, star: Star) -> DataFrame:
 
 def compare_sources(entries: DataFrame, legacy_records: DataFrame, star: Star) -> DataFrame:
     """How many losses each combination of pages, legacy files and log knows."""
-    complete_records = legacy_records.dropna(subset=["country", "category", "model", "link_original"])
     sources = {
         "pages": entries.select(loss_key()),
-        "legacy": complete_records.select(loss_key()),
+        "legacy": legacy_records.select(loss_key()),
         "log": keyed_facts(star, "loss_key").select("loss_key"),
     }
     sightings = [keys.toDF("loss_key").withColumn("source", F.lit(name)) for name, keys in sources.items()]
     return (
-        reduce(DataFrame.union, sightings)
+        filter_here(reduce(DataFrame.union, sightings), F.isnotnull("loss_key"))
         .groupBy("loss_key")
         .agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
         .groupBy(*((F.col(name) > 0).alias(f"in_{name}") for name in sources))

@@ -20,9 +20,7 @@ def filter_loss_lists(spark: SparkSession, source: str) -> DataFrame:
     """Tell for every list on the pages whether it is read as a loss list."""
     block = F.col("block")
     return (
-        Archive(spark, source)
-        .listing_pages()
-        .select("page_id", F.posexplode(listing.blocks("html")).alias("block_pos", "block"))
+        pages.block_markup(Archive(spark, source).listing_pages())
         .where(listing.block_tag(block) == "ul")
         .select("page_id", "block_pos", listing.is_loss_list(block).alias("is_loss_list"))
     )

@@ -7,8 +7,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow, day_literal
 from lossledger.imaging import engines
@@ -94,10 +93,7 @@ def ocr_settings_trial(
     engine = engines.choose_engine(engine)
     modes = (engines.UNIFORM_BLOCK, engines.SINGLE_LINE, engines.SPARSE_TEXT, engines.SPARSE_TEXT_WITH_ORIENTATION)
     candidates = [OcrSettings(psm, whitelist) for psm in modes for whitelist in (False, True)]
-    pictures = Archive(spark, source).picture_files()
-    graded = images.settings_trial(pictures, ENGINES[engine], candidates, DateWindow(as_of))
-    best_first = Window.partitionBy("engine").orderBy(F.desc("correct"), F.desc("accuracy"), "calls")
-    return graded.select(F.lit(engine).alias("engine"), "*").withColumn("rank", F.rank().over(best_first))
+    return images.settings_trial(Archive(spark, source).picture_files(), engine, candidates, DateWindow(as_of))
 
 
 def reposted_pictures(spark: SparkSession, source: str) -> DataFrame:

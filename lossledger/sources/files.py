@@ -21,6 +21,11 @@ _REPORT_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# On a plain disk Hadoop would write a hidden checksum file beside each report, at the same cost.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +88,7 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 def write_reports(report: DataFrame, folder: str) -> None:
     """Write one ``;``-separated file per page, ``page_id=<id>/part-*.csv``, in row order."""
     by_page = report.repartition("page_id").sortWithinPartitions("page_id", "row_index")
-    by_page.write.partitionBy("page_id").options(**_REPORT_DIALECT).csv(folder)
+    by_page.write.partitionBy("page_id").options(**_REPORT_DIALECT, **_NO_CHECKSUM_FILES).csv(folder)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,6 +111,10 @@ class ParquetWarehouse(Warehouse):
         self.recover()
 
     def recover(self) -> None:
+        # A table delivered as one file becomes a folder now, by an empty append, before it is read.
+        for table in (CATEGORIES, MODELS, FACTS):
+            if self._files.is_file(table_path(self.root, table)):
+                self._files.mark_committed(self._change_folder(table, _APPEND))
         for change in self._committed_changes():
             target = table_path(self.root, change.table)
             if change.kind == _REPLACE:
@@ -118,8 +122,11 @@ class ParquetWarehouse(Warehouse):
             else:
                 self._finish_append(change.folder, target)
 
+    def _change_folder(self, table: str, kind: str) -> str:
+        return posixpath.join(self._pending, unique_name(f"{table}-{kind}"))
+
     def _write_change(self, table: str, kind: str, rows: DataFrame) -> str:
-        folder = posixpath.join(self._pending, unique_name(f"{table}-{kind}"))
+        folder = self._change_folder(table, kind)
         conform(table, rows).write.parquet(folder)
         return folder
 
@@ -132,10 +139,10 @@ class ParquetWarehouse(Warehouse):
 
     def _finish_append(self, folder: str, target: str) -> None:
         if self._files.is_file(target):
-            # A table delivered as a single file becomes one of the files in its folder.
             self._files.move(target, posixpath.join(folder, "part-initial.parquet"))
         for name in self._files.names(folder):
-            if name.endswith(".parquet"):
+            # An object store moves by copying, so a crash can leave a file in both places.
+            if name.endswith(".parquet") and not self._files.exists(posixpath.join(target, name)):
                 self._move_in(posixpath.join(folder, name), target)
         self._retire(folder)
 
@@ -152,17 +159,19 @@ class WarehouseCopy(ParquetWarehouse):
     def __init__(self, original: Warehouse) -> None:
         super().__init__(original.spark, Scratch(original.spark, "warehouse").root)
         self._original = original
+        self._changed: set[str] = set()
 
     def read(self, table: str) -> DataFrame:
-        return super().read(table) if self._has(table) else self._original.read(table)
+        return super().read(table) if table in self._changed else self._original.read(table)
 
     def append(self, table: str, rows: DataFrame) -> int:
-        if not self._has(table):
-            self.create(table, self._original.read(table))
+        if table not in self._changed:
+            self.replace(table, self._original.read(table))
         return super().append(table, rows)
 
-    def _has(self, table: str) -> bool:
-        return self._files.exists(table_path(self.root, table))
+    def replace(self, table: str, rows: DataFrame) -> None:
+        super().replace(table, rows)
+        self._changed.add(table)
 
 
 def open_warehouse(spark: SparkSession, source: str, location: str | None = None) -> ParquetWarehouse:

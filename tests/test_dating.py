@@ -43,6 +43,12 @@ def test_stamps_are_read_within_the_window(spark, window, column):
     assert found == {text: days[column] and date.fromisoformat(days[column]) for text, days in cases.items()}
 
 
+def test_the_order_of_readings_can_be_changed(spark):
+    year_month_day = DateWindow(orders=dates.FieldOrders(after_full_year=("ymd",)))
+    assert stamp_dates(spark, ["2022-04-03"], year_month_day) == {"2022-04-03": date(2022, 4, 3)}
+    assert dates.read_stamp_date("2022-04-03", year_month_day) == date(2022, 4, 3)
+
+
 def test_field_orders_agree_with_a_general_date_parser(spark):
     window = DateWindow(date(2024, 6, 30))
 

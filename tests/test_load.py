@@ -93,6 +93,7 @@ def test_more_new_models_than_hash_buckets_get_distinct_ids(spark, archive):
 
 def test_a_half_published_append_reads_whole_and_is_completed_by_the_next_writer(spark, archive):
     source = archive(**STORED)
+    ParquetWarehouse(spark, source).recover()
     units = spark.createDataFrame([fact(source_link_original="new.jpg")] * 100, SCHEMAS[FACTS])
     with pytest.raises(PlannedStop):
         StoppingWarehouse(spark, source, FACTS).append(FACTS, units)
@@ -108,6 +109,7 @@ def test_a_half_published_append_reads_whole_and_is_completed_by_the_next_writer
 def test_a_backfill_that_dies_midway_loses_and_doubles_nothing(spark, archive, monkeypatch, step, survived_calls):
     kept = [fact(event_date=date(2022, 3, 1)), fact(source_link_final=None), fact(source_link_final="b.jpg")]
     source = archive(daily_losses_log=[fact(), fact(), *kept], ocr_texts=[("a.jpg", 1, at(0), "2.4.22")])
+    ParquetWarehouse(spark, source).recover()
     working, calls = getattr(FileSystem, step), iter(range(survived_calls))
 
     def dying(*arguments):
