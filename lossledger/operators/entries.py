@@ -39,8 +39,8 @@ def landing_targets(landing_pages: DataFrame) -> DataFrame:
 
     A failed latest fetch leaves the page without a target, since the old one may be gone.
     """
-    images = landing_images(landing_pages)
-    return images.groupBy("url").agg(F.max_by("main_image", "fetched_at").alias("target"))
+    latest = F.max(F.struct("fetched_at", "main_image"))
+    return landing_images(landing_pages).groupBy("url").agg(latest["main_image"].alias("target"))
 
 
 def resolve_links(links: DataFrame, targets: DataFrame) -> DataFrame:
