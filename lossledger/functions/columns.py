@@ -35,8 +35,8 @@ def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
     remembered = cache(build)
 
     @wraps(build)
-    def expression(*arguments: object) -> Column:
-        from_columns = any(isinstance(argument, Column) for argument in arguments)
-        return (build if from_columns else remembered)(*arguments)
+    def expression(*arguments: object, **options: object) -> Column:
+        from_columns = any(isinstance(argument, Column) for argument in (*arguments, *options.values()))
+        return (build if from_columns else remembered)(*arguments, **options)
 
     return expression

@@ -43,14 +43,19 @@ def landing_targets(landing_pages: DataFrame) -> DataFrame:
     return landing_images(landing_pages).groupBy("url").agg(latest["main_image"].alias("target"))
 
 
-def resolve_links(links: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add ``route`` and ``link_final``: the link itself, or one hop on for a landing page."""
-    is_landing = F.col("route") == "landing"
+def resolve_links(links: DataFrame, targets: DataFrame, spread_by: str = "link_original") -> DataFrame:
+    """Add ``route`` and ``link_final``: the link itself, or one hop on for a landing page.
+
+    Only landing links need a partner. The others pass through the join under their ``spread_by``
+    column, so that a much-cited picture does not pile up in one partition.
+    """
+    is_landing, link = F.col("route") == "landing", F.col("link_original")
+    routed = links.withColumn("route", classify.route("link_original"))
+    keyed = routed.withColumn("_landing", F.when(is_landing, link).otherwise(F.col(spread_by).cast("string")))
     return (
-        lookup(links, targets.withColumnRenamed("url", "link_original"), "link_original")
-        .withColumn("route", classify.route("link_original"))
-        .withColumn("link_final", F.when(is_landing, F.col("target")).otherwise(F.col("link_original")))
-        .drop("target")
+        lookup(keyed, targets.withColumnRenamed("url", "_landing"), "_landing")
+        .withColumn("link_final", F.when(is_landing, F.col("target")).otherwise(link))
+        .drop("_landing", "target")
     )
 
 
@@ -90,7 +95,7 @@ def corrected_links(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 def resolve_entries(links: DataFrame, targets: DataFrame) -> DataFrame:
     """Complete :func:`corrected_links` to entries, given the :func:`landing_targets`."""
-    return resolve_links(links, targets).select(*_SNAPSHOT_ENTRY_COLUMNS)
+    return resolve_links(links, targets, spread_by="page_id").select(*_SNAPSHOT_ENTRY_COLUMNS)
 
 
 def _match(links: DataFrame, rules: DataFrame, kind: str) -> DataFrame:

@@ -58,7 +58,7 @@ def capture_balance(spark: SparkSession, source: str, *, side_a: str = SIDES[0],
 
 
 def monthly_restatements(spark: SparkSession, source: str) -> DataFrame:
-    """Show how each month's count grew with late evidence, to judge how complete recent ones are."""
+    """Show how each month's count grew with late evidence, and so how complete recent ones are."""
     return analytics.monthly_restatements(ParquetWarehouse(spark, source))
 
 
