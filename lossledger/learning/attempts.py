@@ -12,12 +12,10 @@ from lossledger.imaging.stamps import ink_features
 from lossledger.learning.classifier import Classifier, fold_of
 from lossledger.operators.images import measure_pictures
 
-TREE_DEPTH = 5
 
-
-def attempt_stages(seed: int) -> list[Estimator | Transformer]:
-    """A small tree, since legibility is a matter of thresholds. Every channel value gets a bin."""
-    return [DecisionTreeClassifier(maxDepth=TREE_DEPTH, maxBins=256, minInstancesPerNode=2, seed=seed)]
+def attempt_stages(labels: int, seed: int) -> list[Estimator | Transformer]:
+    """A tree with a level per attempt and a bin per channel value: legibility is about thresholds."""
+    return [DecisionTreeClassifier(maxDepth=labels, maxBins=256, minInstancesPerNode=2, seed=seed)]
 
 
 def picture_features(pictures: DataFrame) -> DataFrame:

@@ -62,12 +62,17 @@ def load_entries(
         else:
             new = place(reconcile.first_sightings(entries, "entry_key", known, reconcile.SNAPSHOT_ORDER))
         new = scratch.stage(new, "new")
-        _, storable, link_dates = together(
+        accepted = new.where(F.isnull("reason"))
+        _, nothing_to_add, storable = together(
             warehouse.spark,
             lambda: quarantine("rejected_entries", _rejects(new, entries)),
-            lambda: _not_logged_as_stored(new.where(F.isnull("reason")), "entry_key", entry_key, warehouse),
-            lambda: scratch.stage(dating.date_evidence(evidence.cited_by(new), window, post_host), "dates"),
+            accepted.isEmpty,
+            lambda: _not_logged_as_stored(accepted, "entry_key", entry_key, warehouse),
         )
+        if nothing_to_add:
+            return {**added, FACTS: 0}
+
+        link_dates = dating.date_evidence(evidence.cited_by(accepted), window, post_host)
         facts = reconcile.project_facts(expand_units(dating.attach_dates(storable, link_dates)), provenance)
         return {**added, FACTS: warehouse.append(FACTS, facts)}
 
@@ -131,12 +136,16 @@ def _grow_dimensions(
         partial(warehouse.append, CATEGORIES, reconcile.category_members(records, warehouse, key)),
         partial(scratch.stage, reconcile.new_models(records, warehouse), "models"),
     )
-    refused = found.where(~F.col("accepted")).select("model_key", "category", "model", "producer", "records")
-    models, _ = together(
-        warehouse.spark,
-        partial(warehouse.append, MODELS, reconcile.model_members(found, warehouse, key)),
-        partial(quarantine, "rejected_models", refused.withColumn("reason", F.lit("unknown_producer"))),
+
+    def append_models() -> int:
+        if found.where("accepted").isEmpty():
+            return 0
+        return warehouse.append(MODELS, reconcile.model_members(found, warehouse, key))
+
+    refused = found.where(~F.col("accepted")).select(
+        "model_key", "category", "model", "producer", "records", F.lit("unknown_producer").alias("reason")
     )
+    models, _ = together(warehouse.spark, append_models, partial(quarantine, "rejected_models", refused))
     return {CATEGORIES: categories, MODELS: models}
 
 

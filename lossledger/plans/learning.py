@@ -62,7 +62,7 @@ def predict_winning_attempt(
     archive = Archive(spark, source)
     dated = date_pictures(spark, source, as_of=as_of)
     examples = attempts.attempt_examples(archive.picture_files(), dated, archive.table("ocr_texts"), seed)
-    predictions = _train(examples, partial(attempts.attempt_stages, seed), Output(spark, output), "attempt")
+    predictions = _train(examples, partial(attempts.attempt_stages, seed=seed), Output(spark, output), "attempt")
     return predictions.select(
         "url", F.col("target").cast("int").alias("attempt"), F.col("predicted").cast("int").alias("predicted_attempt")
     )
