@@ -13,8 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Links and names shrink tenfold in Parquet. The check before a broadcast must allow for that.
-    "spark.sql.sources.fileCompressionFactor": "10",
+    # Links and names shrink about fourfold in Parquet. The check before a broadcast must allow for that.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # A page or picture can be megabytes, so the default of 4096 rows at a time is too much.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Streams keep state per picture and per recognition call, which would not fit on the heap.

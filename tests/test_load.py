@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -33,6 +34,14 @@ def test_a_load_fills_an_empty_warehouse_and_a_second_adds_nothing(spark, archiv
     assert set(counts(spark, tmp_path).values()) == {0}
 
 
+def test_a_dry_run_changes_no_source_file_and_clears_its_working_tables(spark, archive):
+    source = Path(archive(**SAMPLE))
+    before = {file: file.read_bytes() for file in source.iterdir()}
+    assert loads.incremental_load(spark, str(source)).count() == 6
+    assert {file: file.read_bytes() for file in source.iterdir()} == before
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("lossledger-load-*"))
+
+
 def test_what_makes_an_entry_new(spark, archive, tmp_path):
     earlier = listing(
         item("T 64bv", ("A.JPG", "1 and 2, burned"), ("a.jpg", "1, captured"), *[("b.jpg", "3, sunk")] * 2),

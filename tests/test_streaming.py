@@ -5,8 +5,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lossledger.plans import streams
+from lossledger.schemas import SCHEMAS
 from lossledger.sources.batch_table import BatchTable
 from lossledger.sources.warehouse import ParquetWarehouse
+from lossledger.streaming import jobs
+from lossledger.streaming.inbox import Inbox
 from tests.support import COUNTRIES, RUSSIA, SAMPLE, at, bag, fact, item, listing, rows_of, write_table
 
 
@@ -72,6 +75,21 @@ def test_null_groups_are_upserted_like_any_other(spark, archive, arrive):
     )
 
 
+def test_a_running_job_keeps_the_newest_total_when_an_older_page_arrives(spark, arrive):
+    options = arrive()
+    job = jobs.current_totals(Inbox(spark, options["inbox"]), options["output"])
+    arrive(listing_pages=[(1, "u", at(5), listing(total=7)), (2, "u", at(6), None)])
+    query = job.start(processingTime="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        late = spark.createDataFrame([(3, "u", at(1), listing(total=9))], SCHEMAS["listing_pages"])
+        Inbox(spark, options["inbox"]).deliver("listing_pages", "late", late)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.table.read().collect() == [("u", RUSSIA, 1, at(5), 7, 9, 2)]
+
+
 def test_a_repeated_batch_of_pages_doubles_no_entry(spark, archive, arrive, crash):
     source = archive()
     options = arrive(listing_pages=[*SAMPLE["listing_pages"], (2, "u", at(0), None)])
