@@ -2,13 +2,15 @@
 
 With ``inbox``, a job processes what has arrived in that folder since its last run; schedule it as
 often as needed, with the same ``output``. Without, it replays the history under ``source`` in
-``instalments``, stopping after each and resuming from its checkpoint.
+``instalments``, stopping after each and resuming from its checkpoint. To resume a replay, give the
+same ``output`` and ``instalments``.
 """
 
 from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -19,6 +21,7 @@ from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow
 from lossledger.loading import facts_of
 from lossledger.operators.dating import DEFAULT_POST_HOST
 from lossledger.operators.reconcile import Provenance
+from lossledger.operators.skew import shuffle_partitions
 from lossledger.operators.star import entry_key
 from lossledger.schemas import FACTS
 from lossledger.sources.archive import Archive
@@ -147,16 +150,26 @@ def _catch_up(
     output: str | None,
     instalments: int,
 ) -> DataFrame:
-    spark = archive.spark
-    output = Output(spark, output).root
-    arrivals = Inbox(spark, inbox or posixpath.join(output, "inbox"))
-    job = make_job(arrivals, output=output)
+    root = Output(archive.spark, output).root
+    arrivals = Inbox(archive.spark, inbox or posixpath.join(root, "inbox"))
+    job = make_job(arrivals, output=root)
     if inbox:
         job.catch_up()
-    else:
-        parts = [archive.instalments(table, instalments) for table in tables]
-        for number, rows in enumerate(zip(*parts), start=1):
-            name = f"replay-{number}-of-{instalments}"
-            together(spark, *(partial(arrivals.deliver, table, name, part) for table, part in zip(tables, rows)))
-            job.catch_up()
+        return job.table.read()
+
+    if output is None:
+        # This state ends with the replay, so it needs no room to grow beyond the archive.
+        splits = sum(archive.table(table).rdd.getNumPartitions() for table in tables)
+        needed = max(splits, archive.spark.sparkContext.defaultParallelism)
+        job = replace(job, state_partitions=min(needed, shuffle_partitions(job.rows)))
+    _replay(job, arrivals, archive, tables, instalments)
     return job.table.read()
+
+
+def _replay(job: StreamJob, inbox: Inbox, archive: Archive, tables: Sequence[str], instalments: int) -> None:
+    names = [f"replay-{number}-of-{instalments}" for number in range(1, instalments + 1)]
+    if any(name.startswith("replay-") and name not in names for name in inbox.deliveries(tables[0])):
+        raise ValueError("this output was replayed in another number of instalments; its rows would count twice")
+    for name, *parts in zip(names, *(archive.instalments(table, instalments) for table in tables)):
+        together(archive.spark, *(partial(inbox.deliver, table, name, part) for table, part in zip(tables, parts)))
+        job.catch_up()

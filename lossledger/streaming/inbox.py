@@ -1,4 +1,4 @@
-"""The folder in which new rows arrive, and the replay of an archived table through it."""
+"""The folder in which new rows arrive."""
 
 from __future__ import annotations
 
@@ -27,8 +27,11 @@ class Inbox:
         reader = reader.options(recursiveFileLookup="true", maxBytesPerTrigger=self.max_batch_bytes, maxFileAge="3650d")
         return reader.parquet(folder)
 
+    def deliveries(self, table: str) -> list[str]:
+        """The names of the files and folders that have arrived for a table."""
+        return FileSystem(self.spark, self.root).names(posixpath.join(self.root, table))
+
     def deliver(self, table: str, name: str, rows: DataFrame) -> None:
         """Make rows arrive together. A delivery whose name has arrived before is not repeated."""
-        delivery = posixpath.join(table, name)
-        if not FileSystem(self.spark, self.root).exists(posixpath.join(self.root, delivery)):
-            Output(self.spark, self.root).folder(delivery, rows.write.parquet)
+        if name not in self.deliveries(table):
+            Output(self.spark, self.root).folder(posixpath.join(table, name), rows.write.parquet)

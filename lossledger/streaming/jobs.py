@@ -19,7 +19,7 @@ from lossledger.functions.dates import DateWindow
 from lossledger.loading import load_entries
 from lossledger.operators import analytics, dating, entries, history, pages
 from lossledger.operators.reconcile import Provenance
-from lossledger.operators.skew import spread
+from lossledger.operators.skew import shuffle_partitions, spread
 from lossledger.sources.archive import Archive
 from lossledger.sources.batch_table import BatchTable
 from lossledger.sources.warehouse import Warehouse
@@ -29,16 +29,27 @@ from lossledger.streaming.inbox import Inbox
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its batches, and the table in which results end up."""
+    """A stream, what to do with each of its batches, and the table in which results end up.
+
+    The first start fixes the number of state partitions for good: at ``state_partitions``, or else
+    at the session's shuffle partitions.
+    """
 
     rows: DataFrame
     handle_batch: Callable[[DataFrame, int], None]
     table: BatchTable
+    state_partitions: int | None = None
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Run in the background from the checkpoint, e.g. with ``processingTime="1 minute"``."""
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self.handle_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.table.root}.checkpoint").start()
+        settings, usual = self.rows.sparkSession.conf, shuffle_partitions(self.rows)
+        # A stream copies the session's settings as it starts, so they can be put back at once.
+        settings.set("spark.sql.shuffle.partitions", self.state_partitions or usual)
+        try:
+            return writer.option("checkpointLocation", f"{self.table.root}.checkpoint").start()
+        finally:
+            settings.set("spark.sql.shuffle.partitions", usual)
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""

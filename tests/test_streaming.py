@@ -75,6 +75,14 @@ def test_null_groups_are_upserted_like_any_other(spark, archive, arrive):
     )
 
 
+def test_a_replay_is_never_counted_twice(spark, archive, tmp_path):
+    source = archive(daily_losses_log=[fact()] * 5)
+    for _ in range(2):
+        assert streams.stream_daily_losses(spark, source, output=str(tmp_path), instalments=2).first().units == 5
+    with pytest.raises(ValueError, match="another number of instalments"):
+        streams.stream_daily_losses(spark, source, output=str(tmp_path), instalments=3)
+
+
 def test_a_running_job_keeps_the_newest_total_when_an_older_page_arrives(spark, arrive):
     options = arrive()
     job = jobs.current_totals(Inbox(spark, options["inbox"]), options["output"])
