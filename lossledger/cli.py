@@ -9,9 +9,9 @@ import logging
 import os
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -35,21 +35,26 @@ _HELP = {
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public ``job(spark, source, **options)`` in :mod:`lossledger.plans`, by name."""
+    """Every job in :mod:`lossledger.plans`, by name."""
+    modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return {name: job for found in modules for name, job in jobs_in(importlib.import_module(found.name)).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public ``job(spark, source, **options)`` that a module defines, by name."""
     jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            is_own = function.__module__ == found.name and not name.startswith("_")
-            if is_own and inspect.getfullargspec(function).args == ["spark", "source"]:
-                jobs[name] = function
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and inspect.getfullargspec(function).args == ["spark", "source"]:
+            jobs[name] = function
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None, program: str = "lossledger") -> argparse.ArgumentParser:
     """A parser whose result holds the ``job``, its ``source``, its options, ``master`` and ``show``."""
-    parser = argparse.ArgumentParser(prog="lossledger", description="Run a job of the equipment-loss ledger.")
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted((jobs or find_jobs()).items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -62,9 +67,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None, program: str = "lossledger"
+) -> None:
     """Run one job. If it has no tables of its own, ``--output`` stores its result under its name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     job, source, master, show = (options.pop(name) for name in ("job", "source", "master", "show"))
     result_folder = None if "output" in (job.__kwdefaults__ or {}) else options.pop("output")
     logging.basicConfig(format="%(name)s: %(message)s")

@@ -71,6 +71,10 @@ class Scratch(FileSystem):
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Free the folder now. What was staged in it can no longer be read."""
         self._fs.delete(self._folder, True)
         self._fs.cancelDeleteOnExit(self._folder)
 
