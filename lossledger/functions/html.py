@@ -3,35 +3,50 @@
 Tag and attribute names may have any case, and values either quote style or none. Repeated groups
 are possessive, so a page of any length is matched without backtracking or recursion. The character
 runs inside them are left greedy, which Java scans twice as fast.
+
+A search steps over the whole of a tag that it does not want, and ends at one that never closes. It
+would otherwise scan the same stretch again from every ``<`` in it, which is quadratic on a damaged page.
 """
 
 from __future__ import annotations
 
-from html.entities import codepoint2name
+from html import unescape
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lossledger.functions.columns import reusable
+from lossledger.functions.columns import bind, reusable
 from lossledger.functions.text import extract, trim
 
 _NAME_END = r"(?=[\s/>])"
 _QUOTED = "\"[^\"]*\"|'[^']*'"
 # The remainder of a tag after its name. A '>' inside a quoted value does not end it.
 _TAG_REST = rf"(?:[^>=]+|=\s*+(?:{_QUOTED})?+)*+>"
+_PAGE_REST = "(?s:.*+)"
 _ANY_TAG = rf"<(?:/?[A-Za-z]{_TAG_REST}|[!?][^>]*+>)"
 _ANY_ATTRIBUTE = rf"[^\s/>=]+(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*+>|\z))"
 
-# HTML 4's named characters and the apostrophe, as "name=character" pairs in code point order.
-_NAMED_CHARACTERS = ",".join(
-    f"{name}={chr(code)}" for code, name in sorted({**codepoint2name, 39: "apos"}.items())
-)
+_ENTITY = "^(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[A-Za-z0-9]++;)"
+# All of HTML's named characters, as "name;characters". Spark searches a map in order, so the usual ones lead.
+_USUAL_NAMES = ("amp;", "nbsp;", "quot;", "lt;", "gt;")
+_NAMED_CHARACTERS = " ".join(name + html5[name] for name in dict.fromkeys((*_USUAL_NAMES, *html5)) if name[-1] == ";")
+# The old names that need no semicolon, longest first.
+_BARE_NAMES = "|".join(sorted((name for name in html5 if name[-1] != ";"), key=len, reverse=True))
+# HTML reads the numbers of these control characters as Windows-1252.
+_CONTROLS = "".join(map(chr, range(128, 160)))
+_WINDOWS_CHARACTERS = "".join(unescape(f"&#{ord(control)};") for control in _CONTROLS)
+
+
+def tag_opening(names: str) -> str:
+    """The pattern of a start tag with one of the ``|``-separated names, up to the end of its name."""
+    return rf"<(?i:{names}){_NAME_END}"
 
 
 def start_tag(names: str) -> str:
     """The pattern of a complete start tag with one of the ``|``-separated names."""
-    return rf"<(?i:{names}){_NAME_END}{_TAG_REST}"
+    return tag_opening(names) + _TAG_REST
 
 
 def end_tag(names: str) -> str:
@@ -55,42 +70,56 @@ def visible(page: Column | str) -> Column:
     return F.regexp_replace(page, _HIDDEN, "")
 
 
+def find_all(markup: Column | str, pattern: str, opening: str) -> Column:
+    """All matches of a pattern that begins with the tag ``opening``. The pattern's own groups count from 2."""
+    wanted_or_skipped = f"({pattern})|{opening}(?:{_TAG_REST}|{_PAGE_REST})"
+    return F.array_remove(F.regexp_extract_all(markup, F.lit(wanted_or_skipped), 1), "")
+
+
 def elements(markup: Column | str, name: str, having: str | None = None) -> Column:
     """The elements of a kind that cannot nest, each with its start tag but without its end tag.
 
     An unclosed element ends where the next begins. ``having`` names a required attribute.
     """
     required = f"(?={_up_to_attribute(having)})" if having else ""
-    opening = rf"<(?i:{name}){_NAME_END}{required}{_TAG_REST}"
     content = markup_until(rf"</?(?i:{name}){_NAME_END}")
-    return F.regexp_extract_all(markup, F.lit(opening + content), 0)
+    return find_all(markup, tag_opening(name) + required + _TAG_REST + content, tag_opening(name))
+
 
+def first_element(markup: Column | str, name: str) -> Column:
+    """The first element ``name``, with those of its own kind inside it at any depth; else ``''``."""
+    own_tag = rf"</?(?i:{name}){_NAME_END}"
 
-def first_element(markup: Column | str, name: str, depth: int = 4) -> Column:
-    """The first element ``name``, with up to ``depth`` levels of its own kind inside; else ``''``."""
-    flat = markup_until(rf"</?(?i:{name}){_NAME_END}")
-    element = start_tag(name) + flat
-    for _ in range(depth):
-        element = rf"{start_tag(name)}{flat}(?:{element}(?:{end_tag(name)})?+{flat})*+"
-    return F.regexp_extract(markup, element, 0)
+    def advance(state: Column, piece: Column) -> Column:
+        depth, inside = state[0] + F.when(piece.startswith("</"), -1).otherwise(1), state[1]
+        closed = (state[0] == 0) & (inside > 0)
+        return F.when(closed, state).otherwise(F.array(depth, inside + (depth > 0).cast("int")))
+
+    def until_closed(pieces: Column) -> Column:
+        return F.array_join(F.slice(pieces, 1, F.aggregate(pieces, F.lit([0, 0]), advance)[1]), "")
+
+    from_first = F.regexp_extract(markup, tag_opening(name) + _PAGE_REST, 0)
+    return bind(find_all(from_first, own_tag + _TAG_REST + markup_until(own_tag), own_tag), until_closed)
 
 
 def first_tag(markup: Column | str, name: str) -> Column:
     """The first start tag ``name``; ``''`` if there is none."""
-    return F.regexp_extract(markup, start_tag(name), 0)
+    return F.regexp_extract(markup, f"({start_tag(name)})|{tag_opening(name)}", 1)
 
 
 def first_tag_with_id(markup: Column | str, element_id: str) -> Column:
     """The first start tag, of any name, whose id is exactly ``element_id``; else ``''``."""
     exact = rf"\Q{element_id}\E"
     value = rf"""\s*+=\s*+(?:"{exact}"|'{exact}'|{exact}[\s>])"""
-    return F.regexp_extract(markup, rf"<[A-Za-z][^\s/>]*+(?={_up_to_attribute('id')}{value}){_TAG_REST}", 0)
+    named, has_id = r"<[A-Za-z][^\s/>]*+", _up_to_attribute("id") + value
+    before = rf"(?:[^<]+|<(?![A-Za-z])|{named}(?!{has_id}){_TAG_REST})*+"
+    return F.regexp_extract(markup, rf"^{before}({named}{_TAG_REST})", 1)
 
 
 def attribute(element: Column | str, name: str) -> Column:
     """The decoded value of an attribute in an element's start tag; null if it is absent."""
     value = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*+))?"""
-    return decode_entities(extract(element, rf"^<[^\s/>]++{_up_to_attribute(name)}{value}"))
+    return decode_entities(extract(element, rf"^<[^\s/>]++{_up_to_attribute(name)}{value}"), in_attribute=True)
 
 
 @reusable
@@ -102,28 +131,35 @@ def link(element: Column | str, name: str) -> Column:
 @reusable
 def text(markup: Column | str) -> Column:
     """What a reader sees: tags removed with nothing in their place, then entities decoded."""
-    return decode_entities(F.regexp_replace(markup, _ANY_TAG, ""))
+    tag_or_unclosed_rest = f"{_ANY_TAG}|(<(?:/?[A-Za-z]|[!?]){_PAGE_REST})"
+    return decode_entities(F.regexp_replace(markup, tag_or_unclosed_rest, "$1"))
 
 
-def decode_entities(encoded: Column | str) -> Column:
-    """Decode named and numeric entities in one pass, so that ``&amp;lt;`` gives ``&lt;``."""
+def decode_entities(encoded: Column | str, in_attribute: bool = False) -> Column:
+    """Decode named and numeric entities in one pass, so that ``&amp;lt;`` gives ``&lt;``.
+
+    As in a browser, an attribute keeps what looks like a parameter: ``?a=1&copy=2``.
+    """
+    meanings = F.str_to_map(F.lit(_NAMED_CHARACTERS), F.lit(" "), F.lit(";"))
+    bare_name = f"^(?:{_BARE_NAMES})" + ("(?![A-Za-z0-9=])" if in_attribute else "")
 
     def decode(piece: Column, index: Column) -> Column:
-        name = F.substring_index(piece, ";", 1)
-        named = F.try_element_at(F.str_to_map(F.lit(_NAMED_CHARACTERS), None, F.lit("=")), name)
-        character = F.when(name != piece, F.coalesce(_numbered_character(name), named))
-        decoded = F.concat(character, F.substr(piece, F.length(name) + 2))
-        return F.when(index == 0, piece).otherwise(F.coalesce(decoded, F.concat(F.lit("&"), piece)))
+        def decoded(entity: Column) -> Column:
+            named = F.try_element_at(meanings, F.substring_index(entity, ";", 1))
+            meaning = F.when(entity.startswith("#"), _numbered_character(entity)).when(entity != "", named)
+            return F.concat(meaning, F.substr(piece, F.length(entity) + 1))
+
+        readings = F.array(*(F.regexp_extract(piece, pattern, 0) for pattern in (_ENTITY, bare_name)))
+        first = F.aggregate(readings, F.lit(None).cast("string"), lambda found, it: F.coalesce(found, decoded(it)))
+        return F.when(index == 0, piece).otherwise(F.coalesce(first, F.concat(F.lit("&"), piece)))
 
     return F.array_join(F.transform(F.split(encoded, "&"), decode), "")
 
 
-def _numbered_character(name: Column) -> Column:
-    """The character of an entity name such as ``#39`` or ``#x27``; null for any other name."""
-    decimal = F.conv(F.substr(name, F.lit(2)), 10, 16)
-    code = F.when(name.rlike(r"^#[0-9]{1,7}\z"), decimal).when(
-        name.rlike(r"(?i)^#x[0-9a-f]{1,6}\z"), F.substr(name, F.lit(3))
-    )
-    # Surrogates and numbers beyond U+10FFFF name no character: they become U+FFFD.
-    utf32 = F.regexp_replace(F.lpad(code, 8, "0"), "(?i)^(?:0000d[89a-f]..|(?!000|0010).+)", "0000fffd")
-    return F.decode(F.unhex(utf32), "UTF-32")
+def _numbered_character(entity: Column) -> Column:
+    """The character of ``#39`` or ``#x27``. Zero, surrogates and numbers beyond U+10FFFF give U+FFFD."""
+    # A number with eight digits is too large already, so further ones change nothing.
+    digits = F.regexp_extract(entity, "(?i)^#x?0*([0-9a-f]{1,8})", 1)
+    code = F.when(entity.rlike("^#[0-9]"), F.conv(digits, 10, 16)).otherwise(digits)
+    utf32 = F.regexp_replace(F.lpad(code, 8, "0"), "(?i)^(?:0{8}|0000d[89a-f]..|(?!000|0010).+)", "0000fffd")
+    return F.translate(F.decode(F.unhex(utf32), "UTF-32"), _CONTROLS, _WINDOWS_CHARACTERS)

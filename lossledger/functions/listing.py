@@ -19,9 +19,9 @@ from lossledger.functions.text import extract, title_case, trim, without_apostro
 # One match per unit number in a label. It counts separators, so '1,2,3, sunk' has two.
 UNIT_NUMBER_PATTERN = r"(^[0-9]*[ ,])|([, ][0-9]*[ ,])"
 
-_BLOCK_START = html.start_tag("h3|ul")
-_OWN_END = html.end_tag(r"\1")
-_BLOCK = html.start_tag("(h3|ul)") + html.markup_until(f"{_OWN_END}|{_BLOCK_START}") + f"(?:{_OWN_END})?"
+_BLOCK_START = html.tag_opening("h3|ul")
+_OWN_END = html.end_tag(r"\k<tag>")
+_BLOCK = html.start_tag("(?<tag>h3|ul)") + html.markup_until(f"{_OWN_END}|{_BLOCK_START}") + f"(?:{_OWN_END})?"
 _LOSS_LIST_OPENING = r"\p{IsWhite_Space}*+".join(map(html.start_tag, ("ul", "li", "img|span")))
 
 _CATEGORY_HEADING = r"^((?:[^\n(]+|\((?![0-9]))*+)\([0-9][^\n]*?of which"
@@ -37,7 +37,7 @@ def blocks(page: Column | str) -> Column:
 
     A block runs to its end tag, but never past the start of another block.
     """
-    return F.regexp_extract_all(html.visible(page), F.lit(_BLOCK), 0)
+    return html.find_all(html.visible(page), _BLOCK, _BLOCK_START)
 
 
 def block_tag(block: Column) -> Column:
@@ -48,7 +48,7 @@ def block_tag(block: Column) -> Column:
 def is_broken(block: Column) -> Column:
     """Whether another block, or the end of the page, came before the block's end tag."""
     ends = F.concat(F.substring(block, 2, 2), F.lit("<"), F.substring_index(block, "<", -1))
-    return ~ends.rlike(rf"^(..){_OWN_END}\z")
+    return ~ends.rlike(rf"^(?<tag>..){_OWN_END}\z")
 
 
 def block_text(block: Column) -> Column:

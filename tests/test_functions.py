@@ -2,6 +2,7 @@ import csv as standard_csv
 import html as standard_html
 import io
 import random
+from html.entities import html5
 
 from pyspark.sql import functions as F
 
@@ -35,7 +36,14 @@ def test_entities_are_decoded_exactly_once(spark):
     named = ["&amp;lt;", "a &lt;b&gt; &quot;&apos;", "&eacute;&ndash;&nbsp;", "R&D; &; &"]
     numbered = ["&#39;&#8217;&#x1F600;", "&#xD800;&#9999999;"]
     check(spark, html.decode_entities(TEXT), {value: standard_html.unescape(value) for value in named + numbered})
-    check(spark, html.decode_entities(TEXT), {"?a=1&copy=2": "?a=1&copy=2", None: None})
+    in_address = {"?a=1&copy=2&notes": "?a=1&copy=2&notes", "a&period;jpg&amp": "a.jpg&", None: None}
+    check(spark, html.decode_entities(TEXT, in_attribute=True), in_address)
+
+
+def test_every_entity_of_the_standard_is_known(spark):
+    named = [f"a&{name}b" for name in html5] + ["&notit;", "&unknown;", "&#;&#x;"]
+    numbered = [f"&#{code};" for code in (0, *range(128, 161), 10**30)] + ["&#39 &#x00000000027s &#X92;"]
+    check(spark, html.decode_entities(TEXT), {value: standard_html.unescape(value) for value in named + numbered})
 
 
 def test_text_drops_tags_before_decoding(spark):
@@ -69,6 +77,7 @@ def test_attributes_in_any_style(spark):
 
 def test_first_element_includes_nested_ones(spark):
     cases = {"<b>x</b><span><span>a</span> b</span><span>c</span>": "a b", "<span>open": "open", "none": ""}
+    cases["</span>x<span>a" + "<SPAN>" * 50 + "b" + "</span>" * 50 + "c</span>d"] = "abc"
     check(spark, html.text(html.first_element(TEXT, "span")), cases)
 
 
