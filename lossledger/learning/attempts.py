@@ -13,9 +13,9 @@ from lossledger.learning.classifier import Classifier, fold_of
 from lossledger.operators.images import measure_pictures
 
 
-def attempt_stages(labels: int, seed: int) -> list[Estimator | Transformer]:
-    """A tree with a level per attempt and a bin per channel value: legibility is about thresholds."""
-    return [DecisionTreeClassifier(maxDepth=labels, maxBins=256, minInstancesPerNode=2, seed=seed)]
+def attempt_stages(depth: int, seed: int) -> list[Estimator | Transformer]:
+    """A tree with a bin per channel value: legibility is about thresholds."""
+    return [DecisionTreeClassifier(maxDepth=depth, maxBins=256, minInstancesPerNode=2, seed=seed)]
 
 
 def picture_features(pictures: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from lossledger.storage import together
 
 FOLDS = 5
 
-# Given the number of labels, makes the stages from an example's columns to MLlib's predictions.
-Stages = Callable[[int], list[Estimator | Transformer]]
+# Makes the stages from an example's columns to MLlib's predictions.
+Stages = Callable[[], list[Estimator | Transformer]]
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Classifier:
         if not labels:
             return cls(None)
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
-        return cls(Pipeline(stages=[*stages(len(labels)), naming]).fit(indexer.transform(labelled)))
+        return cls(Pipeline(stages=[*stages(), naming]).fit(indexer.transform(labelled)))
 
     @classmethod
     def load(cls, path: str) -> Classifier:

@@ -19,13 +19,10 @@ from lossledger.learning.classifier import Classifier, fold_of
 GRAM_LENGTHS = (2, 3, 4)
 HASHED_FEATURES = 1 << 14
 SMOOTHING = 0.1
-# Every task gets a copy of the model. With very many labels, n-grams share features to keep it small.
-MAX_WEIGHTS = 1 << 20
 
 
-def text_stages(labels: int) -> list[Estimator | Transformer]:
-    """From an example's ``grams`` to a prediction."""
-    features = min(HASHED_FEATURES, max(MAX_WEIGHTS // labels, 1))
+def text_stages(features: int = HASHED_FEATURES) -> list[Estimator | Transformer]:
+    """From an example's ``grams`` to a prediction. The model has a weight per label and feature."""
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True)
     return [hashing, NaiveBayes(smoothing=SMOOTHING)]
 

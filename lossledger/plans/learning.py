@@ -12,6 +12,7 @@ from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow
 from lossledger.functions.text import match_key
 from lossledger.learning import attempts, forecast, stamp_reader, texts
 from lossledger.learning.classifier import Classifier, Stages, accuracy_report, cross_fit
+from lossledger.learning.texts import HASHED_FEATURES
 from lossledger.operators.pages import listed_links
 from lossledger.plans.analytics import daily_loss_series
 from lossledger.plans.evidence import date_pictures
@@ -20,40 +21,52 @@ from lossledger.sources.archive import Archive
 from lossledger.storage import Output, stage, together
 
 
-def predict_category(spark: SparkSession, source: str, *, output: str | None = None, seed: int = 1) -> DataFrame:
+def predict_category(
+    spark: SparkSession, source: str, *, output: str | None = None, seed: int = 1, features: int = HASHED_FEATURES
+) -> DataFrame:
     """Learn a model's category from its name, to fill missing headings and flag misfiled models.
 
     Every prediction is held out. Publishes ``category_model`` and ``category_accuracy``.
     """
     archive, out = Archive(spark, source), Output(spark, output)
-    predictions = _classify_names(archive, match_key("category"), out, "category", seed)
+    predictions = _classify_names(archive, match_key("category"), out, "category", seed, features)
     return predictions.toDF("model", "category_key", "predicted_key", "confidence")
 
 
-def predict_producer(spark: SparkSession, source: str, *, output: str | None = None, seed: int = 1) -> DataFrame:
+def predict_producer(
+    spark: SparkSession, source: str, *, output: str | None = None, seed: int = 1, features: int = HASHED_FEATURES
+) -> DataFrame:
     """Learn a model's producer from its name, to suggest one where the flag tells nothing.
 
     Every prediction is held out. Publishes ``producer_model`` and ``producer_accuracy``.
     """
     archive, out = Archive(spark, source), Output(spark, output)
-    predictions = _classify_names(archive, F.col("producer"), out, "producer", seed)
+    predictions = _classify_names(archive, F.col("producer"), out, "producer", seed, features)
     return predictions.toDF("model", "producer", "predicted_producer", "confidence")
 
 
-def predict_outcome(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+def predict_outcome(
+    spark: SparkSession, source: str, *, output: str | None = None, features: int = HASHED_FEATURES
+) -> DataFrame:
     """Learn outcomes from the labels that the rules know, to suggest one for mistyped labels.
 
     Publishes ``outcome_model``.
     """
     examples = stage(texts.label_examples(listed_links(Archive(spark, source).listing_pages())), "labels")
-    classifier = Classifier.fit(examples, texts.text_stages)
+    classifier = Classifier.fit(examples, partial(texts.text_stages, features))
     Output(spark, output).folder("outcome_model", classifier.save)
     predictions = classifier.predict(examples).select("action_label", "target", "predicted", "confidence")
     return predictions.toDF("action_label", "outcome", "predicted_outcome", "confidence")
 
 
 def predict_winning_attempt(
-    spark: SparkSession, source: str, *, output: str | None = None, seed: int = 1, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    seed: int = 1,
+    tree_depth: int = 6,
+    as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Learn from its pixels which attempt dates a picture, so that recognition can start there.
 
@@ -62,7 +75,7 @@ def predict_winning_attempt(
     archive = Archive(spark, source)
     dated = date_pictures(spark, source, as_of=as_of)
     examples = attempts.attempt_examples(archive.picture_files(), dated, archive.table("ocr_texts"), seed)
-    predictions = _train(examples, partial(attempts.attempt_stages, seed=seed), Output(spark, output), "attempt")
+    predictions = _train(examples, partial(attempts.attempt_stages, tree_depth, seed), Output(spark, output), "attempt")
     return predictions.select(
         "url", F.col("target").cast("int").alias("attempt"), F.col("predicted").cast("int").alias("predicted_attempt")
     )
@@ -107,9 +120,10 @@ def forecast_daily_losses(
     return forecasts
 
 
-def _classify_names(archive: Archive, label: Column, out: Output, name: str, seed: int) -> DataFrame:
+def _classify_names(archive: Archive, label: Column, out: Output, name: str, seed: int, features: int) -> DataFrame:
     examples = texts.name_examples(archived_links(archive), label, seed)
-    return _train(examples, texts.text_stages, out, name).select("model", "target", "predicted", "confidence")
+    predictions = _train(examples, partial(texts.text_stages, features), out, name)
+    return predictions.select("model", "target", "predicted", "confidence")
 
 
 def _train(examples: DataFrame, stages: Stages, out: Output, name: str) -> DataFrame:

@@ -115,3 +115,10 @@ def test_the_forecast_holds_its_own_and_never_sees_the_future(spark, archive, tm
 
     eventful = archive(daily_losses_log=[*rows, *[fact(event_date=days[-14])] * 500], countries_orgs=COUNTRIES)
     assert rows_of(learning.forecast_daily_losses(spark, eventful).drop("actual")) == rows_of(forecasts.drop("actual"))
+
+
+@pytest.mark.parametrize("labels", [10, 1000])
+def test_the_feature_space_does_not_shrink_as_labels_grow(spark, labels):
+    examples = spark.range(labels, numPartitions=1).selectExpr("string(id) AS target", "array(string(id)) AS grams")
+    bayes = Classifier.fit(examples, texts.text_stages).pipeline.stages[1]
+    assert (bayes.numClasses, bayes.numFeatures) == (labels, texts.HASHED_FEATURES)
