@@ -1,11 +1,12 @@
 """Chains and clusters of addresses and names.
 
-Each pass is staged in the shared checkpoint folder, and the number of passes grows only with the
-logarithm of the longest chain.
+Each pass is staged in the shared checkpoint folder until the next is done, and the number of passes
+grows only with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
 
+from contextlib import closing
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from lossledger.functions import classify
 from lossledger.functions.columns import filter_here
 from lossledger.functions.text import match_key
 from lossledger.operators.skew import lookup, shuffle_partitions
-from lossledger.storage import stage
+from lossledger.storage import Relay, Scratch, stage
 
 
 def follow_landing_chains(targets: DataFrame) -> DataFrame:
@@ -34,10 +35,11 @@ def follow_landing_chains(targets: DataFrame) -> DataFrame:
     reachable = stage(direct.join(walks.select(F.col("target").alias("url")).distinct(), "url", "left_semi"), "ends")
     ended: list[DataFrame] = []
     remaining, before = walks.count(), None
+    passes = Relay("walks")
     while remaining not in (0, before):
-        moved = stage(_leap(walks, _union([walks, reachable, *ended])), "walks")
+        moved = passes.stage(_leap(walks, _union([walks, reachable, *ended])))
         walks = moved.where(under_way)
-        ended.append(moved.where(~under_way))
+        ended.append(stage(moved.where(~under_way), "ended"))
         remaining, before = walks.count(), remaining
 
     return _union([direct, *ended, walks]).select(
@@ -80,19 +82,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     changes from pass to pass. A hub swallows its spokes at once, a chain shrinks by a constant
     factor, and a finished component drops out. No node's neighbours are ever gathered in one place.
     """
-    edges = stage(_undirected(links), "edges")
-    merges = [stage(_merge_into_neighbours(edges, 0), "merges")]
-    while True:
-        edges = stage(_remaining_edges(edges, merges[-1]), "edges")
-        if edges.isEmpty():
-            break
-        merges.append(stage(_merge_into_neighbours(edges, len(merges)), "merges"))
-
-    roots = merges.pop()
-    for earlier in reversed(merges):
-        later = roots.select(F.col("node").alias("into"), F.col("into").alias("root"))
-        roots = lookup(earlier, later, "into").select("node", F.coalesce("root", "into").alias("into"), "degree")
-    roots = stage(roots, "roots")
+    with Scratch(links.sparkSession, "merges") as scratch, closing(Relay("edges")) as passes:
+        edges, merges = passes.stage(_undirected(links)), []
+        while not merges or not edges.isEmpty():
+            merges.append(scratch.stage(_merge_into_neighbours(edges, len(merges)), f"pass-{len(merges)}"))
+            edges = passes.stage(_remaining_edges(edges, merges[-1]))
+
+        roots = merges.pop()
+        for earlier in reversed(merges):
+            later = roots.select(F.col("node").alias("into"), F.col("into").alias("root"))
+            roots = lookup(earlier, later, "into").select("node", F.coalesce("root", "into").alias("into"), "degree")
+        roots = stage(roots, "roots")
     components = roots.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, components, "into").select("node", "component", "size", "degree")
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _COMMIT_MARKER = "_COMMITTED"
@@ -41,7 +43,14 @@ class FileSystem:
 
     def mark_committed(self, folder: str) -> None:
         """Record that a folder is complete. Creating one file is atomic on every store."""
-        self._fs.createNewFile(self._path(folder, _COMMIT_MARKER))
+        self.touch(posixpath.join(folder, _COMMIT_MARKER))
+
+    def touch(self, path: str) -> None:
+        self._fs.createNewFile(self._path(path))
+
+    def qualified(self, path: str) -> str:
+        """The absolute, percent-encoded address under which Spark reports a path."""
+        return self._path(self._fs.makeQualified(self._path(path)).toString()).toUri().toString()
 
     def is_committed(self, folder: str) -> bool:
         return self.exists(posixpath.join(folder, _COMMIT_MARKER))
@@ -54,13 +63,13 @@ class FileSystem:
 
 
 class Scratch(FileSystem):
-    """A new folder of its own under the checkpoint folder.
+    """A new folder of its own, under the checkpoint folder unless ``under`` names another.
 
     It is removed at the end of a ``with`` block, or else when the application ends.
     """
 
-    def __init__(self, spark: SparkSession, label: str) -> None:
-        root = checkpoint_root(spark)
+    def __init__(self, spark: SparkSession, label: str, under: str | None = None) -> None:
+        root = under or checkpoint_root(spark)
         super().__init__(spark, root)
         self._folder = self._fs.makeQualified(self._path(root, unique_name(f"lossledger-{label}")))
         self._fs.mkdirs(self._folder)
@@ -84,6 +93,32 @@ class Scratch(FileSystem):
         frame.write.parquet(path)
         return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
+    def stage_counting(self, frame: DataFrame, name: str, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+        """:meth:`stage`, and how many rows met each condition as they were written."""
+        seen = Observation()
+        counts = (F.count_if(condition).alias(label) for label, condition in conditions.items())
+        return self.stage(frame.observe(seen, *counts), name), seen.get
+
+
+class Relay:
+    """Stages one result after another, and frees each once the next, which may derive from it, is written."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._current: Scratch | None = None
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        scratch = Scratch(frame.sparkSession, self._label)
+        staged = scratch.stage(frame, self._label)
+        self.close()
+        self._current = scratch
+        return staged
+
+    def close(self) -> None:
+        """Free the last result too."""
+        if self._current:
+            self._current.remove()
+
 
 def unique_name(label: str) -> str:
     """A file name that no other run has used."""
@@ -153,3 +188,19 @@ class Output:
         """Publish a Parquet table and return it as stored."""
         path = self.folder(table_path("", name), frame.write.parquet)
         return self.spark.read.schema(frame.schema).parquet(path)
+
+    @contextmanager
+    def table_of_some(self, name: str, frame: DataFrame, wanted: Column) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Publish the ``wanted`` rows, computing and writing ``frame`` only once.
+
+        Gives that table, and the other rows, which can be read until the ``with`` block ends.
+        """
+        with Scratch(self.spark, name, under=posixpath.join(self.root, "_writing")) as scratch:
+            written, target = table_path(scratch.root, name), table_path(self.root, name)
+            frame.withColumn("wanted", wanted).write.partitionBy("wanted").parquet(written)
+            chosen, others = (posixpath.join(written, f"wanted={value}") for value in ("true", "false"))
+            for folder in (chosen, others):
+                if not scratch.exists(folder):
+                    frame.limit(0).write.parquet(folder)
+            swap_in(scratch, chosen, target)
+            yield tuple(self.spark.read.schema(frame.schema).parquet(folder) for folder in (target, others))

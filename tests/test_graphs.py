@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from pathlib import Path
 
 from lossledger.operators.graphs import connected_components
 from lossledger.plans import graphs
@@ -60,3 +61,10 @@ def test_families_bridge_slips_but_never_a_changed_digit(spark, archive):
             *((key, key, 1, False) for key in ("t73owl", "t7owl", "t72wol")),
         ]
     )
+
+
+def test_finished_passes_leave_no_tables_behind(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("lossledger-*"))
+    assert connected_components(spark.range(20).selectExpr("id", "id + 1")).first()["size"] == 21
+    assert [folder.name.split("-")[1] for folder in set(scratch.glob("lossledger-*")) - before] == ["roots"]
