@@ -16,10 +16,14 @@ from lossledger.operators.tiles import cut_into_tiles, pairs_between, pairs_with
 from lossledger.storage import stage, together
 
 # Two pictures at the greatest allowed distance share each band with at least this probability,
-# so they share none of the bands with a probability below 0.03%.
-BANDS = 16
-BAND_HIT_RATE = 0.4
+# so they share none of the bands with a probability below 0.03%. Many selective bands keep apart
+# unrelated pictures of low contrast, which a few lenient ones would pair.
+BANDS = 80
+BAND_HIT_RATE = 0.1
 MAX_BAND_BITS = 256
+# Candidates are first compared on so many channel values, which rules out a true pair with this probability at most.
+SKETCH_VALUES = 512
+SKETCH_MISS_RATE = 1e-4
 
 
 def reposted_pictures(pictures: DataFrame, facts: DataFrame) -> DataFrame:
@@ -36,22 +40,22 @@ def reposted_pictures(pictures: DataFrame, facts: DataFrame) -> DataFrame:
 def similar_pictures(pictures: DataFrame, max_distance: float, seed: int = 1) -> DataFrame:
     """Pairs of equally sized pictures whose channel values differ by at most this much on average.
 
-    Only pictures that share a band of their signatures are compared, and then exactly. Exact
-    copies are folded into one picture for the search and named again only in the result.
+    Only pictures that share a band of their signatures and have close sketches are compared, and then
+    exactly. Exact copies are folded into one picture for the search and named again only in the result.
     """
-    signed = stage(_with_signatures(pictures, max_distance, seed), "signatures")
+    signed = stage(with_signatures(pictures, max_distance, seed), "signatures")
     copies, measured = together(
         pictures.sparkSession,
         lambda: cut_into_tiles(signed, "digest", "url"),
-        lambda: stage(_with_distances(_candidates(signed), signed), "distances"),
+        lambda: stage(_with_distances(worth_comparing(signed, max_distance), signed), "distances"),
     )
     near = pairs_between(copies, measured.where(F.col("distance") <= max_distance)).select("a", "b", "distance")
     equal = pairs_within(copies).withColumn("distance", F.lit(0.0))
     return near.unionByName(equal).withColumnsRenamed({"a": "url_a", "b": "url_b"})
 
 
-def _with_signatures(pictures: DataFrame, max_distance: float, seed: int) -> DataFrame:
-    """Each readable picture with its ``shape``, its ``pixels`` and its signature in ``bands``.
+def with_signatures(pictures: DataFrame, max_distance: float, seed: int) -> DataFrame:
+    """Each readable picture with its ``shape``, its ``pixels``, a ``sketch`` of them and its signature in ``bands``.
 
     A signature bit says whether a random channel value exceeds a random threshold. Two pictures at
     distance ``d`` disagree on a bit with probability ``d / 255`` whatever they show, which fixes
@@ -63,21 +67,33 @@ def _with_signatures(pictures: DataFrame, max_distance: float, seed: int) -> Dat
     size = BANDS, int(min(affordable, MAX_BAND_BITS))
     random = np.random.default_rng(seed)
     places, thresholds = random.random(size), random.integers(0, 255, size)
+    sketched = random.random(SKETCH_VALUES)
 
     def sign(picture: np.ndarray) -> tuple:
         values = picture.reshape(-1)
         bands = np.packbits(values[(places * values.size).astype(int)] > thresholds, axis=1)
-        return str(picture.shape), [band.tobytes() for band in bands], values.tobytes()
+        sketch = values[(sketched * values.size).astype(int)]
+        return str(picture.shape), [band.tobytes() for band in bands], sketch.tobytes(), values.tobytes()
 
-    return measure_pictures(pictures, sign, ["shape string", "bands array<binary>", "pixels binary"])
+    signed = measure_pictures(pictures, sign, ["shape string", "bands array<binary>", "sketch binary", "pixels binary"])
+    return signed.withColumn("bands", F.transform("bands", lambda band, number: F.xxhash64(number, band)))
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """The urls ``a`` and ``b`` of distinct pictures that have the same shape and a band in common."""
+def worth_comparing(signed: DataFrame, max_distance: float) -> DataFrame:
+    """The urls ``a`` and ``b`` of distinct pictures of one shape with a band in common and close sketches.
+
+    A sketch is a random sample of a picture's values, so Bernstein's inequality bounds how far its
+    distance can overshoot the pictures' own.
+    """
     originals = signed.groupBy("digest", "shape", "bands").agg(F.min("url").alias("url"))
-    bands = originals.select("url", "shape", F.posexplode("bands").alias("number", "band"))
-    buckets = bands.select("url", F.struct("shape", "number", "band").alias("bucket"))
-    return pairs_within(cut_into_tiles(buckets, "bucket", "url")).distinct()
+    bands = originals.select("url", "shape", F.explode("bands").alias("band"))
+    buckets = bands.select("url", F.struct("shape", "band").alias("bucket"))
+    pairs = pairs_within(cut_into_tiles(buckets, "bucket", "url")).distinct()
+    for side in ("a", "b"):
+        pairs = lookup(pairs, signed.select("url", "sketch").toDF(side, f"sketch_{side}"), side, "inner")
+    margin = 255 * -math.log(SKETCH_MISS_RATE) / SKETCH_VALUES
+    limit = max_distance + math.sqrt(2 * max_distance * margin) + 2 * margin / 3
+    return pairs.where(F.pandas_udf(_mean_distances, "double")("sketch_a", "sketch_b") <= limit).select("a", "b")
 
 
 def _with_distances(candidates: DataFrame, signed: DataFrame) -> DataFrame:

@@ -29,9 +29,9 @@ def cut_into_tiles(rows: DataFrame, group: str, member: str) -> DataFrame:
 
 def pairs_within(tiles: DataFrame) -> DataFrame:
     """The members ``a`` < ``b`` that share a group, once for each such group."""
-    met = tiles.toDF("group", "tile_a", "members_a").join(tiles.toDF("group", "tile_b", "members_b"), "group")
-    with_itself = (F.col("tile_a") == F.col("tile_b")) & (F.size("members_a") > 1)
-    return _unfold(met.where((F.col("tile_a") < F.col("tile_b")) | with_itself)).select("a", "b")
+    left = tiles.toDF("group", "own_tile", "members_a").withColumn("tile", F.explode(F.sequence(F.lit(0), "own_tile")))
+    left = left.where((F.col("tile") < F.col("own_tile")) | (F.size("members_a") > 1))
+    return _unfold(left.join(tiles.toDF("group", "tile", "members_b"), ["group", "tile"])).select("a", "b")
 
 
 def pairs_between(tiles: DataFrame, group_pairs: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
 import itertools
+import math
 import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from lossledger.operators import tiles
+from lossledger.operators import picture_copies, tiles
 from lossledger.plans import analytics, pictures
+from lossledger.sources.archive import Archive
+from lossledger.storage import stage
 from tests.support import bag, bitmap, fact, photo, rows_of
 
 
@@ -53,6 +57,16 @@ def test_similar_pictures_equal_a_comparison_of_all_pairs(spark, archive, max_di
     assert rows_of(found) == bag(pair for pair in distances if pair[2] <= max_distance)
 
 
+@pytest.mark.parametrize("unrelated", [1000, 2000])
+def test_unrelated_grey_photos_are_not_compared_pixel_by_pixel(spark, archive, unrelated):
+    shots = {str(seed): photo(seed) for seed in range(unrelated)} | {"lighter": photo(0) + 3}
+    source = archive(picture_files=[(url, bitmap(shot), None) for url, shot in shots.items()])
+    signed = stage(picture_copies.with_signatures(Archive(spark, source).picture_files(), 4, seed=1))
+    assert picture_copies.worth_comparing(signed, 4).collect() == [("0", "lighter")]
+    buckets = signed.select(F.explode("bands")).groupBy("col").count().where("count > 1").collect()
+    assert sum(math.comb(row["count"], 2) for row in buckets) < unrelated
+
+
 @pytest.mark.parametrize("min_links", [1, 2, 4])
 def test_shared_evidence_equals_a_comparison_of_all_pairs(spark, archive, min_links):
     draw = random.Random(5)
