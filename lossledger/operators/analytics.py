@@ -51,14 +51,18 @@ def loss_rollup(star: Star) -> DataFrame:
     outcome = F.when(stated.isin(outcomes), stated).otherwise("other").alias("outcome")
     counts = count_units(star.facts, "impacted_side_id", "equipment_category", "equipment_type", outcome)
     measures = [*outcomes, "other"]
+    # Spark gives no grand total for an empty table, so a row without units is added, and its groups left out.
+    no_units = counts.sparkSession.range(1, numPartitions=1).toDF("units")
     return (
         _named(counts, star)
+        .unionByName(no_units, allowMissingColumns=True)
         .rollup(*names)
         .agg(
             (len(names) - F.bit_count(F.grouping_id())).alias("level"),
             F.sum("units").alias("units"),
             *(_units_where(F.col("outcome") == measure).alias(measure) for measure in measures),
         )
+        .where((F.col("units") > 0) | (F.col("level") == 0))
         .select("level", *names, "units", *measures)
     )
 

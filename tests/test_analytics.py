@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from lossledger.functions.dates import CONFLICT_START
 from lossledger.plans import analytics
-from tests.support import COUNTRIES, RUSSIA, UKRAINE, bag, fact, rows_of
+from tests.support import COUNTRIES, RUSSIA, UKRAINE, at, bag, fact, rows_of
 
 DIMENSIONS = {
     "countries_orgs": COUNTRIES,
@@ -43,3 +43,52 @@ def test_shares_count_the_models_that_miss_the_top(spark, archive):
     assert analytics.top_models(spark, source, k=1).collect() == [(RUSSIA, "Tanks", 1, "A", 2, 0.4, None, None)]
     producers = analytics.producer_shares(spark, source)
     assert rows_of(producers, "producer", "share") == bag([("USSR", 2 / 6), ("", 1 / 6), (None, 3 / 6)])
+
+
+def test_every_level_of_the_roll_up_has_the_same_sum(spark, archive):
+    outcomes = ["DESTROYED", "Sunk", "burned out", None]
+    source = archive(
+        countries_orgs=COUNTRIES,
+        equipment_categories=[(1, "Battle", "Tanks"), (2, "Battle", "Tanks")],
+        equipment_types=[(1, 1, "T-64", None)],
+        daily_losses_log=[*(fact(impact_type=it) for it in outcomes), fact(equipment_category=2, equipment_type=99)],
+    )
+    whole = (5, 2, 1, 0, 0, 0, 2)
+    assert rows_of(analytics.loss_rollup(spark, source)) == bag(
+        [
+            (4, RUSSIA, "Battle", "Tanks", "T-64", 4, 1, 1, 0, 0, 0, 2),
+            (4, RUSSIA, "Battle", "Tanks", None, 1, 1, 0, 0, 0, 0, 0),
+            (3, RUSSIA, "Battle", "Tanks", None, *whole),
+            (2, RUSSIA, "Battle", None, None, *whole),
+            (1, RUSSIA, None, None, None, *whole),
+            (0, None, None, None, None, *whole),
+        ]
+    )
+    assert analytics.loss_rollup(spark, archive()).collect() == [(0, *[None] * 4, *[0] * 7)]
+
+
+def test_the_daily_series_fills_quiet_days_and_leaves_out_odd_facts(spark, archive):
+    start = date(2022, 2, 24)
+    days = [fact(event_date=start + timedelta(offset)) for offset in (-1, 0, 0, 3, 7, 8)]
+    odd = [fact(), fact(impacted_side_id=99, event_date=start)]
+    source = archive(countries_orgs=COUNTRIES, daily_losses_log=days + odd)
+    units, totals = [2, 0, 0, 1, 0, 0, 0, 1], [2, 2, 2, 3, 3, 3, 3, 4]
+    means = [2, 2 / 2, 2 / 3, 3 / 4, 3 / 5, 3 / 6, 3 / 7, 2 / 7]
+    assert rows_of(analytics.daily_loss_series(spark, source, as_of=start + timedelta(7))) == bag(
+        (RUSSIA, start + timedelta(offset), *figures) for offset, figures in enumerate(zip(units, totals, means))
+    )
+
+
+def test_a_month_becomes_complete_as_its_losses_are_loaded(spark, archive):
+    may, june, july = (date(2022, month, 1) for month in (5, 6, 7))
+    loaded = [fact(event_date=date(2022, 5, 31), loaded_at=at(hours)) for hours in (-1, 0, 719, 720)]
+    early = fact(impacted_side_id=None, event_date=date(2022, 7, 9))
+    source = archive(countries_orgs=COUNTRIES, daily_losses_log=[*loaded, early, fact()])
+    assert rows_of(analytics.monthly_restatements(spark, source)) == bag(
+        [
+            (RUSSIA, may, may, 1, 1, 0.25),
+            (RUSSIA, may, june, 2, 3, 0.75),
+            (RUSSIA, may, july, 1, 4, 1.0),
+            (None, july, june, 1, 1, 1.0),
+        ]
+    )
