@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import os
 import pkgutil
@@ -16,9 +17,9 @@ from types import ModuleType, UnionType
 from pyspark.sql import DataFrame
 
 from lossledger import plans
-from lossledger.imaging.engines import Recognizer
+from lossledger.operators.images import Recognizer
 from lossledger.session import build_session
-from lossledger.sources.database import DatabaseSettings
+from lossledger.sources.database import DatabaseLayout, DatabaseSettings
 from lossledger.storage import Output
 
 Job = Callable[..., DataFrame]
@@ -27,6 +28,8 @@ _HELP = {
     "output": "folder for the job's tables",
     "warehouse": "warehouse folder to change; without it the job is a dry run on a copy",
     "database": "JDBC url; set LOSSLEDGER_DB_USER and LOSSLEDGER_DB_PASSWORD",
+    "layout": "JSON object with any of schema, tables, columns and generated_ids",
+    "headers": "the header line, with ';' between its fields",
     "folder": "folder of raw files to read instead of the table",
     "inbox": "folder in which new rows arrive; without it the archive is replayed",
     "as_of": "last valid day of a loss",
@@ -87,11 +90,16 @@ def main(
 
 def _add_option(command: argparse.ArgumentParser, name: str, hint: object, default: object) -> None:
     kind = typing.get_args(hint)[0] if isinstance(hint, UnionType) else hint
-    converters = {date: date.fromisoformat, DatabaseSettings: _database, Recognizer: pkgutil.resolve_name}
-    how = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": converters.get(kind, kind)}
+    converters = {
+        date: date.fromisoformat,
+        DatabaseSettings: _database,
+        DatabaseLayout: lambda text: DatabaseLayout(**json.loads(text)),
+        Recognizer: pkgutil.resolve_name,
+        Sequence[str]: lambda text: text.split(";"),
+    }
     shown_default = "" if default is None or callable(default) else f"(default: {default})"
     about = f"{_HELP.get(name, '')} {shown_default}".strip()
-    command.add_argument(f"--{name.replace('_', '-')}", default=default, help=about, **how)
+    command.add_argument(f"--{name.replace('_', '-')}", default=default, help=about, type=converters.get(kind, kind))
 
 
 def _database(url: str) -> DatabaseSettings:

@@ -11,12 +11,13 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.functions.dates import DateWindow, day_literal
 from lossledger.operators import dating, legacy, reconcile
 from lossledger.operators.dating import DEFAULT_POST_HOST, Evidence
+from lossledger.operators.entries import resolve_links
 from lossledger.operators.reconcile import CategoryKey, Provenance, by_exact_name, by_loose_name_and_bucket
 from lossledger.operators.report import expand_units
 from lossledger.operators.skew import lookup
@@ -28,9 +29,12 @@ from lossledger.storage import Scratch, stage, together
 # Takes the name of a table of rejects, and its rows.
 Quarantine = Callable[[str, DataFrame], object]
 
+_KEYS = {"entry_key": entry_key, "loss_key": loss_key}
+
 
 def load_entries(
-    entries: DataFrame,
+    links: DataFrame,
+    landing_targets: DataFrame,
     evidence: Evidence,
     warehouse: Warehouse,
     quarantine: Quarantine,
@@ -41,6 +45,9 @@ def load_entries(
 ) -> dict[str, int]:
     """Log one dated fact per unit of each unseen entry. Returns the rows added per table.
 
+    ``links`` are the entries without their final links: only the unseen ones are resolved and dated.
+    Every unseen entry either gives its facts or is quarantined with a reason.
+
     An entry is taken from the earliest fetch that shows it. A stream cannot wait for that one, so
     ``in_arrival_order`` takes it from the first page to arrive on which it can be stored.
     """
@@ -51,73 +58,68 @@ def load_entries(
 
     warehouse.recover()
     with Scratch(warehouse.spark, "load") as scratch:
-        entries = scratch.stage(entries.withColumn("entry_key", entry_key()), "entries")
+        links, highest_ids = _stage_keyed(links, "entry_key", scratch, warehouse)
         added, known = together(
             warehouse.spark,
-            lambda: _grow_dimensions(entries, warehouse, by_exact_name, quarantine, scratch),
-            partial(scratch.stage, reconcile.already_logged(entries, "entry_key", warehouse), "known"),
+            lambda: _grow_dimensions(links, warehouse, by_exact_name, highest_ids, quarantine, scratch),
+            partial(scratch.stage, reconcile.already_logged(links, "entry_key", warehouse), "known"),
         )
         if in_arrival_order:
-            new = reconcile.first_sightings(place(entries), "entry_key", known, ["reason", "page_id"])
+            new = reconcile.first_sightings(place(links), "entry_key", known, ["reason", "page_id"])
         else:
-            new = place(reconcile.first_sightings(entries, "entry_key", known, reconcile.SNAPSHOT_ORDER))
-        new = scratch.stage(new, "new")
-        accepted = new.where(F.isnull("reason"))
-        _, nothing_to_add, storable = together(
-            warehouse.spark,
-            lambda: quarantine("rejected_entries", _rejects(new, entries)),
-            accepted.isEmpty,
-            lambda: _not_logged_as_stored(accepted, "entry_key", entry_key, warehouse),
-        )
-        if nothing_to_add:
+            new = place(reconcile.first_sightings(links, "entry_key", known, reconcile.SNAPSHOT_ORDER))
+        new, storable = _stage_new(resolve_links(new, landing_targets, "page_id"), "entry_key", scratch, warehouse)
+        quarantine("rejected_entries", _rejects(new, [*links.columns, "link_final"]))
+        if not storable:
             return {**added, FACTS: 0}
 
-        link_dates = dating.date_evidence(evidence.cited_by(accepted), window, post_host)
-        facts = reconcile.project_facts(expand_units(dating.attach_dates(storable, link_dates)), provenance)
+        accepted = new.where(F.isnull("reason"))
+        link_dates = dating.date_evidence(evidence.narrowed_to(accepted, storable), window, post_host)
+        facts = reconcile.project_facts(expand_units(dating.attach_dates(accepted, link_dates)), provenance)
         return {**added, FACTS: warehouse.append(FACTS, facts)}
 
 
-def load_legacy_records(
-    records: DataFrame, warehouse: Warehouse, quarantine: Quarantine, provenance: Provenance, event_date: date
+def load_legacy_lines(
+    scanned: DataFrame, warehouse: Warehouse, quarantine: Quarantine, provenance: Provenance, event_date: date
 ) -> dict[str, int]:
-    """Log one fact, dated ``event_date``, per unseen legacy record. Returns the rows added."""
+    """Log one fact, dated ``event_date``, per unseen record among the scanned lines. Returns the rows added."""
     warehouse.recover()
     with Scratch(warehouse.spark, "load") as scratch:
-        records = scratch.stage(records.withColumn("loss_key", loss_key()), "records")
-        added, known = together(
+        lines, highest_ids = _stage_keyed(legacy.adapt_lines(scanned), "loss_key", scratch, warehouse)
+        records = legacy.usable(lines)
+        added, known, _ = together(
             warehouse.spark,
-            lambda: _grow_dimensions(records, warehouse, by_loose_name_and_bucket, quarantine, scratch),
+            lambda: _grow_dimensions(records, warehouse, by_loose_name_and_bucket, highest_ids, quarantine, scratch),
             partial(scratch.stage, reconcile.already_logged(records, "loss_key", warehouse), "known"),
+            lambda: quarantine("rejected_lines", legacy.unusable(lines)),
         )
         placed = reconcile.with_foreign_keys(records, warehouse, by_loose_name_and_bucket)
         placed = scratch.stage(placed.withColumn("reason", legacy.reject_reason()), "placed")
-        new = reconcile.first_sightings(placed.where(F.isnull("reason")), "loss_key", known, legacy.FILE_ORDER)
-        _, new = together(
-            warehouse.spark,
-            lambda: quarantine("rejected_records", _rejects(placed, records)),
-            partial(scratch.stage, new, "new"),
-        )
-        storable = _not_logged_as_stored(new, "loss_key", loss_key, warehouse)
-        facts = reconcile.project_facts(storable.withColumn("event_date", day_literal(event_date)), provenance)
-        return {**added, FACTS: warehouse.append(FACTS, facts)}
+        new, _ = _stage_new(legacy.new_records(placed.where(F.isnull("reason")), known), "loss_key", scratch, warehouse)
+        quarantine("rejected_records", _rejects(placed.unionByName(new), records.columns))
+        units = new.where(F.isnull("reason")).withColumn("event_date", day_literal(event_date))
+        return {**added, FACTS: warehouse.append(FACTS, reconcile.project_facts(units, provenance))}
 
 
 def add_categories(entries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """A load's first step alone: append the entries' new categories, and return them."""
-    members = stage(reconcile.category_members(entries, warehouse, by_exact_name), "new-categories")
+    members = reconcile.category_members(entries, warehouse, by_exact_name, warehouse.highest_ids()[CATEGORIES])
+    members = stage(members, "new-categories")
     warehouse.append(CATEGORIES, members)
     return members
 
 
 def add_models(entries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """A load's first two steps alone. Returns the new models, with an ``id`` if they were added."""
-    names = stage(entries.select("equipment_type", "category", "model", "producer").distinct(), "names")
+    names = entries.select("equipment_type", "category", "model", "producer").distinct()
+    names, highest_ids = together(warehouse.spark, partial(stage, names, "names"), warehouse.highest_ids)
+    categories = reconcile.category_members(names, warehouse, by_exact_name, highest_ids[CATEGORIES])
     _, found = together(
         warehouse.spark,
-        partial(add_categories, names, warehouse),
+        partial(warehouse.append, CATEGORIES, categories),
         partial(stage, reconcile.new_models(names, warehouse), "new-models"),
     )
-    members = stage(reconcile.model_members(found, warehouse, by_exact_name), "model-members")
+    members = stage(reconcile.model_members(found, warehouse, by_exact_name, highest_ids[MODELS]), "model-members")
     warehouse.append(MODELS, members)
     return found.join(members.select("model_key", "id"), "model_key", "left")
 
@@ -127,20 +129,32 @@ def facts_of(warehouse: Warehouse, *loads: Provenance) -> DataFrame:
     return named_facts(warehouse).where(F.col("loaded_at").isin([load.load_time() for load in loads]))
 
 
+def _stage_keyed(records: DataFrame, key: str, scratch: Scratch, warehouse: Warehouse) -> list:
+    """The records with their key, staged, and the warehouse's highest ids, which are found meanwhile."""
+    keyed = records.withColumn(key, _KEYS[key]())
+    return together(warehouse.spark, partial(scratch.stage, keyed, "records"), warehouse.highest_ids)
+
+
 def _grow_dimensions(
-    records: DataFrame, warehouse: Warehouse, key: CategoryKey, quarantine: Quarantine, scratch: Scratch
+    records: DataFrame,
+    warehouse: Warehouse,
+    key: CategoryKey,
+    highest_ids: dict[str, int],
+    quarantine: Quarantine,
+    scratch: Scratch,
 ) -> dict[str, int]:
     """Append the records' new categories and then their accepted new models."""
-    categories, found = together(
+    members = reconcile.category_members(records, warehouse, key, highest_ids[CATEGORIES])
+    categories, (found, counts) = together(
         warehouse.spark,
-        partial(warehouse.append, CATEGORIES, reconcile.category_members(records, warehouse, key)),
-        partial(scratch.stage, reconcile.new_models(records, warehouse), "models"),
+        partial(warehouse.append, CATEGORIES, members),
+        partial(scratch.stage_counting, reconcile.new_models(records, warehouse), "models", accepted=F.col("accepted")),
     )
 
     def append_models() -> int:
-        if found.where("accepted").isEmpty():
+        if not counts["accepted"]:
             return 0
-        return warehouse.append(MODELS, reconcile.model_members(found, warehouse, key))
+        return warehouse.append(MODELS, reconcile.model_members(found, warehouse, key, highest_ids[MODELS]))
 
     refused = found.where(~F.col("accepted")).select(
         "model_key", "category", "model", "producer", "records", F.lit("unknown_producer").alias("reason")
@@ -149,20 +163,25 @@ def _grow_dimensions(
     return {CATEGORIES: categories, MODELS: models}
 
 
-def _rejects(placed: DataFrame, records: DataFrame) -> DataFrame:
-    return placed.where(F.isnotnull("reason")).select(*records.columns, "reason")
+def _rejects(placed: DataFrame, columns: list[str]) -> DataFrame:
+    return placed.where(F.isnotnull("reason")).select(*columns, "reason")
 
 
-def _not_logged_as_stored(new: DataFrame, name: str, key: Callable[[str], Column], warehouse: Warehouse) -> DataFrame:
-    """The new records, less any that is already logged under the key that its facts would get.
+def _stage_new(new: DataFrame, key: str, scratch: Scratch, warehouse: Warehouse) -> tuple[DataFrame, int]:
+    """Stage the new records, and count those that have no ``reason`` to be rejected.
 
-    Keys have no separators, so the model 'T-1 Ukraine' with no producer is the stored 'T-1' from
-    Ukraine. Its facts then carry another key than its records, and every load would add them again.
-    This is rare, and the log is read again only if it happens.
+    One more reason is added here: ``already_logged``, under the key that a record's facts would get. Keys
+    have no separators, so the model 'T-1 Ukraine' with no producer is the stored 'T-1' from Ukraine. Its
+    facts then carry another key than its records, and every load would add them again. This is rare,
+    and the log is read again only if it happens.
     """
-    renamed = new.where((F.col("model") != F.col("stored_model")) & (F.col(name) != key("stored_model")))
-    if renamed.count() == 0:
-        return new
-    as_stored = {name: key("stored_model")}
-    logged = reconcile.already_logged(renamed.withColumns(as_stored), name, warehouse)
-    return lookup(new.withColumns(as_stored), logged, name, "left_anti")
+    storable, as_stored = F.isnull("reason"), _KEYS[key]("stored_model")
+    renamed = storable & (F.col("model") != F.col("stored_model")) & (F.col(key) != as_stored)
+    new, counts = scratch.stage_counting(new, "new", storable=storable, renamed=renamed)
+    if counts["renamed"]:
+        logged = reconcile.already_logged(new.where(renamed).withColumn(key, as_stored), key, warehouse)
+        logged = logged.toDF("stored_key").withColumn("clash", F.lit("already_logged"))
+        marked = lookup(new.withColumn("stored_key", F.coalesce(as_stored, key)), logged, "stored_key")
+        marked = marked.withColumn("reason", F.coalesce("reason", "clash")).select(*new.columns)
+        new, counts = scratch.stage_counting(marked, "screened", storable=storable)
+    return new, counts["storable"]

@@ -22,6 +22,8 @@ OCR_ATTEMPTS = 5
 HEADER_ATTEMPT = OCR_ATTEMPTS + 1
 POST_ATTEMPTS = 3
 DEFAULT_POST_HOST = "twitter.example"
+# Links are broadcast as hashes of eight bytes.
+MAX_BROADCAST_LINKS = 1_000_000
 
 DATE_FIELDS = ("date_source", "attempt", "recognized_text", "event_date")
 
@@ -34,11 +36,17 @@ class Evidence:
     link_headers: DataFrame
     post_pages: DataFrame
 
-    def cited_by(self, rows: DataFrame) -> Evidence:
-        """Only the fetches of the rows' final links, so that no other text or post is parsed."""
-        urls = distinct_links(rows).withColumnRenamed("link_final", "url")
+    def narrowed_to(self, rows: DataFrame, row_count: int) -> Evidence:
+        """Leave out, where that needs no shuffle, the fetches of other links than the rows' ``link_final``.
+
+        For more rows the logs stay whole: it is cheaper to reduce every fetch to its date than to
+        shuffle raw texts and pages.
+        """
+        if row_count > MAX_BROADCAST_LINKS:
+            return self
+        cited = F.broadcast(rows.select(F.xxhash64("link_final").alias("cited")))
         logs = (self.ocr_texts, self.link_headers, self.post_pages)
-        return Evidence(*(lookup(log, urls, "url", "left_semi") for log in logs))
+        return Evidence(*(log.join(cited, F.xxhash64("url") == F.col("cited"), "left_semi") for log in logs))
 
 
 def distinct_links(entries: DataFrame) -> DataFrame:

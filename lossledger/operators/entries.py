@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.functions import classify, html
@@ -26,6 +26,8 @@ ENTRY_FIELDS = (
     "country",
 )
 ENTRY_COLUMNS = (*LINK_POSITION, *ENTRY_FIELDS)
+# A rule is about the links that equal it in these.
+RULE_TARGET = ("link_original", "category", "country", "lower_model")
 _SNAPSHOT_ENTRY_COLUMNS = ("url", "fetched_at", *ENTRY_COLUMNS)
 
 
@@ -61,36 +63,35 @@ def resolve_links(links: DataFrame, targets: DataFrame, spread_by: str = "link_o
 
 def drop_known_errors(links: DataFrame, rules: DataFrame) -> DataFrame:
     """Remove every link that a drop rule matches."""
-    return _match(links, rules, "drop").where(F.isnull("rule_id")).select(*links.columns)
+    return with_rules(links, rules).where(F.isnull("drop_rule")).select(*links.columns)
 
 
 def patch_known_errors(links: DataFrame, rules: DataFrame) -> DataFrame:
     """Relabel each patch rule's first match on every page. Outcome and unit count stay."""
-    label = F.coalesce(F.when(_is_first_match(), F.col("new_label")), "action_label")
-    return _match(links, rules, "patch").withColumn("action_label", label).select(*links.columns)
+    return correct(links, rules.where(F.col("kind") == "patch"))
+
+
+def correct(links: DataFrame, rules: DataFrame) -> DataFrame:
+    """Apply both kinds of rule to :func:`listed_links`, in one join."""
+    kept = with_rules(links, rules).where(F.isnull("drop_rule"))
+    return kept.withColumn("action_label", F.coalesce("patch.new_label", "action_label")).select(*links.columns)
 
 
 def corrections(links: DataFrame, rules: DataFrame) -> DataFrame:
     """The links that the rules drop or relabel, with the ``effect``, ``rule_id`` and ``new_label``."""
-    dropped = F.isnotnull("drop_rule")
-    matched = _match(_match(links, rules, "drop").withColumnRenamed("rule_id", "drop_rule"), rules, "patch")
-    return (
-        matched.where(dropped | F.isnotnull("rule_id"))
-        .withColumn("first_match", _is_first_match())
-        .where(dropped | F.col("first_match"))
-        .select(
-            *links.columns,
-            F.when(dropped, "drop").otherwise("patch").alias("effect"),
-            F.coalesce("drop_rule", "rule_id").alias("rule_id"),
-            F.when(~dropped, F.col("new_label")).alias("new_label"),
-        )
+    changed = with_rules(links, rules).select(
+        *links.columns,
+        F.when(F.isnotnull("drop_rule"), "drop").otherwise("patch").alias("effect"),
+        F.coalesce("drop_rule", "patch.rule_id").alias("rule_id"),
+        "patch.new_label",
     )
+    return changed.where(F.isnotnull("rule_id"))
 
 
 def corrected_links(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """The pages' entries but for ``link_final``, each with its page's ``url`` and ``fetched_at``."""
     listed = [name for name in _SNAPSHOT_ENTRY_COLUMNS if name != "link_final"]
-    return patch_known_errors(drop_known_errors(listed_links(pages).select(*listed), rules), rules)
+    return correct(listed_links(pages), rules).select(*listed)
 
 
 def resolve_entries(links: DataFrame, targets: DataFrame) -> DataFrame:
@@ -98,24 +99,28 @@ def resolve_entries(links: DataFrame, targets: DataFrame) -> DataFrame:
     return resolve_links(links, targets, spread_by="page_id").select(*_SNAPSHOT_ENTRY_COLUMNS)
 
 
-def _match(links: DataFrame, rules: DataFrame, kind: str) -> DataFrame:
-    """Add the ``rule_id`` of the oldest matching rule of a kind, and a patch's ``new_label``.
+def with_rules(links: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the oldest rule that takes effect on each link: its ``drop_rule``, or else its ``patch``.
 
-    Rules are reduced to one per target first, so repeated rules never multiply links.
+    A patch is a struct of ``rule_id`` and ``new_label``. Rules are reduced to one row per target first,
+    so repeated rules never multiply links.
     """
-    folded = {"_model": F.lower("model")}
-    oldest = [F.min("rule_id").alias("rule_id")]
-    rules = rules.where(F.col("kind") == kind)
-    if kind == "patch":
-        folded["_label"] = F.lower("action_label")
-        oldest.append(F.min_by("new_label", "rule_id").alias("new_label"))
-        rules = rules.where(F.isnotnull("new_label"))
-    target = ["link_original", "category", "country", *folded]
-    return lookup(links.withColumns(folded), rules.withColumns(folded).groupBy(*target).agg(*oldest), target)
-
-
-def _is_first_match() -> Column:
-    return F.row_number().over(Window.partitionBy("page_id", "rule_id").orderBy(*LINK_POSITION[1:])) == 1
+    is_patch = (F.col("kind") == "patch") & F.isnotnull("action_label") & F.isnotnull("new_label")
+    by_label = with_rule_target(rules).groupBy(*RULE_TARGET, F.lower("action_label").alias("label"))
+    oldest = by_label.agg(
+        F.min(F.when(F.col("kind") == "drop", F.col("rule_id"))).alias("drop_rule"),
+        F.min(F.when(is_patch, F.struct("rule_id", "new_label"))).alias("patch"),
+    )
+    patches = F.map_from_entries(F.collect_list(F.when(F.isnotnull("patch"), F.struct("label", "patch"))))
+    by_target = oldest.groupBy(*RULE_TARGET).agg(F.min("drop_rule").alias("drop_rule"), patches.alias("patches"))
+    patch = F.when(F.isnull("drop_rule") & ~F.col("is_repeat"), F.try_element_at("patches", F.lower("action_label")))
+    matched = lookup(with_rule_target(links), by_target, RULE_TARGET)
+    return matched.select(*links.columns, "drop_rule", patch.alias("patch"))
+
+
+def with_rule_target(rows: DataFrame) -> DataFrame:
+    """Links or rules with all the columns of ``RULE_TARGET``."""
+    return rows.withColumn("lower_model", F.lower("model"))
 
 
 @reusable

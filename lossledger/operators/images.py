@@ -14,7 +14,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,14 +23,14 @@ import lossledger
 from lossledger.functions.dates import DateWindow, read_stamp_date
 from lossledger.functions.text import WHITE_SPACE
 from lossledger.imaging.bitmap import decode_bitmap
-from lossledger.imaging.engines import ENGINES, OcrSettings, Recognizer
 from lossledger.imaging.stamps import read_stamp
 from lossledger.imaging.treatments import ATTEMPTS, Treatment
-from lossledger.operators.dating_audit import verdict_counts
 
 # Tasks carry the helpers they call, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(lossledger)
 
+Recognizer = Callable[[np.ndarray], str]
+
 # Adjusting multiplies a picture's size, so results go back in batches of about this many bytes.
 BATCH_BYTES = 16 << 20
 _PIXEL_FIELDS = "height int, width int, n_channels int, byte_sum bigint, pixel_sha256 string, pixels binary"
@@ -111,34 +111,22 @@ def preprocess_images(pictures: DataFrame, treatments: Mapping[int, Treatment] =
 def recognize_cascade(pictures: DataFrame, window: DateWindow, recognizer: Recognizer = read_stamp) -> DataFrame:
     """One row per recognition ``attempt`` made, with its ``text`` and ``event_date``.
 
-    A picture's attempts stop at its first date. Treated pixels never leave the task.
+    The text is null if the picture is not ``readable`` or the recogniser failed on it. A picture's
+    attempts stop at its first date. Treated pixels never leave the task.
     """
-    return map_pictures(
-        pictures, lambda picture: _cascade(picture, recognizer, window), "attempt int, text string, event_date date"
-    )
-
-
-def settings_trial(
-    pictures: DataFrame, engine: str, candidates: Sequence[OcrSettings], window: DateWindow
-) -> DataFrame:
-    """Per candidate setting: the recogniser ``calls`` spent on hand-checked pictures, and grades.
-
-    ``rank`` 1 dates the most pictures correctly; ties go to fewer wrong dates, then fewer calls.
-    """
-
-    def try_all(picture: np.ndarray | None) -> Iterator[tuple]:
-        if picture is not None:
-            for settings in candidates:
-                *_, (calls, _, day) = _cascade(picture, ENGINES[engine](settings), window)
-                yield engine, settings.psm, settings.whitelist, calls, day
-
-    fields = "engine string, psm int, whitelist boolean, calls int, event_date date"
-    best_first = Window.partitionBy("engine").orderBy(F.desc("correct"), F.desc("accuracy"), "calls")
-    return (
-        map_pictures(pictures.where(F.isnotnull("checked_date")), try_all, fields, ["checked_date"])
-        .groupBy("engine", "psm", "whitelist")
-        .agg(F.sum("calls").alias("calls"), *verdict_counts())
-        .withColumn("rank", F.rank().over(best_first))
+    fields = "attempt int, text string, event_date date, readable boolean"
+    return map_pictures(pictures, lambda picture: _cascade(picture, recognizer, window), fields)
+
+
+def recognition_summary(texts: DataFrame) -> DataFrame:
+    """One row on the output of :func:`recognize_cascade`: what was read, what was dated, and what failed."""
+    first, readable = F.col("attempt") == 1, F.col("readable")
+    return texts.agg(
+        F.count_if(first).alias("pictures"),
+        F.count_if(first & ~readable).alias("unreadable"),
+        F.count("event_date").alias("dated"),
+        F.count_if(readable).alias("calls"),
+        F.count_if(readable & F.isnull("text")).alias("failed_calls"),
     )
 
 
@@ -146,7 +134,7 @@ def _cascade(picture: np.ndarray | None, recognizer: Recognizer, window: DateWin
     for attempt, treatment in ATTEMPTS.items():
         text = None if picture is None else _recognize(recognizer, treatment(picture.copy()))
         day = read_stamp_date(text, window) if text else None
-        yield attempt, text, day
+        yield attempt, text, day, picture is not None
         if day:
             return
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lossledger.functions import classify, csv
 from lossledger.functions.text import title_case, without_apostrophes
-from lossledger.operators.reconcile import already_logged, first_sightings
-from lossledger.operators.star import Star
+from lossledger.operators.reconcile import first_sightings
 
 # Our columns, and their names in the files' headers.
 HEADER_NAMES = {
@@ -19,7 +18,6 @@ HEADER_NAMES = {
     "action": "Action Type",
     "link": "Source Link",
 }
-FILE_ORDER = ("file_name",)
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:
@@ -55,29 +53,37 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def adapt_records(scanned: DataFrame) -> DataFrame:
-    """The usable lines with title-cased names, buckets and today's country names.
+def adapt_lines(scanned: DataFrame) -> DataFrame:
+    """The lines with title-cased names, buckets and today's country names. Only unusable ones keep their text.
 
     Outcomes are not classified again, and the one link stands for both original and final.
     """
-    return (
-        scanned.where(F.col("status") == "ok")
-        .withColumn("category", title_case("category"))
-        .select(
-            "file_name",
-            "line_no",
-            classify.equipment_type("category").alias("equipment_type"),
-            "category",
-            without_apostrophes(title_case("model")).alias("model"),
-            F.coalesce(classify.canonical_country(title_case("producer")), F.lit("")).alias("producer"),
-            classify.canonical_country(F.col("country")).alias("country"),
-            F.replace("action", F.lit(","), F.lit("")).alias("action"),
-            F.col("link").alias("link_original"),
-            F.col("link").alias("link_final"),
-        )
+    return scanned.withColumn("category", title_case("category")).select(
+        "file_name",
+        "line_no",
+        "status",
+        F.when(F.col("status") != "ok", F.col("line")).alias("line"),
+        classify.equipment_type("category").alias("equipment_type"),
+        "category",
+        without_apostrophes(title_case("model")).alias("model"),
+        F.coalesce(classify.canonical_country(title_case("producer")), F.lit("")).alias("producer"),
+        classify.canonical_country(F.col("country")).alias("country"),
+        F.replace("action", F.lit(","), F.lit("")).alias("action"),
+        F.col("link").alias("link_original"),
+        F.col("link").alias("link_final"),
     )
 
 
+def usable(lines: DataFrame) -> DataFrame:
+    """The records among scanned or adapted lines."""
+    return lines.where(F.col("status") == "ok").drop("status", "line")
+
+
+def unusable(lines: DataFrame) -> DataFrame:
+    """The other lines, with their ``status`` as the reason."""
+    return lines.where(F.col("status") != "ok").select("file_name", "line_no", "status", "line")
+
+
 def reject_reason() -> Column:
     """Why a record with its foreign keys looked up cannot become a fact; null if it can."""
     required = {
@@ -91,9 +97,9 @@ def reject_reason() -> Column:
     return F.coalesce(*(F.when(F.col(column).isNull(), reason) for column, reason in required.items()))
 
 
-def new_records(records: DataFrame, star: Star) -> DataFrame:
-    """The records whose ``loss_key`` is not logged yet, each from the first file that holds it.
+def new_records(records: DataFrame, logged_keys: DataFrame) -> DataFrame:
+    """The records whose ``loss_key`` is not among the logged ones, each from the first file that holds it.
 
     The key leaves out the outcome, so an old file never logs a loss again in an outdated state.
     """
-    return first_sightings(records, "loss_key", already_logged(records, "loss_key", star), FILE_ORDER)
+    return first_sightings(records, "loss_key", logged_keys, ["file_name"])

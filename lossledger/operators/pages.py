@@ -76,8 +76,34 @@ def evidence_links(items: DataFrame) -> DataFrame:
 
 
 def listed_links(pages: DataFrame) -> DataFrame:
-    """Every evidence link as the pages show it, with the columns of its item and list."""
-    return evidence_links(list_items(loss_lists(pages)))
+    """Every evidence link as the pages show it, with the values of its item and list.
+
+    ``is_repeat`` tells that an earlier link on the page has the same address, side and category and, in
+    any case, the same model and label.
+    """
+    return _unfold_links(pages, F.col("links")).where(F.isnotnull("link_pos"))
+
+
+def links_and_problems(pages: DataFrame) -> DataFrame:
+    """:func:`listed_links` and, from the same parse, a row without a ``link_pos`` for each problem.
+
+    A problem is a broken block, or a missing page, whose row has no ``block_pos`` either.
+    """
+    link_type = _with_links(pages).schema["links"].dataType.elementType
+    names = link_type.names
+
+    def problem(block: Column, pos: Column) -> Column:
+        values = (pos if field.name == "block_pos" else F.lit(None).cast(field.dataType) for field in link_type)
+        return F.when(listing.is_broken(block), F.struct(*(it.alias(name) for it, name in zip(values, names))))
+
+    problems = F.filter(F.transform("blocks", problem), lambda found: found.isNotNull())
+    rows = _unfold_links(pages.withColumn("_missing", F.isnull("html")), F.concat("links", problems))
+    return rows.where(F.col("_missing") | F.isnotnull("block_pos")).drop("_missing")
+
+
+def problem_reason() -> Column:
+    """The ``reason`` of a problem in :func:`links_and_problems`."""
+    return F.when(F.isnull("block_pos"), "missing_html").otherwise("broken_block").alias("reason")
 
 
 def heading_totals(pages: DataFrame) -> DataFrame:
@@ -109,15 +135,59 @@ def headlines(pages: DataFrame) -> DataFrame:
     return found.select(*_page_columns(pages), F.inline(F.array_compact(F.array(*map(first_for, classify.SIDES)))))
 
 
-def page_problems(pages: DataFrame) -> DataFrame:
-    """What extraction has to skip: one row per missing page or broken block, with a ``reason``."""
-    broken = F.transform(listing.blocks("html"), lambda block, pos: F.when(listing.is_broken(block), pos))
-    positions = F.coalesce(F.array_compact(broken), F.array(F.lit(None).cast("int")))
-    return pages.select(*_page_columns(pages), F.explode(positions).alias("block_pos")).withColumn(
-        "reason", F.when(F.col("block_pos").isNull(), "missing_html").otherwise("broken_block")
+def _with_links(pages: DataFrame) -> DataFrame:
+    linked = with_loss_lists(pages)
+    for step in _link_steps():
+        linked = linked.withColumn("links", step)
+    return linked
+
+
+def _unfold_links(pages: DataFrame, links: Column) -> DataFrame:
+    rows = _with_links(pages).select(*_page_columns(pages), F.inline_outer(links))
+    return rows.withColumns(
+        {
+            "equipment_type": classify.equipment_type("category"),
+            "action": classify.action("action_label"),
+            "unit_count": listing.unit_count("action_label"),
+        }
     )
 
 
+@cache
+def _link_steps() -> tuple[Column, Column]:
+    """From ``lists`` to all links of the page: first sorted so that repeats are neighbours, then marked."""
+
+    def of_item(loss_list: Column, item: Column, item_pos: Column) -> Column:
+        def of_anchor(names: Column, anchor: Column, link_pos: Column) -> Column:
+            return F.struct(
+                loss_list["block_pos"].alias("block_pos"),
+                item_pos.alias("item_pos"),
+                link_pos.alias("link_pos"),
+                *(loss_list[name].alias(name) for name in ("owner_pos", "country", "category_pos", "category")),
+                names[0].alias("model"),
+                names[1].alias("producer"),
+                html.link(anchor, "href").alias("link_original"),
+                listing.clean_label(html.text(anchor)).alias("action_label"),
+            )
+
+        read = F.array(listing.model_name(listing.item_text(item)), bind(listing.flag_address(item), classify.producer))
+        return bind(read, lambda names: F.transform(listing.anchors(item), lambda it, pos: of_anchor(names, it, pos)))
+
+    def of_list(loss_list: Column) -> Column:
+        items = listing.items(loss_list["list_markup"])
+        return F.flatten(F.transform(items, lambda item, pos: of_item(loss_list, item, pos)))
+
+    def keyed(link: Column) -> Column:
+        exact = (link[name] for name in ("link_original", "country", "category"))
+        key = F.struct(*exact, F.lower(link["model"]), F.lower(link["action_label"]))
+        return F.struct(key.alias("key"), link.alias("link"))
+
+    def marked(pair: Column, at: Column) -> Column:
+        return pair["link"].withField("is_repeat", pair["key"].eqNullSafe(F.get("links", at - 1)["key"]))
+
+    return F.sort_array(F.transform(F.flatten(F.transform("lists", of_list)), keyed)), F.transform("links", marked)
+
+
 @cache
 def _outline_steps() -> tuple[dict[str, Column], ...]:
     """The arrays that lead from ``html`` to ``lists``; each step's are indexed by the next step.

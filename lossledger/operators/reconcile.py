@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,18 +80,14 @@ def new_models(records: DataFrame, star: Star) -> DataFrame:
     return lookup(unseen, producers.where(F.col("producer") != ""), "producer").withColumn("accepted", accepted)
 
 
-def with_new_ids(members: DataFrame, key: str, taken: Sequence[DataFrame]) -> DataFrame:
-    """Give each new member a distinct ``id`` above all ids in the one-column frames ``taken``.
+def with_new_ids(members: DataFrame, key: str, highest_id: int) -> DataFrame:
+    """Give each new member a distinct ``id`` above the highest in use.
 
-    Pass the foreign keys too: a dangling one must not come to life and name the wrong member.
     Each hash bucket of members counts off its own residue class, so no task numbers them all and
     a retry yields the same ids. Like a cached database sequence, this leaves gaps.
     """
-    ids = reduce(DataFrame.union, taken).toDF("id")
-    highest = ids.agg(F.greatest(F.max("id"), F.lit(0))).scalar()
     turn = F.row_number().over(Window.partitionBy(hash_bucket(key)).orderBy(key)).cast("bigint") - 1
-    numbered = members.withColumn("id", turn * HASH_BUCKETS + hash_bucket(key) + 1)
-    return numbered.withColumn("id", F.col("id") + highest)
+    return members.withColumn("id", turn * HASH_BUCKETS + hash_bucket(key) + 1 + highest_id)
 
 
 def with_category_id(rows: DataFrame, categories: DataFrame, key: CategoryKey) -> DataFrame:
@@ -120,19 +115,17 @@ def with_foreign_keys(records: DataFrame, star: Star, key: CategoryKey) -> DataF
     return lookup(placed.withColumn("model_key", model_key()), models, "model_key")
 
 
-def category_members(records: DataFrame, star: Star, key: CategoryKey) -> DataFrame:
+def category_members(records: DataFrame, star: Star, key: CategoryKey, highest_id: int) -> DataFrame:
     """The records' new categories as rows for the dimension, with their ids."""
-    stored = star.categories
-    taken = [stored.select("id"), star.models.select("category_type_id"), star.facts.select("equipment_category")]
-    return with_new_ids(new_categories(records, stored, key), "category_key", taken)
+    return with_new_ids(new_categories(records, star.categories, key), "category_key", highest_id)
 
 
-def model_members(models: DataFrame, star: Star, key: CategoryKey) -> DataFrame:
+def model_members(models: DataFrame, star: Star, key: CategoryKey, highest_id: int) -> DataFrame:
     """The accepted :func:`new_models` as rows for the dimension. Their categories must be stored."""
     placed = with_category_id(models.where("accepted"), star.categories, key).withColumnsRenamed(
         {"category_id": "category_type_id", "model": "series_number"}
     )
-    return with_new_ids(placed, "model_key", [star.models.select("id"), star.facts.select("equipment_type")])
+    return with_new_ids(placed, "model_key", highest_id)
 
 
 def already_logged(records: DataFrame, key: str, star: Star) -> DataFrame:

@@ -14,9 +14,21 @@ from lossledger.functions.classify import OUTCOMES
 from lossledger.functions.columns import filter_here
 from lossledger.functions.dates import DateWindow
 from lossledger.operators.skew import lookup
-from lossledger.operators.star import Star, entry_key, keyed_facts, logged_keys, loss_key, named_models
+from lossledger.operators.star import (
+    Star,
+    entry_key,
+    keyed_facts,
+    logged_keys,
+    loss_key,
+    named_facts,
+    named_models,
+    with_category,
+    with_side,
+)
 from lossledger.schemas import CATEGORIES, COUNTRIES, FACTS, MODELS
 
+_TOTAL_GROUP = ("side", "category", "impact_type")
+
 
 @dataclass(frozen=True)
 class TableAudit:
@@ -77,13 +89,59 @@ def audit_integrity(star: Star, window: DateWindow) -> dict[str, TableAudit]:
     }
 
 
-def missed_units(current_entries: DataFrame, star: Star) -> DataFrame:
-    """The logged entries for which the pages now show another number of units."""
+def page_units(current_entries: DataFrame) -> DataFrame:
+    """Each ``entry_key`` with the most units that one page shows for it."""
     return (
         current_entries.groupBy(entry_key().alias("entry_key"), "page_id")
         .agg(F.sum("unit_count").alias("on_page"))
         .groupBy("entry_key")
         .agg(F.max("on_page").alias("page_units"))
+    )
+
+
+def adjustments(entries: DataFrame, current_pages: DataFrame, star: Star) -> DataFrame:
+    """The logged entries that the listings have since ``withdrawn``, ``superseded`` or ``recounted``.
+
+    ``current_pages`` has each listing's ``page_id`` and whether that is ``broken``. A broken page may just
+    be hiding an entry, so nothing that its listing ever showed is judged. Each ``adjustment`` is filed
+    under the smallest side, category and outcome among the key's facts.
+    """
+    current = lookup(entries, current_pages, "page_id", "left_semi")
+    shown = entries.select("url", entry_key().alias("entry_key"), loss_key().alias("loss_key")).distinct()
+    listed_losses = current.select(loss_key().alias("loss_key"), F.lit(True).alias("listed")).distinct()
+    judged = (
+        lookup(lookup(shown, current_pages, "url"), listed_losses, "loss_key")
+        .groupBy("entry_key")
+        .agg(F.bool_or("broken").alias("broken"), F.bool_or("listed").alias("listed"))
+        .where(~F.col("broken"))
+    )
+    logged = named_facts(star).groupBy(entry_key().alias("entry_key"))
+    logged = logged.agg(F.count("*").alias("units"), F.min(F.struct(*_TOTAL_GROUP)).alias("group"))
+    reason = F.when(F.col("page_units") > 0, "recounted").when(F.col("listed"), "superseded").otherwise("withdrawn")
+    adjustment = F.coalesce("page_units", F.lit(0)) - F.col("units")
+    return (
+        judged.join(page_units(current), "entry_key", "left")
+        .join(logged, "entry_key")
+        .where(adjustment != 0)
+        .select("entry_key", "group.*", reason.alias("reason"), adjustment.alias("adjustment"))
+    )
+
+
+def restated_totals(changes: DataFrame, star: Star) -> DataFrame:
+    """Per side, category and outcome: the ``logged`` units, their :func:`adjustments` by reason, and the sum."""
+    parts = ("logged", "withdrawn", "superseded", "recounted")
+    counts = star.facts.groupBy("impacted_side_id", "equipment_category", "impact_type").count()
+    logged = with_category(with_side(counts, star.countries), star.categories)
+    lines = changes.select(*_TOTAL_GROUP, "reason", "adjustment")
+    lines = lines.union(logged.select(*_TOTAL_GROUP, F.lit("logged"), "count"))
+    sums = (F.sum(F.when(F.col("reason") == part, F.col("adjustment")).otherwise(0)).alias(part) for part in parts)
+    return lines.groupBy(*_TOTAL_GROUP).agg(*sums, F.sum("adjustment").alias("restated"))
+
+
+def missed_units(current_entries: DataFrame, star: Star) -> DataFrame:
+    """The logged entries for which the pages now show another number of units."""
+    return (
+        page_units(current_entries)
         .join(logged_keys(star).select("entry_key", F.col("units").alias("logged_units")), "entry_key")
         .withColumn("difference", F.col("page_units") - F.col("logged_units"))
         .where(F.col("difference") != 0)

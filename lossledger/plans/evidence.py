@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -11,12 +12,12 @@ from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow
 from lossledger.operators import dating, dating_audit
 from lossledger.operators.dating import DEFAULT_POST_HOST, Evidence
 from lossledger.operators.entries import resolve_entries
-from lossledger.operators.report import report_rows
-from lossledger.operators.skew import shuffle_partitions
+from lossledger.operators.report import READABLE_HEADERS, readable_records, report_rows
+from lossledger.operators.skew import lookup, shuffle_partitions
 from lossledger.plans.extraction import archived_citations, archived_entries, archived_targets
 from lossledger.plans.history import newest_links
 from lossledger.sources.archive import Archive
-from lossledger.sources.files import write_reports
+from lossledger.sources.files import read_sheets, sheet_name, write_reports, write_sheets
 from lossledger.storage import Output, stage
 
 _FETCH = ("url", "attempt", "fetched_at")
@@ -50,6 +51,29 @@ def loss_report(
     return publish_report(archived_entries(archive), archive.evidence(), out, DateWindow(as_of), post_host)
 
 
+def publish_reports(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    post_host: str = DEFAULT_POST_HOST,
+    headers: Sequence[str] = tuple(READABLE_HEADERS.values()),
+) -> DataFrame:
+    """Publish what each listing shows now as one file for spreadsheets, under ``sheets``.
+
+    Returns the records as they are read back from those files; record 0 holds the ``headers``.
+    """
+    archive = Archive(spark, source)
+    links = newest_links(archive)
+    listings = stage(links.select("url", "page_id").distinct(), "listings")
+    link_dates = dating.date_evidence(archive.evidence(), DateWindow(as_of), post_host)
+    report = report_rows(dating.attach_dates(resolve_entries(links, archived_targets(archive)), link_dates))
+    folder = Output(spark, output).folder("sheets", partial(write_sheets, readable_records(report, listings, headers)))
+    named = listings.select("url", sheet_name("url").alias("listing"))
+    return lookup(read_sheets(spark, folder, len(headers)), named, "listing").select("url", "record_no", "fields")
+
+
 def date_links(
     spark: SparkSession,
     source: str,

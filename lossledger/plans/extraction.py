@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossledger.operators import entries, page_audit, pages
+from lossledger.operators import entries, page_audit, pages, rule_audit
 from lossledger.operators.entries import ENTRY_COLUMNS
 from lossledger.operators.pages import ITEM_POSITION, LINK_POSITION
 from lossledger.sources.archive import Archive
 from lossledger.sources.files import read_page_files
-from lossledger.storage import Output, together
+from lossledger.storage import Output, stage
 
 
 def archived_links(archive: Archive) -> DataFrame:
@@ -56,11 +56,12 @@ def extract_entries(spark: SparkSession, source: str, *, output: str | None = No
     Publishes ``entries``, and ``quarantine`` for missing pages and broken blocks.
     """
     archive, out = Archive(spark, source), Output(spark, output)
-    stored, _ = together(
-        spark,
-        lambda: out.table("entries", archived_entries(archive).select(*ENTRY_COLUMNS)),
-        lambda: out.table("quarantine", pages.page_problems(archive.listing_pages())),
-    )
+    parsed = entries.correct(pages.links_and_problems(archive.listing_pages()), archive.table("correction_rules"))
+    rows = entries.resolve_entries(parsed, archived_targets(archive)).select(*ENTRY_COLUMNS)
+    with out.table_of_some("entries", rows, F.isnotnull("link_pos")) as (stored, problems):
+        fetches = archive.table("listing_pages").drop("html")
+        reasons = problems.select("page_id", "block_pos", pages.problem_reason())
+        out.table("quarantine", fetches.join(reasons, "page_id"))
     return stored
 
 
@@ -101,6 +102,24 @@ def apply_corrections(spark: SparkSession, source: str) -> DataFrame:
     return changed.select(*LINK_POSITION, "effect", "rule_id", F.col("action_label").alias("old_label"), "new_label")
 
 
+def rule_usage(spark: SparkSession, source: str) -> DataFrame:
+    """Count the entries that each correction rule matches, to find stale, repeated and conflicting rules."""
+    archive = Archive(spark, source)
+    return rule_audit.rule_usage(pages.listed_links(archive.listing_pages()), archive.table("correction_rules"))
+
+
+def suggest_corrections(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+    """Find labels that a page error has cut in two across links, and draft the rules that mend them.
+
+    Publishes ``suggested_rules``: those still needed, ready to be appended to ``correction_rules``.
+    """
+    archive = Archive(spark, source)
+    rules = archive.table("correction_rules")
+    found = stage(rule_audit.suggest_corrections(pages.listed_links(archive.listing_pages()), rules), "suggestions")
+    Output(spark, output).table("suggested_rules", rule_audit.draft_rules(found, rules))
+    return found
+
+
 def heading_totals(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Collect the figures that headings state. Publishes ``heading_totals``."""
     totals = pages.heading_totals(Archive(spark, source).listing_pages().select("page_id", "html"))

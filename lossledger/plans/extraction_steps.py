@@ -92,7 +92,7 @@ def _lists(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _count_links(spark: SparkSession, source: str, *columns: str) -> DataFrame:
-    links = pages.listed_links(Archive(spark, source).listing_pages())
+    links = pages.evidence_links(pages.list_items(pages.loss_lists(Archive(spark, source).listing_pages())))
     return links.groupBy(*columns).agg(F.count("*").alias("links"))
 
 

@@ -8,10 +8,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lossledger.functions.dates import CONFLICT_START
-from lossledger.loading import facts_of, load_legacy_records
+from lossledger.loading import facts_of, load_legacy_lines
 from lossledger.operators import legacy, reconcile
 from lossledger.operators.reconcile import Provenance
 from lossledger.plans.loads import LOADED_FACT_COLUMNS, report_counts
@@ -28,7 +27,7 @@ def scanned_lines(spark: SparkSession, source: str, folder: str | None = None) -
 
 def legacy_records(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """The usable lines, under the column names of page entries."""
-    return legacy.adapt_records(scanned_lines(spark, source, folder))
+    return legacy.usable(legacy.adapt_lines(scanned_lines(spark, source, folder)))
 
 
 def incremental_load_csv(
@@ -49,8 +48,8 @@ def incremental_load_csv(
     """
     target, out = open_warehouse(spark, source, warehouse), Output(spark, output)
     provenance = Provenance(conflict_id, source_name)
-    records = legacy.adapt_records(_quarantine_lines(scanned_lines(spark, source, folder), out))
-    report_counts(out, load_legacy_records(records, target, out.table, provenance, event_date))
+    lines = scanned_lines(spark, source, folder)
+    report_counts(out, load_legacy_lines(lines, target, out.table, provenance, event_date))
     return facts_of(target, provenance).select(*LOADED_FACT_COLUMNS)
 
 
@@ -58,7 +57,9 @@ def scan_entries_csv(
     spark: SparkSession, source: str, *, folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Read each line by its own file's header and give it a status. Publishes ``rejected_lines``."""
-    return _quarantine_lines(scanned_lines(spark, source, folder), Output(spark, output)).drop("line")
+    scanned = stage(scanned_lines(spark, source, folder), "scanned-lines")
+    Output(spark, output).table("rejected_lines", legacy.unusable(scanned))
+    return scanned.drop("line")
 
 
 def adapt_legacy_entries(spark: SparkSession, source: str, *, folder: str | None = None) -> DataFrame:
@@ -77,9 +78,3 @@ def new_models_legacy(spark: SparkSession, source: str, *, folder: str | None =
     """List the models that a legacy load would add or refuse, with their numbers of records."""
     found = reconcile.new_models(legacy_records(spark, source, folder), ParquetWarehouse(spark, source))
     return found.select("model_key", "category", "model", "producer", "records", "accepted")
-
-
-def _quarantine_lines(scanned: DataFrame, out: Output) -> DataFrame:
-    scanned = stage(scanned, "scanned-lines")
-    out.table("rejected_lines", scanned.where(F.col("status") != "ok").select("file_name", "line_no", "status", "line"))
-    return scanned

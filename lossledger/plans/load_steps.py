@@ -87,7 +87,7 @@ def count_new_members(spark: SparkSession, source: str) -> DataFrame:
 def new_entries_legacy(spark: SparkSession, source: str) -> DataFrame:
     """List the legacy records whose loss is not logged with any outcome, each from its first file."""
     records = stage(legacy_records(spark, source).withColumn("loss_key", star.loss_key()), "records")
-    found = legacy.new_records(records, ParquetWarehouse(spark, source))
+    found = legacy.new_records(records, reconcile.already_logged(records, "loss_key", ParquetWarehouse(spark, source)))
     return found.select("file_name", "line_no", "loss_key", F.col("action").alias("impact_type"))
 
 
@@ -150,7 +150,7 @@ def _legacy_names(spark: SparkSession, source: str, *columns: str) -> DataFrame:
 def _model_members(spark: SparkSession, source: str) -> DataFrame:
     stored = ParquetWarehouse(spark, source)
     found = reconcile.new_models(archived_links(Archive(spark, source)), stored)
-    return reconcile.model_members(found, stored, by_exact_name)
+    return reconcile.model_members(found, stored, by_exact_name, stored.highest_ids()[MODELS])
 
 
 def _placed_entries(spark: SparkSession, source: str) -> DataFrame:

@@ -10,10 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow, day_literal
-from lossledger.imaging import engines
-from lossledger.imaging.engines import ENGINES, OcrSettings, Recognizer
 from lossledger.imaging.stamps import read_stamp
-from lossledger.operators import dating, images, picture_copies
+from lossledger.operators import dating, images, link_rot, picture_copies
+from lossledger.operators.images import Recognizer
 from lossledger.plans.evidence import publish_report
 from lossledger.plans.extraction import archived_entries
 from lossledger.sources.archive import Archive
@@ -47,13 +46,13 @@ def recognize_cascade(
 ) -> DataFrame:
     """Read each picture in one treatment after another until it yields a date.
 
-    ``recognizer`` is any function from a picture to its text. Publishes ``recognized_texts``.
+    ``recognizer`` is any function from a picture to its text. It may fail on single pictures, but the job
+    fails if every call does. Publishes ``recognized_texts``, and the failures in ``recognition_summary``.
     """
-    texts = images.recognize_cascade(_pictures(spark, source, folder), DateWindow(as_of), recognizer)
-    return Output(spark, output).table("recognized_texts", texts)
+    return _recognize(_pictures(spark, source, folder), recognizer, DateWindow(as_of), Output(spark, output))
 
 
-def photo_ocr_report(
+def photo_report(
     spark: SparkSession,
     source: str,
     *,
@@ -61,20 +60,17 @@ def photo_ocr_report(
     output: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     post_host: str = dating.DEFAULT_POST_HOST,
-    engine: str = "auto",
-    psm: int = engines.SPARSE_TEXT,
-    whitelist: bool = False,
+    recognizer: Recognizer = read_stamp,
 ) -> DataFrame:
-    """Write the loss report from the photos themselves instead of from logged recognitions.
+    """Write the loss report from the archived photos themselves instead of from logged recognitions.
 
-    Each cited photo is read once; one that is not archived falls back on its file date.
-    Publishes ``recognized_texts`` and ``reports``.
+    Each cited photo is read once, as in ``recognize_cascade``; one that is not archived falls back on
+    its file date. Publishes ``recognized_texts``, ``recognition_summary`` and ``reports``.
     """
     archive, out, window = Archive(spark, source), Output(spark, output), DateWindow(as_of)
-    recognizer = ENGINES[engines.choose_engine(engine)](OcrSettings(psm, whitelist))
     entries = stage(archived_entries(archive), "entries")
     cited = _pictures(spark, source, folder).join(dating.distinct_links(entries).toDF("url"), "url", "left_semi")
-    texts = out.table("recognized_texts", images.recognize_cascade(cited, window, recognizer))
+    texts = _recognize(cited, recognizer, window, out)
     evidence = dating.Evidence(
         texts.withColumn("fetched_at", day_literal(as_of).cast("timestamp_ntz")),
         archive.table("link_headers"),
@@ -83,17 +79,21 @@ def photo_ocr_report(
     return publish_report(entries, evidence, out, window, post_host)
 
 
-def ocr_settings_trial(
-    spark: SparkSession, source: str, *, engine: str = "auto", as_of: date = DEFAULT_AS_OF
+def vanished_evidence(
+    spark: SparkSession,
+    source: str,
+    *,
+    folder: str | None = None,
+    placeholder: str = "https://i.picvault.example/static/removed.png",
+    post_host: str = dating.DEFAULT_POST_HOST,
 ) -> DataFrame:
-    """Try each segmentation mode, with and without the whitelist, on the hand-checked pictures.
+    """Find addresses that once worked and now fail, the logged units that cite them, and what is archived.
 
-    ``rank`` 1 dates the most pictures correctly; ties go to fewer wrong dates, then fewer calls.
+    ``placeholder`` is the picture that the image host shows in the place of a removed one.
     """
-    engine = engines.choose_engine(engine)
-    modes = (engines.UNIFORM_BLOCK, engines.SINGLE_LINE, engines.SPARSE_TEXT, engines.SPARSE_TEXT_WITH_ORIENTATION)
-    candidates = [OcrSettings(psm, whitelist) for psm in modes for whitelist in (False, True)]
-    return images.settings_trial(Archive(spark, source).picture_files(), engine, candidates, DateWindow(as_of))
+    logs = map(Archive(spark, source).table, ("landing_pages", "post_pages", "ocr_texts"))
+    fetches = stage(link_rot.fetch_outcomes(*logs, placeholder, post_host), "fetches")
+    return link_rot.vanished_evidence(fetches, _pictures(spark, source, folder), ParquetWarehouse(spark, source).facts)
 
 
 def reposted_pictures(spark: SparkSession, source: str) -> DataFrame:
@@ -109,5 +109,13 @@ def similar_pictures(
     return picture_copies.similar_pictures(_pictures(spark, source, folder), max_distance)
 
 
+def _recognize(pictures: DataFrame, recognizer: Recognizer, window: DateWindow, out: Output) -> DataFrame:
+    texts = stage(images.recognize_cascade(pictures, window, recognizer), "recognized-texts")
+    summary = out.table("recognition_summary", images.recognition_summary(texts)).first()
+    if summary.failed_calls == summary.calls > 0:
+        raise RuntimeError(f"the recogniser failed in all {summary.calls} calls; the executors' logs say why")
+    return out.table("recognized_texts", texts.drop("readable"))
+
+
 def _pictures(spark: SparkSession, source: str, folder: str | None) -> DataFrame:
     return read_picture_files(spark, folder) if folder else Archive(spark, source).picture_files()

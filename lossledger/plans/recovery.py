@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow
 from lossledger.loading import load_entries
 from lossledger.operators.reconcile import Provenance
-from lossledger.plans.extraction import archived_entries
+from lossledger.plans.extraction import archived_links, archived_targets
 from lossledger.schemas import CATEGORIES, FACTS, MODELS, WAREHOUSE_TABLES
 from lossledger.sources.archive import Archive
 from lossledger.sources.warehouse import ParquetWarehouse
-from lossledger.storage import Output, Scratch, stage, together
+from lossledger.storage import Output, stage, together
 
 
 class PlannedStop(Exception):
@@ -29,6 +29,8 @@ class StoppingWarehouse(ParquetWarehouse):
     the units of single entries scattered over them.
     """
 
+    moves_at_once = 1
+
     def __init__(self, spark: SparkSession, root: str, stop_at: str) -> None:
         super().__init__(spark, root)
         self.stop_at = stop_at
@@ -46,19 +48,22 @@ class StoppingWarehouse(ParquetWarehouse):
             raise PlannedStop(FACTS)
 
 
-def resume_load(spark: SparkSession, source: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def resume_load(
+    spark: SparkSession, source: str, *, output: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Crash a load after the categories, after the models and amid the facts, restarting it each time.
 
     Each restart knows only its input and what the warehouse holds. Returns per table the rows
     before, the rows that these runs added, the rows after, and what one further run added: nothing.
+    The copy is published as ``warehouse``.
     """
-    archive, out = Archive(spark, source), Output(spark)
-    copy = ParquetWarehouse(spark, Scratch(spark, "warehouse").root)
-    copy.fill_from(ParquetWarehouse(spark, source))
-    entries = stage(archived_entries(archive), "entries")
+    archive, out, original = Archive(spark, source), Output(spark, output), ParquetWarehouse(spark, source)
+    folder = out.folder("warehouse", lambda path: ParquetWarehouse(spark, path).fill_from(original))
+    copy = ParquetWarehouse(spark, folder)
+    links, targets = stage(archived_links(archive), "links"), stage(archived_targets(archive), "landing-targets")
 
     def load(target: ParquetWarehouse) -> None:
-        load_entries(entries, archive.evidence(), target, out.table, Provenance(), DateWindow(as_of))
+        load_entries(links, targets, archive.evidence(), target, out.table, Provenance(), DateWindow(as_of))
 
     def census() -> list[int]:
         return together(spark, *(copy.read(table).count for table in WAREHOUSE_TABLES))

@@ -4,6 +4,9 @@ With ``inbox``, a job processes what has arrived in that folder since its last r
 often as needed, with the same ``output``. Without, it replays the history under ``source`` in
 ``instalments``, stopping after each and resuming from its checkpoint. To resume a replay, give the
 same ``output`` and ``instalments``.
+
+A job that keeps state spreads it over ``state_partitions``, by default the session's shuffle
+partitions. Its first run fixes that number for good.
 """
 
 from __future__ import annotations
@@ -21,10 +24,10 @@ from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow
 from lossledger.loading import facts_of
 from lossledger.operators.dating import DEFAULT_POST_HOST
 from lossledger.operators.reconcile import Provenance
-from lossledger.operators.skew import shuffle_partitions
 from lossledger.operators.star import entry_key
 from lossledger.schemas import FACTS
 from lossledger.sources.archive import Archive
+from lossledger.sources.batch_table import BatchTable
 from lossledger.sources.warehouse import ParquetWarehouse, open_warehouse
 from lossledger.storage import Output, together
 from lossledger.streaming import jobs
@@ -45,7 +48,7 @@ def stream_extract_entries(
     """Extract entries from listing pages as they arrive, into ``entries`` and ``quarantine``."""
     archive = Archive(spark, source)
     job = partial(jobs.extract_entries, archive=archive)
-    return _catch_up(job, archive, ["listing_pages"], inbox, output, instalments)
+    return _catch_up(job, archive, ["listing_pages"], inbox, output, instalments).read()
 
 
 def stream_incremental_load(
@@ -96,11 +99,13 @@ def stream_date_pictures(
     inbox: str | None = None,
     output: str | None = None,
     instalments: int = INSTALMENTS,
+    state_partitions: int | None = None,
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Keep each picture's best date in ``picture_dates`` while texts and headers arrive in any order."""
     job = partial(jobs.date_pictures, window=DateWindow(as_of))
-    return _catch_up(job, Archive(spark, source), ["ocr_texts", "link_headers"], inbox, output, instalments)
+    logs = ["ocr_texts", "link_headers"]
+    return _catch_up(job, Archive(spark, source), logs, inbox, output, instalments, state_partitions).read()
 
 
 def stream_daily_losses(
@@ -110,10 +115,11 @@ def stream_daily_losses(
     inbox: str | None = None,
     output: str | None = None,
     instalments: int = INSTALMENTS,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the counts per side, day and outcome in ``daily_losses``, revising old days as needed."""
     job = partial(jobs.daily_losses, countries=ParquetWarehouse(spark, source).countries)
-    return _catch_up(job, Archive(spark, source), [FACTS], inbox, output, instalments)
+    return _catch_up(job, Archive(spark, source), [FACTS], inbox, output, instalments, state_partitions).read()
 
 
 def stream_current_totals(
@@ -123,9 +129,12 @@ def stream_current_totals(
     inbox: str | None = None,
     output: str | None = None,
     instalments: int = INSTALMENTS,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each listing's newest stated total per side in ``current_totals``."""
-    return _catch_up(jobs.current_totals, Archive(spark, source), ["listing_pages"], inbox, output, instalments)
+    archive = Archive(spark, source)
+    table = _catch_up(jobs.current_totals, archive, ["listing_pages"], inbox, output, instalments, state_partitions)
+    return table.read()
 
 
 def stream_ocr_health(
@@ -139,7 +148,7 @@ def stream_ocr_health(
 ) -> DataFrame:
     """Keep daily figures on text recognition in ``ocr_health``: calls, failures and hit rate."""
     job = partial(jobs.ocr_health, window=DateWindow(as_of))
-    return _catch_up(job, Archive(spark, source), ["ocr_texts"], inbox, output, instalments)
+    return _catch_up(job, Archive(spark, source), ["ocr_texts"], inbox, output, instalments).read()
 
 
 def _catch_up(
@@ -149,21 +158,16 @@ def _catch_up(
     inbox: str | None,
     output: str | None,
     instalments: int,
-) -> DataFrame:
+    state_partitions: int | None = None,
+) -> BatchTable:
     root = Output(archive.spark, output).root
     arrivals = Inbox(archive.spark, inbox or posixpath.join(root, "inbox"))
-    job = make_job(arrivals, output=root)
+    job = replace(make_job(arrivals, output=root), state_partitions=state_partitions)
     if inbox:
         job.catch_up()
-        return job.table.read()
-
-    if output is None:
-        # This state ends with the replay, so it needs no room to grow beyond the archive.
-        splits = sum(archive.table(table).rdd.getNumPartitions() for table in tables)
-        needed = max(splits, archive.spark.sparkContext.defaultParallelism)
-        job = replace(job, state_partitions=min(needed, shuffle_partitions(job.rows)))
-    _replay(job, arrivals, archive, tables, instalments)
-    return job.table.read()
+    else:
+        _replay(job, arrivals, archive, tables, instalments)
+    return job.table
 
 
 def _replay(job: StreamJob, inbox: Inbox, archive: Archive, tables: Sequence[str], instalments: int) -> None:

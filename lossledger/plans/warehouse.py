@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow
 from lossledger.operators import dating, star, warehouse_audit
 from lossledger.operators.dating import DEFAULT_POST_HOST
+from lossledger.operators.entries import correct
+from lossledger.operators.pages import links_and_problems
+from lossledger.operators.skew import lookup
 from lossledger.plans.extraction import archived_links
 from lossledger.plans.history import newest_links
 from lossledger.plans.legacy import legacy_records
 from lossledger.schemas import FACTS, MODELS
 from lossledger.sources.archive import Archive
 from lossledger.sources.warehouse import ParquetWarehouse, open_warehouse
-from lossledger.storage import Output, stage, together
+from lossledger.storage import Output, Scratch, stage, together
 
 
 def models_decoded(spark: SparkSession, source: str) -> DataFrame:
@@ -59,6 +62,25 @@ def missed_units(spark: SparkSession, source: str) -> DataFrame:
     return warehouse_audit.missed_units(newest_links(Archive(spark, source)), ParquetWarehouse(spark, source))
 
 
+def restate_totals(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+    """Correct the log's totals for what the listings have since withdrawn, changed or recounted.
+
+    The log itself only grows, and stays as it is. Publishes ``adjustments`` and ``restated_totals``.
+    """
+    archive, stored, out = Archive(spark, source), ParquetWarehouse(spark, source), Output(spark, output)
+    parsed = correct(links_and_problems(archive.listing_pages()), archive.table("correction_rules"))
+    with Scratch(spark, "restate") as scratch:
+        parsed, is_entry = scratch.stage(parsed, "parsed"), F.isnotnull("link_pos")
+        snapshots = parsed.groupBy("url", "fetched_at", "page_id").agg(
+            F.bool_or(is_entry).alias("usable"), F.bool_or(~is_entry).alias("broken")
+        )
+        newest = F.max(F.struct("fetched_at", "page_id", "broken")).alias("newest")
+        current = snapshots.where("usable").groupBy("url").agg(newest).select("url", "newest.page_id", "newest.broken")
+        changes = warehouse_audit.adjustments(parsed.where(is_entry), scratch.stage(current, "current"), stored)
+        changes = out.table("adjustments", changes)
+    return out.table("restated_totals", warehouse_audit.restated_totals(changes, stored))
+
+
 def match_key_collisions(spark: SparkSession, source: str) -> DataFrame:
     """Find entry keys shared by distinct links, where a real loss could pass for a logged one."""
     return warehouse_audit.match_key_collisions(archived_links(Archive(spark, source)), ParquetWarehouse(spark, source))
@@ -80,17 +102,21 @@ def backfill_fact_dates(
 ) -> DataFrame:
     """Date the undated facts from evidence stored since their load; return the links that helped.
 
-    The log is swapped as a whole, and only if a fact gains a date.
+    Only the files of the log in which a fact gains a date are rewritten.
     """
     target = open_warehouse(spark, source, warehouse)
     undated = stage(warehouse_audit.undated_links(target.facts), "undated-links")
-    link_dates = dating.date_evidence(Archive(spark, source).evidence().cited_by(undated), DateWindow(as_of), post_host)
+    evidence = Archive(spark, source).evidence().narrowed_to(undated, undated.count())
+    link_dates = dating.date_evidence(evidence, DateWindow(as_of), post_host)
     found = undated.join(link_dates.where(F.isnotnull("event_date")), "link_final").select(
         F.col("link_final").alias("source_link_final"), "event_date", F.col("facts").alias("facts_updated")
     )
     found = stage(found, "found-dates")
-    if not found.isEmpty():
-        target.replace(FACTS, warehouse_audit.fill_dates(target.facts, found))
+    target.update(
+        FACTS,
+        affected=lambda facts: lookup(facts.where(F.isnull("event_date")), found, "source_link_final", "left_semi"),
+        changed=lambda facts: warehouse_audit.fill_dates(facts, found),
+    )
     return found
 
 
@@ -102,6 +128,10 @@ def merge_duplicate_models(spark: SparkSession, source: str, *, warehouse: str |
     target = open_warehouse(spark, source, warehouse)
     duplicates = stage(warehouse_audit.duplicate_models(target), "duplicate-models")
     if not duplicates.isEmpty():
-        target.replace(FACTS, warehouse_audit.repoint_facts(target.facts, duplicates))
+        target.update(
+            FACTS,
+            affected=lambda facts: facts.join(duplicates, F.col("equipment_type") == F.col("id"), "left_semi"),
+            changed=lambda facts: warehouse_audit.repoint_facts(facts, duplicates),
+        )
         target.replace(MODELS, target.models.join(duplicates, "id", "left_anti"))
     return duplicates

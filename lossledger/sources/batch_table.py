@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lossledger.storage import FileSystem
 
@@ -22,10 +23,18 @@ class BatchTable:
     of the batches before it, which bounds the versions of a key that a read has to merge.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = (), compact_every: int = 32) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str] = (),
+        schema: StructType | None = None,
+        compact_every: int = 32,
+    ) -> None:
         self.spark = spark
         self.root = root
         self.keys = tuple(keys)
+        self.schema = schema
         self.compact_every = compact_every
         self._files = FileSystem(spark, root)
 
@@ -40,8 +49,10 @@ class BatchTable:
         return max(self._visible(), default=-1) + 1
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows. Before the first batch there are none, which takes a ``schema`` to say."""
         folders = self._visible()
+        if not folders and self.schema:
+            return self.spark.read.schema(self.schema).parquet()
         if not folders:
             raise FileNotFoundError(f"no batch has been committed under {self.root}")
         rows = self.spark.read.parquet(*folders.values())

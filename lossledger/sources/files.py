@@ -1,11 +1,17 @@
-"""Folders of raw files as tables, and the report as files."""
+"""Folders of raw files as tables, and the report as files.
+
+As everywhere in Spark, a name that starts with ``_`` or ``.`` marks bookkeeping, such as ``_SUCCESS``, and
+is not data. A picture whose address starts like that is stored with ``%5F`` or ``%2E`` instead.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lossledger.storage import stage
+from lossledger.operators.skew import lookup, shuffle_partitions
+from lossledger.storage import FileSystem, stage
 
 REPORT_SCHEMA = (
     "page_id bigint, row_index bigint, equipment_type string, category string, model string, "
@@ -21,11 +27,6 @@ _REPORT_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# On a plain disk Hadoop would write a hidden checksum file beside each report, at the same cost.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,9 +34,9 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Files are read as bytes, so line ends, outer white space and byte order marks all survive.
     """
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.html", recursiveFileLookup="true").load(folder)
+    files = _all_files(spark, "html").format("binaryFile").load(folder)
     return files.select(
-        F.regexp_extract("path", r"/(-?[0-9]+)\.html$", 1).try_cast("bigint").alias("page_id"),
+        F.regexp_extract("path", r"(?i)/(-?[0-9]+)\.html$", 1).try_cast("bigint").alias("page_id"),
         F.col("path").alias("source_path"),
         F.col("content").cast("string").alias("html"),
     )
@@ -44,30 +45,41 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_picture_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of JPEG, PNG, GIF or BMP files as a pixel table; ``pixels`` is null if unreadable.
 
-    A file's name is its percent-encoded ``url``. Spark does not list files of length zero.
+    A file's name is its percent-encoded ``url``. Spark lists empty files but reads none, so they are
+    taken from its listing, as unreadable pictures.
     """
-    images = spark.read.format("image").option("recursiveFileLookup", "true").load(folder).select("image.*")
-    file_name = _percent_decode(F.substring_index("origin", "/", -1))
-    return images.select(
-        F.coalesce(_percent_decode(file_name), file_name).alias("url"),
+
+    def url(path: str) -> Column:
+        file_name = _percent_decode(F.substring_index(path, "/", -1))
+        return F.coalesce(_percent_decode(file_name), file_name).alias("url")
+
+    images = _all_files(spark).format("image").load(folder).select("image.*")
+    pictures = images.select(
+        url("origin"),
         "height",
         "width",
         F.col("nChannels").alias("n_channels"),
         F.when(F.col("height") > 0, F.col("data")).alias("pixels"),
     )
+    filled = _all_files(spark).format("binaryFile").load(folder)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(filled.inputFiles(), pa.string())}))
+    empty = listed.select(url("path")).exceptAll(filled.select(url("_metadata.file_path")))
+    return pictures.unionByName(empty, allowMissingColumns=True)
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's CSV files as a line table: ``file_name``, ``line_no`` from 0, and ``line``.
 
+    A file is named by its path within the folder, so namesakes in two subfolders stay apart.
     A large file is read in many splits. Each numbers its own lines, and the splits' line counts
     give their offsets. The numbering is staged, so that a retried task cannot alter it later.
     """
+    prefix = FileSystem(spark, folder).qualified(folder).rstrip("/") + "/"
     lines = stage(
-        spark.read.option("pathGlobFilter", "*.csv")
+        _all_files(spark, "csv")
         .text(folder)
         .select(
-            _percent_decode(F.col("_metadata.file_name")).alias("file_name"),
+            _percent_decode(F.substr("_metadata.file_path", F.lit(len(prefix) + 1))).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line"),
@@ -88,7 +100,7 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 def write_reports(report: DataFrame, folder: str) -> None:
     """Write one ``;``-separated file per page, ``page_id=<id>/part-*.csv``, in row order."""
     by_page = report.repartition("page_id").sortWithinPartitions("page_id", "row_index")
-    by_page.write.partitionBy("page_id").options(**_REPORT_DIALECT, **_NO_CHECKSUM_FILES).csv(folder)
+    by_page.write.partitionBy("page_id").options(**_REPORT_DIALECT).csv(folder)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,5 +111,42 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("page_id", *(name for name in report.columns if name != "page_id"))
 
 
+def write_sheets(records: DataFrame, folder: str) -> None:
+    """Write each ``url``'s records as one ``;``-separated file, ordered by ``record_no``.
+
+    A file's folder is named by :func:`sheet_name`. Every field is quoted, so it can hold any text.
+    """
+    quoted = F.transform("fields", lambda field: F.format_string('"%s"', F.replace(field, F.lit('"'), F.lit('""'))))
+    lines = records.select(sheet_name("url").alias("listing"), "record_no", F.array_join(quoted, ";").alias("line"))
+    by_listing = lines.repartition(shuffle_partitions(lines), "listing").sortWithinPartitions("listing", "record_no")
+    by_listing.drop("record_no").write.partitionBy("listing").text(folder)
+
+
+def read_sheets(spark: SparkSession, folder: str, width: int) -> DataFrame:
+    """The files of :func:`write_sheets`: each record's ``listing``, ``record_no`` and ``width`` ``fields``."""
+    names = [f"field_{number}" for number in range(width)]
+    schema = ", ".join(f"{name} string" for name in (*names, "listing"))
+    reader = spark.read.schema(schema).options(**_REPORT_DIALECT | {"header": "false"}, multiLine="true", lineSep="\n")
+    fields = F.array(*(F.coalesce(name, F.lit("")) for name in names)).alias("fields")
+    # Such a file is read by one task, from start to end. Staging fixes the serial numbers against retries.
+    records = stage(reader.csv(folder).select("listing", F.monotonically_increasing_id().alias("serial"), fields))
+    firsts = records.groupBy("listing").agg(F.min("serial").alias("first"))
+    record_no = (F.col("serial") - F.col("first")).alias("record_no")
+    return lookup(records, firsts, "listing").select("listing", record_no, "fields")
+
+
+def sheet_name(url: Column | str) -> Column:
+    """A file name that shows the end of an address, and is made unique by its digest."""
+    return F.concat_ws("-", F.right(F.regexp_replace(url, "[^A-Za-z0-9]+", "-"), F.lit(80)), F.md5(url))
+
+
+def _all_files(spark: SparkSession, ending: str | None = None) -> DataFrameReader:
+    """A reader of the files at any depth, or of those with an ending in any case."""
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if ending:
+        return reader.option("pathGlobFilter", "*." + "".join(f"[{letter}{letter.upper()}]" for letter in ending))
+    return reader
+
+
 def _percent_decode(text: Column) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

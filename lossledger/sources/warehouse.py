@@ -4,17 +4,28 @@ from __future__ import annotations
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.schemas import CATEGORIES, COUNTRIES, FACTS, MODELS, SCHEMAS, WAREHOUSE_TABLES, column_types
 from lossledger.storage import FileSystem, Scratch, swap_in, table_path, together, unique_name
 
 _APPEND, _REPLACE = "append", "replace"
+# In an append's folder: an empty namesake of each stored file whose place it takes.
+_SUPERSEDED = "_superseded"
+# Where the ids of each growing dimension stand: in the dimension itself, and as foreign keys.
+ID_COLUMNS = {
+    CATEGORIES: {CATEGORIES: "id", MODELS: "category_type_id", FACTS: "equipment_category"},
+    MODELS: {MODELS: "id", FACTS: "equipment_type"},
+}
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class _Change(NamedTuple):
@@ -43,6 +54,19 @@ class Warehouse(ABC):
     def recover(self) -> None:
         """Finish what a stopped writer had committed. A writer calls this before it reads."""
 
+    def highest_ids(self) -> dict[str, int]:
+        """The highest category id and model id in use, at least 0, from one pass over each table.
+
+        Foreign keys count too: a dangling one must not come to life and name a new member.
+        """
+
+        def ids_in(table: str) -> DataFrame:
+            ids = (F.col(at[table]) if table in at else F.lit(0) for at in ID_COLUMNS.values())
+            return self.read(table).select(*ids).toDF(*ID_COLUMNS)
+
+        ids = reduce(DataFrame.union, map(ids_in, (CATEGORIES, MODELS, FACTS)))
+        return ids.agg(*(F.greatest(F.max(name), F.lit(0)).alias(name) for name in ID_COLUMNS)).first().asDict()
+
     @property
     def countries(self) -> DataFrame:
         return self.read(COUNTRIES)
@@ -78,6 +102,8 @@ class ParquetWarehouse(Warehouse):
     include it, and :meth:`recover` completes its moves. An uncommitted change is never read.
     """
 
+    moves_at_once = 32
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
@@ -85,19 +111,23 @@ class ParquetWarehouse(Warehouse):
         self._pending = posixpath.join(root, "_pending")
 
     def read(self, table: str) -> DataFrame:
-        paths = [table_path(self.root, table)]
+        stored = table_path(self.root, table)
+        paths = [stored]
         for change in self._committed_changes():
             if change.table == table:
                 kept = paths if change.kind == _APPEND else []
+                if superseded := set(self._superseded(change.folder)):
+                    kept = [posixpath.join(stored, name) for name in set(self._files.names(stored)) - superseded]
                 paths = [*filter(self._files.exists, kept), change.folder]
-        return self.spark.read.schema(SCHEMAS[table]).parquet(*paths)
+        return self._read_files(table, paths)
 
     def create(self, table: str, rows: DataFrame) -> None:
         conform(table, rows).write.parquet(table_path(self.root, table))
 
     def append(self, table: str, rows: DataFrame) -> int:
-        folder = self._write_change(table, _APPEND, rows)
-        added = self.spark.read.schema(SCHEMAS[table]).parquet(folder).count()
+        written = Observation()
+        folder = self._write_change(table, _APPEND, rows.observe(written, F.count("*").alias("rows")))
+        added = written.get["rows"]
         if added:
             self._files.mark_committed(folder)
             self.recover()
@@ -110,6 +140,21 @@ class ParquetWarehouse(Warehouse):
         self._files.mark_committed(self._write_change(table, _REPLACE, rows))
         self.recover()
 
+    def update(self, table: str, affected: Transform, changed: Transform) -> None:
+        """Pass the files that hold an ``affected`` row through ``changed``, all or nothing.
+
+        Other files are left alone. The former versions are kept under ``_applied``.
+        """
+        self.recover()
+        located = self.read(table).withColumn("_file", F.col("_metadata.file_name"))
+        names = [unquote(name) for (name,) in affected(located).select("_file").distinct().collect()]
+        if names:
+            rows = self._read_files(table, [posixpath.join(table_path(self.root, table), name) for name in names])
+            folder = self._write_change(table, _APPEND, changed(rows))
+            self._for_each(names, lambda name: self._files.touch(posixpath.join(folder, _SUPERSEDED, name)))
+            self._files.mark_committed(folder)
+            self.recover()
+
     def recover(self) -> None:
         # A table delivered as one file becomes a folder now, by an empty append, before it is read.
         for table in (CATEGORIES, MODELS, FACTS):
@@ -140,12 +185,26 @@ class ParquetWarehouse(Warehouse):
     def _finish_append(self, folder: str, target: str) -> None:
         if self._files.is_file(target):
             self._files.move(target, posixpath.join(folder, "part-initial.parquet"))
-        for name in self._files.names(folder):
-            # An object store moves by copying, so a crash can leave a file in both places.
-            if name.endswith(".parquet") and not self._files.exists(posixpath.join(target, name)):
-                self._move_in(posixpath.join(folder, name), target)
+        # An object store moves by copying, so a crash can leave a file in both places.
+        stored, former = set(self._files.names(target)), posixpath.join(folder, unique_name("_former"))
+        leaving = stored.intersection(self._superseded(folder))
+        self._for_each(leaving, lambda name: self._files.move(*(posixpath.join(at, name) for at in (target, former))))
+        arriving = [name for name in self._files.names(folder) if name.endswith(".parquet") and name not in stored]
+        self._for_each(arriving, lambda name: self._move_in(posixpath.join(folder, name), target))
         self._retire(folder)
 
+    def _superseded(self, folder: str) -> list[str]:
+        return self._files.names(posixpath.join(folder, _SUPERSEDED))
+
+    def _read_files(self, table: str, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*paths)
+
+    def _for_each(self, names: Iterable[str], action: Callable[[str], None]) -> None:
+        names = list(names)
+        with ThreadPoolExecutor(self.moves_at_once) as pool:
+            for start in range(0, len(names), self.moves_at_once):
+                list(pool.map(action, names[start : start + self.moves_at_once]))
+
     def _move_in(self, file: str, target: str) -> None:
         self._files.move(file, posixpath.join(target, posixpath.basename(file)))
 
@@ -154,24 +213,30 @@ class ParquetWarehouse(Warehouse):
 
 
 class WarehouseCopy(ParquetWarehouse):
-    """A scratch copy of a warehouse for a dry run. Each table is copied when it is first changed."""
+    """A scratch copy of a warehouse for a dry run.
+
+    Appended rows are kept apart and read after the original's, so only an update has to copy a table.
+    """
 
     def __init__(self, original: Warehouse) -> None:
         super().__init__(original.spark, Scratch(original.spark, "warehouse").root)
         self._original = original
-        self._changed: set[str] = set()
+        self._replaced: set[str] = set()
 
     def read(self, table: str) -> DataFrame:
-        return super().read(table) if table in self._changed else self._original.read(table)
-
-    def append(self, table: str, rows: DataFrame) -> int:
-        if table not in self._changed:
-            self.replace(table, self._original.read(table))
-        return super().append(table, rows)
+        parts = [] if table in self._replaced else [self._original.read(table)]
+        if self._files.exists(table_path(self.root, table)):
+            parts.append(super().read(table))
+        return reduce(DataFrame.union, parts)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         super().replace(table, rows)
-        self._changed.add(table)
+        self._replaced.add(table)
+
+    def update(self, table: str, affected: Transform, changed: Transform) -> None:
+        if table not in self._replaced:
+            self.replace(table, self.read(table))
+        super().update(table, affected, changed)
 
 
 def open_warehouse(spark: SparkSession, source: str, location: str | None = None) -> ParquetWarehouse:

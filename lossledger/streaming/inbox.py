@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,9 @@ class Inbox:
         folder = posixpath.join(self.root, table)
         FileSystem(self.spark, folder).make_folder(folder)
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        reader = reader.options(recursiveFileLookup="true", maxBytesPerTrigger=self.max_batch_bytes, maxFileAge="3650d")
-        return reader.parquet(folder)
+        reader = reader.options(recursiveFileLookup="true", maxBytesPerTrigger=self.max_batch_bytes)
+        # Spark would skip a file whose modification time lies a week behind the newest.
+        return reader.option("maxFileAge", f"{sys.maxsize}ms").parquet(folder)
 
     def deliveries(self, table: str) -> list[str]:
         """The names of the files and folders that have arrived for a table."""

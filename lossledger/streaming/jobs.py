@@ -11,9 +11,10 @@ import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from lossledger.functions.dates import DateWindow
 from lossledger.loading import load_entries
@@ -23,7 +24,7 @@ from lossledger.operators.skew import shuffle_partitions, spread
 from lossledger.sources.archive import Archive
 from lossledger.sources.batch_table import BatchTable
 from lossledger.sources.warehouse import Warehouse
-from lossledger.storage import stage, together
+from lossledger.storage import Scratch, stage
 from lossledger.streaming.inbox import Inbox
 
 
@@ -58,17 +59,24 @@ class StreamJob:
 
 def extract_entries(inbox: Inbox, archive: Archive, output: str) -> StreamJob:
     """Append each arriving page's entries to ``entries`` and its problems to ``quarantine``."""
-    extract = _extractor(archive)
-    table, quarantine = (_table(inbox, output, name) for name in ("entries", "quarantine"))
+    targets = _landing_targets(archive)
+
+    def extract(batch: DataFrame) -> DataFrame:
+        parsed = entries.correct(pages.links_and_problems(batch), archive.table("correction_rules"))
+        return entries.resolve_entries(parsed, targets)
+
+    arriving, is_entry = inbox.stream("listing_pages"), F.isnotnull("link_pos")
+    table = _table(inbox, output, "entries", schema=extract(arriving).select(*entries.ENTRY_COLUMNS).schema)
+    quarantine = _table(inbox, output, "quarantine")
 
     def append(batch: DataFrame, number: int) -> None:
-        together(
-            batch.sparkSession,
-            lambda: table.write(extract(batch).select(*entries.ENTRY_COLUMNS), number),
-            lambda: quarantine.write(pages.page_problems(batch), number),
-        )
+        with Scratch(batch.sparkSession, "batch") as scratch:
+            rows = scratch.stage(extract(spread(batch, "page_id")), "parsed")
+            problems = rows.where(~is_entry).select("page_id", "url", "fetched_at", "block_pos", pages.problem_reason())
+            quarantine.write(problems, number)
+            table.write(rows.where(is_entry).select(*entries.ENTRY_COLUMNS), number)
 
-    return StreamJob(inbox.stream("listing_pages"), append, table)
+    return StreamJob(arriving, append, table)
 
 
 def load_warehouse(
@@ -85,14 +93,15 @@ def load_warehouse(
     A key is taken from the first page to arrive on which it can be stored, so the cuts between
     batches do not matter. The log itself tells what is loaded, so a repeated batch adds nothing.
     """
-    extract = _extractor(archive)
+    targets = _landing_targets(archive)
 
     def load(batch: DataFrame, number: int) -> None:
         def quarantine(name: str, rejects: DataFrame) -> None:
             _table(inbox, output, name).write(rejects, number)
 
-        arrived, evidence = extract(batch), archive.evidence()
-        load_entries(arrived, evidence, warehouse, quarantine, provenance(), window, post_host, in_arrival_order=True)
+        links = entries.corrected_links(spread(batch, "page_id"), archive.table("correction_rules"))
+        inputs = links, targets, archive.evidence()
+        load_entries(*inputs, warehouse, quarantine, provenance(), window, post_host, in_arrival_order=True)
 
     return StreamJob(inbox.stream("listing_pages"), load, _table(inbox, output, "rejected_entries"))
 
@@ -100,54 +109,69 @@ def load_warehouse(
 def date_pictures(inbox: Inbox, output: str, window: DateWindow) -> StreamJob:
     """Keep each picture's best date in ``picture_dates``. State is one fetch per attempt."""
     dated = dating.date_pictures(inbox.stream("ocr_texts"), inbox.stream("link_headers"), window)
-    return _upsert(dated, _table(inbox, output, "picture_dates", ["url"]))
+    return _upsert(dated, inbox, output, "picture_dates", ["url"])
 
 
 def daily_losses(inbox: Inbox, countries: DataFrame, output: str) -> StreamJob:
     """Keep the units per side, day and outcome in ``daily_losses``."""
     counts = analytics.daily_losses(inbox.stream("daily_losses_log"), countries)
-    return _upsert(counts, _table(inbox, output, "daily_losses", ["side", "event_date", "impact_type"]))
+    return _upsert(counts, inbox, output, "daily_losses", ["side", "event_date", "impact_type"])
 
 
 def current_totals(inbox: Inbox, output: str) -> StreamJob:
     """Keep each listing's newest and highest stated total per side in ``current_totals``."""
     totals = history.current_totals(pages.headlines(inbox.stream("listing_pages")))
-    return _upsert(totals, _table(inbox, output, "current_totals", ["url", "country"]))
+    return _upsert(totals, inbox, output, "current_totals", ["url", "country"])
 
 
 def ocr_health(inbox: Inbox, output: str, window: DateWindow) -> StreamJob:
     """Keep recognition calls, failures and hits per day and attempt in ``ocr_health``.
 
-    A call may be delivered again at any time, so the state remembers each call, without its text.
+    A call may be delivered again at any time, which is too long to hold it in the stream's state. Calls are
+    appended to ``ocr_calls`` instead, by day and without their text, and each batch recounts its own days
+    from there. Repeats are folded as they are counted, so a batch may also be appended twice.
     """
-    calls = (
-        dating.picture_dates(inbox.stream("ocr_texts"), window)
-        .select("url", "attempt", "fetched_at", F.isnull("text").alias("failed"), "event_date")
-        .dropDuplicates(["url", "attempt", "fetched_at"])
-    )
-    health = calls.groupBy(F.to_date("fetched_at").alias("day"), "attempt").agg(
-        F.count("*").alias("calls"),
-        F.count_if("failed").alias("failed"),
-        F.count("event_date").alias("dated"),
-        (F.count("event_date") / F.count("*")).alias("hit_rate"),
+    folder = posixpath.join(output, "ocr_calls")
+    calls = dating.picture_dates(inbox.stream("ocr_texts"), window).select(
+        "url",
+        "attempt",
+        "fetched_at",
+        F.isnull("text").alias("failed"),
+        F.isnotnull("event_date").alias("dated"),
+        F.to_date("fetched_at").cast("string").alias("day"),
     )
-    return _upsert(health, _table(inbox, output, "ocr_health", ["day", "attempt"]))
 
+    def figures(stored: DataFrame) -> DataFrame:
+        return stored.distinct().groupBy(F.to_date("fetched_at").alias("day"), "attempt").agg(
+            F.count("*").alias("calls"),
+            F.count_if("failed").alias("failed"),
+            F.count_if("dated").alias("dated"),
+            (F.count_if("dated") / F.count("*")).alias("hit_rate"),
+        )
 
-def _extractor(archive: Archive) -> Callable[[DataFrame], DataFrame]:
-    """Extraction for many batches. Landing pages are parsed once, when the job is set up."""
-    targets = stage(entries.landing_targets(archive.table("landing_pages")), "landing-targets")
+    table = _table(inbox, output, "ocr_health", ["day", "attempt"], figures(calls).schema)
+
+    def recount(batch: DataFrame, number: int) -> None:
+        seen = Observation()
+        by_day = batch.hint("rebalance", "day").observe(seen, F.collect_set("day").alias("days"))
+        by_day.write.mode("append").partitionBy("day").parquet(folder)
+        days = (posixpath.join(folder, f"day={day}") for day in seen.get["days"])
+        table.write(figures(batch.sparkSession.read.schema(calls.drop("day").schema).parquet(*days)), number)
+
+    return StreamJob(calls, recount, table)
 
-    def extract(batch: DataFrame) -> DataFrame:
-        links = entries.corrected_links(spread(batch, "page_id"), archive.table("correction_rules"))
-        return entries.resolve_entries(links, targets)
 
-    return extract
+def _landing_targets(archive: Archive) -> DataFrame:
+    """Landing pages are parsed once, when the job is set up."""
+    return stage(entries.landing_targets(archive.table("landing_pages")), "landing-targets")
 
 
-def _table(inbox: Inbox, output: str, name: str, keys: Sequence[str] = ()) -> BatchTable:
-    return BatchTable(inbox.spark, posixpath.join(output, name), keys)
+def _table(
+    inbox: Inbox, output: str, name: str, keys: Sequence[str] = (), schema: StructType | None = None
+) -> BatchTable:
+    return BatchTable(inbox.spark, posixpath.join(output, name), keys, schema)
 
 
-def _upsert(changes: DataFrame, table: BatchTable) -> StreamJob:
+def _upsert(changes: DataFrame, inbox: Inbox, output: str, name: str, keys: Sequence[str]) -> StreamJob:
+    table = _table(inbox, output, name, keys, changes.schema)
     return StreamJob(changes, table.write, table)

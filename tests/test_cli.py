@@ -12,8 +12,8 @@ def test_options_get_the_types_of_the_job():
     recognizer = "lossledger.imaging.stamps:read_stamp"
     options = parse(["recognize_cascade", "in", "--as-of", "2022-05-25", "--recognizer", recognizer])
     assert (options.as_of, options.recognizer, options.folder) == (date(2022, 5, 25), read_stamp, None)
-    options = parse(["photo_ocr_report", "in", "--psm", "6", "--whitelist"])
-    assert (options.psm, options.whitelist) == (6, True)
+    assert parse(["publish_reports", "in", "--headers", ";Typ;Art"]).headers == ["", "Typ", "Art"]
+    assert parse(["existing_schema_load", "in", "--layout", '{"schema": "theirs"}']).layout.schema == "theirs"
 
 
 def test_a_database_without_credentials_is_refused(monkeypatch, capsys):

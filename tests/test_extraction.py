@@ -1,10 +1,12 @@
 import hashlib
 import random
 import time
+from datetime import date
 from html.parser import HTMLParser
 
-from lossledger.plans import extraction
-from tests.support import RUSSIA, SAMPLE, UKRAINE, at, bag, item, landing, listing, rows_of
+from lossledger.plans import evidence, extraction
+from lossledger.sources.archive import Archive
+from tests.support import POST, RUSSIA, SAMPLE, UKRAINE, at, bag, item, landing, listing, rows_of
 
 LIST = f"<ul>{item('A', ('a.jpg', '1, sunk'))}</ul>"
 
@@ -116,6 +118,33 @@ def test_huge_pages_are_read_whole_and_in_linear_time(spark, archive):
     assert time.monotonic() - started < 120
 
 
+def test_a_megabyte_of_unclosed_tags_takes_seconds_and_changes_no_row(spark, archive):
+    damage = [f"<{tag} a " * 170_000 + end for tag in ("ul", "h3", "li", "a", "img", "span") for end in ("", 'b=">"')]
+    in_an_item = [LIST.replace("</li>", f"{tags}</li>") for tags in damage[4:]]
+    closed_at_last = [f"{tags}>" for tags in damage]
+    stamp = '<a href="/u/status/1234567"><span>Mar 8, 2022</span>'
+    source = archive(
+        listing_pages=pages(*(LIST + tags for tags in damage), *in_an_item),
+        landing_pages=[(f"landing-{n}", at(0), tags + landing("b.jpg")) for n, tags in enumerate(closed_at_last)]
+        + [(f"broken-{n}", at(0), tags) for n, tags in enumerate(damage)],
+        post_pages=[(POST, 1, at(n), f"{tags}>{stamp}{tags}") for n, tags in enumerate(damage)],
+    )
+    started = time.monotonic()
+    assert rows_of(extraction.extract_entries(spark, source), "model", "action_label") == {("A", "1, sunk"): 20}
+    targets = extraction.archived_targets(Archive(spark, source))
+    assert rows_of(targets, "target") == {("b.jpg",): 12, (None,): 12}
+    assert rows_of(evidence.post_dates(spark, source), "event_date") == {(date(2022, 3, 8),): 12}
+    assert time.monotonic() - started < 60
+
+
+def test_entities_in_links_and_labels_and_a_deeply_nested_timestamp(spark, archive):
+    page = '<ul><li><img>1 A: <a href="a&period;jpg">&lpar;1&comma; 2&comma; sunk&rpar;</a></li></ul>'
+    post = '<a href="/u/status/1234567">' + "<span>" * 50 + "7:41 PM" + "</span>" * 49 + " · Jun 3, 2022</span></a>"
+    source = archive(listing_pages=pages(page), post_pages=[(POST, 1, at(0), post)])
+    assert extraction.evidence_links(spark, source).collect() == [(0, 0, 0, 0, "1, 2, sunk", "Sunk", 2, "a.jpg")]
+    assert evidence.post_dates(spark, source).first()[-2:] == ("7:41 PM · Jun 3, 2022", date(2022, 6, 3))
+
+
 def test_landing_pages_resolve_one_hop_by_their_latest_fetch(spark, archive):
     names = ["moved-on", "now-failed", "mirrored", "look-alike", "unfetched", "direct.jpg"]
     look_alike = '<img id="main-image-2" src="no"><!-- <i id="main-image" src="no"> --><VIDEO SRC=" v " ID=main-image>'

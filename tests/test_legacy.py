@@ -73,3 +73,24 @@ def test_a_folder_is_loaded_once_and_outcomes_do_not_make_a_record_new(spark, ar
         [(5, "missing_outcome"), (6, "unknown_country"), (7, "unknown_producer")]
     )
     assert legacy.incremental_load_csv(spark, source, **options).isEmpty()
+
+
+def test_a_folder_is_read_at_any_depth_and_in_any_case(spark, tmp_path):
+    names = ["a.csv", "B.CSV", "sub é/a.csv"]
+    for name in (*names, "notes.txt"):
+        (file := tmp_path / "old files" / name).parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(f"{HEADER}\nc,m,p,k,x,{name}\n")
+    scanned = legacy.scan_entries_csv(spark, str(tmp_path), folder=f"{tmp_path}/old files/")
+    assert rows_of(scanned, "file_name", "line_no", "link") == bag((name, 1, name) for name in names)
+
+
+def test_a_record_logged_under_its_stored_model_is_quarantined(spark, archive, tmp_path):
+    source = archive(
+        legacy_csv_lines=lines({"f": [HEADER, "Tanks,T-1 Ukraine,,Russia,Sunk,a.jpg"]}),
+        countries_orgs=COUNTRIES,
+        equipment_categories=[(1, "Battle", "Tanks")],
+        equipment_types=[(1, 1, "T-1", 2)],
+        daily_losses_log=[fact()],
+    )
+    assert legacy.incremental_load_csv(spark, source, output=str(tmp_path)).isEmpty()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rejected_records.parquet"), "reason") == {("already_logged",): 1}

@@ -3,14 +3,15 @@ from pathlib import Path
 
 import pytest
 
+from lossledger.operators import dating
 from lossledger.plans import load_steps, loads
 from lossledger.plans import warehouse as repairs
-from lossledger.plans.recovery import PlannedStop, StoppingWarehouse
+from lossledger.plans.recovery import PlannedStop, StoppingWarehouse, resume_load
 from lossledger.plans.sql import statement
-from lossledger.schemas import FACTS, SCHEMAS
+from lossledger.schemas import FACTS, SCHEMAS, WAREHOUSE_TABLES
 from lossledger.sources.warehouse import ParquetWarehouse
 from lossledger.storage import FileSystem
-from tests.support import COUNTRIES, RUSSIA, SAMPLE, at, bag, fact, item, listing, rows_of, sql_result
+from tests.support import COUNTRIES, RUSSIA, SAMPLE, at, bag, fact, item, listing, rows_of, sql_result, write_table
 
 STORED = {
     "countries_orgs": COUNTRIES,
@@ -69,6 +70,47 @@ def test_what_makes_an_entry_new(spark, archive, tmp_path):
     assert loads.incremental_load(spark, source, warehouse=source).isEmpty()
 
 
+def test_every_new_unit_becomes_a_fact_or_is_quarantined(spark, archive, tmp_path, monkeypatch):
+    monkeypatch.setattr(dating, "MAX_BROADCAST_LINKS", 0)
+    russian = listing(
+        item("T-1 Ukraine", ("logged.jpg", "1 and 2, destroyed"), ("new.jpg", "3, destroyed"), flag="none"),
+        item("Owl", ("c.jpg", "1, 2 and 3, sunk"), flag="Italy"),
+    )
+    sideless = listing(item("Owl", ("d.jpg", "1, sunk"), flag="Italy"), side="Nobody")
+    source = archive(
+        **STORED | {"daily_losses_log": [fact(equipment_type=3, source_link_original="logged.jpg")]},
+        listing_pages=[(1, "u", at(0), russian), (2, "v", at(0), sideless)],
+        ocr_texts=[("new.jpg", 1, at(0), "2.4.22")],
+    )
+    assert rows_of(loads.load_rejects(spark, source)) == bag(
+        [
+            (1, 2, 1, 0, "unknown_producer", RUSSIA, "Tanks", "Owl", "Italy", 3),
+            (2, 2, 0, 0, "unknown_country", "", "Tanks", "Owl", "Italy", 1),
+        ]
+    )
+    facts = loads.incremental_load(spark, source, output=str(tmp_path))
+    assert rows_of(facts, "model", "source_link_original", "event_date") == {("T-1", "new.jpg", date(2022, 4, 2)): 1}
+    quarantined = dict(spark.read.parquet(f"{tmp_path}/rejected_entries.parquet")["reason", "unit_count"].collect())
+    assert quarantined == {"already_logged": 2, "unknown_producer": 3, "unknown_country": 1}
+    assert sum(row.unit_count for row in loads.new_entries(spark, source).collect()) == 1 + sum(quarantined.values())
+
+
+def test_a_resumed_load_leaves_the_warehouse_of_an_unbroken_one(spark, archive, tmp_path):
+    source = archive(**SAMPLE | STORED)
+    assert rows_of(resume_load(spark, source, output=str(tmp_path))) == bag(
+        [
+            ("countries_orgs", 4, 0, 4, 0),
+            ("equipment_categories", 2, 1, 3, 0),
+            ("equipment_types", 3, 2, 5, 0),
+            ("daily_losses_log", 1, 6, 7, 0),
+        ]
+    )
+    loads.incremental_load(spark, source, warehouse=source)
+    resumed, unbroken = ParquetWarehouse(spark, f"{tmp_path}/warehouse"), ParquetWarehouse(spark, source)
+    for table in WAREHOUSE_TABLES:
+        assert rows_of(resumed.read(table).drop("loaded_at")) == rows_of(unbroken.read(table).drop("loaded_at"))
+
+
 def test_new_ids_lie_above_dangling_ones(spark, archive):
     dangling = fact(equipment_category=5_000, equipment_type=9_000)
     source = archive(**SAMPLE, daily_losses_log=[dangling], equipment_types=[(1, 7_000, "Orphan", None)])
@@ -114,11 +156,14 @@ def test_a_half_published_append_reads_whole_and_is_completed_by_the_next_writer
     assert rows_of(spark.read.parquet(folder), "source_link_original") == whole
 
 
-@pytest.mark.parametrize(("step", "survived_calls"), [("mark_committed", 0), ("move", 0), ("move", 1)])
+@pytest.mark.parametrize(("step", "survived_calls"), [("mark_committed", 0), ("move", 0), ("move", 1), ("move", 3)])
 def test_a_backfill_that_dies_midway_loses_and_doubles_nothing(spark, archive, monkeypatch, step, survived_calls):
     kept = [fact(event_date=date(2022, 3, 1)), fact(source_link_final=None), fact(source_link_final="b.jpg")]
     source = archive(daily_losses_log=[fact(), fact(), *kept], ocr_texts=[("a.jpg", 1, at(0), "2.4.22")])
     ParquetWarehouse(spark, source).recover()
+    untouched = Path(source, f"{FACTS}.parquet", "un touched.parquet")
+    write_table(untouched, FACTS, kept)
+    write_table(untouched.with_name("also touched.parquet"), FACTS, [fact()])
     working, calls = getattr(FileSystem, step), iter(range(survived_calls))
 
     def dying(*arguments):
@@ -129,9 +174,11 @@ def test_a_backfill_that_dies_midway_loses_and_doubles_nothing(spark, archive, m
     with monkeypatch.context() as patch, pytest.raises(PlannedStop):
         patch.setattr(FileSystem, step, dying)
         repairs.backfill_fact_dates(spark, source, warehouse=source)
+    assert ParquetWarehouse(spark, source).facts.count() == 9
     repeated = repairs.backfill_fact_dates(spark, source, warehouse=source)
     assert repeated.isEmpty() == (step == "move")
-    assert rows_of(ParquetWarehouse(spark, source).facts) == bag([*[fact(event_date=date(2022, 4, 2))] * 2, *kept])
+    assert rows_of(ParquetWarehouse(spark, source).facts) == bag([fact(event_date=date(2022, 4, 2))] * 3 + kept * 2)
+    assert untouched.exists()
 
 
 def test_merging_models_repoints_their_facts(spark, archive):

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lossledger.operators import pages
+from lossledger.operators import entries, pages
 from lossledger.operators.skew import lookup, top_per_group, with_neighbours
 from lossledger.plans import analytics
 from lossledger.sources.archive import Archive
@@ -42,10 +42,21 @@ def test_pages_are_parsed_once_in_the_jvm_without_a_shuffle(spark, archive, caps
     links = pages.listed_links(Archive(spark, archive(**SAMPLE)).table("listing_pages"))
     plan = final_plan(links.select("page_id", "country", "category", "model", "action"), capsys)
     assert plan.count("(script|style)") == 1
-    assert not re.search("Exchange|Python|Arrow", plan)
+    assert not re.search("Exchange|Python|InArrow|InPandas", plan)
     assert "ReadSchema: struct<page_id:bigint,html:string>" in plan
 
 
+@pytest.mark.parametrize(("broadcast_limit", "shuffles"), [("10m", 0), ("-1", 2)])
+def test_links_are_shuffled_only_to_meet_large_tables(spark, data_dir, configure, capsys, broadcast_limit, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    table = Archive(spark, str(data_dir / "sf0.001")).table
+    links = entries.correct(pages.links_and_problems(table("listing_pages")), table("correction_rules"))
+    plan = final_plan(entries.resolve_entries(links, entries.landing_targets(table("landing_pages"))), capsys)
+    # The links are the left side of every join, so their own steps are printed first, down to their scan.
+    assert plan[: plan.index("FileScan")].count("Exchange") == shuffles
+    assert plan.count("ReadSchema: struct<page_id") == 1 and "Window" not in plan
+
+
 def test_the_log_is_filtered_and_pruned_at_the_scan(spark, data_dir, capsys):
     plan = final_plan(analytics.daily_loss_series(spark, str(data_dir / "sf0.001")), capsys)
     assert "GreaterThanOrEqual(event_date,2022-02-24)" in plan

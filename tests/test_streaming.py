@@ -1,16 +1,19 @@
 import itertools
+import os
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lossledger.cli import jobs_in
 from lossledger.plans import streams
+from lossledger.plans.sql import statement
 from lossledger.schemas import SCHEMAS
 from lossledger.sources.batch_table import BatchTable
 from lossledger.sources.warehouse import ParquetWarehouse
 from lossledger.streaming import jobs
 from lossledger.streaming.inbox import Inbox
-from tests.support import COUNTRIES, RUSSIA, SAMPLE, at, bag, fact, item, listing, rows_of, write_table
+from tests.support import COUNTRIES, RUSSIA, SAMPLE, at, bag, fact, item, listing, rows_of, sql_result, write_table
 
 
 @pytest.fixture
@@ -64,6 +67,26 @@ def test_a_call_counts_once_across_batches_and_crashes(spark, archive, arrive, c
     assert health.collect() == [(date(2022, 6, 1), 1, 2, 1, 1, 0.5)]
 
 
+@pytest.mark.parametrize("job", jobs_in(streams).values())
+def test_an_empty_inbox_gives_an_empty_table(spark, archive, arrive, job):
+    source = archive()
+    result = job(spark, source, **arrive())
+    assert (result.columns, rows_of(result)) == sql_result(statement(job.__name__), source)
+
+
+def test_a_file_counts_however_old_it_seems_and_calls_stay_out_of_the_state(spark, archive, arrive, tmp_path):
+    source = archive()
+    streams.stream_ocr_health(spark, source, **arrive(ocr_texts=[("a", 1, at(0), None), ("a", 1, at(24), None)]))
+    streams.stream_ocr_health(spark, source, **arrive(ocr_texts=[]))
+    options = arrive(ocr_texts=[("b", 1, at(1), "1.4.22")])
+    os.utime(tmp_path / "inbox" / "ocr_texts" / "2.parquet", (0, 0))
+    # A day that the batch does not touch is not read again.
+    (tmp_path / "output" / "ocr_calls" / "day=2022-06-02" / "damaged.parquet").write_text("not Parquet")
+    health = streams.stream_ocr_health(spark, source, **options)
+    assert rows_of(health, "day", "calls") == bag([(date(2022, 6, 1), 2), (date(2022, 6, 2), 1)])
+    assert not (tmp_path / "output" / "ocr_health.checkpoint" / "state").exists()
+
+
 def test_null_groups_are_upserted_like_any_other(spark, archive, arrive):
     source, day = archive(countries_orgs=COUNTRIES), date(2022, 6, 1)
     unknown = fact(impacted_side_id=None, impact_type=None)
