@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HASH_BUCKETS = 1024
+MAX_SALTED_KEYS = 1024
+ROWS_PER_SALT = 500
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -25,6 +27,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return hashed[0].join(hashed[1], ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: str, counts: DataFrame, how: str = "left") -> DataFrame:
+    """:func:`lookup` that splits the hottest keys itself, whatever the session's adaptive settings.
+
+    ``counts`` has each key with its number of ``rows``. The rows of a hot key are dealt out by the
+    partition that they come from, which a retry repeats, and its row of ``table`` is copied to each share.
+    """
+    hottest = counts.where(F.col("rows") > ROWS_PER_SALT).orderBy(F.desc("rows")).limit(MAX_SALTED_KEYS)
+    needed = F.least(F.ceil(F.col("rows") / ROWS_PER_SALT), F.lit(shuffle_partitions(rows)))
+    hot = dict(hottest.select(F.xxhash64(on), needed).collect())
+    if not hot:
+        return lookup(rows, table, on, how)
+    by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+    salts = F.coalesce(F.try_element_at(by_hash, F.xxhash64(on)), F.lit(1))
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [on, "_salt"], how).drop("_salt")
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a table of a few small files out to all cores before costly work on each row.
 

@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lossledger.operators import entries, pages
-from lossledger.operators.skew import lookup, top_per_group, with_neighbours
+from lossledger.functions.dates import DateWindow
+from lossledger.operators import dating, entries, pages
+from lossledger.operators.skew import lookup, salted_lookup, top_per_group, with_neighbours
 from lossledger.plans import analytics
 from lossledger.sources.archive import Archive
 from lossledger.storage import Output, checkpoint_root, stage
@@ -21,7 +22,8 @@ def final_plan(frame, capsys):
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
-def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, configure, capsys):
+@pytest.fixture
+def early_skew_limits(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -31,6 +33,9 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, confi
             "spark.sql.shuffle.partitions": "64",
         }
     )
+
+
+def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, early_skew_limits, capsys):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(90_000, numPartitions=8).select("id", key)
     table = spark.range(1_000).groupBy(key).count()
@@ -38,6 +43,27 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, confi
     assert "skew=true" in final_plan(lookup(rows, table, "key").groupBy("key").sum("id", "count"), capsys)
 
 
+def test_a_much_cited_address_is_split_when_it_is_resolved_and_dated(spark, early_skew_limits, capsys):
+    address = F.format_string("landing-%d", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    links = spark.range(90_000, numPartitions=8).select(F.xxhash64("id"), address.alias("link_original"))
+    fetches = spark.range(1_000).select(address.alias("url"), F.lit(at(0)).alias("fetched_at"), F.lit("").alias("html"))
+    assert "skew=true" in final_plan(entries.resolve_links(links, entries.landing_targets(fetches)), capsys)
+    posts = dating.date_posts(fetches.withColumn("attempt", F.lit(1)), DateWindow())
+    link_dates = posts.withColumns({"link_final": F.col("url"), "date_source": F.lit("post")})
+    assert "skew=true" in final_plan(dating.attach_dates(links.toDF("id", "link_final"), link_dates), capsys)
+
+
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "32"})
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 100 != 1, F.col("id")).alias("key")
+    rows = spark.range(60_000, numPartitions=32).select(key)
+    table = spark.range(1_000).select(F.col("id").alias("key"), F.lit("found").alias("value"))
+    joined = salted_lookup(rows, table, "key", rows.groupBy("key").agg(F.count("*").alias("rows")))
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+    assert max(rows_of(joined.select(F.spark_partition_id(), "value")).values()) < 60_000 / 12
+
+
 def test_pages_are_parsed_once_in_the_jvm_without_a_shuffle(spark, archive, capsys):
     links = pages.listed_links(Archive(spark, archive(**SAMPLE)).table("listing_pages"))
     plan = final_plan(links.select("page_id", "country", "category", "model", "action"), capsys)
