@@ -15,6 +15,7 @@ from lossledger.llm.vocabulary import HASH_BASE, Vocabulary
 
 NO_PIECE = -1
 _CHARACTERS_AT_ONCE = 1 << 15
+_FEW_WORDS = 32
 _SIEVE_BITS = _MEMO_BITS = 20
 
 
@@ -76,6 +77,8 @@ class Segmenter:
         for start in range(0, length, _CHARACTERS_AT_ONCE):
             lead = min(start, self.longest)
             lattice = self._lattice(characters[start - lead : start + _CHARACTERS_AT_ONCE])[lead:]
+            if self.vocabulary.merge_scores is not None and count < _FEW_WORDS:
+                self._remember_steps(lattice)
             for end, pieces in enumerate(lattice, start + 1):
                 pieces = pieces[-end:]
                 origins = slice(end - len(pieces), end)
@@ -118,6 +121,15 @@ class Segmenter:
         pieces[likely] = np.where(hits, found, NO_PIECE)
         return pieces
 
+    def _remember_steps(self, lattice: np.ndarray) -> None:
+        """Judge all neighbouring pieces at once. Few words advancing together would ask for a handful at a time."""
+        edges = np.argwhere(lattice != NO_PIECE)
+        for ends, rows, words in np.array_split(edges.T, len(edges) // _CHARACTERS_AT_ONCE + 1, axis=1):
+            right = lattice[ends, rows, words]
+            left = lattice[np.maximum(ends - self.vocabulary.lengths[right], 0), :, words]
+            present = left != NO_PIECE
+            self._may_follow(left[present], right.repeat(present.sum(axis=1)))
+
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """:meth:`_stay_apart`, remembered in a table of fixed size."""
         pairs = left.astype(np.int64) * len(self.scores) + right
