@@ -39,6 +39,21 @@ SITE_RULES = (
     SiteRule("block", "net", "/es/"),
     SiteRule("block", "net", "/fr/"),
 )
+# What :func:`nearest_vectors` returns by default, stated independently in DuckDB's SQL.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors AS query JOIN vectors AS other ON other.vec_id <> query.vec_id
+    WHERE query.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
 
 
 def source_mix(

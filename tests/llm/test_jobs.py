@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -102,6 +103,7 @@ def test_nearest_vectors_of_the_sample(spark, data_dir):
         best = [row for row in np.argsort(-scores, kind="stable") if row != query][:5]
         expected += [(ids[query], rank, ids[row], scores[row]) for rank, row in enumerate(best, 1)]
     assert rows_of(jobs.nearest_vectors(spark, str(data_dir / "sf0.1"))) == bag(expected)
+    assert bag(duckdb.from_arrow(stored).query("embeddings", jobs.NEAREST_VECTORS_SQL).fetchall()) == bag(expected)
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
