@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.operators.skew import lookup, shuffle_partitions
-from lossledger.storage import stage
+from lossledger.storage import Scratch, stage
 
 _TOKENS_PER_SLICE = 3
 
@@ -32,34 +32,24 @@ def mine_rules(
     A rule that merely extends another is pruned. So is one that misses the limits on the examples whose
     best rule it is, since it owes its record to better rules and would misjudge what they leave to it.
     """
-    examples = stage(examples.select("key", "tokens", "bad"), "examples")
-    least = max(1, min_count, math.ceil(min_support * examples.count()))
-    postings = examples.select("key", "bad", F.explode("tokens").alias("token"))
-    holders = F.struct(F.count("*").alias("count"), F.bit_xor(F.xxhash64("key")).alias("signature"))
-    frequent = (
-        postings.groupBy("token")
-        .agg(holders.alias("holders"), F.count_if("bad").alias("support"))
-        .where(F.col("support") >= least)
-        .groupBy("holders")
-        .agg(F.min("token").alias("token"))
-    )
-    items = lookup(postings.where("bad"), stage(frequent, "tokens"), "token", "inner")
-    item = F.struct("holders.count", "token")
-    baskets = items.groupBy("key").agg(F.sort_array(F.collect_list(item)).alias("items"))
-    candidates = _frequent_sets(stage(_sliced(baskets, max_rule_tokens), "baskets"), least)
-    candidates = candidates.where(F.size("items") <= max_rule_tokens)
-    candidates = stage(candidates.select(F.sort_array("items")["token"].alias("items")), "candidates")
 
     def strong(matches: DataFrame) -> DataFrame:
         support, confidence = F.count_if("bad"), F.count_if("bad") / F.count("*")
         counted = matches.groupBy("items").agg(support.alias("support"), confidence.alias("confidence"))
         return counted.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
 
-    rules = stage(strong(matching_rules(examples, candidates)), "rules")
-    within = matching_rules(rules.select(F.col("items").alias("key"), F.col("items").alias("tokens")), rules)
-    extensions = within.where(F.size("items") < F.size("key")).select(F.col("key").alias("items"))
-    rules = stage(rules.join(extensions, "items", "left_anti"), "rules")
-    return stage(rules.join(strong(best_rules(examples, rules)), "items", "left_semi"), "rules")
+    with Scratch(examples.sparkSession, "mining") as scratch:
+        examples, counts = scratch.stage_counting(examples["key", "tokens", "bad"], "examples", rows=F.lit(True))
+        least = max(1, min_count, math.ceil(min_support * counts["rows"]))
+        baskets = scratch.stage(_sliced(_baskets(examples, least, scratch), max_rule_tokens), "baskets")
+        candidates = _frequent_sets(baskets, least).where(F.size("items") <= max_rule_tokens)
+        candidates = scratch.stage(candidates.select(F.sort_array("items")["token"].alias("items")), "candidates")
+        rules = scratch.stage(strong(matching_rules(examples, candidates)), "strong")
+
+        within = matching_rules(rules.select(F.col("items").alias("key"), F.col("items").alias("tokens")), rules)
+        extensions = within.where(F.size("items") < F.size("key")).select(F.col("key").alias("items"))
+        rules = scratch.stage(rules.join(extensions, "items", "left_anti"), "shortest")
+        return stage(rules.join(strong(best_rules(examples, rules)), "items", "left_semi"), "rules")
 
 
 def matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -85,6 +75,21 @@ def best_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return matching_rules(rows, rules).groupBy(*about).agg(F.min(rank).alias("best")).select(*about, "best.rule.*")
 
 
+def _baskets(examples: DataFrame, least: int, scratch: Scratch) -> DataFrame:
+    """Each bad example's frequent tokens as ``items``, each with its number of holders and sorted by that."""
+    postings = examples.select("key", "bad", F.explode("tokens").alias("token"))
+    holders = F.struct(F.count("*").alias("count"), F.bit_xor(F.xxhash64("key")).alias("signature"))
+    frequent = (
+        postings.groupBy("token")
+        .agg(holders.alias("holders"), F.count_if("bad").alias("support"))
+        .where(F.col("support") >= least)
+        .groupBy("holders")
+        .agg(F.min("token").alias("token"))
+    )
+    items = lookup(postings.where("bad"), scratch.stage(frequent, "tokens"), "token", "inner")
+    return items.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("holders.count", "token"))).alias("items"))
+
+
 def _sliced(baskets: DataFrame, slices: int) -> DataFrame:
     """Replace a wide basket by narrow ones that together hold each of its sets of ``slices`` items.
 

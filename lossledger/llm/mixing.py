@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.llm.rows import packed, row_key, unpacked
-from lossledger.operators.skew import lookup, shuffle_partitions
+from lossledger.operators.skew import salted_lookup, shuffle_partitions
 from lossledger.storage import stage
 
 # A source that is repeated more often than this has its copies made by many tasks, so many at a time.
@@ -35,11 +35,11 @@ def mix_sources(
     any other. Repeated rows draw alike and their copies tie in the order. An empty table stays empty.
     """
     rates = repetition_rates(docs, weights, exponent=exponent, epochs=epochs)
-    rates = rates.select(_source_key().alias("source"), "target_share", "rate")
+    rates = rates.select(_source_key().alias("source"), "rows", "target_share", "rate")
     rows = packed(docs, source=_source_key(), draw=F.xxhash64(row_key(), F.lit(seed)))
 
     def runs(sources: DataFrame) -> DataFrame:
-        drawn = lookup(rows, sources, "source", "inner")
+        drawn = salted_lookup(rows, sources, "source", sources, "inner")
         drawn = drawn.withColumn("copies", F.explode(F.array(poisson_quantile(_uniform("draw"), F.col("rate")))))
         firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_RUN))
         return drawn.where(F.col("copies") > 0).withColumn("first", F.explode(firsts))
@@ -62,7 +62,7 @@ def mix_sources(
 def repetition_rates(
     docs: DataFrame, weights: Mapping[str | None, float] | None = None, *, exponent: float = 0.5, epochs: float = 1.0
 ) -> DataFrame:
-    """Each ``source`` with its ``size``, its ``target_share`` of the mix and the ``rate`` that yields it.
+    """Each ``source`` with its ``rows`` and ``size``, its ``target_share`` and the ``rate`` that yields it.
 
     A document's size is its UTF-8 bytes plus one for its separator. The mix is ``epochs`` times as
     large as the corpus. Shares follow ``weights``, scaled over the sources that are present; a source
@@ -72,7 +72,7 @@ def repetition_rates(
     if not all(math.isfinite(value) and value >= 0 for value in (exponent, epochs, *(weights or {}).values())):
         raise ValueError("weights, exponent and epochs must be finite and not negative")
     size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1)
-    sources = stage(docs.groupBy("source").agg(size.alias("size")), "sources")
+    sources = stage(docs.groupBy("source").agg(F.count("*").alias("rows"), size.alias("size")), "sources")
     weight = F.pow("size", F.lit(exponent))
     if weights is not None:
         stated = (F.when(F.col("source").eqNullSafe(name), float(value)) for name, value in weights.items())

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from lossledger.llm.bin_packing import Run, best_fit_decreasing, even_capacity
 from lossledger.llm.rows import packed, repeat_number, row_key, unpacked
-from lossledger.operators.skew import hash_bucket, lookup
-from lossledger.storage import stage
+from lossledger.operators.skew import hash_bucket, salted_lookup
+from lossledger.storage import Scratch, stage
 
 RECORD_HEADER_BYTES = 8
 # Group sizes are rounded up to so many leading bits, by 0.025 % at most. That leaves fewer than
@@ -42,11 +42,13 @@ def assign_shards(
         F.crc32(text).alias("text_crc32"),
         F.unhex(F.sha2(_utf8(group), 256)).alias("group"),
     )
-    rows = stage(rows, "rows")
-    groups = stage(rows.groupBy("group").agg(_rounded_up(F.sum("size")).alias("size")), "groups")
-    histogram = [tuple(sizes) for sizes in groups.groupBy("size").count().collect()]
-    runs = best_fit_decreasing(histogram, capacity or even_capacity(histogram, shards))
-    placed = stage(lookup(rows, _place(groups, runs), "group").drop("group"), "placed")
+    with Scratch(docs.sparkSession, "shards") as scratch:
+        rows = scratch.stage(rows, "rows")
+        groups = rows.groupBy("group").agg(_rounded_up(F.sum("size")).alias("size"), F.count("*").alias("rows"))
+        groups = scratch.stage(groups, "groups")
+        histogram = [tuple(sizes) for sizes in groups.groupBy("size").count().collect()]
+        runs = best_fit_decreasing(histogram, capacity or even_capacity(histogram, shards))
+        placed = stage(salted_lookup(rows, _place(groups, runs), "group", groups).drop("group"), "placed")
     return _numbered(placed, "shard", ["key", "doc_id"], "slot")
 
 

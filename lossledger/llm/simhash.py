@@ -15,8 +15,8 @@ from lossledger.llm.batches import map_texts
 from lossledger.llm.rows import packed, repeat_number, row_key, unpacked
 from lossledger.llm.trie_join import SUBTRIE_SIZE, near_links
 from lossledger.operators.graphs import connected_components
-from lossledger.operators.skew import lookup
-from lossledger.storage import stage
+from lossledger.operators.skew import salted_lookup
+from lossledger.storage import Scratch, stage
 
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = (1 << 16) - 1
@@ -45,9 +45,11 @@ def near_duplicate_groups(
     whole. Repeated rows each get a row. A null id names a group only if it has no other. Further
     columns are ignored, and an empty table gives no rows.
     """
-    members = _members(docs, shingle_words, max_distance, subtrie_size)
-    names = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return lookup(members, names, "group").select("doc_id", "fingerprint", "component_id")
+    prints = stage(_with_fingerprints(docs, shingle_words), "fingerprints")
+    classes = _classes(prints, max_distance, subtrie_size)
+    groups = classes.groupBy("group").agg(F.min("first.doc_id").alias("component_id"), F.count("*").alias("rows"))
+    named = salted_lookup(classes, groups.drop("rows"), "group", groups).select("fingerprint", "component_id")
+    return salted_lookup(prints, named, "fingerprint", classes).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -57,21 +59,26 @@ def drop_near_duplicates(
 
     The row with the smallest id stays. Ties, as between repeated rows, are settled by their content.
     """
-    members = _members(docs, shingle_words, max_distance, subtrie_size)
-    rank = F.struct(F.isnull("doc_id"), "doc_id", F.struct("key", "doc_id").alias("identity"))
-    keepers = members.groupBy("group").agg(F.min(rank)["identity"].alias("identity"))
+    with Scratch(docs.sparkSession, "fingerprints") as scratch:
+        classes = _classes(scratch.stage(_with_fingerprints(docs, shingle_words), "all"), max_distance, subtrie_size)
+    keepers = classes.groupBy("group").agg(F.min("first")["identity"].alias("identity"))
     rows = packed(docs, identity=F.struct(row_key().alias("key"), "doc_id")).join(keepers, "identity", "left_semi")
     return unpacked(rows.withColumn("repeat", repeat_number(rows)).where(F.col("repeat") == 1))
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int, subtrie_size: int) -> DataFrame:
-    """Each row's ``doc_id``, ``key`` and ``fingerprint``, and the fingerprint that stands for its ``group``."""
-    prints = docs.select("doc_id", row_key().alias("key"), simhash("text", shingle_words).alias("fingerprint"))
-    prints = stage(prints, "fingerprints")
-    links = near_links(stage(prints.select("fingerprint").distinct(), "distinct"), max_distance, subtrie_size)
-    components = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
-    group = F.coalesce("component", "fingerprint").alias("group")
-    return stage(lookup(prints, components, "fingerprint").select(*prints.columns, group), "members")
+def _with_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return docs.select("doc_id", row_key().alias("key"), simhash("text", shingle_words).alias("fingerprint"))
+
+
+def _classes(prints: DataFrame, max_distance: int, subtrie_size: int) -> DataFrame:
+    """Each ``fingerprint`` with its number of ``rows``, the ``first`` of them, and its ``group``."""
+    rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.struct("key", "doc_id").alias("identity"))
+    classes = prints.groupBy("fingerprint").agg(F.count("*").alias("rows"), F.min(rank).alias("first"))
+    with Scratch(prints.sparkSession, "classes") as scratch:
+        classes = scratch.stage(classes, "distinct")
+        components = connected_components(near_links(classes, max_distance, scratch, subtrie_size))
+        linked = classes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        return stage(linked.select(*classes.columns, F.coalesce("component", "fingerprint").alias("group")), "classes")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

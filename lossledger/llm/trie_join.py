@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.operators.skew import lookup
-from lossledger.storage import stage
+from lossledger.storage import Scratch
 
 SUBTRIE_SIZE = 4096
 _LEVELS_PER_JOIN = 4
@@ -30,11 +30,14 @@ _SUBTRIE_PAIRS_AT_ONCE = 256
 _NODE_PAIRS_AT_ONCE = 1 << 16
 
 
-def near_links(fingerprints: DataFrame, max_distance: int, subtrie_size: int = SUBTRIE_SIZE) -> DataFrame:
+def near_links(
+    fingerprints: DataFrame, max_distance: int, scratch: Scratch, subtrie_size: int = SUBTRIE_SIZE
+) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct values of ``fingerprint`` that are within ``max_distance``.
 
     Each task reduces the pairs that it finds to a star per group, so the links give the same
     components as all pairs would. No task holds a subtrie of more than ``subtrie_size`` fingerprints.
+    The upper levels are staged in ``scratch``, which must last until the links have been read.
     """
     if not 0 <= max_distance < 64 or subtrie_size < 1:
         raise ValueError("max_distance must be 0 to 63, and subtrie_size positive")
@@ -49,12 +52,12 @@ def near_links(fingerprints: DataFrame, max_distance: int, subtrie_size: int = S
     settled_keys, settled_pairs = [], []
     for depth in range(_LEVELS_PER_JOIN, 65, _LEVELS_PER_JOIN):
         keys = keys.select("trie", "key", _node(F.col("key"), depth).alias("node"))
-        nodes = stage(keys.groupBy("node").agg(F.count("*").alias("size")), "nodes")
+        nodes = scratch.stage(keys.groupBy("node").agg(F.count("*").alias("size")), f"nodes-{depth}")
         keys = lookup(keys, nodes, "node", "inner")
         pairs = _descend(pairs, nodes, depth, max_distance)
         if nodes.where(~small).isEmpty():
             break
-        keys, pairs = stage(keys, "keys"), stage(pairs, "pairs")
+        keys, pairs = scratch.stage(keys, f"keys-{depth}"), scratch.stage(pairs, f"pairs-{depth}")
         settled_keys.append(keys.where(small))
         settled_pairs.append(pairs.where(both_small))
         keys, pairs = keys.where(~small), pairs.where(~both_small)

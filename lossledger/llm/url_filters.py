@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lossledger.llm.association_rules import best_rules, mine_rules
 from lossledger.llm.rows import own, packed, select_once, unpacked
-from lossledger.operators.skew import lookup
+from lossledger.operators.skew import salted_lookup
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
@@ -64,7 +64,8 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: Da
     and repeated rows are judged alike. An empty table stays empty.
     """
     best = best_rules(select_once(pages, key=_url_key(), tokens=_tokens()), mined_rules)
-    rows = lookup(packed(with_site_rule(pages, site_rules), key=_url_key()), best, "key")
+    counts = pages.groupBy(_url_key().alias("key")).agg(F.count("*").alias("rows"))
+    rows = salted_lookup(packed(with_site_rule(pages, site_rules), key=_url_key()), best, "key", counts)
     verdict = F.coalesce(own("verdict"), F.when(F.isnull("items"), "allow").otherwise("block"))
     name = F.array_join(F.sort_array("items"), " ")
     return unpacked(rows, verdict=verdict, mined_rule=name, confidence=F.col("confidence"))

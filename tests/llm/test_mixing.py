@@ -32,7 +32,7 @@ def test_the_quantile_inverts_the_distribution(spark):
 def test_rates_follow_stated_weights_or_a_power_of_the_size(docs):
     stated = repetition_rates(docs, {"web": 1, None: 3, "absent": 4}, epochs=2)
     expected = [("web", 36000, 0.25, 20500 / 36000), ("books", 4000, 0, 0), (None, 1000, 0.75, 61.5)]
-    assert rows_of(stated) == bag(expected)
+    assert rows_of(stated.drop("rows")) == bag(expected)
     by_root = rows_of(repetition_rates(docs), "source", "target_share")
     assert by_root == bag([("web", 6 / 9), ("books", 2 / 9), (None, 1 / 9)])
     with pytest.raises(ValueError):

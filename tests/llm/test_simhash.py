@@ -7,6 +7,7 @@ import xxhash
 
 from lossledger.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from lossledger.llm.trie_join import near_links
+from lossledger.storage import Scratch
 from tests.llm.support import ODD_TEXTS, clashes_survive, documents, prose, table, with_clashes
 from tests.support import bag, rows_of
 
@@ -28,6 +29,11 @@ def near_pairs(values, distance):
     return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) & MASK).bit_count() <= distance]
 
 
+def trie_links(spark, values, distance, subtrie_size):
+    with Scratch(spark, "trie") as scratch:
+        return near_links(table(spark, zip(values), "fingerprint long"), distance, scratch, subtrie_size).collect()
+
+
 def components(values, links):
     groups = {value: frozenset([value]) for value in values}
     for a, b in links:
@@ -53,12 +59,12 @@ def test_the_trie_join_connects_what_all_pairs_would(spark, distance, subtrie_si
     values = {near(centre, flips) for centre in centres for flips in (0, distance, distance + 1, 2)}
     values |= {near(centres[-1], draw.randint(1, 7)) for _ in range(400)}
     values = sorted(map(signed, values))
-    links = near_links(table(spark, zip(values), "fingerprint long"), distance, subtrie_size).collect()
+    links = trie_links(spark, values, distance, subtrie_size)
     assert components(values, links) == components(values, near_pairs(values, distance))
 
 
 def test_a_dense_crowd_gives_few_links(spark):
-    links = near_links(table(spark, zip(range(2048)), "fingerprint long"), 3).collect()
+    links = trie_links(spark, range(2048), 3, 4096)
     assert len(links) < 2 * 2048 and len(components(range(2048), links)[0]) == 2048
 
 
@@ -91,6 +97,13 @@ def test_one_row_of_each_group_stays(spark, rows):
     assert clashes_survive(kept)
 
 
+def test_a_third_of_all_rows_may_be_copies(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = documents(spark, [prose(number if number % 3 else 0, 20) for number in range(6000)])
+    expected = [(number, number if number % 3 else 0) for number in range(6000)]
+    assert rows_of(near_duplicate_groups(docs.repartition(6)), "doc_id", "component_id") == bag(expected)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
     assert drop_near_duplicates(documents(spark, [])).collect() == []
