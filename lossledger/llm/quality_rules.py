@@ -19,6 +19,7 @@ from lossledger.storage import Scratch
 
 MIN_WORDS = 10
 REPEAT_WINDOW, MAX_REPEAT_PERCENT = 5, 20
+MAX_BROADCAST_IDS = 1_000_000
 _THRESHOLD_STEPS = 1000
 
 # The bytes that each statistic counts. A code point is counted by its first byte.
@@ -31,6 +32,7 @@ _COUNTED_BYTES = {
 _IS_COUNTED = np.array([[code in counted for counted in _COUNTED_BYTES.values()] for code in range(256)], np.int64)
 _IS_LETTER = np.array([code > 127 or chr(code).isalpha() for code in range(256)], np.uint8)
 STATISTICS = ("n_words", *_COUNTED_BYTES, "n_lines", "n_dup_lines", "n_repeat_words", "n_letterless_words")
+_STATISTICS_TYPE = ", ".join(f"{name} long" for name in STATISTICS)
 
 
 class QualityRules(NamedTuple):
@@ -47,8 +49,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     ``n_dup_lines`` equal an earlier line. ``n_repeat_words`` lie in a five-word window that the text
     holds twice or more.
     """
-    counts = map_texts(_count, ", ".join(f"{name} long" for name in STATISTICS))
-    return unpacked(packed(docs, counts=counts), **{name: F.col("counts")[name] for name in STATISTICS})
+    counted = packed(docs, counts=map_texts(_count, _STATISTICS_TYPE))
+    return unpacked(counted, **{name: F.col("counts")[name] for name in STATISTICS})
 
 
 def fit_quality_rules(
@@ -69,21 +71,34 @@ def fit_quality_rules(
     share ``max_good_rejected`` of the good ones, and is the middle one if several tie. Null labels and
     ids are ignored. Without both good and bad rows, the forest rejects nothing.
     """
-    passed = statistics.where(~_base_failed()).select("doc_id", _shares().alias("shares"))
+    measured = statistics.select("doc_id", *STATISTICS)
     with Scratch(statistics.sparkSession, "quality") as scratch:
-        labelled = scratch.stage(lookup(passed, binary_labels(labels, "quality"), "doc_id", "inner"), "labelled")
-        good = labelled.where(F.col("label") == 1).orderBy(F.xxhash64("doc_id", F.lit(seed)), "shares")
-        sample = good.limit(max_training_rows).select("shares").toArrow()["shares"].combine_chunks()
+        labelled = lookup(measured, binary_labels(labels, "quality"), "doc_id", "inner")
+        labelled = scratch.stage(labelled, "labelled").where(~_base_failed())
+        good = labelled.where(F.col("label") == 1).orderBy(F.xxhash64("doc_id", F.lit(seed)), *STATISTICS)
+        sample = good.limit(max_training_rows).toArrow()
         if not len(sample):
             return QualityRules(None, math.inf)
-        forest = grow_forest(_points(sample), trees, rows_per_tree, depth, seed)
-        step = F.floor(_anomaly(forest, F.col("shares")) * _THRESHOLD_STEPS)
+        forest = grow_forest(_shares(sample.to_struct_array().combine_chunks()), trees, rows_per_tree, depth, seed)
+        step = F.floor(_anomaly(forest) * _THRESHOLD_STEPS)
         histogram = np.zeros((2, _THRESHOLD_STEPS + 1), np.int64)
         for label, at, count in labelled.select("label", step.alias("step")).groupBy("label", "step").count().collect():
             histogram[label, at] = count
     return QualityRules(forest, _calibrate(histogram, max_good_rejected))
 
 
+def fit_on_documents(docs: DataFrame, labels: DataFrame, **options: float) -> QualityRules:
+    """:func:`fit_quality_rules` straight from the texts.
+
+    If the labelled ids are few enough to broadcast, no other text is measured. Otherwise all are, which
+    is cheaper than shuffling them. The rules come out the same.
+    """
+    texts, labelled = docs.select("doc_id", "text"), labels.select("doc_id")
+    if labelled.count() <= MAX_BROADCAST_IDS:
+        texts = texts.join(F.broadcast(labelled), "doc_id", "left_semi")
+    return fit_quality_rules(with_statistics(texts), labels, **options)
+
+
 def judge_quality(statistics: DataFrame, rules: QualityRules) -> DataFrame:
     """Add ``base_failed``, ``anomaly`` (0 to 1) and ``kept`` to rows of :func:`with_statistics`.
 
@@ -91,15 +106,23 @@ def judge_quality(statistics: DataFrame, rules: QualityRules) -> DataFrame:
     fifth of its words in repeated windows. Any other is kept unless the forest rejects it. The verdict
     depends on the text alone, so repeated rows are judged alike. An empty table stays empty.
     """
-    anomaly = _anomaly(rules.forest, _shares()) if rules.forest else F.lit(0.0)
-    scored = statistics.withColumns({"base_failed": _base_failed(), "anomaly": anomaly})
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < rules.threshold))
+    scored = statistics.withColumns({"base_failed": _base_failed(), "anomaly": _anomaly(rules.forest)})
+    return scored.withColumn("kept", _is_kept(rules))
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, with their own columns. No text is shuffled."""
-    judged = judge_quality(with_statistics(packed(docs, text=F.col("text"))), rules)
-    return unpacked(judged.where("kept"))
+    """The rows that :func:`judge_quality` would keep, with their own columns, in one pass without a shuffle."""
+
+    def measure(texts: pa.Array) -> pa.Array:
+        counts = _count(texts)
+        return pa.StructArray.from_arrays([*counts.flatten(), _score(rules.forest, counts)], [*STATISTICS, "anomaly"])
+
+    measured = packed(docs, measured=map_texts(measure, f"{_STATISTICS_TYPE}, anomaly double"))
+    return unpacked(measured.select("*", "measured.*").where(_is_kept(rules)))
+
+
+def _is_kept(rules: QualityRules) -> Column:
+    return ~_base_failed() & (F.col("anomaly") < rules.threshold)
 
 
 def _base_failed() -> Column:
@@ -107,31 +130,28 @@ def _base_failed() -> Column:
     return (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
 
 
-def _shares() -> Column:
-    """The forest's view of a document. Each divisor is padded, so that a short text is not odd by chance."""
-    words, characters, lines = F.col("n_words") + 5, F.col("word_chars") + 25, F.col("n_lines") + 10
-    shares = [
-        F.col("word_chars") / (30 * words),
-        F.col("n_symbols") / words,
-        F.col("n_letterless_words") / words,
-        F.col("n_repeat_words") / words,
-        F.col("n_symbols") / characters,
-        F.col("n_capitals") / characters,
-        F.col("n_punctuation") / characters,
-        F.col("n_dup_lines") / lines,
-    ]
-    return F.array(*(F.least(share, F.lit(1.0)) for share in shares))
+def _anomaly(forest: Forest | None) -> Column:
+    def score(counts: pa.Array) -> pa.Array:
+        return _score(forest, counts)
 
+    return F.arrow_udf(score, "double")(F.struct(*STATISTICS))
 
-def _anomaly(forest: Forest, shares: Column) -> Column:
-    def score(rows: pa.Array) -> pa.Array:
-        return pa.array(anomaly_scores(forest, _points(rows)))
 
-    return F.arrow_udf(score, "double")(shares)
+def _score(forest: Forest | None, counts: pa.StructArray) -> pa.Array:
+    return pa.array(anomaly_scores(forest, _shares(counts)) if forest else np.zeros(len(counts)))
 
 
-def _points(rows: pa.Array) -> np.ndarray:
-    return rows.flatten().to_numpy().reshape(len(rows), -1)
+def _shares(counts: pa.StructArray) -> np.ndarray:
+    """The forest's view of each document. Every divisor is padded, so that a short text is not odd by chance."""
+    of = {name: counts.field(name).to_numpy() for name in STATISTICS}
+    words, characters, lines = of["n_words"] + 5, of["word_chars"] + 25, of["n_lines"] + 10
+    shares = [
+        of["word_chars"] / (30 * words),
+        *(of[name] / words for name in ("n_symbols", "n_letterless_words", "n_repeat_words")),
+        *(of[name] / characters for name in ("n_symbols", "n_capitals", "n_punctuation")),
+        of["n_dup_lines"] / lines,
+    ]
+    return np.minimum(np.column_stack(shares), 1)
 
 
 def _calibrate(histogram: np.ndarray, max_good_rejected: float) -> float:

@@ -8,7 +8,13 @@ import pytest
 
 from lossledger.llm.isolation_forest import anomaly_scores, grow_forest
 from lossledger.llm.quality_classifier import fit_neighbours, latent_vectors, score_quality
-from lossledger.llm.quality_rules import drop_low_quality, fit_quality_rules, judge_quality, with_statistics
+from lossledger.llm.quality_rules import (
+    drop_low_quality,
+    fit_on_documents,
+    fit_quality_rules,
+    judge_quality,
+    with_statistics,
+)
 from tests.llm.support import ODD_TEXTS, clashes_survive, documents, junk, prose, table, with_clashes
 from tests.support import bag, rows_of
 
@@ -75,6 +81,11 @@ def test_the_forest_rejects_unseen_junk_and_keeps_prose(spark, rules):
     assert [number for number in UNSEEN if (number in kept) != GOOD[number]] == []
 
 
+def test_measuring_only_the_labelled_texts_gives_the_same_rules(spark, labels, rules):
+    direct = fit_on_documents(with_clashes(documents(spark, TEXTS)).repartition(5), labels)
+    assert direct.threshold == rules.threshold and all(map(np.array_equal, direct.forest, rules.forest))
+
+
 def test_rules_judge_odd_rows_by_their_text(spark, rules):
     kept = drop_low_quality(with_clashes(table(spark, ODD_ROWS), "kept", "n_words"), rules).collect()
     assert bag([row.doc_id] for row in kept) == bag([[8], [None], [20], [20]])
