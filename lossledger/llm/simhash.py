@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.llm.batches import map_texts
-from lossledger.llm.rows import packed, repeat_number, row_key, unpacked
+from lossledger.llm.rows import own, packed, repeat_number, row_key, unpacked
+from lossledger.llm.sieve import sift
 from lossledger.llm.trie_join import SUBTRIE_SIZE, near_links
 from lossledger.operators.graphs import connected_components
 from lossledger.operators.skew import salted_lookup
@@ -58,12 +59,18 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group of :func:`near_duplicate_groups`.
 
     The row with the smallest id stays. Ties, as between repeated rows, are settled by their content.
+    Of the texts, little more is shuffled than what is dropped.
     """
     with Scratch(docs.sparkSession, "fingerprints") as scratch:
-        classes = _classes(scratch.stage(_with_fingerprints(docs, shingle_words), "all"), max_distance, subtrie_size)
-    keepers = classes.groupBy("group").agg(F.min("first")["identity"].alias("identity"))
-    rows = packed(docs, identity=F.struct(row_key().alias("key"), "doc_id")).join(keepers, "identity", "left_semi")
-    return unpacked(rows.withColumn("repeat", repeat_number(rows)).where(F.col("repeat") == 1))
+        prints = scratch.stage(_with_fingerprints(docs, shingle_words), "all")
+        groups = _classes(prints, max_distance, subtrie_size).groupBy("group")
+        keepers = stage(groups.agg(F.min("first").alias("first")).select("first.identity"), "keepers")
+        surplus = stage(prints.select("key").exceptAll(keepers.select("identity.key")), "surplus")
+    doubtful, kept = sift(packed(docs, key=row_key()), surplus)
+    identity = F.struct("key", own("doc_id").alias("doc_id"))
+    chosen = doubtful.withColumn("identity", identity).join(keepers, "identity")
+    chosen = chosen.withColumn("repeat", repeat_number(chosen)).where(F.col("repeat") == 1)
+    return unpacked(kept).union(unpacked(chosen))
 
 
 def _with_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
