@@ -12,17 +12,16 @@ from pyspark.sql import functions as F
 from lossledger.llm.jobs import read_table, read_vocabulary
 from lossledger.llm.mixing import mix_sources
 from lossledger.llm.pieces import encode_pieces
-from lossledger.llm.quality_rules import drop_low_quality, fit_quality_rules, with_statistics
+from lossledger.llm.quality_rules import drop_low_quality, fit_on_documents
 from lossledger.llm.rows import packed, unpacked
 from lossledger.llm.secret_scan import redact_secrets
 from lossledger.llm.simhash import drop_near_duplicates
-from lossledger.storage import Scratch
+from lossledger.storage import Relay
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty ones among them."""
-    rules = fit_quality_rules(with_statistics(docs.select("doc_id", "text")), read_table(spark, sf_dir, "labels"))
-    return drop_low_quality(docs, rules)
+    return drop_low_quality(docs, fit_on_documents(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A stage's table is removed as soon as the next one is complete.
     """
-    docs, previous = read_table(spark, sf_dir, "documents"), None
-    for name, function in STAGES:
-        scratch = Scratch(spark, name)
-        docs = scratch.stage(function(spark, docs, sf_dir), name)
-        if previous:
-            previous.remove()
-        previous = scratch
+    docs, tables = read_table(spark, sf_dir, "documents"), Relay("pipeline")
+    for _, function in STAGES:
+        docs = tables.stage(function(spark, docs, sf_dir))
     return docs
