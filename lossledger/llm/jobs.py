@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lossledger.llm.license_templates import BASE_PHRASES
 from lossledger.llm.licenses import scan_licenses
 from lossledger.llm.mixing import mix_sources
-from lossledger.llm.pieces import decode_pieces, encode_pieces
+from lossledger.llm.pieces import encode_pieces
 from lossledger.llm.quality_classifier import fit_neighbours, score_quality
 from lossledger.llm.quality_rules import fit_quality_rules, judge_quality, with_statistics
 from lossledger.llm.secret_scan import GENERIC_RULES, find_secrets
@@ -127,14 +127,9 @@ def quality_verdicts(spark: SparkSession, source: str, *, max_good_rejected: flo
 
 def piece_ids(spark: SparkSession, source: str, *, model: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    vocabulary = read_vocabulary(model)
-    encoded = encode_pieces(read_table(spark, source, "documents", "doc_id", "text"), vocabulary)
-    return decode_pieces(encoded, vocabulary, "decoded").select(
-        "doc_id",
-        "token_ids",
-        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = encode_pieces(read_table(spark, source, "documents"), read_vocabulary(model), verify=True)
+    n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long")
+    return encoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), "round_trip")
 
 
 def license_labels(spark: SparkSession, source: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.llm.batches import CHUNK_BYTES, chunks, cut_bytes, flat_bytes
+from lossledger.llm.rows import own, packed, unpacked
 from lossledger.llm.viterbi import Segmenter
 from lossledger.llm.vocabulary import Vocabulary
 
@@ -17,11 +18,12 @@ from lossledger.llm.vocabulary import Vocabulary
 _ENCODE_BYTES = 4 * CHUNK_BYTES
 
 
-def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Add ``token_ids``: the whole ``text`` as SentencePiece encodes it, without start and end tokens.
 
     There is one difference. SentencePiece reads its own space mark, U+2581, as a space. Here it is
     spelt out in byte pieces, so that every text decodes to itself. Invalid UTF-8 is replaced by U+FFFD.
+    With ``verify``, the ids are decoded again in the same task, and ``round_trip`` tells if that gave the text.
 
     A null text gives null and an empty one no ids. Where unigram paths tie, the longer last piece
     wins. Repeated rows are encoded alike, and an empty table stays empty.
@@ -29,13 +31,21 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segmenter = Segmenter(Vocabulary(*shared.value))
+        known = Vocabulary(*shared.value)
+        segmenter, decode = Segmenter(known), _decoder(known)
+        # Ids take more room than their text, so they go back chunk by chunk rather than batch by batch.
         for texts in batches:
-            parts = [segmenter.encode(chunk) for chunk in chunks(texts, flat_bytes(texts)[1], _ENCODE_BYTES)]
-            ids = pa.concat_arrays(parts)
-            yield pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+            for chunk in chunks(texts, flat_bytes(texts)[1], _ENCODE_BYTES):
+                ids = segmenter.encode(chunk)
+                decoded = decode(ids) if verify else pa.nulls(len(ids), pa.binary())
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+            pa.default_memory_pool().release_unused()
 
-    return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(F.make_valid_utf8("text").cast("binary")))
+    coded = F.arrow_udf(encode, "ids array<int>, decoded binary")(F.make_valid_utf8("text").cast("binary"))
+    added = {"token_ids": F.when(own("text").isNotNull(), F.col("coded.ids"))}
+    if verify:
+        added["round_trip"] = F.col("coded.decoded") == F.coalesce(own("text"), F.lit("")).cast("binary")
+    return unpacked(packed(docs, coded=coded), **added)
 
 
 def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, output: str = "text") -> DataFrame:
@@ -44,6 +54,12 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, output: str = "text")
     Null gives null and no ids an empty text. Control tokens spell nothing, and null or foreign ids are
     read as the unknown token. Byte pieces that are not valid UTF-8 become U+FFFD.
     """
+    text = F.make_valid_utf8(F.arrow_udf(_decoder(vocabulary), "binary")("token_ids").cast("string"))
+    return rows.withColumn(output, F.when(F.isnotnull("token_ids"), text))
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """A function from lists of ids to their bytes, less the space that encoding put in front."""
     spellings, unknown_id = pa.array(vocabulary.spellings, pa.large_binary()), vocabulary.unknown_id
     drops_space = np.array([vocabulary.adds_space and spelling[:1] == b" " for spelling in vocabulary.spellings])
     drops_space[[unknown_id, *vocabulary.byte_ids]] = False
@@ -60,5 +76,4 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, output: str = "text")
     def decode(lists: pa.Array) -> pa.Array:
         return pa.concat_arrays([spell(chunk) for chunk in chunks(lists, lists.offsets.to_numpy(), CHUNK_BYTES)])
 
-    text = F.make_valid_utf8(F.arrow_udf(decode, "binary")("token_ids").cast("string"))
-    return rows.withColumn(output, F.when(F.isnotnull("token_ids"), text))
+    return decode

@@ -73,10 +73,11 @@ def test_a_lossy_model_is_refused(model_file):
 def test_odd_rows_come_back_exactly(spark, vocabulary, library):
     texts = [*ODD_TEXTS, " ", "  lead and trail  ", "<s> </s> <unk> <0x41>", "▁ marks▁", "\ufeffmark", "ab" * 2**14]
     rows = [*enumerate(texts), (None, "no id"), *[(1, "twice")] * 2]
-    encoded = encode_pieces(with_clashes(table(spark, rows), "token_ids"), vocabulary)
+    encoded = encode_pieces(with_clashes(table(spark, rows), "token_ids"), vocabulary, verify=True)
     found = decode_pieces(encoded, vocabulary, "decoded").collect()
     assert bag((row.doc_id, row.decoded) for row in found) == bag(rows) and clashes_survive(found)
     for row in found:
+        assert row.round_trip
         if row.text is None:
             assert row.token_ids is None
         else:
