@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Sequence
-from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lossledger.functions.columns import bind
 from lossledger.llm.rows import own, packed, row_key, unpacked
+from lossledger.llm.sieve import sift
 from lossledger.llm.trigrams import ANY_TEXT, search, trigram_postings, trigram_query
 from lossledger.storage import stage
 
@@ -86,18 +86,26 @@ def _with_spans(docs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     if not rules or len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("at least one rule is needed, and each needs a kind of its own")
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern)) != ANY_TEXT}
-    rows = packed(docs, key=row_key())
-    if queries:
-        postings = trigram_postings(docs, set().union(*(query.trigrams() for query in queries.values())))
-        rows = rows.join(stage(search(postings, queries), "candidates"), "key", "left")
-        rows = rows.withColumn("satisfies", F.coalesce("satisfies", F.array()))
-
-    def verified(number: int, rule: SecretRule) -> Column:
-        candidate = F.array_contains("satisfies", rule.kind) if rule.kind in queries else F.lit(True)
-        found = F.when(candidate & own("text").rlike(rule.pattern), _matches(own("text"), number, rule))
-        return found.otherwise(F.array().cast(_SPANS))
+    text, no_spans = own("text"), F.array().cast(_SPANS)
+    everywhere, if_candidate = [], []
+    for number, rule in enumerate(rules):
+        found = F.when(text.rlike(rule.pattern), _matches(text, number, rule)).otherwise(no_spans)
+        if rule.kind in queries:
+            if_candidate.append(F.when(F.array_contains("satisfies", rule.kind), found).otherwise(no_spans))
+        else:
+            everywhere.append(found)
+
+    def verified(part: DataFrame, spans: list[Column]) -> DataFrame:
+        return part.withColumn("spans", F.sort_array(F.concat(no_spans, *spans))).drop("satisfies")
 
-    return rows.withColumn("spans", F.sort_array(F.concat(*starmap(verified, enumerate(rules)))))
+    rows = packed(docs, key=row_key())
+    if not queries:
+        return verified(rows, everywhere)
+    postings = trigram_postings(docs, set().union(*(query.trigrams() for query in queries.values())))
+    candidates = stage(search(postings, queries), "candidates")
+    suspects, others = sift(rows, candidates)
+    suspects = suspects.join(candidates, "key", "left")
+    return verified(others, everywhere).unionByName(verified(suspects, everywhere + if_candidate))
 
 
 def _matches(text: Column, number: int, rule: SecretRule) -> Column:
