@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lossledger.llm.impact_index import build_index, possible_members
@@ -12,6 +12,8 @@ from lossledger.operators.skew import hash_bucket, shuffle_partitions, top_per_g
 from lossledger.storage import stage
 
 _QUERIES_AT_ONCE = 256
+# A search takes far longer per byte than the work that the shuffle partitions are sized for.
+_TASKS_PER_PARTITION = 4
 # Two vectors whose squared lengths are below this have an inner product that fits in 64 bits.
 _MAX_SQUARED_LENGTH = 9.2e18
 
@@ -45,19 +47,24 @@ def top_k_search(
     if min(k, block_rows, query_block_rows) < 1:
         raise ValueError("k and the block sizes must be positive")
     queries, candidates = stage(_usable(queries), "queries"), stage(_usable(candidates), "candidates")
-    counts = {"query_block": queries.count() // query_block_rows + 1, "block": candidates.count() // block_rows + 1}
+    query_blocks, blocks = queries.count() // query_block_rows + 1, candidates.count() // block_rows + 1
+    tasks = min(query_blocks * blocks, _TASKS_PER_PARTITION * shuffle_partitions(queries))
 
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        rows = rows.withColumn(own, hash_bucket("vec_id", buckets=counts[own]))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(counts[other] - 1))))
-        return rows.repartition(shuffle_partitions(rows), *counts)
+    def tiles(rows: DataFrame, query_block: Column, block: Column) -> GroupedData:
+        """Tiles cost the same, so they are dealt out in turn. By hash, some tasks would get several too many."""
+        rows = rows.withColumn("query_block", query_block).withColumn("block", block)
+        rows = rows.withColumn("task", ((F.col("query_block") * blocks + F.col("block")) % tasks).cast("int"))
+        return rows.repartitionById(tasks, "task").groupBy("task", "query_block", "block")
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
     def search(query_block: pa.Table, block: pa.Table) -> pa.Table:
         return _search_block(query_block, block, k, exclude_own)
 
-    sides = dealt(queries, "query_block", "block"), dealt(candidates, "block", "query_block")
-    tiles = sides[0].groupBy(*counts).cogroup(sides[1].groupBy(*counts))
-    leaders = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
+    asking = tiles(queries, hash_bucket("vec_id", buckets=query_blocks), each_of(blocks))
+    searched = tiles(candidates, each_of(query_blocks), hash_bucket("vec_id", buckets=blocks))
+    leaders = asking.cogroup(searched).applyInArrow(search, "query_id long, vec_id long, score long")
     best = top_per_group(leaders, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
