@@ -29,9 +29,10 @@ _ANY_ATTRIBUTE = rf"[^\s/>=]+(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*+>|\z))"
 
 _ENTITY = "^(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[A-Za-z0-9]++;)"
-# All of HTML's named characters, as "name;characters". Spark searches a map in order, so the usual ones lead.
-_USUAL_NAMES = ("amp;", "nbsp;", "quot;", "lt;", "gt;")
-_NAMED_CHARACTERS = " ".join(name + html5[name] for name in dict.fromkeys((*_USUAL_NAMES, *html5)) if name[-1] == ";")
+# All of HTML's named characters, as " name;characters". One string is far cheaper to plan and to send to tasks
+# than a map. It is searched from its end, so the usual names are repeated there.
+_USUAL_NAMES = ("gt;", "lt;", "quot;", "nbsp;", "amp;")
+_NAMED_CHARACTERS = "".join(f" {name}{html5[name]}" for name in (*html5, *_USUAL_NAMES) if name[-1] == ";")
 # The old names that need no semicolon, longest first.
 _BARE_NAMES = "|".join(sorted((name for name in html5 if name[-1] != ";"), key=len, reverse=True))
 # HTML reads the numbers of these control characters as Windows-1252.
@@ -140,13 +141,12 @@ def decode_entities(encoded: Column | str, in_attribute: bool = False) -> Column
 
     As in a browser, an attribute keeps what looks like a parameter: ``?a=1&copy=2``.
     """
-    meanings = F.str_to_map(F.lit(_NAMED_CHARACTERS), F.lit(" "), F.lit(";"))
     bare_name = f"^(?:{_BARE_NAMES})" + ("(?![A-Za-z0-9=])" if in_attribute else "")
 
     def decode(piece: Column, index: Column) -> Column:
         def decoded(entity: Column) -> Column:
-            named = F.try_element_at(meanings, F.substring_index(entity, ";", 1))
-            meaning = F.when(entity.startswith("#"), _numbered_character(entity)).when(entity != "", named)
+            numbered, named = _numbered_character(entity), _named_character(entity)
+            meaning = F.when(entity.startswith("#"), numbered).when(entity != "", named)
             return F.concat(meaning, F.substr(piece, F.length(entity) + 1))
 
         readings = F.array(*(F.regexp_extract(piece, pattern, 0) for pattern in (_ENTITY, bare_name)))
@@ -156,6 +156,12 @@ def decode_entities(encoded: Column | str, in_attribute: bool = False) -> Column
     return F.array_join(F.transform(F.split(encoded, "&"), decode), "")
 
 
+def _named_character(entity: Column) -> Column:
+    """The character of ``amp;`` or ``amp``; null for an unknown name."""
+    listed = F.concat(F.lit(" "), F.substring_index(entity, ";", 1), F.lit(";"))
+    return extract(F.call_function("substring_index", F.lit(_NAMED_CHARACTERS), listed, F.lit(-1)), "^([^ ]+)")
+
+
 def _numbered_character(entity: Column) -> Column:
     """The character of ``#39`` or ``#x27``. Zero, surrogates and numbers beyond U+10FFFF give U+FFFD."""
     # A number with eight digits is too large already, so further ones change nothing.
