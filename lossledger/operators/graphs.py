@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lossledger.functions import classify
 from lossledger.functions.columns import filter_here
 from lossledger.functions.text import match_key
-from lossledger.operators.skew import lookup, shuffle_partitions
+from lossledger.operators.skew import lookup, salted_lookup, shuffle_partitions
 from lossledger.storage import Relay, Scratch, stage
 
 
@@ -70,7 +70,7 @@ def model_name_families(entries: DataFrame, models: DataFrame) -> DataFrame:
     members = names.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     members = stage(members, "families")
     families = members.groupBy("component").agg(F.min(key).alias("family"), F.count("*").alias("family_size"))
-    return lookup(members, families, "component").select("name_key", "family", "family_size", "stored")
+    return salted_lookup(members, families, "component").select("name_key", "family", "family_size", "stored")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -80,7 +80,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every pass merges each node into its best-connected neighbour, with ties broken by a hash that
     changes from pass to pass. A hub swallows its spokes at once, a chain shrinks by a constant
-    factor, and a finished component drops out. No node's neighbours are ever gathered in one place.
+    factor, and a finished component drops out. Hubs and large components are salted in every join, so
+    no node's neighbours are ever gathered in one place.
     """
     with Scratch(links.sparkSession, "merges") as scratch, closing(Relay("edges")) as passes:
         edges, merges = passes.stage(_undirected(links)), []
@@ -91,16 +92,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         roots = merges.pop()
         for earlier in reversed(merges):
             later = roots.select(F.col("node").alias("into"), F.col("into").alias("root"))
-            roots = lookup(earlier, later, "into").select("node", F.coalesce("root", "into").alias("into"), "degree")
+            followed = salted_lookup(earlier, later, "into")
+            roots = followed.select("node", F.coalesce("root", "into").alias("into"), "degree")
         roots = stage(roots, "roots")
     components = roots.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(roots, components, "into").select("node", "component", "size", "degree")
+    return salted_lookup(roots, components, "into").select("node", "component", "size", "degree")
 
 
 def _leap(walks: DataFrame, known: DataFrame) -> DataFrame:
     """Move each walk as far as the walk that started at its target has come."""
     ahead = known.select("url", "target", "hops", "status").toDF("target", "next_target", "next_hops", "next_status")
-    return lookup(walks, ahead, "target").select(
+    return salted_lookup(walks, ahead, "target").select(
         "url",
         F.col("next_target").alias("target"),
         (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
@@ -154,15 +156,16 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         return F.struct(degree.alias("degree"), F.xxhash64(node, F.lit(seed)).alias("draw"), F.col(node).alias("node"))
 
     best = F.greatest(F.max(rank("neighbour", F.coalesce("degree", F.lit(1)))), rank("node", F.count("*")))
-    ranked = lookup(arcs, degrees, "neighbour")
+    ranked = salted_lookup(arcs, degrees, "neighbour")
     return ranked.groupBy("node").agg(best["node"].alias("into"), F.count("*").alias("degree"))
 
 
 def _remaining_edges(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The edges that remain between the merged nodes."""
-    moves = merges.select("node", "into")
-    renamed = lookup(lookup(edges, moves.toDF("a", "new_a"), "a"), moves.toDF("b", "new_b"), "b")
-    return _undirected(renamed.select("new_a", "new_b"))
+    for end in ("a", "b"):
+        moves = merges.toDF(end, f"new_{end}", "rows")
+        edges = salted_lookup(edges, moves.drop("rows"), end, moves)
+    return _undirected(edges.select("new_a", "new_b"))
 
 
 def _digest(text: Column) -> Column:

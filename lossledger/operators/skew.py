@@ -27,12 +27,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return hashed[0].join(hashed[1], ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: str, counts: DataFrame, how: str = "left") -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str, counts: DataFrame | None = None, how: str = "left"
+) -> DataFrame:
     """:func:`lookup` that splits the hottest keys itself, whatever the session's adaptive settings.
 
-    ``counts`` has each key with its number of ``rows``. The rows of a hot key are dealt out by the
-    partition that they come from, which a retry repeats, and its row of ``table`` is copied to each share.
+    ``counts`` has each key with its number of ``rows``. Without it, ``rows`` is read once more to count
+    them, so it should be staged. The rows of a hot key are dealt out by the partition that they come
+    from, which a retry repeats, and its row of ``table`` is copied to each share.
     """
+    if counts is None:
+        counts = rows.groupBy(on).agg(F.count("*").alias("rows"))
     hottest = counts.where(F.col("rows") > ROWS_PER_SALT).orderBy(F.desc("rows")).limit(MAX_SALTED_KEYS)
     needed = F.least(F.ceil(F.col("rows") / ROWS_PER_SALT), F.lit(shuffle_partitions(rows)))
     hot = dict(hottest.select(F.xxhash64(on), needed).collect())

@@ -51,6 +51,15 @@ def test_components_equal_a_search_from_every_node(spark):
     assert rows_of(components) == bag(map(describe, list(neighbours)))
 
 
+def test_a_hub_with_a_third_of_the_links_needs_neither_broadcasts_nor_adaptive_execution(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    spokes = [(1_500, n) for n in range(3_001) if n != 1_500]
+    couples = [(n, n + 1) for n in range(10_000, 22_000, 2)]
+    components = connected_components(spark.createDataFrame(spokes + couples, "a int, b int"))
+    star = [(node, 0, 3_001, 3_000 if node == 1_500 else 1) for node in range(3_001)]
+    assert rows_of(components) == bag(star + [(node, couple[0], 2, 1) for couple in couples for node in couple])
+
+
 def test_families_bridge_slips_but_never_a_changed_digit(spark, archive):
     listed = ["T-72 Owl", "T-72 Ow", "T-72 Oж", "XT-72 Owl", "T-73 Owl", "T-7 Owl", "T-72 Wol", "---"]
     page = listing(*(item(name, ("a.jpg", "1")) for name in listed))
