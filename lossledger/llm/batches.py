@@ -7,14 +7,31 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 * CHUNK_BYTES
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 WHITE_SPACE = b" \t\n\v\f\r"
 _PLAIN_WORDS = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python ``BATCH_BYTES`` at a time, unless it names a size of its own.
+
+    Each task holds several copies of a batch outside the heap. A text that exceeds the size is still sent whole.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed. A Python worker outlives its task, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str = "text", chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
@@ -24,7 +41,9 @@ def map_texts(
     """
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(texts, flat_bytes(texts)[1], chunk_bytes)])
+        values = pa.concat_arrays([function(chunk) for chunk in chunks(texts, flat_bytes(texts)[1], chunk_bytes)])
+        release_memory()
+        return values
 
     return F.arrow_udf(apply, returns)(F.coalesce(text, F.lit("")).cast("binary"))
 

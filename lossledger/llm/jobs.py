@@ -16,6 +16,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossledger.llm.batches import use_small_batches
 from lossledger.llm.license_templates import BASE_PHRASES
 from lossledger.llm.licenses import scan_licenses
 from lossledger.llm.mixing import mix_sources
@@ -177,7 +178,8 @@ def url_verdicts(
 
 
 def read_table(spark: SparkSession, source: str, table: str, *columns: str) -> DataFrame:
-    """``<source>/<table>.parquet``, or only some of its columns."""
+    """``<source>/<table>.parquet``, or only some of its columns, in a session that uses small Arrow batches."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(source, table)).select(*columns or "*")
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.llm.batches import CHUNK_BYTES, chunks, cut_bytes, flat_bytes
+from lossledger.llm.batches import CHUNK_BYTES, chunks, cut_bytes, flat_bytes, release_memory
 from lossledger.llm.rows import own, packed, unpacked
 from lossledger.llm.viterbi import Segmenter
 from lossledger.llm.vocabulary import Vocabulary
@@ -39,7 +39,7 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False)
                 ids = segmenter.encode(chunk)
                 decoded = decode(ids) if verify else pa.nulls(len(ids), pa.binary())
                 yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     coded = F.arrow_udf(encode, "ids array<int>, decoded binary")(F.make_valid_utf8("text").cast("binary"))
     added = {"token_ids": F.when(own("text").isNotNull(), F.col("coded.ids"))}
