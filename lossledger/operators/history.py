@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.operators.entries import corrected_links
-from lossledger.operators.skew import lookup, with_neighbours
+from lossledger.operators.skew import broadcast_or_salt, lookup, with_neighbours
 from lossledger.operators.star import Star, entry_key, keyed_facts, loss_key
 from lossledger.storage import stage
 
@@ -28,7 +28,7 @@ def newest_usable_links(pages: DataFrame, rules: DataFrame) -> DataFrame:
     are parsed only for the listings whose newest one was a failed or empty fetch.
     """
     newest = stage(corrected_links(_only(pages, newest_snapshots(pages)), rules), "newest-links")
-    unserved = lookup(pages, newest.select("url").distinct(), "url", "left_anti")
+    unserved = broadcast_or_salt(pages, newest.select("url").distinct(), "url", "left_anti")
     older = stage(corrected_links(_only(pages, unserved), rules), "older-links")
     return newest.unionByName(_only(older, newest_snapshots(older)))
 
@@ -37,7 +37,8 @@ def newer_than(pages: DataFrame, stored: DataFrame) -> DataFrame:
     """The pages that are newer than everything that ``stored`` holds of their listing."""
     held = newest_snapshots(stored).select("url", F.struct("fetched_at", "page_id").alias("held"))
     is_newer = F.col("held").isNull() | (F.struct("fetched_at", "page_id") > F.col("held"))
-    return _only(pages, stage(lookup(pages, held, "url").where(is_newer).select("page_id"), "newer-pages"))
+    newer = broadcast_or_salt(pages, held, "url").where(is_newer)
+    return _only(pages, stage(newer.select("page_id"), "newer-pages"))
 
 
 def snapshot_sequence(entries: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lossledger.functions import classify, csv
 from lossledger.functions.text import title_case, without_apostrophes
 from lossledger.operators.reconcile import first_sightings
+from lossledger.operators.skew import broadcast_or_salt
 
 # Our columns, and their names in the files' headers.
 HEADER_NAMES = {
@@ -45,9 +46,8 @@ def scan_lines(lines: DataFrame) -> DataFrame:
         for index, name in enumerate(HEADER_NAMES)
     ]
     return (
-        lines.where((F.col("line_no") != 0) & (line != ""))
+        broadcast_or_salt(lines.where((F.col("line_no") != 0) & (line != "")), headers, "file_name")
         .withColumn("fields", csv.fields(line))
-        .join(headers, "file_name", "left")
         .withColumn("status", status)
         .select("file_name", "line_no", "line", "status", *values)
     )

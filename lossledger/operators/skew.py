@@ -50,6 +50,18 @@ def salted_lookup(
     return lookup(dealt, copied, [on, "_salt"], how).drop("_salt")
 
 
+def broadcast_or_salt(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """Join on a key that is expected to be hot, without counting the keys unless that is needed.
+
+    If Spark's estimate of ``table`` is within the session's broadcast threshold, no key's rows have to
+    meet. Beyond it, :func:`salted_lookup` reads the key of ``rows`` once more and splits the hot ones.
+    """
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(table), on, how)
+    return salted_lookup(rows, table, on, how=how)
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a table of a few small files out to all cores before costly work on each row.
 

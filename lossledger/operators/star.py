@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.functions.text import match_key
-from lossledger.operators.skew import spread
+from lossledger.operators.skew import broadcast_or_salt, spread
 
 
 class Star(Protocol):
@@ -54,7 +54,7 @@ def with_category(facts: DataFrame, categories: DataFrame) -> DataFrame:
 def with_model(facts: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``model``; null for a null or unknown ``equipment_type``."""
     names = models.select(F.col("id").alias("equipment_type"), F.col("series_number").alias("model"))
-    return facts.join(names, "equipment_type", "left")
+    return broadcast_or_salt(facts, names, "equipment_type")
 
 
 def with_producer(models: DataFrame, countries: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def keyed_facts(star: Star, key: str) -> DataFrame:
     facts = spread(star.facts).dropna(subset=parts)
     for name, (foreign_key, dimension) in names.items():
         members = dimension.where(F.isnotnull(name)).select("id", match_key(name)).toDF(foreign_key, name)
-        facts = facts.join(members, foreign_key)
+        facts = broadcast_or_salt(facts, members, foreign_key, "inner")
     # concat_ws is never null, so Spark does not compute the key a second time to test for null.
     return facts.withColumn(key, F.concat_ws("", *names, match_key(*parts))).drop(*names)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lossledger.functions.classify import OUTCOMES
 from lossledger.functions.columns import filter_here
 from lossledger.functions.dates import DateWindow
-from lossledger.operators.skew import lookup
+from lossledger.operators.skew import broadcast_or_salt, lookup
 from lossledger.operators.star import (
     Star,
     entry_key,
@@ -64,7 +64,7 @@ def audit_integrity(star: Star, window: DateWindow) -> dict[str, TableAudit]:
     fact_members = (
         facts.transform(_find, "impacted_side_id", countries, "side")
         .transform(_find, "equipment_category", categories, "category")
-        .join(model_categories, "equipment_type", "left")
+        .transform(broadcast_or_salt, model_categories, "equipment_type")
     )
     fact_checks = {
         "fact_side": F.isnull("side"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossledger.functions.dates import DateWindow
-from lossledger.operators import dating, entries, pages
+from lossledger.operators import dating, entries, legacy, pages, star
 from lossledger.operators.skew import lookup, salted_lookup, top_per_group, with_neighbours
 from lossledger.plans import analytics
 from lossledger.sources.archive import Archive
@@ -64,6 +64,25 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, configure):
     assert max(rows_of(joined.select(F.spark_partition_id(), "value")).values()) < 60_000 / 12
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_much_lost_model_and_a_huge_file_never_meet_in_one_task(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, "spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "32"})
+    numbers = spark.range(32_000, numPartitions=32)
+    facts = numbers.select(F.when(F.col("id") % 2 == 0, 7).cast("long").alias("equipment_type"))
+    models = spark.range(100).select("id", F.format_string("T-%d", "id").alias("series_number"))
+    header, record = ",".join(legacy.HEADER_NAMES.values()), ",".join(legacy.HEADER_NAMES)
+    line = F.when(F.col("id") == 0, header).otherwise(record)
+    name = F.when(F.col("id") < 31_999, "huge.csv").otherwise("headless.csv")
+    lines = numbers.select(name, F.col("id").cast("int"), line).toDF("file_name", "line_no", "line")
+    for joined, column, expected in (
+        (star.with_model(facts, models), "model", {("T-7",): 16_000, (None,): 16_000}),
+        (legacy.scan_lines(lines), "status", {("ok",): 31_998, ("bad_header",): 1}),
+    ):
+        assert rows_of(joined.select(column)) == expected
+        assert max(rows_of(joined.select(F.spark_partition_id(), column)).values()) < 32_000 / 5
+
+
 def test_pages_are_parsed_once_in_the_jvm_without_a_shuffle(spark, archive, capsys):
     links = pages.listed_links(Archive(spark, archive(**SAMPLE)).table("listing_pages"))
     plan = final_plan(links.select("page_id", "country", "category", "model", "action"), capsys)
