@@ -8,7 +8,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.operators.skew import lookup, shuffle_partitions
+from lossledger.operators.skew import broadcast_or_salt, shuffle_partitions
 from lossledger.storage import Scratch, stage
 
 _TOKENS_PER_SLICE = 3
@@ -56,14 +56,16 @@ def matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each distinct row, less its ``tokens``, with each rule whose ``items`` are all among them.
 
     Rows are first cut down to the tokens that any rule has. Rules are indexed under their rarest token,
-    so a common token does not call up every rule that has it.
+    so a common token does not call up every rule that has it. If the rules are too many to broadcast,
+    the rows that hold a common token are split over many tasks.
     """
     about = [name for name in rows.columns if name != "tokens"]
     postings = rows.select(*about, F.explode("tokens").alias("token"))
-    in_rules = lookup(postings, rules.select(F.explode("items").alias("token")).distinct(), "token", "left_semi")
+    rule_tokens = rules.select(F.explode("items").alias("token")).distinct()
+    in_rules = broadcast_or_salt(postings, rule_tokens, "token", "left_semi")
     probes = in_rules.groupBy(*about).agg(F.collect_set("token").alias("tokens"))
     index = rules.withColumn("token", F.col("items")[0])
-    called_up = lookup(probes.withColumn("token", F.explode("tokens")), index, "token", "inner")
+    called_up = broadcast_or_salt(probes.withColumn("token", F.explode("tokens")), index, "token", "inner")
     return called_up.where(F.size(F.array_except("items", "tokens")) == 0).drop("token", "tokens")
 
 
@@ -86,7 +88,7 @@ def _baskets(examples: DataFrame, least: int, scratch: Scratch) -> DataFrame:
         .groupBy("holders")
         .agg(F.min("token").alias("token"))
     )
-    items = lookup(postings.where("bad"), scratch.stage(frequent, "tokens"), "token", "inner")
+    items = broadcast_or_salt(postings.where("bad"), scratch.stage(frequent, "tokens"), "token", "inner")
     return items.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("holders.count", "token"))).alias("items"))
 
 

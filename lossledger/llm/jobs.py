@@ -29,7 +29,7 @@ from lossledger.llm.simhash import near_duplicate_groups
 from lossledger.llm.top_k import quantised, top_k_search
 from lossledger.llm.url_filters import SiteRule, judge_urls, mine_url_rules, with_site_rule
 from lossledger.llm.vocabulary import Vocabulary, load_vocabulary
-from lossledger.operators.skew import lookup
+from lossledger.operators.skew import broadcast_or_salt
 from lossledger.storage import Output, stage, table_path
 
 DEFAULT_TOKENIZER = "piece_bpe_32k.model"
@@ -171,7 +171,7 @@ def url_verdicts(
     flagged = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
     reviews = read_table(spark, source, "labels").groupBy("doc_id").agg(F.max(flagged).alias("flagged"))
     doc_id = F.try_element_at(F.regexp_extract_all("path", F.lit("[0-9]+"), 0), F.lit(-1)).try_cast("long")
-    reviewed = lookup(with_site_rule(pages, SITE_RULES).withColumn("doc_id", doc_id), reviews, "doc_id")
+    reviewed = broadcast_or_salt(with_site_rule(pages, SITE_RULES).withColumn("doc_id", doc_id), reviews, "doc_id")
     labelled = reviewed.select("url", F.coalesce(F.col("verdict") == "block", "flagged").alias("bad"))
     rules = mine_url_rules(labelled, min_support=min_support, min_confidence=min_confidence)
     return judge_urls(pages, SITE_RULES, rules).drop("url")

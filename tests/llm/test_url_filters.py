@@ -5,8 +5,9 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from lossledger.llm.association_rules import mine_rules
+from lossledger.llm.association_rules import matching_rules, mine_rules
 from lossledger.llm.jobs import SITE_RULES
 from lossledger.llm.url_filters import judge_urls, mine_url_rules, with_site_rule
 from tests.llm.support import clashes_survive, table, with_clashes
@@ -81,6 +82,16 @@ def test_mined_rules_judge_what_no_site_rule_covers(spark, rules, configure):
     assert bag((row.url, row.verdict, row.mined_rule) for row in judged) == bag(cases) and clashes_survive(judged)
 
 
+def test_a_token_that_all_rows_hold_is_split_over_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "16"})
+    tokens = F.array(F.lit("host:com"), F.format_string("path:%d", "id")).alias("tokens")
+    rows = spark.range(20_000, numPartitions=16).select("id", tokens)
+    rules = table(spark, [[["host:com"]], [["path:7", "host:com"]], [["path:8", "host:net"]]], "items array<string>")
+    per_task = rows_of(matching_rules(rows, rules).select(F.spark_partition_id()))
+    assert per_task.total() == 20_001 and max(per_task.values()) < 20_000 / 3
+
+
 def test_empty_tables(spark, rules):
     nothing = table(spark, [], LABELLED)
     assert judge_urls(nothing, SITE_RULES, rules).collect() == []
