@@ -16,6 +16,9 @@ from lossledger.llm.vocabulary import HASH_BASE, Vocabulary
 NO_PIECE = -1
 _CHARACTERS_AT_ONCE = 1 << 15
 _FEW_WORDS = 32
+_LONG_WORD = 4096
+# Most piece lengths divide this, so windows over a run of one character usually stay in step.
+_WINDOW_STRIDE = 240
 _SIEVE_BITS = _MEMO_BITS = 20
 
 
@@ -57,6 +60,10 @@ class Segmenter:
         ending_at = np.empty(len(characters), np.int32)
         for length in np.unique(lengths):
             alike, step = starts[:-1][lengths == length], max(1, _CHARACTERS_AT_ONCE // length)
+            if length > _LONG_WORD and self.vocabulary.merge_scores is not None:
+                for start in alike:
+                    ending_at[start : start + length] = self._stitched_path(characters[start : start + length])
+                continue
             for first in range(0, len(alike), step):
                 places = alike[first : first + step] + np.arange(length)[:, None]
                 ending_at[places] = self._best_paths(characters[places])
@@ -68,6 +75,31 @@ class Segmenter:
         filled = np.flatnonzero(ids != NO_PIECE)
         return pa.ListArray.from_arrays(np.searchsorted(filled, offsets).astype(np.int32), ids[filled])
 
+    def _stitched_path(self, word: np.ndarray) -> np.ndarray:
+        """The BPE path through one long word, from overlapping windows that advance together like words.
+
+        Two paths that share a piece can be joined there, since BPE allows every step of the result. If a
+        window shares none with the path so far, the windows start anew at one of that path's own pieces.
+        If even that one does not, the word is searched as a whole.
+        """
+        overlap = 3 * self.longest
+        path, done, first, count = np.empty(len(word), np.int32), 0, 0, len(word)
+        while done < len(word):
+            width = min(_WINDOW_STRIDE + overlap, len(word) - first)
+            starts = range(first, len(word) - width + 1, _WINDOW_STRIDE)[: min(count, _CHARACTERS_AT_ONCE // width)]
+            count = 0
+            for start, window in zip(starts, self._best_paths(word[np.add.outer(np.arange(width), starts)]).T):
+                known = path[start:done]
+                shared = np.flatnonzero((known == window[: len(known)]) & (known != NO_PIECE)) if done else [0]
+                if not len(shared):
+                    break
+                path[start + shared[0] : start + width] = window[shared[0] :]
+                done, count = start + width, count + 2
+            if not count:
+                return self._best_paths(word[:, None])[:, 0]
+            first = done - overlap + np.argmax(path[done - overlap : done] != NO_PIECE) + 1
+        return path
+
     def _best_paths(self, characters: np.ndarray) -> np.ndarray:
         """For words of one length, a column each: the piece of the best path that ends at each character."""
         length, count = characters.shape

@@ -52,6 +52,34 @@ def test_any_characters_are_encoded_alike(vocabulary, library, texts):
     assert encode(vocabulary, texts) == library.encode(texts)
 
 
+def test_long_words_are_stitched_from_windows_exactly(vocabulary, library):
+    draw = random.Random(0)
+    units = (" ", "a", "-", "=*", "ab", "abc", "the", "ошибка", "_", "x", "████░")
+    texts = [start + unit * draw.randint(4100, 6000) for start in ("", "qu") for unit in units]
+    texts += ["".join(draw.choices(letters, k=40_000)) for letters in ("ACGT", "ab", "etaoins", "-=")]
+    texts.append("".join(draw.choice("aelo") * draw.randint(1, 700) for _ in range(60)))
+    assert encode(vocabulary, texts) == library.encode(texts)
+
+
+def test_a_long_word_takes_far_fewer_steps_than_it_has_characters(vocabulary, library, monkeypatch):
+    steps, search = [], Segmenter._best_paths
+    monkeypatch.setattr(Segmenter, "_best_paths", lambda self, words: steps.append(len(words)) or search(self, words))
+    assert encode(vocabulary, ["a" * 200_000]) == library.encode(["a" * 200_000])
+    assert sum(steps) < 10_000
+
+
+def test_a_long_word_whose_windows_disagree_is_searched_whole(vocabulary, library, monkeypatch):
+    word, search, calls = "ab" * 2500, Segmenter._best_paths, []
+
+    def disagreeing(self, words):
+        calls.append(len(words))
+        paths = search(self, words)
+        return paths if len(words) >= len(word) or len(calls) == 1 else paths * 0
+
+    monkeypatch.setattr(Segmenter, "_best_paths", disagreeing)
+    assert encode(vocabulary, [word]) == library.encode([word]) and calls[-1] >= len(word)
+
+
 def test_unigram_ids_equal_those_of_sentencepiece(model_file):
     # The same pieces with made-up scores, in steps that add up without rounding.
     model, draw = ModelProto.FromString(model_file), random.Random(0)
