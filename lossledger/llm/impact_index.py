@@ -5,81 +5,99 @@ of one dimension and signed impact form a segment. A search adds whole segments
 highest impact first, for a batch of queries together.
 
 What a vector has not yet been credited with can change its score by at most that remainder's length
-times the query's. A vector whose best case lies below the k-th best worst case is proven to be out. A
-query stops once that leaves few vectors, and those are scored exactly.
+times the query's. A vector whose best case lies below the k-th best worst case, or below the k-th best
+score of earlier blocks, is proven to be out. A query stops once that leaves few vectors, and those are
+scored exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+from lossledger.llm.vector_blocks import Leaders, exact_products, lengths_of
+
 IMPACT_LEVELS = 32
 # The shares of the postings after which a proof is attempted.
-_PROOFS_AFTER = (0.25, 0.5, 0.7, 0.85)
+_PROOFS_AFTER = (0.25, 0.5, 0.7, 0.85, 1)
 # Going on costs more than scoring so many vectors exactly, for each one asked for.
 _RESCORED_PER_RESULT = 16
 # Far more than the accumulators' rounding errors, as a share of the greatest possible score.
 _ROUNDING_MARGIN = 1e-9
+# So many accumulators, one per vector and query, are held at a time.
+_ACCUMULATORS = 1 << 20
 
 
-class Segment(NamedTuple):
-    dimension: int
-    impact: float
-    rows: np.ndarray
-
+class ImpactIndex(NamedTuple):
+    """Vectors, and their segments by descending impact.
 
-class Tier(NamedTuple):
-    """The segments between two attempts at a proof, and the length of what then remains of each vector."""
+    Segment ``s`` has a dimension, an impact, and the rows ``postings[starts[s] : starts[s + 1]]``. A proof is
+    attempted after each of the ``tier_ends``; ``remainders`` has the length of what is then left of each vector.
+    """
 
-    segments: list[Segment]
+    ids: np.ndarray
+    vectors: np.ndarray
+    dimensions: np.ndarray
+    impacts: np.ndarray
+    starts: np.ndarray
+    postings: np.ndarray
+    tier_ends: np.ndarray
     remainders: np.ndarray
 
 
-def build_index(vectors: np.ndarray) -> list[Tier]:
-    """The segments of a matrix with a row per vector, by descending impact."""
-    step = max(1.0, np.abs(vectors).max(initial=0) / IMPACT_LEVELS)
-    levels = np.rint(vectors / step).astype(np.int64)
+def build_index(ids: np.ndarray, vectors: np.ndarray) -> ImpactIndex:
+    """Index a matrix with a row per vector."""
+    remaining = vectors.astype(float)
+    step = max(1.0, np.abs(remaining).max() / IMPACT_LEVELS)
+    levels = np.rint(remaining / step).astype(np.int64)
     rows, dimensions = np.nonzero(levels)
     levels = levels[rows, dimensions]
     segment_keys = (-np.abs(levels) * vectors.shape[1] + dimensions) * 2 + (levels > 0)
     order = np.argsort(segment_keys, kind="stable")
-    starts = np.unique(segment_keys[order], return_index=True)[1]
-    segments = [
-        Segment(dimensions[postings[0]], levels[postings[0]] * step, rows[postings])
-        for postings in np.split(order, starts)[1:]
-    ]
-
-    remaining, tiers, done = vectors.astype(float), [], 0
-    margin = _ROUNDING_MARGIN * np.linalg.norm(remaining, axis=1)
-    for end in [*np.searchsorted(starts, np.multiply(_PROOFS_AFTER, len(order))), len(segments)]:
-        for dimension, impact, holders in segments[done:end]:
-            remaining[holders, dimension] -= impact
-        tiers.append(Tier(segments[done:end], np.linalg.norm(remaining, axis=1) + margin))
+    rows, dimensions, impacts = rows[order], dimensions[order], levels[order] * step
+    firsts = np.unique(segment_keys[order], return_index=True)[1]
+    starts, tier_ends = np.append(firsts, len(rows)), np.searchsorted(firsts, np.multiply(_PROOFS_AFTER, len(rows)))
+
+    remainders, done, margin = [], 0, _ROUNDING_MARGIN * lengths_of(remaining)
+    for end in starts[tier_ends]:
+        remaining[rows[done:end], dimensions[done:end]] -= impacts[done:end]
+        remainders.append(lengths_of(remaining) + margin)
         done = end
-    return tiers
-
-
-def possible_members(
-    index: list[Tier], queries: np.ndarray, excluded: np.ndarray, k: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each query's number, and rows among which its ``k`` best, and all that tie with them, provably are.
-
-    ``excluded`` tells by row and query which vectors must not be returned.
-    """
-    active, weights = np.arange(len(queries)), np.ascontiguousarray(queries.T, float)
-    scores = np.where(excluded, -np.inf, 0.0)
-    rank = -min(k, len(scores))
-    for tier in index:
-        for dimension, impact, rows in tier.segments:
-            scores[rows] += impact * weights[dimension]
-        by_query, slack = np.ascontiguousarray(scores.T), np.outer(np.linalg.norm(weights, axis=0), tier.remainders)
-        to_beat = np.partition(by_query - slack, rank, axis=1)[:, [rank]]
-        possible = (by_query + slack >= to_beat) & (by_query > -np.inf)
-        proven = (possible.sum(axis=1) <= _RESCORED_PER_RESULT * k) | (tier is index[-1])
-        yield from zip(active[proven], map(np.flatnonzero, possible[proven]))
+    return ImpactIndex(ids, vectors, dimensions[firsts], impacts[firsts], starts, rows, tier_ends, np.array(remainders))
+
+
+def search_index(index: ImpactIndex, queries: np.ndarray, own_ids: np.ndarray | None, leaders: Leaders) -> int:
+    """Offer the leaders each query's possible members, but not its own id. Returns the postings that were read."""
+    at_once, read = _ACCUMULATORS // len(index.ids) + 1, 0
+    for first in range(0, len(queries), at_once):
+        active = np.arange(first, min(first + at_once, len(queries)))
+        scores = np.zeros((len(index.ids), len(active)))
+        if own_ids is not None:
+            scores[index.ids[:, None] == own_ids[active]] = -np.inf
+        read += _accumulate(index, queries, active, scores, leaders)
+    return read
+
+
+def _accumulate(
+    index: ImpactIndex, queries: np.ndarray, active: np.ndarray, scores: np.ndarray, leaders: Leaders
+) -> int:
+    rank, done, read = -min(leaders.k, len(scores)), 0, 0
+    for end, remainders in zip(index.tier_ends, index.remainders):
+        asked = queries[active]
+        weights = np.ascontiguousarray(asked.T, float)
+        for segment in range(done, end):
+            rows = index.postings[index.starts[segment] : index.starts[segment + 1]]
+            scores[rows] += index.impacts[segment] * weights[index.dimensions[segment]]
+        read, done = read + len(active) * int(index.starts[end] - index.starts[done]), end
+
+        by_query, slack = np.ascontiguousarray(scores.T), np.outer(lengths_of(asked), remainders)
+        to_beat = np.maximum(np.partition(by_query - slack, rank, axis=1)[:, rank], leaders.to_beat(active))
+        possible = (by_query + slack >= to_beat[:, None]) & (by_query > -np.inf)
+        proven = (possible.sum(axis=1) <= _RESCORED_PER_RESULT * leaders.k) | (end == len(index.impacts))
+        found, rows = np.nonzero(possible & proven[:, None])
+        leaders.offer(active[found], index.ids[rows], exact_products(asked, found, index.vectors, rows))
         if proven.all():
-            return
-        active, weights, scores = active[~proven], weights.compress(~proven, axis=1), scores.compress(~proven, axis=1)
+            break
+        active, scores = active[~proven], scores.compress(~proven, axis=1)
+    return read

@@ -2,10 +2,10 @@
 
 ``source`` is a folder with those of these Parquet tables that the job needs:
 
-- ``documents``: ``doc_id``, ``text``, ``source`` and any further columns
+- ``documents``: ``doc_id``, ``text``, ``lang``, ``source`` and any further columns
 - ``labels``: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1, for some of the documents
-- ``embeddings``: ``vec_id``, ``embedding``
-- ``pages``: ``page_id``, ``url``
+- ``embeddings``: ``vec_id``, ``embedding``, ``label``
+- ``pages``: ``page_id``, ``url``, ``html``
 """
 
 from __future__ import annotations
@@ -17,8 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.llm.batches import use_small_batches
+from lossledger.llm.collocations import find_collocations
+from lossledger.llm.hard_negatives import mine_hard_negatives
 from lossledger.llm.license_templates import BASE_PHRASES
 from lossledger.llm.licenses import scan_licenses
+from lossledger.llm.main_text import extract_main_text, host_templates
 from lossledger.llm.mixing import mix_sources
 from lossledger.llm.pieces import encode_pieces
 from lossledger.llm.quality_classifier import fit_neighbours, score_quality
@@ -26,10 +29,11 @@ from lossledger.llm.quality_rules import fit_quality_rules, judge_quality, with_
 from lossledger.llm.secret_scan import GENERIC_RULES, find_secrets
 from lossledger.llm.sharding import assign_shards, write_shards
 from lossledger.llm.simhash import near_duplicate_groups
-from lossledger.llm.top_k import quantised, top_k_search
+from lossledger.llm.top_k import top_k_search
 from lossledger.llm.url_filters import SiteRule, judge_urls, mine_url_rules, with_site_rule
+from lossledger.llm.vector_blocks import quantised
 from lossledger.llm.vocabulary import Vocabulary, load_vocabulary
-from lossledger.operators.skew import broadcast_or_salt
+from lossledger.operators.skew import broadcast_or_salt, top_per_group
 from lossledger.storage import Output, stage, table_path
 
 DEFAULT_TOKENIZER = "piece_bpe_32k.model"
@@ -55,6 +59,60 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores
 QUALIFY rank <= 5
 """
+# The same for :func:`top_collocations`.
+TOP_COLLOCATIONS_SQL = r"""
+WITH texts AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), pieces AS (
+    SELECT lang, regexp_extract_all(unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')), '[^ \t]+') AS words
+    FROM texts
+), phrases AS (
+    SELECT lang, size, unnest(list_transform(range(len(words) - size + 1), lambda i: words[i + 1:i + size])) AS words
+    FROM pieces, range(1, 4) AS sizes(size)
+), counts AS (
+    SELECT lang, size, words, count(*) AS f FROM phrases GROUP BY ALL
+), candidates AS (
+    FROM counts WHERE size > 1 AND f >= 10
+), held AS (
+    SELECT lang, unnest([words[1:2], words[2:3]]) AS words, f FROM candidates WHERE size = 3
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, tail.f AS r,
+        (1000000 * c.f::HUGEINT * c.f // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, size)) AS cut FROM candidates) AS c
+    JOIN counts AS head ON head.lang = c.lang AND head.words = c.words[:cut]
+    JOIN counts AS tail ON tail.lang = c.lang AND tail.words = c.words[cut + 1:]
+    ANTI JOIN held ON held.lang = c.lang AND held.words = c.words AND 100 * held.f >= 50 * c.f
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+# The same for :func:`hard_negatives`.
+HARD_NEGATIVES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS same_label,
+        list_dot_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM vectors AS anchor JOIN vectors AS other ON other.vec_id <> anchor.vec_id
+    WHERE anchor.vec_id % 100 = 0
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scores WHERE same_label
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT same_label AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score
+QUALIFY rank <= 5
+"""
 
 
 def source_mix(
@@ -177,6 +235,37 @@ def url_verdicts(
     return judge_urls(pages, SITE_RULES, rules).drop("url")
 
 
+def main_texts(spark: SparkSession, source: str, *, min_pages: int = 4, min_share: float = 0.05) -> DataFrame:
+    """Each page's article as plain text, found with the template that its host's pages share."""
+    pages = read_table(spark, source, "pages", "page_id", "url", "html")
+    extracted = extract_main_text(pages, host_templates(pages, min_pages=min_pages, min_share=min_share))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def top_collocations(
+    spark: SparkSession, source: str, *, k: int = 2000, max_words: int = 3, min_count: int = 10
+) -> DataFrame:
+    """Each language's ``k`` most cohesive phrases, ranked by score, then count, then phrase.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two parts of its weakest cut, and ``n`` the language's words.
+    """
+    found = find_collocations(read_table(spark, source, "documents"), max_words=max_words, min_count=min_count)
+    best = top_per_group(found, ["lang"], [F.desc("score"), F.desc("count"), "phrase"], k)
+    shown = best.select("lang", F.col("position").cast("long"), *found.columns[1:])
+    return shown.toDF("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def hard_negatives(spark: SparkSession, source: str, *, anchor_every: int = 100) -> DataFrame:
+    """Training triplets for each vector whose id is a multiple of ``anchor_every``."""
+    return triplets(read_table(spark, source, "embeddings"), anchor_every)
+
+
+def triplets(embeddings: DataFrame, anchor_every: int = 100) -> DataFrame:
+    """:func:`hard_negatives` for a table of ``vec_id``, ``embedding`` and ``label``."""
+    rows = embeddings.select("vec_id", quantised("embedding").alias("vector"), "label")
+    return mine_hard_negatives(rows.where(F.col("vec_id") % anchor_every == 0), rows)
+
+
 def read_table(spark: SparkSession, source: str, table: str, *columns: str) -> DataFrame:
     """``<source>/<table>.parquet``, or only some of its columns, in a session that uses small Arrow batches."""
     use_small_batches(spark)

@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
-from pyspark.sql import functions as F
-
-from lossledger.llm.impact_index import build_index, possible_members
-from lossledger.operators.skew import hash_bucket, shuffle_partitions, top_per_group
-from lossledger.storage import stage
-
-_QUERIES_AT_ONCE = 256
-# A search takes far longer per byte than the work that the shuffle partitions are sized for.
-_TASKS_PER_PARTITION = 4
-# Two vectors whose squared lengths are below this have an inner product that fits in 64 bits.
-_MAX_SQUARED_LENGTH = 9.2e18
+from functools import partial
 
-
-def quantised(vector: Column | str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component, as a long; null for one that is null, not finite or too large."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**62, F.floor(x)))
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from lossledger.llm.impact_index import ImpactIndex, build_index, search_index
+from lossledger.llm.vector_blocks import (
+    BATCH_COMPONENTS,
+    BLOCK_COMPONENTS,
+    Arrays,
+    Leaders,
+    as_long,
+    index_blocks,
+    matrix,
+    search_blocks,
+    usable_vectors,
+)
+from lossledger.storage import Scratch
 
 
 def top_k_search(
@@ -30,72 +28,33 @@ def top_k_search(
     k: int,
     *,
     exclude_own: bool = True,
-    block_rows: int = 4096,
-    query_block_rows: int = 4096,
+    block_components: int = BLOCK_COMPONENTS,
+    batch_components: int = BATCH_COMPONENTS,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
-    Both tables have an integer ``vec_id`` and a ``vector`` of integers; further columns are ignored. With
+    Both tables have an integer ``vec_id`` and a ``vector`` of whole numbers; further columns are ignored. With
     ``exclude_own``, a query does not find the candidate with its own id. Ties go to the smaller id.
-    Every block of candidates meets every block of queries. Blocks are cut by a hash of the id, so a
-    crowd of equal vectors is spread over all of them.
 
-    Rows take no part if their id, their vector or one of its components is null, or if the vector is so
-    long that a score might overflow. Of rows that share an id, only the greatest vector counts. Shorter
-    vectors are padded with zeros. With fewer than ``k`` candidates a query gets all; with none, no row.
+    Rows take no part if their id or vector is null, or a component is null or not finite. Of rows that share an
+    id, only the greatest vector counts. Shorter vectors are padded with zeros. With fewer than ``k`` candidates a
+    query gets all; with none, no row. Vectors of any size are scored exactly, and only a returned score that does
+    not fit in 64 bits raises an error.
     """
-    if min(k, block_rows, query_block_rows) < 1:
-        raise ValueError("k and the block sizes must be positive")
-    queries, candidates = stage(_usable(queries), "queries"), stage(_usable(candidates), "candidates")
-    query_blocks, blocks = queries.count() // query_block_rows + 1, candidates.count() // block_rows + 1
-    tasks = min(query_blocks * blocks, _TASKS_PER_PARTITION * shuffle_partitions(queries))
-
-    def tiles(rows: DataFrame, query_block: Column, block: Column) -> GroupedData:
-        """Tiles cost the same, so they are dealt out in turn. By hash, some tasks would get several too many."""
-        rows = rows.withColumn("query_block", query_block).withColumn("block", block)
-        rows = rows.withColumn("task", ((F.col("query_block") * blocks + F.col("block")) % tasks).cast("int"))
-        return rows.repartitionById(tasks, "task").groupBy("task", "query_block", "block")
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    def search(query_block: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_block(query_block, block, k, exclude_own)
-
-    asking = tiles(queries, hash_bucket("vec_id", buckets=query_blocks), each_of(blocks))
-    searched = tiles(candidates, each_of(query_blocks), hash_bucket("vec_id", buckets=blocks))
-    leaders = asking.cogroup(searched).applyInArrow(search, "query_id long, vec_id long, score long")
-    best = top_per_group(leaders, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
-
-
-def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(F.isnotnull("vec_id") & (squared_length < _MAX_SQUARED_LENGTH))
-    return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    if min(k, block_components, batch_components) < 1:
+        raise ValueError("k and the sizes must be positive")
+    with Scratch(candidates.sparkSession, "top-k") as scratch:
+        candidates = scratch.stage(usable_vectors(candidates), "candidates")
+        indexes = scratch.stage(index_blocks(candidates, _index, block_components), "indexes")
+        queries = scratch.stage(usable_vectors(queries).withColumnRenamed("vec_id", "query_id"), "queries")
+        found = search_blocks(indexes, queries, ["query_id"], partial(_search, exclude_own), k, batch_components)
+    return found.select("query_id", "rank", "vec_id", as_long("score"))
 
 
-def _search_block(query_block: pa.Table, block: pa.Table, k: int, exclude_own: bool) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
-    if len(query_block) and len(block):
-        block = block.sort_by("vec_id")
-        query_ids, ids = query_block["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        both = _matrix(pa.concat_arrays([*query_block["vector"].chunks, *block["vector"].chunks]))
-        queries, vectors = both[: len(query_ids)], both[len(query_ids) :]
-        index = build_index(vectors)
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            batch = slice(start, start + _QUERIES_AT_ONCE)
-            excluded = (ids[:, None] == query_ids[batch]) & exclude_own
-            for number, rows in possible_members(index, queries[batch], excluded, k):
-                scores = vectors[rows] @ queries[start + number]
-                best = np.argsort(-scores, kind="stable")[:k]
-                found.append(np.stack([np.full(len(best), query_ids[start + number]), ids[rows[best]], scores[best]]))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+def _index(block: pa.Table) -> Arrays:
+    return build_index(block["vec_id"].to_numpy(), matrix(block["vector"]))._asdict()
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+def _search(exclude_own: bool, stored: Arrays, queries: pa.Table, leaders: Leaders) -> None:
+    index, own_ids = ImpactIndex(**stored), queries["query_id"].to_numpy() if exclude_own else None
+    search_index(index, matrix(queries["vector"], index.vectors.shape[1]), own_ids, leaders)

@@ -20,8 +20,8 @@ from tests.support import bag, rows_of
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<float>",
-    "pages": "page_id long, url string",
+    "embeddings": "vec_id long, embedding array<float>, label int",
+    "pages": "page_id long, url string, html string",
 }
 SECRET = "token = made-up-value"
 
@@ -36,7 +36,7 @@ def store(spark, folder, **tables):
 def small(spark, tmp_path_factory):
     texts = [None, f"é {SECRET} xoxb-made-up-token", "All rights reserved; CC BY-NC, cc by."]
     documents = [(number, text, None, None, None) for number, text in enumerate(texts)]
-    pages = [(1, "https://A.example.com/en/7?x"), (2, None)]
+    pages = [(1, "https://A.example.com/en/7?x", "<h1>é&amp;😀</h1><p>b"), (2, None, None)]
     return store(spark, tmp_path_factory.mktemp("small"), documents=documents, pages=pages, labels=[(7, None, None)])
 
 
@@ -68,6 +68,25 @@ def test_url_verdicts(spark, small):
     )
 
 
+def test_main_texts(spark, small):
+    expected = [(1, "https://A.example.com/en/7?x", "é&😀\n\nb", 6), (2, None, "", 0)]
+    assert rows_of(jobs.main_texts(spark, small)) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement", "name", "sample"),
+    [
+        (jobs.top_collocations, jobs.TOP_COLLOCATIONS_SQL, "documents", "sf0.01"),
+        (jobs.hard_negatives, jobs.HARD_NEGATIVES_SQL, "embeddings", "sf0.1"),
+    ],
+    ids=["top_collocations", "hard_negatives"],
+)
+def test_a_job_matches_its_statement(spark, data_dir, job, statement, name, sample):
+    found = job(spark, str(data_dir / sample))
+    expected = duckdb.read_parquet(str(data_dir / sample / f"{name}.parquet")).query(name, statement)
+    assert not found.isEmpty() and (found.columns, rows_of(found)) == (expected.columns, bag(expected.fetchall()))
+
+
 def test_fingerprints_are_shown_as_sixteen_hex_digits(spark, small):
     rows = jobs.simhash_groups(spark, small).sort("doc_id").collect()
     assert rows[0] == (0, "0" * 16, 0) and all(row.fingerprint == f"{int(row.fingerprint, 16):016x}" for row in rows)

@@ -2,9 +2,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from lossledger.llm.impact_index import build_index, possible_members
-from lossledger.llm.top_k import quantised, top_k_search
+from lossledger.llm.impact_index import build_index, search_index
+from lossledger.llm.top_k import top_k_search
+from lossledger.llm.vector_blocks import Leaders, quantised
 from tests.llm.support import table, with_clashes
 from tests.support import bag, rows_of
 
@@ -26,31 +28,46 @@ def test_the_search_equals_brute_force(spark, spread):
     vectors[1::30] = -np.abs(vectors[1::30]) * 3
     rows = list(enumerate(vectors.tolist(), -20))
     queries, candidates = table(spark, rows[::10], SCHEMA), table(spark, rows, SCHEMA)
-    found = top_k_search(queries, candidates, 5, block_rows=400, query_block_rows=50)
+    found = top_k_search(queries, candidates, 5, block_components=500, batch_components=1000)
     assert rows_of(found) == bag(plain_search(rows[::10], rows, 5))
 
 
 def test_a_proof_ends_the_search_early():
     vectors = np.rint(np.random.default_rng(0).laplace(0, 4, (3000, 32)) ** 3).clip(-999, 999).astype(np.int64)
-    index = build_index(vectors)
-    impacts = [abs(segment.impact) for tier in index for segment in tier.segments]
-    assert impacts == sorted(impacts, reverse=True)
-    # The last tier cannot be read, so it must not be needed.
-    found = dict(possible_members([*index[:-1], None], vectors[:20], np.zeros((3000, 20), bool), 5))
-    for number in range(20):
-        assert set(np.argsort(-vectors @ vectors[number])[:5]) <= set(found[number]) and len(found[number]) <= 80
+    index, leaders = build_index(np.arange(3000), vectors), Leaders(20, 5)
+    assert (np.diff(np.abs(index.impacts)) <= 0).all()
+    assert search_index(index, vectors[:20], None, leaders) < 0.8 * 20 * len(index.postings)
+    assert (leaders.ids == np.argsort(-vectors[:20] @ vectors.T, kind="stable")[:, :5]).all()
+
+
+def test_the_finds_of_earlier_blocks_bring_proofs_forward():
+    vectors = np.rint(np.random.default_rng(0).normal(0, 30, (20, 2000, 16)))
+    indexes = [build_index(np.arange(2000) + 2000 * number, block) for number, block in enumerate(vectors)]
+    leaders = Leaders(50, 5)
+    read = [search_index(index, vectors[0, :50], None, leaders) for index in indexes]
+    assert read[-1] < 0.9 * search_index(indexes[-1], vectors[0, :50], None, Leaders(50, 5))
 
 
 def test_odd_vectors(spark):
-    usable = [(1, [3, 1]), (2, [2]), (3, []), (4, [-1, -1, 9]), (5, [1, 5])]
-    odd = [(1, [3, 1]), (5, [0, 9]), (None, [9, 9]), (6, None), (7, [1, None]), (8, [2**62, 1])]
-    rows = with_clashes(table(spark, usable + odd, SCHEMA), "score", "query_block")
-    assert rows_of(top_k_search(rows, rows, 9, block_rows=1)) == bag(plain_search(usable, usable, 9))
-    assert (1, 1, 1, 10) in top_k_search(rows, rows, 1, exclude_own=False).collect()
+    usable = [(1, [3, 1]), (2, [2]), (3, []), (4, [-1, -1, 9]), (5, [1, 5]), (8, [2**61 + 1, 1]), (9, [2**61, 3])]
+    odd = [(1, [3, 1]), (5, [0, 9]), (None, [9, 9]), (6, None), (7, [1, None])]
+    rows = with_clashes(table(spark, usable + odd, SCHEMA), "score", "batch", "query_id")
+    queries = rows.where("vec_id IS NULL OR vec_id < 8")
+    assert rows_of(top_k_search(queries, rows, 9, block_components=1)) == bag(plain_search(usable[:5], usable, 9))
+    assert (1, 1, 1, 10) in top_k_search(queries, queries, 1, exclude_own=False).collect()
     nothing = table(spark, [], SCHEMA)
     assert top_k_search(rows, nothing, 5).collect() == top_k_search(nothing, rows, 5).collect() == []
 
 
+def test_long_vectors_take_part_and_only_a_returned_score_must_fit(spark):
+    floats = table(spark, enumerate([[1, 0], [2e7, 0], [0.5, 3e38], [-3e38, 0]]), "vec_id long, embedding array<float>")
+    rows = floats.select("vec_id", quantised("embedding").alias("vector"))
+    query = rows.where("vec_id = 0")
+    assert rows_of(top_k_search(query, rows, 2)) == bag([(0, 1, 1, 2 * 10**7 * 256**2), (0, 2, 2, 128 * 256)])
+    with pytest.raises(PySparkException, match="does not fit in 64 bits"):
+        top_k_search(query, rows, 3).collect()
+
+
 def test_components_are_rounded_down(spark):
-    floats = table(spark, [([0.5, -0.001, 0.999, math.nan, -math.inf, 3e38, None],)], "embedding array<float>")
-    assert floats.select(quantised("embedding")).first()[0] == [128, -1, 255, None, None, None, None]
+    floats = table(spark, [([0.5, -0.001, 0.999, math.nan, -math.inf, 2.0**127, None],)], "embedding array<float>")
+    assert floats.select(quantised("embedding")).first()[0] == [128, -1, 255, None, None, 2**135, None]
