@@ -5,51 +5,45 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.operators.skew import broadcast_or_salt, shuffle_partitions
 from lossledger.storage import Scratch, stage
 
-_TOKENS_PER_SLICE = 3
-
 
 def mine_rules(
-    examples: DataFrame,
-    *,
-    min_support: float = 0.005,
-    min_count: int = 10,
-    min_confidence: float = 0.9,
-    max_rule_tokens: int = 3,
+    examples: DataFrame, *, min_support: float = 0.005, min_count: int = 10, min_confidence: float = 0.9
 ) -> DataFrame:
     """Rules from examples that each have a unique ``key``, distinct ``tokens`` and a boolean ``bad``.
 
-    A rule is a set of up to ``max_rule_tokens`` tokens. Its ``support`` counts the bad examples that hold
-    them all, and must reach both ``min_count`` and the share ``min_support`` of all examples. Its
-    ``confidence`` is the share of its holders that are bad. ``items`` lists its tokens, rarest first. All
-    examples and all their tokens count, but of tokens that always come together only the smallest is used.
+    A rule is a set of any number of tokens. Its ``support`` counts the bad examples that hold them all, and must
+    reach both ``min_count`` and the share ``min_support`` of all examples. Its ``confidence`` is the share of its
+    holders that are bad. ``items`` lists its tokens, rarest first. All examples and all their tokens count.
 
     A rule that merely extends another is pruned. So is one that misses the limits on the examples whose
     best rule it is, since it owes its record to better rules and would misjudge what they leave to it.
-    """
-
-    def strong(matches: DataFrame) -> DataFrame:
-        support, confidence = F.count_if("bad"), F.count_if("bad") / F.count("*")
-        counted = matches.groupBy("items").agg(support.alias("support"), confidence.alias("confidence"))
-        return counted.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
 
+    FP-growth takes time with the number of frequent sets. Two steps keep that down and lose no rule: tokens that
+    always come together are mined as one, and a token that is a rule by itself is not combined with others.
+    """
     with Scratch(examples.sparkSession, "mining") as scratch:
         examples, counts = scratch.stage_counting(examples["key", "tokens", "bad"], "examples", rows=F.lit(True))
         least = max(1, min_count, math.ceil(min_support * counts["rows"]))
-        baskets = scratch.stage(_sliced(_baskets(examples, least, scratch), max_rule_tokens), "baskets")
-        candidates = _frequent_sets(baskets, least).where(F.size("items") <= max_rule_tokens)
-        candidates = scratch.stage(candidates.select(F.sort_array("items")["token"].alias("items")), "candidates")
-        rules = scratch.stage(strong(matching_rules(examples, candidates)), "strong")
+        is_strong = (F.col("support") >= least) & (F.col("confidence") >= min_confidence)
+        tokens = scratch.stage(_frequent_tokens(examples, least), "tokens")
+        rules = tokens.where(is_strong).select(F.array("token").alias("items"), "support", "confidence")
+
+        baskets, counts = scratch.stage_counting(_baskets(examples, tokens.where(~is_strong)), "baskets", n=F.lit(True))
+        if counts["n"] >= least:
+            candidates = scratch.stage(_frequent_sets(baskets, (least - 0.5) / counts["n"]), "candidates")
+            longer = scratch.stage(_with_confidence(candidates, examples).where(is_strong), "strong")
+            rules = scratch.stage(rules.union(_without_extensions(longer)), "shortest")
 
-        within = matching_rules(rules.select(F.col("items").alias("key"), F.col("items").alias("tokens")), rules)
-        extensions = within.where(F.size("items") < F.size("key")).select(F.col("key").alias("items"))
-        rules = scratch.stage(rules.join(extensions, "items", "left_anti"), "shortest")
-        return stage(rules.join(strong(best_rules(examples, rules)), "items", "left_semi"), "rules")
+        support = F.count_if("bad")
+        own_record = support.alias("support"), (support / F.count("*")).alias("confidence")
+        earned = best_rules(examples, rules).groupBy("items").agg(*own_record).where(is_strong)
+        return stage(_with_all_spellings(rules.join(earned, "items", "left_semi"), tokens), "rules")
 
 
 def matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -66,7 +60,7 @@ def matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     probes = in_rules.groupBy(*about).agg(F.collect_set("token").alias("tokens"))
     index = rules.withColumn("token", F.col("items")[0])
     called_up = broadcast_or_salt(probes.withColumn("token", F.explode("tokens")), index, "token", "inner")
-    return called_up.where(F.size(F.array_except("items", "tokens")) == 0).drop("token", "tokens")
+    return called_up.where(F.forall("items", lambda item: F.array_contains("tokens", item))).drop("token", "tokens")
 
 
 def best_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -77,39 +71,49 @@ def best_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return matching_rules(rows, rules).groupBy(*about).agg(F.min(rank).alias("best")).select(*about, "best.rule.*")
 
 
-def _baskets(examples: DataFrame, least: int, scratch: Scratch) -> DataFrame:
-    """Each bad example's frequent tokens as ``items``, each with its number of holders and sorted by that."""
+def _frequent_tokens(examples: DataFrame, least: int) -> DataFrame:
+    """One ``token`` for each class of frequent ``members`` that the very same examples hold, with its figures."""
     postings = examples.select("key", "bad", F.explode("tokens").alias("token"))
-    holders = F.struct(F.count("*").alias("count"), F.bit_xor(F.xxhash64("key")).alias("signature"))
-    frequent = (
-        postings.groupBy("token")
-        .agg(holders.alias("holders"), F.count_if("bad").alias("support"))
-        .where(F.col("support") >= least)
-        .groupBy("holders")
-        .agg(F.min("token").alias("token"))
-    )
-    items = broadcast_or_salt(postings.where("bad"), scratch.stage(frequent, "tokens"), "token", "inner")
-    return items.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("holders.count", "token"))).alias("items"))
-
-
-def _sliced(baskets: DataFrame, slices: int) -> DataFrame:
-    """Replace a wide basket by narrow ones that together hold each of its sets of ``slices`` items.
-
-    FP-growth lists frequent sets of any size, which takes time exponential in a basket's width. The
-    narrow baskets overlap, so it can now only overcount, and its finds are counted again.
-    """
-    count = F.greatest(F.ceil(F.size("items") / _TOKENS_PER_SLICE).cast("int"), F.lit(slices))
-    chosen = [F.lit(-1)]
-    for step in range(slices):
-        baskets = baskets.withColumn(f"slice_{step}", F.explode(F.sequence(chosen[-1] + 1, count - slices + step)))
-        chosen.append(F.col(f"slice_{step}"))
-    parts = (F.slice("items", number * _TOKENS_PER_SLICE + 1, _TOKENS_PER_SLICE) for number in chosen[1:])
-    return baskets.select(F.concat(*parts).alias("items"))
-
-
-def _frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
-    total = baskets.count()
-    if total < least:
-        return baskets.where(F.lit(False))
-    growth = FPGrowth(minSupport=(least - 0.5) / total, numPartitions=shuffle_partitions(baskets))
-    return growth.fit(baskets).freqItemsets
+    figures = F.count("*").alias("holders"), F.count_if("bad").alias("support")
+    signatures = (F.bit_xor(F.xxhash64("key", F.lit(seed))) for seed in range(2))
+    counted = postings.groupBy("token").agg(*figures, F.array(*signatures).alias("signature"))
+    classes = counted.where(F.col("support") >= least).groupBy("holders", "support", "signature")
+    named = classes.agg(F.min("token").alias("token"), F.collect_list("token").alias("members"))
+    return named.withColumn("confidence", F.col("support") / F.col("holders"))
+
+
+def _baskets(examples: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each bad example's share of the tokens, if that is two or more, as ``items`` that sort rarest first."""
+    postings = examples.where("bad").select("key", F.explode("tokens").alias("token"))
+    held = broadcast_or_salt(postings, tokens.select("token", "holders"), "token", "inner")
+    return held.groupBy("key").agg(F.collect_list(F.struct("holders", "token")).alias("items")).where("size(items) > 1")
+
+
+def _frequent_sets(baskets: DataFrame, min_share: float) -> DataFrame:
+    sets = FPGrowth(minSupport=min_share, numPartitions=shuffle_partitions(baskets)).fit(baskets).freqItemsets
+    return sets.where(F.size("items") > 1).select(F.sort_array("items")["token"], "freq").toDF("items", "support")
+
+
+def _with_confidence(candidates: DataFrame, examples: DataFrame) -> DataFrame:
+    spared = matching_rules(examples.where(~F.col("bad")), candidates.select("items")).groupBy("items").count()
+    confidence = F.col("support") / (F.col("support") + F.coalesce("count", F.lit(0)))
+    return candidates.join(spared, "items", "left").select("items", "support", confidence.alias("confidence"))
+
+
+def _without_extensions(rules: DataFrame) -> DataFrame:
+    within = matching_rules(rules.select(F.col("items").alias("key"), F.col("items").alias("tokens")), rules)
+    extensions = within.where(F.size("items") < F.size("key")).select(F.col("key").alias("items"))
+    return rules.join(extensions, "items", "left_anti")
+
+
+def _with_all_spellings(rules: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each rule once for every choice of a member from each of its tokens' classes."""
+
+    def extend(choices: Column, members: Column) -> Column:
+        return F.flatten(F.transform(choices, lambda it: F.transform(members, lambda one: F.array_append(it, one))))
+
+    parts = rules.select("*", F.posexplode("items").alias("place", "token"))
+    parts = parts.join(tokens.select("token", "members"), "token")
+    classes = parts.groupBy(*rules.columns).agg(F.sort_array(F.collect_list(F.struct("place", "members"))).alias("of"))
+    choices = F.aggregate("of.members", F.array(F.array()).cast("array<array<string>>"), extend)
+    return classes.select(F.explode(choices).alias("items"), "support", "confidence")

@@ -61,7 +61,8 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: Da
 
     Where no site rule fits, the ``verdict`` is ``block`` if a mined rule matches and ``allow`` if none
     does, as for a null or empty URL. Ties are settled as in :func:`best_rules`. Long URLs are read whole
-    and repeated rows are judged alike. An empty table stays empty.
+    and repeated rows are judged alike. An empty table stays empty. Other columns stay, but any named
+    ``host``, ``path``, ``rule``, ``verdict``, ``mined_rule`` or ``confidence`` is replaced.
     """
     best = best_rules(select_once(pages, key=_url_key(), tokens=_tokens()), mined_rules)
     counts = pages.groupBy(_url_key().alias("key")).agg(F.count("*").alias("rows"))

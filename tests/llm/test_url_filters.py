@@ -1,8 +1,8 @@
 """All addresses here are made up for the tests."""
 
 import random
-from collections import Counter
-from itertools import combinations
+import time
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,29 +31,61 @@ def test_the_longest_fitting_site_rule_wins(spark):
     assert rows_of(with_site_rule(table(spark, [case[:1] for case in cases], "url string"), SITE_RULES)) == bag(cases)
 
 
-def test_mined_rules_equal_brute_force(spark):
-    draw = random.Random(0)
-    baskets = [sorted(draw.sample("abcdefghijklmnopqrstuvwx", draw.randint(0, 16))) for _ in range(2000)]
-    bad = [{"a", "b"} <= set(b) or {"u", "v", "w"} <= set(b) or "m" in b or draw.random() < 0.05 for b in baskets]
-    held = Counter(
-        (items, is_bad) for b, is_bad in zip(baskets, bad) for size in (1, 2, 3) for items in combinations(b, size)
-    )
-    strong = {
-        frozenset(items): (support, support / (support + held[items, False]))
-        for (items, is_bad), support in held.items()
-        if is_bad and support >= 25 and support / (support + held[items, False]) >= 0.95
-    }
+def plain_rules(baskets, bad, least, min_confidence):
+    """Tries every set of tokens that enough bad examples hold, of any size."""
+    holders, flagged, strong = defaultdict(set), {number for number, is_bad in enumerate(bad) if is_bad}, {}
+    for number, basket in enumerate(baskets):
+        for token in basket:
+            holders[token].add(number)
+
+    def grow(items, held, later):
+        for at, token in enumerate(later):
+            both = held & holders[token]
+            if (support := len(both & flagged)) >= least:
+                if support / len(both) >= min_confidence:
+                    strong[items | {token}] = support, support / len(both)
+                grow(items | {token}, both, later[at + 1 :])
+
+    grow(frozenset(), set(range(len(bad))), sorted(holders))
     shortest = [items for items in strong if not any(other < items for other in strong)]
-    left, expected = list(zip(baskets, bad)), []
+    left = list(zip(baskets, bad))
     for items in sorted(shortest, key=lambda items: (-strong[items][1], -strong[items][0], sorted(items))):
-        won = [is_bad for basket, is_bad in left if items <= set(basket)]
-        left = [(basket, is_bad) for basket, is_bad in left if not items <= set(basket)]
-        if sum(won) >= max(25, 0.95 * len(won)):
-            expected.append((sorted(items), *strong[items]))
-    examples = table(spark, zip(range(2000), baskets, bad), "key long, tokens array<string>, bad boolean")
-    rules = mine_rules(examples, min_support=0.0125, min_confidence=0.95).collect()
-    assert bag((sorted(rule.items), rule.support, rule.confidence) for rule in rules) == bag(expected)
-    assert {"".join(items) for items, _, _ in expected} == {"m", "ab", "uvw"}
+        won = [is_bad for basket, is_bad in left if items <= basket]
+        left = [(basket, is_bad) for basket, is_bad in left if not items <= basket]
+        if sum(won) >= max(least, min_confidence * len(won)):
+            yield sorted(items), *strong[items]
+
+
+def mined(spark, baskets, bad, **limits):
+    rows = zip(range(len(bad)), map(sorted, baskets), bad)
+    rules = mine_rules(table(spark, rows, "key long, tokens array<string>, bad boolean"), **limits).collect()
+    return bag((sorted(rule.items), rule.support, rule.confidence) for rule in rules)
+
+
+def test_mined_rules_equal_brute_force(spark):
+    draw, planted = random.Random(0), ("m", "ab", "uvw", "efgh")
+    baskets = [set(draw.sample("abcdefghijklmnopqrstuvwx", draw.randint(0, 13))) for _ in range(6000)]
+    bad = [any(set(items) <= basket for items in planted) or draw.random() < 0.05 for basket in baskets]
+    expected = bag(plain_rules(baskets, bad, 45, 0.95))
+    assert mined(spark, baskets, bad, min_support=0.0075, min_confidence=0.95) == expected
+    assert {"".join(items) for items, _, _ in expected} == set(planted)
+
+
+def test_thousands_of_long_urls_are_mined_in_seconds(spark):
+    draw, words = random.Random(1), [f"w{number}" for number in range(700)]
+    baskets = [{*draw.sample(words, 58), draw.choice("ab"), draw.choice("xyz")} for _ in range(4000)]
+    bad = [{"a", "x"} <= basket or draw.random() < 0.3 for basket in baskets]
+    started = time.monotonic()
+    found = mined(spark, baskets, bad)
+    assert time.monotonic() - started < 60
+    assert found == bag(plain_rules(baskets, bad, 20, 0.9)) and ("a", "x") in [items for items, _, _ in found]
+
+
+def test_each_of_the_tokens_that_always_come_together_gets_its_rule(spark):
+    shapes = {"casino poker": True, "free cheap bets": True, "free cheap books": False, "no bets": False}
+    baskets = [set(shape.split()) for shape in shapes] * 10
+    expected = [["casino"], ["poker"], ["bets", "free"], ["bets", "cheap"]]
+    assert mined(spark, baskets, [*shapes.values()] * 10) == bag((items, 10, 1.0) for items in expected)
 
 
 @pytest.fixture(scope="module")
