@@ -6,6 +6,8 @@ is too full for the next. So they are placed in runs, with the same outcome as o
 
 from __future__ import annotations
 
+from bisect import insort
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -76,6 +78,35 @@ def even_capacity(histogram: Histogram, bins: int) -> int:
     return too_small + step
 
 
+def even_out(runs: Sequence[Run], bins: int) -> list[Run]:
+    """Move items from the fullest bins to the emptiest until no move brings two bins closer.
+
+    Best fit limits only the fullest bin. With many items of one size it leaves the last bins short or empty.
+    """
+    held = [Counter() for _ in range(bins)]
+    for size, first, last, shard in runs:
+        held[shard][size] += last - first + 1
+    loads = sorted((sum(size * count for size, count in items.items()), shard) for shard, items in enumerate(held))
+    while len(loads) > 1:
+        (most, fullest), (least, emptiest) = loads.pop(), loads[0]
+        gap = most - least
+        if movable := [size for size, count in held[fullest].items() if count and size < gap]:
+            size = min(movable, key=lambda size: (abs(gap - 2 * size), size))
+            count = min(held[fullest][size], max(1, gap // (2 * size)))
+            held[fullest][size] -= count
+            held[emptiest][size] += count
+            del loads[0]
+            insort(loads, (most - count * size, fullest))
+            insort(loads, (least + count * size, emptiest))
+
+    evened, placed = [], Counter()
+    for shard, items in enumerate(held):
+        for size, count in (+items).items():
+            evened.append(Run(size, placed[size], placed[size] + count - 1, shard))
+            placed[size] += count
+    return evened
+
+
 def _insert(tree: _Tree | None, new: _Bin) -> _Tree:
     if tree is None:
         return _joined(None, new, None)

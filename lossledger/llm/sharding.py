@@ -6,21 +6,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossledger.llm.bin_packing import Run, best_fit_decreasing, even_capacity
+from lossledger.llm.bin_packing import Run, best_fit_decreasing, even_capacity, even_out
 from lossledger.llm.rows import packed, repeat_number, row_key, unpacked
 from lossledger.operators.skew import hash_bucket, salted_lookup
 from lossledger.storage import Scratch, stage
 
 RECORD_HEADER_BYTES = 8
-# Group sizes are rounded up to so many leading bits, by 0.025 % at most. That leaves fewer than
-# 220,000 distinct sizes in a corpus of any size, and only their histogram is collected.
-SIZE_BITS = 13
 _NUMBERING_BUCKETS = 4096
 _RANKS_PER_CELL = 256
 
 
 def assign_shards(
-    docs: DataFrame, *, capacity: int | None = None, shards: int | None = None, group: str = "text"
+    docs: DataFrame,
+    *,
+    capacity: int | None = None,
+    shards: int | None = None,
+    group: str = "text",
+    size_bits: int | None = None,
 ) -> DataFrame:
     """A manifest with each row's ``doc_id``, ``key``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
@@ -31,6 +33,9 @@ def assign_shards(
     A row's size is its UTF-8 bytes, however many, plus a header. A null text or group counts as empty,
     and a null id is placed like any other. Repeated rows get a slot each. Groups of equal size are
     taken in the order of their digests. Further columns are ignored; an empty table gives no rows.
+
+    Only the histogram of the groups' exact sizes is collected: ``n`` bytes have fewer than ``sqrt(2n)`` sizes.
+    ``size_bits`` rounds sizes up to so many leading bits; 13 leaves under 220,000 and wastes at most 0.025 %.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("give either a positive capacity or a positive number of shards")
@@ -44,10 +49,11 @@ def assign_shards(
     )
     with Scratch(docs.sparkSession, "shards") as scratch:
         rows = scratch.stage(rows, "rows")
-        groups = rows.groupBy("group").agg(_rounded_up(F.sum("size")).alias("size"), F.count("*").alias("rows"))
-        groups = scratch.stage(groups, "groups")
-        histogram = [tuple(sizes) for sizes in groups.groupBy("size").count().collect()]
+        size = _rounded_up(F.sum("size"), size_bits) if size_bits else F.sum("size")
+        groups = scratch.stage(rows.groupBy("group").agg(size.alias("size"), F.count("*").alias("rows")), "groups")
+        histogram = list(zip(*groups.groupBy("size").count().toArrow().to_pydict().values()))
         runs = best_fit_decreasing(histogram, capacity or even_capacity(histogram, shards))
+        runs = even_out(runs, shards) if shards else runs
         placed = stage(salted_lookup(rows, _place(groups, runs), "group", groups).drop("group"), "placed")
     return _numbered(placed, "shard", ["key", "doc_id"], "slot")
 
@@ -89,8 +95,8 @@ def _numbered(rows: DataFrame, within: str, order: list[str], name: str) -> Data
     return bucketed.join(offsets, [within, "bucket"]).select(*rows.columns, number.alias(name))
 
 
-def _rounded_up(size: Column) -> Column:
-    unit = F.pow(F.lit(2), F.greatest(F.length(F.bin(size)) - SIZE_BITS, F.lit(0))).cast("long")
+def _rounded_up(size: Column, bits: int) -> Column:
+    unit = F.pow(F.lit(2), F.greatest(F.length(F.bin(size)) - bits, F.lit(0))).cast("long")
     return size + F.pmod(-size, unit)
 
 

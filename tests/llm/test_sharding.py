@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lossledger.llm.bin_packing import best_fit_decreasing, even_capacity
+from lossledger.llm.bin_packing import best_fit_decreasing, even_capacity, even_out
 from lossledger.llm.sharding import assign_shards, write_shards
 from tests.llm.support import ODD_TEXTS, clashes_survive, documents, prose, table, with_clashes
 from tests.support import bag, rows_of
@@ -49,6 +49,29 @@ def test_the_even_capacity_needs_no_more_bins_than_given(sizes, bins):
     assert len(plain_best_fit(sizes, even_capacity(list(Counter(sizes).items()), bins))) <= bins
 
 
+@settings(database=None, deadline=None)
+@given(SIZES, st.integers(1, 12))
+def test_after_evening_out_no_move_would_help(sizes, bins):
+    histogram, held, numbered = list(Counter(sizes).items()), [[] for _ in range(bins)], []
+    for size, first, last, shard in even_out(best_fit_decreasing(histogram, even_capacity(histogram, bins)), bins):
+        held[shard] += [size] * (last - first + 1)
+        numbered += [(size, number) for number in range(first, last + 1)]
+    assert sorted(numbered) == sorted((size, number) for size, count in histogram for number in range(count))
+    assert all(sum(items) - min(items) <= min(map(sum, held)) for items in held if items)
+
+
+@pytest.mark.parametrize(("count", "rows_per_shard"), [(100, {4, 5}), (1000, {41, 42})])
+def test_texts_of_one_size_fill_all_shards_alike(spark, count, rows_per_shard):
+    manifest = assign_shards(documents(spark, [f"{n:04}" for n in range(count)]), shards=24).collect()
+    assert len(loads(manifest)) == 24 and {load // 12 for load in loads(manifest)} == rows_per_shard
+
+
+@pytest.mark.parametrize(("size_bits", "expected"), [(None, [16_384]), (13, [8_193, 8_191])])
+def test_sizes_are_exact_unless_rounding_is_asked_for(spark, size_bits, expected):
+    docs = documents(spark, ["a" * 8_185, "b" * 8_183])
+    assert loads(assign_shards(docs, capacity=16_384, size_bits=size_bits).collect()) == expected
+
+
 def test_the_tree_stays_shallow_when_bins_open_in_order():
     runs = best_fit_decreasing([(size, 1) for size in range(50_001, 70_001)], 100_000)
     assert [run.shard for run in runs] == list(range(20_000))
