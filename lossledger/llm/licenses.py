@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import string
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -39,7 +39,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, ma
     Words are runs of ASCII letters and digits and of other scripts' characters, with A-Z lower-cased.
     A span has a ``start`` and an exclusive ``end`` in words from 0, its ``template``'s number and
     ``label``, and a ``score``: the words that agree, in order, over the longer of span and template.
-    Up to ``max_shift`` words in a row may be added or missing. Spans are ordered by start, end and template.
+    Up to ``max_shift`` words in a row may be added or missing. Of spans that overlap in one band, the best
+    counts, then the shortest, then the first. Spans are ordered by start, end and template.
 
     Null and empty texts have no words and no spans, and long ones are read whole. Repeated rows each
     get a row, as do rows whose id is null or shared. Further columns are ignored; an empty table gives
@@ -57,10 +58,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, ma
     seeds = stage(_seeds(docs, wordings), "seeds")
     bands = _bands(seeds.join(F.broadcast(known), "template"))
     hopeful = bands.where(F.size("seeds") * F.col("gram") / F.col("length") >= F.col("min_score"))
-    aligned = hopeful.withColumn("span", F.arrow_udf(_align, "start int, end int, agreed int")("seeds", "gram"))
-    score = F.col("span.agreed") / F.greatest("length", F.col("span.end") - F.col("span.start"))
-    span = F.struct("span.start", "span.end", "template", "label", score.alias("score"))
-    found = aligned.groupBy("doc").agg(F.collect_list(F.when(score >= F.col("min_score"), span)).alias("spans"))
+    verify = F.arrow_udf(_verify, "array<struct<start: int, end: int, score: double>>")
+    spans = hopeful.select("doc", "template", "label", F.inline(verify("seeds", "gram", "length", "min_score")))
+    span = F.struct("start", "end", "template", "label", "score")
+    found = spans.groupBy("doc").agg(F.collect_list(span).alias("spans"))
 
     rows = seeds.where(F.isnull("template")).select("doc", "n_words")
     licenses = F.sort_array(F.coalesce("spans", F.array()))
@@ -110,22 +111,38 @@ def _bands(seeds: DataFrame) -> DataFrame:
     return banded.groupBy(*about, "band").agg(F.flatten(F.collect_list("votes")).alias("seeds"))
 
 
-def _align(seeds: pa.Array, grams: pa.Array) -> pa.Array:
-    spans = [_longest_agreement(*band) for band in zip(seeds.to_pylist(), grams.to_pylist())]
-    return pa.array(spans, pa.struct(dict.fromkeys(("start", "end", "agreed"), pa.int32())))
+def _verify(seeds: pa.Array, grams: pa.Array, lengths: pa.Array, min_scores: pa.Array) -> pa.Array:
+    spans = [_best_spans(*band) for band in zip(*(it.to_pylist() for it in (seeds, grams, lengths, min_scores)))]
+    return pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})))
 
 
-def _longest_agreement(seeds: list[list[int]], gram: int) -> tuple[int, int, int]:
-    """Start, end and size of the longest chain of seeded words that ascends in document and template alike."""
+def _best_spans(seeds: list[list[int]], gram: int, length: int, min_score: float) -> list[tuple[int, int, float]]:
+    """A band's spans that reach ``min_score`` and overlap no better one."""
     words = {(position + step, offset + step) for position, offset in seeds for step in range(gram)}
-    # For each chain size so far: the lowest template offset at which such a chain ends, and its span.
-    offsets, spans = [], []
-    for position, offset in sorted(words, key=lambda word: (word[0], -word[1])):
-        size = bisect_left(offsets, offset)
-        if offsets[size : size + 1] != [offset] or size + 1 < len(offsets):
-            offsets[size : size + 1] = [offset]
-            spans[size : size + 1] = [(spans[size - 1][0] if size else position, position + 1)]
-    return *spans[-1], len(spans)
+    chosen, taken = [], set()
+    for start, end, score in sorted(_chains(words, length, min_score), key=lambda it: (-it[2], it[1] - it[0], it[0])):
+        if taken.isdisjoint(range(start, end)):
+            taken.update(range(start, end))
+            chosen.append((start, end, score))
+    return chosen
+
+
+def _chains(words: set[tuple[int, int]], length: int, min_score: float) -> Iterator[tuple[int, int, float]]:
+    """The spans in which enough seeded words ascend in document and template alike.
+
+    A chain never scores better for starting inside a run of agreeing words, so only the runs' starts are tried.
+    """
+    in_order = sorted(words, key=lambda word: (word[0], -word[1]))
+    positions = [position for position, _ in in_order]
+    for start in {position for position, offset in words if (position - 1, offset - 1) not in words}:
+        # For each chain size so far, the lowest template offset at which such a chain ends.
+        ends: list[int] = []
+        reach = start + length / min_score + 1 if min_score else positions[-1] + 1
+        for position, offset in in_order[bisect_left(positions, start) : bisect_left(positions, reach)]:
+            size = bisect_left(ends, offset)
+            if size == len(ends) and (score := (size + 1) / max(length, position + 1 - start)) >= min_score:
+                yield start, position + 1, score
+            ends[size : size + 1] = [offset]
 
 
 def _number_words(texts: pa.Array, known: pa.Array) -> pa.Array:

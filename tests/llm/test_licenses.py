@@ -59,6 +59,47 @@ def test_standard_notices_are_known_in_comment_blocks(spark):
         assert (120, notice.label, 1.0) in [(span.start, span.label, span.score) for span in row.licenses]
 
 
+def test_a_notice_is_found_after_any_repeats_of_its_opening(spark):
+    notice = next(notice for notice in NOTICES if words_of(notice.text)[:3] == ["permission", "is", "hereby"])
+    texts = ["Permission is hereby noted here. " * repeats + notice.text for repeats in range(40)]
+    for row in scan_licenses(documents(spark, texts), [notice]).collect():
+        assert row.licenses == [(5 * row.doc_id, row.n_words, 0, notice.label, 1.0)]
+
+
+def plain_best_score(words, template):
+    """Aligns every stretch of the text with the template. Words agree if they lie in three that agree."""
+    agree = {
+        (at + step, offset + step)
+        for at in range(len(words) - 2)
+        for offset in range(len(template) - 2)
+        if words[at : at + 3] == template[offset : offset + 3]
+        for step in range(3)
+    }
+    best = 0
+    for start in range(len(words)):
+        row = [0] * (len(template) + 1)
+        for at in range(start, len(words)):
+            above, row = row, [0]
+            for offset in range(len(template)):
+                row.append(max(row[-1], above[offset + 1], above[offset] + ((at, offset) in agree)))
+            best = max(best, row[-1] / max(len(template), at + 1 - start))
+    return best
+
+
+def test_randomly_edited_notices_agree_with_a_plain_alignment(spark):
+    draw, template, texts = random.Random(0), [f"w{number}" for number in range(40)], []
+    for _ in range(120):
+        words = list(template)
+        for _ in range(draw.randint(0, 9)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randint(0, 2)] = ["x"] * draw.randint(0, 2)
+        texts.append([*template[:3], "y"] * draw.randint(0, 5) + words + ["y", *template[-3:]] * draw.randint(0, 3))
+    found = scan_licenses(documents(spark, map(" ".join, texts)), [Template("notice", " ".join(template), 0.75)])
+    expected = [[score] * (score >= 0.75) for score in (plain_best_score(words, template) for words in texts)]
+    assert [[span.score for span in row.licenses] for row in found.sort("doc_id").collect()] == expected
+    assert 10 < expected.count([]) < 60
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
