@@ -6,6 +6,8 @@
 - ``labels``: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1, for some of the documents
 - ``embeddings``: ``vec_id``, ``embedding``, ``label``
 - ``pages``: ``page_id``, ``url``, ``html``
+
+The jobs that send texts to Python first set the session up with :func:`use_small_batches`.
 """
 
 from __future__ import annotations
@@ -124,6 +126,7 @@ def source_mix(
 
 def simhash_groups(spark: SparkSession, source: str, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Each document's SimHash fingerprint, in hex, and the smallest id in its group of near copies."""
+    use_small_batches(spark)
     docs = read_table(spark, source, "documents")
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
@@ -167,6 +170,7 @@ def quality_scores(
     spark: SparkSession, source: str, *, max_training_rows: int = 4096, neighbours: int = 5
 ) -> DataFrame:
     """How likely each document is to be labelled good. A third of the labels are held out, to test it on."""
+    use_small_batches(spark)
     docs = read_table(spark, source, "documents", "doc_id", "text")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     training = read_table(spark, source, "labels").where(~held_out)
@@ -177,6 +181,7 @@ def quality_scores(
 
 def quality_verdicts(spark: SparkSession, source: str, *, max_good_rejected: float = 0.01) -> DataFrame:
     """Each document's rule statistics, and whether the fixed rules and the isolation forest keep it."""
+    use_small_batches(spark)
     docs = read_table(spark, source, "documents", "doc_id", "text")
     statistics = stage(with_statistics(docs).drop("text"), "statistics")
     rules = fit_quality_rules(statistics, read_table(spark, source, "labels"), max_good_rejected=max_good_rejected)
@@ -186,6 +191,7 @@ def quality_verdicts(spark: SparkSession, source: str, *, max_good_rejected: flo
 
 def piece_ids(spark: SparkSession, source: str, *, model: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
+    use_small_batches(spark)
     encoded = encode_pieces(read_table(spark, source, "documents"), read_vocabulary(model), verify=True)
     n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long")
     return encoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), "round_trip")
@@ -193,6 +199,7 @@ def piece_ids(spark: SparkSession, source: str, *, model: str | None = None) ->
 
 def license_labels(spark: SparkSession, source: str) -> DataFrame:
     """The licenses that each document names or quotes, and where the base phrases stand."""
+    use_small_batches(spark)
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")
@@ -222,21 +229,22 @@ def url_verdicts(
 ) -> DataFrame:
     """Whether each page's URL is allowed, by the site rules or else by rules mined from labelled pages.
 
-    A page is labelled by the site rule that fits it. Failing that, it takes the labels of the document
-    whose id is the last number in its path, and is bad if that is of low quality or toxic.
+    A page takes the labels of the document whose id is the last number in its path, and is bad if that is of
+    low quality or toxic. The site rules play no part in the mining.
     """
     pages = read_table(spark, source, "pages", "page_id", "url")
     flagged = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
     reviews = read_table(spark, source, "labels").groupBy("doc_id").agg(F.max(flagged).alias("flagged"))
     doc_id = F.try_element_at(F.regexp_extract_all("path", F.lit("[0-9]+"), 0), F.lit(-1)).try_cast("long")
-    reviewed = broadcast_or_salt(with_site_rule(pages, SITE_RULES).withColumn("doc_id", doc_id), reviews, "doc_id")
-    labelled = reviewed.select("url", F.coalesce(F.col("verdict") == "block", "flagged").alias("bad"))
+    reviewed = broadcast_or_salt(with_site_rule(pages, []).withColumn("doc_id", doc_id), reviews, "doc_id")
+    labelled = reviewed.select("url", F.col("flagged").alias("bad"))
     rules = mine_url_rules(labelled, min_support=min_support, min_confidence=min_confidence)
     return judge_urls(pages, SITE_RULES, rules).drop("url")
 
 
 def main_texts(spark: SparkSession, source: str, *, min_pages: int = 4, min_share: float = 0.05) -> DataFrame:
     """Each page's article as plain text, found with the template that its host's pages share."""
+    use_small_batches(spark)
     pages = read_table(spark, source, "pages", "page_id", "url", "html")
     extracted = extract_main_text(pages, host_templates(pages, min_pages=min_pages, min_share=min_share))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
@@ -249,6 +257,7 @@ def top_collocations(
 
     ``a`` counts the phrase, ``l`` and ``r`` the two parts of its weakest cut, and ``n`` the language's words.
     """
+    use_small_batches(spark)
     found = find_collocations(read_table(spark, source, "documents"), max_words=max_words, min_count=min_count)
     best = top_per_group(found, ["lang"], [F.desc("score"), F.desc("count"), "phrase"], k)
     shown = best.select("lang", F.col("position").cast("long"), *found.columns[1:])
@@ -267,11 +276,12 @@ def triplets(embeddings: DataFrame, anchor_every: int = 100) -> DataFrame:
 
 
 def read_table(spark: SparkSession, source: str, table: str, *columns: str) -> DataFrame:
-    """``<source>/<table>.parquet``, or only some of its columns, in a session that uses small Arrow batches."""
-    use_small_batches(spark)
+    """``<source>/<table>.parquet``, or only some of its columns."""
     return spark.read.parquet(table_path(source, table)).select(*columns or "*")
 
 
 def read_vocabulary(model: str | None = None) -> Vocabulary:
     """A SentencePiece model on this machine; by default the one in the folder that ``TOKENIZER_DIR`` names."""
+    if not model and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a SentencePiece model, or set TOKENIZER_DIR to a folder with {DEFAULT_TOKENIZER}")
     return load_vocabulary(Path(model or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_bytes())

@@ -33,6 +33,7 @@ def mix_sources(
 
     A null source is a source of its own. Null, empty and very long texts and null ids are drawn like
     any other. Repeated rows draw alike and their copies tie in the order. An empty table stays empty.
+    Other columns stay, but namesakes of the four added ones, such as ``rate``, are replaced.
     """
     rates = repetition_rates(docs, weights, exponent=exponent, epochs=epochs)
     rates = rates.select(_source_key().alias("source"), "rows", "target_share", "rate")

@@ -26,7 +26,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False)
     With ``verify``, the ids are decoded again in the same task, and ``round_trip`` tells if that gave the text.
 
     A null text gives null and an empty one no ids. Where unigram paths tie, the longer last piece
-    wins. Repeated rows are encoded alike, and an empty table stays empty.
+    wins. Repeated rows are encoded alike, and an empty table stays empty. Other columns stay, but namesakes
+    of the added ones, such as ``token_ids``, are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 

@@ -77,7 +77,8 @@ def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 5) -
     Every document is compared exactly with every labelled vector, in blocks and without a shuffle.
     Neighbours that tie with the last one vote too. The score depends on the whole text and nothing
     else, so repeated rows score alike. A text that resembles none, such as a null or empty one, gets the
-    mean label, or 0.5 if the model has no labels. An empty table stays empty.
+    mean label, or 0.5 if the model has no labels. An empty table stays empty. Other columns stay, but one
+    named ``score`` is replaced.
     """
     if neighbours < 1:
         raise ValueError("at least one neighbour must vote")

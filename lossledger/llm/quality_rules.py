@@ -20,6 +20,7 @@ from lossledger.storage import Scratch
 MIN_WORDS = 10
 REPEAT_WINDOW, MAX_REPEAT_PERCENT = 5, 20
 MAX_BROADCAST_IDS = 1_000_000
+_KNEE = 0.8
 _THRESHOLD_STEPS = 1000
 
 # The bytes that each statistic counts. A code point is counted by its first byte.
@@ -47,7 +48,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
     Words are split at ASCII white space, and lines at line feeds; only lines with a word count.
     ``n_dup_lines`` equal an earlier line. ``n_repeat_words`` lie in a five-word window that the text
-    holds twice or more.
+    holds twice or more. Other columns stay, but namesakes of the counts are replaced.
     """
     counted = packed(docs, counts=map_texts(_count, _STATISTICS_TYPE))
     return unpacked(counted, **{name: F.col("counts")[name] for name in STATISTICS})
@@ -104,14 +105,15 @@ def judge_quality(statistics: DataFrame, rules: QualityRules) -> DataFrame:
 
     The fixed rules fail a text of under ten words, so also a null or empty one, and a text with over a
     fifth of its words in repeated windows. Any other is kept unless the forest rejects it. The verdict
-    depends on the text alone, so repeated rows are judged alike. An empty table stays empty.
+    depends on the text alone, so repeated rows are judged alike. An empty table stays empty. Other
+    columns stay, but namesakes of the three added ones are replaced.
     """
     scored = statistics.withColumns({"base_failed": _base_failed(), "anomaly": _anomaly(rules.forest)})
     return scored.withColumn("kept", _is_kept(rules))
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """The rows that :func:`judge_quality` would keep, with their own columns, in one pass without a shuffle."""
+    """The rows that :func:`judge_quality` would keep, all columns unchanged, in one pass without a shuffle."""
 
     def measure(texts: pa.Array) -> pa.Array:
         counts = _count(texts)
@@ -151,7 +153,13 @@ def _shares(counts: pa.StructArray) -> np.ndarray:
         *(of[name] / characters for name in ("n_symbols", "n_capitals", "n_punctuation")),
         of["n_dup_lines"] / lines,
     ]
-    return np.minimum(np.column_stack(shares), 1)
+    return _below_one(np.column_stack(shares))
+
+
+def _below_one(values: np.ndarray) -> np.ndarray:
+    """Keep values up to a knee as they are, and bend all greater ones smoothly towards 1, in their order."""
+    excess, room = np.maximum(values - _KNEE, 0), 1 - _KNEE
+    return np.minimum(values, _KNEE) + room * excess / (room + excess)
 
 
 def _calibrate(histogram: np.ndarray, max_good_rejected: float) -> float:

@@ -66,7 +66,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     different kinds may overlap.
 
     Null and empty texts have no secrets, and long ones are read whole. Every row is judged by its own
-    text, also if it is repeated or its id is null or shared. An empty table stays empty.
+    text, also if it is repeated or its id is null or shared. An empty table stays empty. Other columns
+    stay, but one named ``secrets`` is replaced.
     """
     fields = (F.col("spans")[name].alias(name) for name in ("kind", "start", "end"))
     return unpacked(_with_spans(docs, rules), secrets=F.arrays_zip(*fields))

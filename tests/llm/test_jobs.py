@@ -1,14 +1,17 @@
 """The jobs and the pipeline over stored tables. The small tables' texts and credentials are made up."""
 
 import hashlib
+import os
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from lossledger.cli import jobs_in, main
@@ -68,6 +71,44 @@ def test_url_verdicts(spark, small):
     )
 
 
+def test_mined_rules_block_a_page_that_no_site_rule_covers(spark, tmp_path):
+    hosts = {"casino-poker.test": 0, "library.test": 1}
+    labelled = [(n, f"https://{host}/{n}", good) for n, (host, good) in enumerate([*hosts.items()] * 15)]
+    unseen = {"https://poker.org/": "block", "https://casino.org/": "block", "https://poker.com/": "allow"}
+    unseen |= {f"https://library.net/es/{n}": "block" for n in range(100, 130)} | {"https://library.org/es/": "allow"}
+    source = store(
+        spark,
+        tmp_path,
+        pages=[(n, url, None) for n, url, _ in labelled] + [(-n, url, None) for n, url in enumerate(unseen, 1)],
+        labels=[(n, good, 0) for n, _, good in labelled],
+    )
+    verdicts = jobs.url_verdicts(spark, source).where("page_id < 0").sort(F.desc("page_id"))
+    assert [row.verdict for row in verdicts.collect()] == list(unseen.values())
+
+
+def test_the_sample_is_mixed_to_the_roots_of_its_sizes(spark, data_dir):
+    sizes = Counter()
+    for row in pq.read_table(data_dir / "sf0.01" / "documents.parquet").to_pylist():
+        sizes[row["source"]] += len(row["text"].encode()) + 1
+    mixed = jobs.source_mix(spark, str(data_dir / "sf0.01"), epochs=100)
+    found = dict(mixed.groupBy("source").agg(F.sum(F.octet_length("text") + 1)).collect())
+    per_root = 100 * sizes.total() / sum(size**0.5 for size in sizes.values())
+    assert found == pytest.approx({source: per_root * size**0.5 for source, size in sizes.items()}, rel=0.15)
+
+
+def test_the_sample_gets_the_ids_of_the_sentencepiece_library(spark, data_dir):
+    library = SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"], jobs.DEFAULT_TOKENIZER)))
+    stored = pq.read_table(data_dir / "sf0.01" / "documents.parquet").to_pydict()
+    expected = [(doc_id, ids, len(ids), True) for doc_id, ids in zip(stored["doc_id"], library.encode(stored["text"]))]
+    assert rows_of(jobs.piece_ids(spark, str(data_dir / "sf0.01"))) == bag(expected)
+
+
+def test_a_missing_tokenizer_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        jobs.read_vocabulary()
+
+
 def test_main_texts(spark, small):
     expected = [(1, "https://A.example.com/en/7?x", "é&😀\n\nb", 6), (2, None, "", 0)]
     assert rows_of(jobs.main_texts(spark, small)) == bag(expected)
@@ -126,7 +167,7 @@ def test_nearest_vectors_of_the_sample(spark, data_dir):
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
-    clean = {number: prose(number) for number in range(60)}
+    clean = {number: prose(number, 60_000 if number >= 56 else 120) for number in range(60)}
     leaky = {60: f"{prose(60)} {SECRET}"}
     copies = {70: clean[1], 71: clean[2].replace(" ", "  ")}
     bad = {80: None, 81: "", **{number: junk(number) for number in range(82, 98)}}
@@ -147,5 +188,6 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert redacted == Counter([*clean.items(), (60, f"{prose(60)} [REDACTED]")])
     assert all(row.n_chars == len(row.text) for row in results[2])
     assert set(mixed) < set(redacted) and max(mixed.values()) > 1
+    assert max(len(text) for _, text in mixed) > 300_000
     assert rows_of(decode_pieces(docs, jobs.read_vocabulary()), "doc_id", "text") == mixed
     assert rows_of(corpus_pipeline.run(spark, source)) == bag(results[-1])

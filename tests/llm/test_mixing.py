@@ -1,9 +1,12 @@
 import math
 from collections import Counter
+from functools import reduce
 from itertools import accumulate, count
+from struct import pack
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from lossledger.llm.mixing import mix_sources, poisson_quantile, repetition_rates
 from tests.llm.support import ODD_TEXTS, clashes_survive, table, with_clashes
@@ -18,11 +21,12 @@ def docs(spark):
     return table(spark, [(number, "nine byte", source) for number, source in enumerate(sources)], SCHEMA)
 
 
-def test_the_quantile_inverts_the_distribution(spark):
-    def quantile(probability, mean):
-        terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
-        return next(k for k, total in enumerate(accumulate(terms)) if total > probability)
+def quantile(probability, mean):
+    terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
+    return next(k for k, total in enumerate(accumulate(terms)) if total > probability)
+
 
+def test_the_quantile_inverts_the_distribution(spark):
     cases = [(p, mean) for p in (1e-9, 0.2, 0.5, 0.9, 0.999999) for mean in (1e-6, 0.3, 1.0, 7.5, 2000.0)]
     found = table(spark, [*cases, (0.9, 0.0)], "p double, mean double")
     found = found.select("*", poisson_quantile(F.col("p"), F.col("mean")))
@@ -54,6 +58,23 @@ def test_the_mix_meets_its_targets_in_one_shuffled_order(docs):
         assert spread[times] / 3600 == pytest.approx(math.exp(-mean) * mean**times / math.factorial(times), abs=0.025)
 
 
+def test_the_whole_mix_equals_a_plain_one(spark):
+    def hashed(*parts):
+        return reduce(lambda seed, part: xxh64_intdigest(part, seed), parts, 42)
+
+    rows = [(n, "é" * (n % 7), "rare" if n == 5 else [None, "web", "web"][n % 3]) for n in range(300)]
+    weights, sizes, expected = {"web": 2, None: 1, "rare": 1}, Counter(), []
+    for _, text, source in rows:
+        sizes[source] += len(text.encode()) + 1
+    for doc_id, text, source in rows:
+        draw = hashed(pack("<Q", hashed(pack("<q", doc_id), text.encode())), pack("<i", 7))
+        rate = weights[source] / 4 * 2 * sizes.total() / sizes[source]
+        for copy in range(quantile((draw >> 11) / 2**53, rate)):
+            expected.append(((hashed(pack("<Q", draw), pack("<q", copy)) >> 11) / 2**53, doc_id, copy))
+    mixed = mix_sources(table(spark, rows, SCHEMA), weights, epochs=2, seed=7)
+    assert mixed.select("shuffle_key", "doc_id", "copy").collect() == sorted(expected)
+
+
 def test_only_the_seed_changes_the_draw(docs, configure):
     first = mix_sources(docs).collect()
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -76,6 +76,44 @@ def test_points_are_the_more_anomalous_the_further_out_they_lie():
     assert list(scores) == sorted(scores) and scores[1] < 0.2 and scores[3] > 0.7
 
 
+def test_path_lengths_equal_a_walk_through_each_tree():
+    random = np.random.default_rng(0)
+    sample, points = random.beta(2, 8, (64, 3)), random.random((30, 3))
+    forest = grow_forest(sample, trees=7, points_per_tree=64, depth=5, seed=0)
+
+    def further(others):
+        return 2 * sum(1 / number for number in range(2, others + 2))
+
+    def path(tree, point, node=1, others=sample):
+        if not len(others) or node >= 32:
+            return further(len(others))
+        feature, cut = forest.features[tree, node], forest.cuts[tree, node]
+        right = point[feature] > cut
+        return 1 + path(tree, point, 2 * node + right, others[(others[:, feature] > cut) == right])
+
+    expected = [1 - np.mean([path(tree, point) for tree in range(7)]) / (5 + further(64)) for point in points]
+    assert anomaly_scores(forest, points) == pytest.approx(expected, abs=1e-6)
+
+
+def test_no_allowed_threshold_misjudges_fewer_labelled_rows(spark):
+    noisy = [(number, int(good != (number % 17 == 0))) for number, good in enumerate(GOOD)]
+    statistics, known = with_statistics(documents(spark, TEXTS)), table(spark, noisy, LABELS)
+    rules = fit_quality_rules(statistics, known, max_good_rejected=0.02)
+    rows = judge_quality(statistics, rules).where("NOT base_failed").join(known, "doc_id").collect()
+    scores, good = np.array([row.anomaly for row in rows]), np.array([row.quality == 1 for row in rows])
+    allowed = [cut for cut in (*scores, math.inf) if (scores[good] >= cut).mean() <= 0.02]
+    fewest = min(((scores < cut) != good).sum() for cut in allowed)
+    assert ((scores < rules.threshold) != good).sum() == fewest < (~good).sum()
+
+
+def test_the_forest_tells_long_words_from_very_long_ones(spark):
+    texts = [" ".join(f"{n:w>{length}}" for n in range(200)) for length in (*range(36, 45), 400)]
+    statistics = with_statistics(documents(spark, texts))
+    rules = fit_quality_rules(statistics, table(spark, [(number, 1) for number in range(9)], LABELS))
+    *usual, longest = (row.anomaly for row in judge_quality(statistics, rules).sort("doc_id").collect())
+    assert longest > max(usual)
+
+
 def test_the_forest_rejects_unseen_junk_and_keeps_prose(spark, rules):
     kept = {row.doc_id for row in drop_low_quality(documents(spark, TEXTS), rules).collect()}
     assert [number for number in UNSEEN if (number in kept) != GOOD[number]] == []
