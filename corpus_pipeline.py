@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossledger.llm.batches import use_small_batches
 from lossledger.llm.jobs import read_table, read_vocabulary
 from lossledger.llm.mixing import mix_sources
 from lossledger.llm.pieces import encode_pieces
@@ -20,27 +21,50 @@ from lossledger.storage import Relay
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty ones among them."""
+    """Drop the documents that the quality rules reject, null and empty ones among them.
+
+    Long texts are measured whole and repeated rows judged alike. Further columns stay unchanged, whatever their
+    names, and an empty table stays empty.
+    """
+    use_small_batches(spark)
     return drop_low_quality(docs, fit_on_documents(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group, and of repeated rows just one."""
+    """Keep the document with the smallest id of each SimHash group, and of repeated rows just one.
+
+    Null and empty texts form one group, and long ones are read whole. Further columns stay unchanged, whatever
+    their names, and an empty table stays empty.
+    """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and count ``n_chars`` anew. No document is dropped, and a null text stays null."""
+    """Mask every secret and count ``n_chars`` anew. No document is dropped, and a null text stays null.
+
+    Long texts are scanned whole and repeated rows masked alike. Further columns stay unchanged, whatever their
+    names, and an empty table stays empty.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample the sources to shares that follow the root of their sizes, and shuffle. Copies keep their id."""
+    """Resample the sources to shares that follow the root of their sizes, and shuffle. Copies keep their id.
+
+    A null source is a source of its own. Null, empty and long texts are drawn like any other, and repeated rows
+    alike. Further columns stay unchanged, whatever their names, and an empty table stays empty.
+    """
     return unpacked(mix_sources(packed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``token_ids`` and ``n_tokens`` in the place of each row's text. A null text has null ids and 0 tokens."""
+    """Put ``token_ids`` and ``n_tokens`` in the place of each row's text. A null text has null ids and 0 tokens.
+
+    An empty text has no ids, long ones are encoded whole, and repeated rows alike. Further columns stay, but
+    namesakes of the two added ones are replaced. An empty table stays empty.
+    """
+    use_small_batches(spark)
     encoded = encode_pieces(docs, read_vocabulary()).drop("text")
     return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
 
