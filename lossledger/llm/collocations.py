@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossledger.llm.stripes import extended_phrases, merged_stripes
-from lossledger.operators.skew import broadcast_or_salt
+from lossledger.operators.skew import broadcast_or_salt, top_per_group
 from lossledger.storage import Scratch, stage
 
 UNKNOWN_LANGUAGE = "und"
 FULL_SCORE = 1_000_000
+_GRADES_PER_DOUBLING = 32
 
 
 def find_collocations(
@@ -47,6 +48,20 @@ def find_collocations(
         return stage(found["lang", "phrase", "count", "left_count", "right_count", "n_words", "score"], "collocations")
 
 
+def strongest(collocations: DataFrame, k: int) -> DataFrame:
+    """Each language's first ``k`` by falling score, falling count and phrase, with their ``rank`` from 1.
+
+    A histogram of the scores first rules out all phrases that cannot be among them, so few are sorted.
+    """
+    graded = collocations.withColumn("grade", F.floor(_GRADES_PER_DOUBLING * F.log2(F.col("score") + 1)))
+    above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade"))) - F.col("count")
+    needed = graded.groupBy("lang", "grade").count().withColumn("above", above).where(F.col("above") < k)
+    bars = stage(needed.groupBy("lang").agg(F.min("grade").alias("bar")), "bars")
+    hopeful = broadcast_or_salt(graded, bars, "lang", "inner").where(F.col("grade") >= F.col("bar"))
+    best = top_per_group(hopeful.drop("grade", "bar"), ["lang"], [F.desc("score"), F.desc("count"), "phrase"], k)
+    return best.select("lang", F.col("position").cast("long").alias("rank"), *collocations.drop("lang").columns)
+
+
 def cohesion(count: Column, left_count: Column, right_count: Column) -> Column:
     """``floor(FULL_SCORE * count² / (left_count * right_count))``, exact for counts below 10¹⁶."""
     count, left_count, right_count = (value.cast("decimal(19, 0)") for value in (count, left_count, right_count))
@@ -57,7 +72,7 @@ def _unsubsumed(phrases: DataFrame, prefixes: DataFrame, percent: int) -> DataFr
     """A phrase's most frequent holder is one word longer: at the end, as its stripe tells, or at the start."""
     tail = F.substr("phrase", F.instr("phrase", " ") + 1)
     holders = phrases.where(F.col("prefix").contains(" ")).select(_key(tail), "count")
-    longer = prefixes.select("key", "longer").dropna().union(holders).groupBy("key").agg(F.max("longer").alias("longer"))
+    longer = prefixes["key", "longer"].dropna().union(holders).groupBy("key").agg(F.max("longer").alias("longer"))
     subsumed = (_key("phrase") == F.col("key")) & (100 * F.col("longer") >= percent * F.col("count"))
     return phrases.drop("prefix").join(longer, subsumed, "left_anti")
 

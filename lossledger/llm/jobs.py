@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.llm.batches import use_small_batches
-from lossledger.llm.collocations import find_collocations
+from lossledger.llm.collocations import find_collocations, strongest
 from lossledger.llm.hard_negatives import mine_hard_negatives
 from lossledger.llm.license_templates import BASE_PHRASES
 from lossledger.llm.licenses import scan_licenses
@@ -35,7 +35,7 @@ from lossledger.llm.top_k import top_k_search
 from lossledger.llm.url_filters import SiteRule, judge_urls, mine_url_rules, with_site_rule
 from lossledger.llm.vector_blocks import quantised
 from lossledger.llm.vocabulary import Vocabulary, load_vocabulary
-from lossledger.operators.skew import broadcast_or_salt, top_per_group
+from lossledger.operators.skew import broadcast_or_salt
 from lossledger.storage import Output, stage, table_path
 
 DEFAULT_TOKENIZER = "piece_bpe_32k.model"
@@ -259,9 +259,7 @@ def top_collocations(
     """
     use_small_batches(spark)
     found = find_collocations(read_table(spark, source, "documents"), max_words=max_words, min_count=min_count)
-    best = top_per_group(found, ["lang"], [F.desc("score"), F.desc("count"), "phrase"], k)
-    shown = best.select("lang", F.col("position").cast("long"), *found.columns[1:])
-    return shown.toDF("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return strongest(found, k).toDF("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def hard_negatives(spark: SparkSession, source: str, *, anchor_every: int = 100) -> DataFrame:

@@ -33,7 +33,7 @@ WORDS_AT_ONCE = 2_000_000
 # The sieve of frequent phrases never exceeds 16 MB. An overfull one lets more through; counts stay exact.
 MAX_SIEVE_BITS = 1 << 27
 
-_BITS_PER_PHRASE = 8
+_BITS_PER_PHRASE = 32
 _BITMAP_BITS = 1 << 15
 _PARTS_PER_PARTITION = 8
 _SPARK_HASH_SEED = 42
@@ -42,8 +42,9 @@ _FOLDING = bytes.maketrans(
     string.ascii_lowercase.encode() + b" " * (1 + len(PIECE_ENDS)),
 )
 _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
-_KEY = ("lang", "prefix", "part")
-_STRIPES = "lang string, prefix string, part int, counts map<string, int>"
+# A stripe travels as text, in half the bytes of a map: the key has its prefix, part and language on a line each,
+# and the counters read "of:12 and the:3", where a word alone counts once.
+_STRIPES = "key string, counters string"
 
 
 class Prefixes(NamedTuple):
@@ -85,14 +86,14 @@ def merged_stripes(texts: DataFrame, max_words: int, min_count: int, scratch: Sc
     ``min_count`` is there with its exact figures.
     """
     spark, partitions = texts.sparkSession, shuffle_partitions(texts)
-    texts = texts.select("lang", F.col("text").cast("binary"))
+    texts = texts.select("lang", F.make_valid_utf8("text").cast("binary").alias("text"))
     known = Prefixes(0, np.array([255], np.uint8), np.empty(0, np.uint64), np.empty(0, int), partitions)
     levels = []
     for length in range(max_words):
         if levels:
             known = _frequent_phrases(levels[-1], length, partitions)
         shared = spark.sparkContext.broadcast(known)
-        merged = _merge(_stripes(texts, shared).repartition(partitions, *_KEY), min_count)
+        merged = _merge(_stripes(texts, shared).repartition(partitions, "key"), min_count)
         levels.append(scratch.stage(merged, f"stripes-{length}"))
         shared.destroy()
     return levels
@@ -107,13 +108,16 @@ def extended_phrases(stripes: DataFrame) -> DataFrame:
 
 def _merge(stripes: DataFrame, min_count: int) -> DataFrame:
     """Add stripes element by element where they were sent. Nothing is shuffled again, and Spark can spill it."""
-    elements = stripes.select(*_KEY, F.explode("counts").alias("word", "count"))
-    summed = elements.groupBy(*_KEY, "word").agg(F.sum("count").alias("count"))
+    element = F.col("element")
+    count = F.when(element.contains(":"), F.substring_index(element, ":", -1).cast("long")).otherwise(1)
+    elements = stripes.select("key", F.explode_outer(F.split("counters", " ")).alias("element"))
+    summed = elements.groupBy("key", F.substring_index(element, ":", 1).alias("word")).agg(F.sum(count).alias("count"))
     frequent = F.when((F.col("count") >= min_count) & (F.col("word") != NO_WORD), F.col("word"))
-    folded = summed.groupBy(*_KEY, frequent.alias("word")).agg(F.sum("count").alias("count"))
+    folded = summed.groupBy("key", frequent.alias("word")).agg(F.sum("count").alias("count"))
     kept = F.collect_list(F.when(F.isnotnull("word"), F.struct("word", "count")))
-    merged = folded.groupBy(*_KEY).agg(F.sum("count").alias("total"), F.map_from_entries(kept).alias("extensions"))
-    return merged.drop("part")
+    merged = folded.groupBy("key").agg(F.sum("count").alias("total"), F.map_from_entries(kept).alias("extensions"))
+    lines = F.split("key", "\n", 3)
+    return merged.select(lines[2].alias("lang"), lines[0].alias("prefix"), "total", "extensions")
 
 
 def _frequent_phrases(stripes: DataFrame, length: int, partitions: int) -> Prefixes:
@@ -154,7 +158,7 @@ def _stripes(texts: DataFrame, known: Broadcast) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _running_text(batches):
             stripes = _count(words, known.value)
-            yield from chunks(stripes, stripes["counts"].offsets.to_numpy(), CHUNK_BYTES // 8)
+            yield from chunks(stripes, flat_bytes(stripes["key"])[1] + flat_bytes(stripes["counters"])[1], CHUNK_BYTES)
             release_memory()
 
     return texts.mapInArrow(count, _STRIPES)
@@ -220,9 +224,14 @@ def _count(words: _Words, known: Prefixes) -> pa.RecordBatch:
     elements, counts = np.unique(stripe_ids.astype(np.int64) << 32 | next_words, return_counts=True)
 
     spelt = [vocabulary.take(ids[starts[example] + step]) for step in range(known.length)]
-    prefixes = pc.binary_join_element_wise(*spelt, b" ") if spelt else pa.repeat(b"", len(example))
-    langs, keys = words.languages.take(words.language_ids[starts[example]]), vocabulary.take(elements & 0xFFFFFFFF)
+    prefixes = pc.binary_join_element_wise(*spelt, b" ") if spelt else b""
+    langs = words.languages.take(words.language_ids[starts[example]])
+    keys = pc.binary_join_element_wise(prefixes, _digits(parts[example]), langs, b"\n")
+    counted = vocabulary.take(elements & 0xFFFFFFFF), _digits(counts, unless=counts == 1)
     offsets = np.searchsorted(elements, np.arange(len(example) + 1) << 32).astype(np.int32)
-    stripes = pa.MapArray.from_arrays(offsets, keys.view(pa.string()), counts.astype(np.int32))
-    columns = [langs.view(pa.string()), prefixes.view(pa.string()), parts[example], stripes]
-    return pa.record_batch(columns, [*_KEY, "counts"])
+    counters = pa.ListArray.from_arrays(offsets, pc.binary_join_element_wise(*counted, b":", null_handling="skip"))
+    return pa.record_batch([it.view(pa.string()) for it in (keys, pc.binary_join(counters, b" "))], ["key", "counters"])
+
+
+def _digits(numbers: np.ndarray, unless: np.ndarray | None = None) -> pa.Array:
+    return pa.array(numbers, mask=unless).cast(pa.string()).view(pa.binary())
