@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from lossledger.operators.skew import broadcast_or_salt, shuffle_partitions
 from lossledger.storage import Scratch, stage
 
+_COUNT_DIGITS = 19
+
 
 def mine_rules(
     examples: DataFrame, *, min_support: float = 0.005, min_count: int = 10, min_confidence: float = 0.9
@@ -60,7 +62,8 @@ def matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     probes = in_rules.groupBy(*about).agg(F.collect_set("token").alias("tokens"))
     index = rules.withColumn("token", F.col("items")[0])
     called_up = broadcast_or_salt(probes.withColumn("token", F.explode("tokens")), index, "token", "inner")
-    return called_up.where(F.forall("items", lambda item: F.array_contains("tokens", item))).drop("token", "tokens")
+    others = F.slice("items", 2, F.size("items"))
+    return called_up.where(F.forall(others, lambda item: F.array_contains("tokens", item))).drop("token", "tokens")
 
 
 def best_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -83,15 +86,20 @@ def _frequent_tokens(examples: DataFrame, least: int) -> DataFrame:
 
 
 def _baskets(examples: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Each bad example's share of the tokens, if that is two or more, as ``items`` that sort rarest first."""
+    """Each bad example's share of the tokens, if that is two or more, as ``items`` that sort rarest first.
+
+    An item is its number of holders, padded, and then its token. FP-growth handles strings far faster than structs.
+    """
     postings = examples.where("bad").select("key", F.explode("tokens").alias("token"))
     held = broadcast_or_salt(postings, tokens.select("token", "holders"), "token", "inner")
-    return held.groupBy("key").agg(F.collect_list(F.struct("holders", "token")).alias("items")).where("size(items) > 1")
+    item = F.concat(F.lpad("holders", _COUNT_DIGITS, "0"), "token")
+    return held.groupBy("key").agg(F.collect_list(item).alias("items")).where(F.size("items") > 1)
 
 
 def _frequent_sets(baskets: DataFrame, min_share: float) -> DataFrame:
     sets = FPGrowth(minSupport=min_share, numPartitions=shuffle_partitions(baskets)).fit(baskets).freqItemsets
-    return sets.where(F.size("items") > 1).select(F.sort_array("items")["token"], "freq").toDF("items", "support")
+    tokens = F.transform(F.sort_array("items"), lambda item: F.substr(item, F.lit(_COUNT_DIGITS + 1)))
+    return sets.where(F.size("items") > 1).select(tokens.alias("items"), F.col("freq").alias("support"))
 
 
 def _with_confidence(candidates: DataFrame, examples: DataFrame) -> DataFrame:

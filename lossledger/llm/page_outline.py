@@ -39,6 +39,8 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share "
     "sidebar social subscribe".split()
 )
+# These make a header the article's own, which holds its title.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class that starts like this tells a state or a topic, not what the element is.
 _QUALIFIERS = ("has-", "with-", "no-", "tag-", "category-")
 
@@ -119,6 +121,7 @@ class Outline:
                 self._end(inside)
             self._end_block()
             marked = name if name in _FURNITURE or name == "form" else min(words & _FURNITURE_WORDS, default=None)
+            marked = "title" if marked == "header" and words & _ARTICLE_WORDS else marked
             self._element = Element(name, _token(f"{name}.{classes}", self._element), self._element, marked)
             self.elements.append(self._element)
             self.tokens.append(self._element.role)

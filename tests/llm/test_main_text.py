@@ -128,6 +128,7 @@ def test_odd_pages_and_a_hot_host_without_broadcasts(spark, configure):
         ("<header><h1>Site</h1></header><nav>m</nav><aside>s</aside><form>f</form><footer>c</footer>", []),
         ("<div id=cookieBar>n</div><p>a<span hidden>h</span><button>b</button><div role=navigation>m</div>", ["a"]),
         ("<article><header><h1>T</h1><p>By me</header><p>Story<article>Nice!</article></article>", ["T", "Story"]),
+        ("<div><div class=post-header><h1>T</h1><p>By me</div><p>Story</div>", ["T", "Story"]),
         ("<form><div class='page sidebar-left'><h1>T</h1><p>Story</p><div class=ad>Buy</div></div>", ["T", "Story"]),
         ("<div class='post has-comments'><p>Story</div><ol class=comment-list><li>A much longer comment", ["Story"]),
         ("<div>Some unnamed side text</div><main><p>Story <a href=x>with a link</a></main>", ["Story with a link"]),
@@ -140,7 +141,9 @@ def test_one_page_by_itself(page, expected):
     assert alone(page) == expected
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<a b='", "<!--", "<script ", "<div>x", "<b>", "</i>", "<b><p>x</b>", "&a"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<a b='", "<!--", "<script ", "<div>x", "<b>", "</i>", "<b><p>x</b>", "&a"]
+)
 def test_damaged_markup_takes_linear_time(piece):
     started = time.process_time()
     alone(piece * 50_000)
@@ -154,7 +157,8 @@ def test_the_sample_pages_give_their_articles_also_with_all_names_removed(spark,
         pieces = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
         blocks = (" ".join(html.unescape(re.sub("<br?>", " ", piece)).split()) for piece in pieces)
         unnamed = re.sub("<(nav|article|footer)>", r"<div class=x\1>", page["html"].replace('"ad"', "y"))
-        rows.append((page["url"], re.sub("</(nav|article|footer)>", "</div>", unnamed), "\n\n".join(filter(None, blocks))))
+        unnamed = re.sub("</(nav|article|footer)>", "</div>", unnamed)
+        rows.append((page["url"], unnamed, "\n\n".join(filter(None, blocks))))
     found = jobs.main_texts(spark, str(data_dir / "sf0.1"))
     assert rows_of(found, "url", "text") == bag((url, text) for url, _, text in rows)
-    assert (extracted(spark, rows) - bag(rows)).total() == 0
+    assert extracted(spark, rows) == bag(rows)
