@@ -4,14 +4,17 @@ Tag and attribute names may have any case, and values either quote style or none
 are possessive, so a page of any length is matched without backtracking or recursion. The character
 runs inside them are left greedy, which Java scans twice as fast.
 
-A search steps over the whole of a tag that it does not want, and ends at one that never closes. It
-would otherwise scan the same stretch again from every ``<`` in it, which is quadratic on a damaged page.
+Every search steps over whole tags, comments, scripts and styles, so markup inside an attribute's value or a
+comment is never taken for real. It ends at one that never closes. It would otherwise scan the same stretch
+again from every ``<`` in it, which is quadratic on a damaged page.
 """
 
 from __future__ import annotations
 
+from functools import cache
 from html import unescape
 from html.entities import html5
+from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,15 +27,19 @@ _QUOTED = "\"[^\"]*\"|'[^']*'"
 # The remainder of a tag after its name. A '>' inside a quoted value does not end it.
 _TAG_REST = rf"(?:[^>=]+|=\s*+(?:{_QUOTED})?+)*+>"
 _PAGE_REST = "(?s:.*+)"
-_ANY_TAG = rf"<(?:/?[A-Za-z]{_TAG_REST}|[!?][^>]*+>)"
 _ANY_ATTRIBUTE = rf"[^\s/>=]+(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
-_HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*+>|\z))"
+# What follows the '<' of a comment, script or style. One that never closes runs to the end of the page.
+_HIDDEN_REST = "!--(?:[^-]+|-(?!->))*+(?:-->)?+|" + "|".join(
+    rf"(?i:{name}{_NAME_END}(?:{_TAG_REST})?+(?:[^<]+|<(?!/{name}\s*+>))*+(?:</{name}\s*+>)?+)"
+    for name in ("script", "style")
+)
+# The same for anything that starts with '<'. It is empty where the '<' is mere text.
+_MARKUP_REST = rf"{_HIDDEN_REST}|/?[A-Za-z](?:{_TAG_REST}|{_PAGE_REST})|[!?][^>]*+>?|"
+# White space and what a reader does not see.
+BLANK = rf"(?:\p{{IsWhite_Space}}+|<(?:{_HIDDEN_REST}))*+"
 
 _ENTITY = "^(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[A-Za-z0-9]++;)"
-# All of HTML's named characters, as " name;characters". One string is far cheaper to plan and to send to tasks
-# than a map. It is searched from its end, so the usual names are repeated there.
-_USUAL_NAMES = ("gt;", "lt;", "quot;", "nbsp;", "amp;")
-_NAMED_CHARACTERS = "".join(f" {name}{html5[name]}" for name in (*html5, *_USUAL_NAMES) if name[-1] == ";")
+_ENTITY_BUCKETS = 128
 # The old names that need no semicolon, longest first.
 _BARE_NAMES = "|".join(sorted((name for name in html5 if name[-1] != ";"), key=len, reverse=True))
 # HTML reads the numbers of these control characters as Windows-1252.
@@ -56,8 +63,8 @@ def end_tag(names: str) -> str:
 
 
 def markup_until(stop: str) -> str:
-    """The pattern of all text and tags up to the first tag that matches ``stop``."""
-    return rf"(?:[^<]+|(?!{stop})<)*+"
+    """The pattern of all text and markup up to the first real tag that matches ``stop``."""
+    return rf"(?:[^<]+|(?!{stop})<(?:{_MARKUP_REST}))*+"
 
 
 def _up_to_attribute(name: str) -> str:
@@ -66,15 +73,15 @@ def _up_to_attribute(name: str) -> str:
     return rf"(?:[\s/]++|(?!{wanted}){_ANY_ATTRIBUTE})*+{wanted}"
 
 
-def visible(page: Column | str) -> Column:
-    """Remove comments, scripts and styles. One that never closes runs to the end of the page."""
-    return F.regexp_replace(page, _HIDDEN, "")
-
-
 def find_all(markup: Column | str, pattern: str, opening: str) -> Column:
     """All matches of a pattern that begins with the tag ``opening``. The pattern's own groups count from 2."""
-    wanted_or_skipped = f"({pattern})|{opening}(?:{_TAG_REST}|{_PAGE_REST})"
-    return F.array_remove(F.regexp_extract_all(markup, F.lit(wanted_or_skipped), 1), "")
+    skipped_then_wanted = f"{markup_until(opening)}(?:({pattern})|{_PAGE_REST})"
+    return F.array_remove(F.regexp_extract_all(markup, F.lit(skipped_then_wanted), 1), "")
+
+
+def find_first(markup: Column | str, pattern: str, opening: str) -> Column:
+    """The first of :func:`find_all`; ``''`` if there is none."""
+    return F.regexp_extract(markup, f"^{markup_until(opening)}({pattern})", 1)
 
 
 def elements(markup: Column | str, name: str, having: str | None = None) -> Column:
@@ -82,9 +89,9 @@ def elements(markup: Column | str, name: str, having: str | None = None) -> Colu
 
     An unclosed element ends where the next begins. ``having`` names a required attribute.
     """
-    required = f"(?={_up_to_attribute(having)})" if having else ""
+    required = _up_to_attribute(having) if having else ""
     content = markup_until(rf"</?(?i:{name}){_NAME_END}")
-    return find_all(markup, tag_opening(name) + required + _TAG_REST + content, tag_opening(name))
+    return find_all(markup, start_tag(name) + content, tag_opening(name) + required)
 
 
 def first_element(markup: Column | str, name: str) -> Column:
@@ -99,22 +106,21 @@ def first_element(markup: Column | str, name: str) -> Column:
     def until_closed(pieces: Column) -> Column:
         return F.array_join(F.slice(pieces, 1, F.aggregate(pieces, F.lit([0, 0]), advance)[1]), "")
 
-    from_first = F.regexp_extract(markup, tag_opening(name) + _PAGE_REST, 0)
+    from_first = find_first(markup, _PAGE_REST, tag_opening(name))
     return bind(find_all(from_first, own_tag + _TAG_REST + markup_until(own_tag), own_tag), until_closed)
 
 
 def first_tag(markup: Column | str, name: str) -> Column:
     """The first start tag ``name``; ``''`` if there is none."""
-    return F.regexp_extract(markup, f"({start_tag(name)})|{tag_opening(name)}", 1)
+    return find_first(markup, start_tag(name), tag_opening(name))
 
 
 def first_tag_with_id(markup: Column | str, element_id: str) -> Column:
     """The first start tag, of any name, whose id is exactly ``element_id``; else ``''``."""
     exact = rf"\Q{element_id}\E"
     value = rf"""\s*+=\s*+(?:"{exact}"|'{exact}'|{exact}[\s>])"""
-    named, has_id = r"<[A-Za-z][^\s/>]*+", _up_to_attribute("id") + value
-    before = rf"(?:[^<]+|<(?![A-Za-z])|{named}(?!{has_id}){_TAG_REST})*+"
-    return F.regexp_extract(markup, rf"^{before}({named}{_TAG_REST})", 1)
+    named = r"<[A-Za-z][^\s/>]*+"
+    return find_first(markup, named + _TAG_REST, named + _up_to_attribute("id") + value)
 
 
 def attribute(element: Column | str, name: str) -> Column:
@@ -131,9 +137,9 @@ def link(element: Column | str, name: str) -> Column:
 
 @reusable
 def text(markup: Column | str) -> Column:
-    """What a reader sees: tags removed with nothing in their place, then entities decoded."""
-    tag_or_unclosed_rest = f"{_ANY_TAG}|(<(?:/?[A-Za-z]|[!?]){_PAGE_REST})"
-    return decode_entities(F.regexp_replace(markup, tag_or_unclosed_rest, "$1"))
+    """What a reader sees: markup removed with nothing in its place, then entities decoded."""
+    closed = f"<(?:{_HIDDEN_REST}|/?[A-Za-z]{_TAG_REST}|[!?][^>]*+>)"
+    return decode_entities(F.regexp_replace(markup, f"{closed}|(<(?:/?[A-Za-z]|[!?]){_PAGE_REST})", "$1"))
 
 
 def decode_entities(encoded: Column | str, in_attribute: bool = False) -> Column:
@@ -158,8 +164,23 @@ def decode_entities(encoded: Column | str, in_attribute: bool = False) -> Column
 
 def _named_character(entity: Column) -> Column:
     """The character of ``amp;`` or ``amp``; null for an unknown name."""
-    listed = F.concat(F.lit(" "), F.substring_index(entity, ";", 1), F.lit(";"))
-    return extract(F.call_function("substring_index", F.lit(_NAMED_CHARACTERS), listed, F.lit(-1)), "^([^ ]+)")
+    name = F.substring_index(entity, ";", 1)
+    bucket = F.get(F.split(F.lit(_named_characters()), "\r"), (F.crc32(name) % _ENTITY_BUCKETS).cast("int"))
+    listed = F.concat(F.lit(" "), name, F.lit(";"))
+    return extract(F.call_function("substring_index", bucket, listed, F.lit(-1)), "^([^ ]+)")
+
+
+@cache
+def _named_characters() -> str:
+    """All of HTML's named characters as " name;characters", in a line for each bucket of the names' hashes.
+
+    Spark splits the lines once, while planning. That is far cheaper to plan and to send to tasks than a map.
+    """
+    lines = [""] * _ENTITY_BUCKETS
+    for name, characters in html5.items():
+        if name.endswith(";"):
+            lines[crc32(name[:-1].encode()) % _ENTITY_BUCKETS] += f" {name}{characters}"
+    return "\r".join(lines)
 
 
 def _numbered_character(entity: Column) -> Column:

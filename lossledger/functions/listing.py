@@ -22,7 +22,7 @@ UNIT_NUMBER_PATTERN = r"(^[0-9]*[ ,])|([, ][0-9]*[ ,])"
 _BLOCK_START = html.tag_opening("h3|ul")
 _OWN_END = html.end_tag(r"\k<tag>")
 _BLOCK = html.start_tag("(?<tag>h3|ul)") + html.markup_until(f"{_OWN_END}|{_BLOCK_START}") + f"(?:{_OWN_END})?"
-_LOSS_LIST_OPENING = r"\p{IsWhite_Space}*+".join(map(html.start_tag, ("ul", "li", "img|span")))
+_LOSS_LIST_OPENING = html.BLANK.join(map(html.start_tag, ("ul", "li", "img|span")))
 
 _CATEGORY_HEADING = r"^((?:[^\n(]+|\((?![0-9]))*+)\([0-9][^\n]*?of which"
 # 'Name - 9, of which: a: 5, b: 4' or 'Name (9, of which a: 5, b: 4)'.
@@ -37,7 +37,8 @@ def blocks(page: Column | str) -> Column:
 
     A block runs to its end tag, but never past the start of another block.
     """
-    return html.find_all(html.visible(page), _BLOCK, _BLOCK_START)
+    # The space keeps a page that ends in an unclosed comment, as in '<!-- </ul>', from ending in an end tag.
+    return html.find_all(F.concat(page, F.lit(" ")), _BLOCK, _BLOCK_START)
 
 
 def block_tag(block: Column) -> Column:

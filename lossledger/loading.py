@@ -2,7 +2,8 @@
 
 Each step works out what is missing from what is stored, and each append is all or nothing. A load
 that was stopped anywhere is therefore resumed by running it again, and no fact can refer to a
-member that was not written.
+member that was not written. What is stored is looked up in :mod:`lossledger.bookkeeping`, so a routine
+load reads no old fact and parses no finished page.
 """
 
 from __future__ import annotations
@@ -10,31 +11,46 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossledger.bookkeeping.key_index import KeyIndex
 from lossledger.functions.dates import DateWindow, day_literal
 from lossledger.operators import dating, legacy, reconcile
 from lossledger.operators.dating import DEFAULT_POST_HOST, Evidence
-from lossledger.operators.entries import resolve_links
+from lossledger.operators.entries import landing_targets, resolve_links
 from lossledger.operators.reconcile import CategoryKey, Provenance, by_exact_name, by_loose_name_and_bucket
 from lossledger.operators.report import expand_units
 from lossledger.operators.skew import lookup
-from lossledger.operators.star import entry_key, loss_key, named_facts
+from lossledger.operators.star import StarView, entry_key, loss_key, named_facts
 from lossledger.schemas import CATEGORIES, FACTS, MODELS
-from lossledger.sources.warehouse import Warehouse
+from lossledger.sources.warehouse import ParquetWarehouse, Warehouse, WarehouseCopy
 from lossledger.storage import Scratch, stage, together
 
 # Takes the name of a table of rejects, and its rows.
 Quarantine = Callable[[str, DataFrame], object]
+# The same for any table, which it returns as stored.
+Publish = Callable[[str, DataFrame], DataFrame]
 
 _KEYS = {"entry_key": entry_key, "loss_key": loss_key}
+_ALREADY_LOGGED = "already_logged"
+
+
+class _Judged(NamedTuple):
+    """Legacy records with their fates, and what deciding those has brought about."""
+
+    records: DataFrame
+    rejects: DataFrame
+    accounts: DataFrame
+    added: dict[str, int]
+    index: KeyIndex
 
 
 def load_entries(
     links: DataFrame,
-    landing_targets: DataFrame,
+    landing_pages: DataFrame,
     evidence: Evidence,
     warehouse: Warehouse,
     quarantine: Quarantine,
@@ -42,68 +58,82 @@ def load_entries(
     window: DateWindow,
     post_host: str = DEFAULT_POST_HOST,
     in_arrival_order: bool = False,
+    afterwards: Callable[[DataFrame, KeyIndex], object] | None = None,
 ) -> dict[str, int]:
     """Log one dated fact per unit of each unseen entry. Returns the rows added per table.
 
-    ``links`` are the entries without their final links: only the unseen ones are resolved and dated.
+    ``links`` are the entries without their final links: only the unseen ones' evidence is parsed.
     Every unseen entry either gives its facts or is quarantined with a reason.
 
     An entry is taken from the earliest fetch that shows it. A stream cannot wait for that one, so
     ``in_arrival_order`` takes it from the first page to arrive on which it can be stored.
+    ``afterwards`` gets the staged links and the index once the facts are in.
     """
-
-    def place(rows: DataFrame) -> DataFrame:
-        reason = reconcile.entry_reject_reason(has_model=F.isnotnull("model_id"))
-        return reconcile.with_foreign_keys(rows, warehouse, by_exact_name).withColumn("reason", reason)
-
-    warehouse.recover()
     with Scratch(warehouse.spark, "load") as scratch:
-        links, highest_ids = _stage_keyed(links, "entry_key", scratch, warehouse)
-        added, known = together(
+        links, (index, highest_ids) = _stage_keyed(links, "entry_key", scratch, warehouse)
+        added, (unseen, count) = together(
             warehouse.spark,
-            lambda: _grow_dimensions(links, warehouse, by_exact_name, highest_ids, quarantine, scratch),
-            partial(scratch.stage, reconcile.already_logged(links, "entry_key", warehouse), "known"),
+            partial(_grow_dimensions, links, warehouse, by_exact_name, highest_ids, quarantine, scratch),
+            partial(_stage_unseen, links, index, in_arrival_order, scratch),
         )
+        reason = reconcile.entry_reject_reason(has_model=F.isnotnull("model_id"))
+        new = reconcile.with_foreign_keys(unseen, warehouse, by_exact_name).withColumn("reason", reason)
         if in_arrival_order:
-            new = reconcile.first_sightings(place(links), "entry_key", known, ["reason", "page_id"])
-        else:
-            new = place(reconcile.first_sightings(links, "entry_key", known, reconcile.SNAPSHOT_ORDER))
-        new, storable = _stage_new(resolve_links(new, landing_targets, "page_id"), "entry_key", scratch, warehouse)
-        quarantine("rejected_entries", _rejects(new, [*links.columns, "link_final"]))
-        if not storable:
-            return {**added, FACTS: 0}
+            new = reconcile.first_sightings(new, "entry_key", None, ["reason", "page_id"])
+        targets = landing_targets(dating.only_cited(landing_pages, unseen.select("link_original"), count))
+        new, storable = _stage_screened(resolve_links(new, targets, "page_id"), "entry_key", scratch, index)
+        new = new.withColumn("reason", F.coalesce("reason", F.when(F.col("is_renamed_copy"), _ALREADY_LOGGED)))
+
+        def append_facts() -> int:
+            accepted = new.where(F.isnull("reason"))
+            link_dates = dating.date_evidence(evidence.narrowed_to(accepted, storable), window, post_host)
+            units = expand_units(dating.attach_dates(accepted, link_dates))
+            return warehouse.append(FACTS, reconcile.project_facts(units, provenance))
 
-        accepted = new.where(F.isnull("reason"))
-        link_dates = dating.date_evidence(evidence.narrowed_to(accepted, storable), window, post_host)
-        facts = reconcile.project_facts(expand_units(dating.attach_dates(accepted, link_dates)), provenance)
-        return {**added, FACTS: warehouse.append(FACTS, facts)}
+        refuse = partial(quarantine, "rejected_entries", _rejects(new, [*links.columns, "link_final"]))
+        added[FACTS], _ = together(warehouse.spark, append_facts if storable else lambda: 0, refuse)
+        index.catch_up(added[FACTS])
+        if afterwards:
+            afterwards(links, index)
+        return added
 
 
 def load_legacy_lines(
-    scanned: DataFrame, warehouse: Warehouse, quarantine: Quarantine, provenance: Provenance, event_date: date
+    lines: DataFrame, warehouse: Warehouse, publish: Publish, provenance: Provenance, event_date: date
 ) -> dict[str, int]:
-    """Log one fact, dated ``event_date``, per unseen record among the scanned lines. Returns the rows added."""
-    warehouse.recover()
+    """Log one fact, dated ``event_date``, per unseen record among the files' lines. Returns the rows added.
+
+    Every file is accounted for in ``file_accounts``; one from which nothing can be loaded is quarantined too.
+    """
     with Scratch(warehouse.spark, "load") as scratch:
-        lines, highest_ids = _stage_keyed(legacy.adapt_lines(scanned), "loss_key", scratch, warehouse)
-        records = legacy.usable(lines)
-        added, known, _ = together(
+        judged = _judge_legacy_lines(lines, warehouse, publish, scratch)
+        units = judged.records.where(F.col("fate") == "appended").withColumn("event_date", day_literal(event_date))
+
+        def account() -> None:
+            accounts = publish("file_accounts", judged.accounts)
+            publish("rejected_files", accounts.select("file_name", F.col("problem").alias("reason")).dropna())
+
+        facts, _, _ = together(
             warehouse.spark,
-            lambda: _grow_dimensions(records, warehouse, by_loose_name_and_bucket, highest_ids, quarantine, scratch),
-            partial(scratch.stage, reconcile.already_logged(records, "loss_key", warehouse), "known"),
-            lambda: quarantine("rejected_lines", legacy.unusable(lines)),
+            partial(warehouse.append, FACTS, reconcile.project_facts(units, provenance)),
+            partial(publish, "rejected_records", judged.rejects),
+            account,
         )
-        placed = reconcile.with_foreign_keys(records, warehouse, by_loose_name_and_bucket)
-        placed = scratch.stage(placed.withColumn("reason", legacy.reject_reason()), "placed")
-        new, _ = _stage_new(legacy.new_records(placed.where(F.isnull("reason")), known), "loss_key", scratch, warehouse)
-        quarantine("rejected_records", _rejects(placed.unionByName(new), records.columns))
-        units = new.where(F.isnull("reason")).withColumn("event_date", day_literal(event_date))
-        return {**added, FACTS: warehouse.append(FACTS, reconcile.project_facts(units, provenance))}
+        judged.index.catch_up(facts)
+        return {**judged.added, FACTS: facts}
+
+
+def account_for_legacy_lines(lines: DataFrame, warehouse: ParquetWarehouse, publish: Publish) -> DataFrame:
+    """Publish the ``file_accounts`` that a load of the lines would give, and leave the warehouse as it is."""
+    with Scratch(warehouse.spark, "accounts") as scratch:
+        judged = _judge_legacy_lines(lines, WarehouseCopy(warehouse), lambda name, rejects: None, scratch)
+        return publish("file_accounts", judged.accounts)
 
 
 def add_categories(entries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """A load's first step alone: append the entries' new categories, and return them."""
-    members = reconcile.category_members(entries, warehouse, by_exact_name, warehouse.highest_ids()[CATEGORIES])
+    _, highest_ids = _open_index(warehouse)
+    members = reconcile.category_members(entries, warehouse, by_exact_name, highest_ids[CATEGORIES])
     members = stage(members, "new-categories")
     warehouse.append(CATEGORIES, members)
     return members
@@ -112,7 +142,7 @@ def add_categories(entries: DataFrame, warehouse: Warehouse) -> DataFrame:
 def add_models(entries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """A load's first two steps alone. Returns the new models, with an ``id`` if they were added."""
     names = entries.select("equipment_type", "category", "model", "producer").distinct()
-    names, highest_ids = together(warehouse.spark, partial(stage, names, "names"), warehouse.highest_ids)
+    names, (_, highest_ids) = together(warehouse.spark, partial(stage, names, "names"), partial(_open_index, warehouse))
     categories = reconcile.category_members(names, warehouse, by_exact_name, highest_ids[CATEGORIES])
     _, found = together(
         warehouse.spark,
@@ -125,14 +155,53 @@ def add_models(entries: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def facts_of(warehouse: Warehouse, *loads: Provenance) -> DataFrame:
-    """The facts that these loads appended, read back from the warehouse with their names."""
-    return named_facts(warehouse).where(F.col("loaded_at").isin([load.load_time() for load in loads]))
+    """The facts that these loads appended through this very object, read back with their names."""
+    facts = warehouse.appended_facts().where(F.col("loaded_at").isin([load.load_time() for load in loads]))
+    return named_facts(StarView(warehouse.countries, warehouse.categories, warehouse.models, facts))
+
+
+def _open_index(warehouse: Warehouse) -> tuple[KeyIndex, dict[str, int]]:
+    """What a writer needs before it appends: the index, brought up to date, and the highest ids."""
+    warehouse.recover()
+    index = KeyIndex(warehouse).catch_up()
+    return index, index.highest_ids()
 
 
 def _stage_keyed(records: DataFrame, key: str, scratch: Scratch, warehouse: Warehouse) -> list:
-    """The records with their key, staged, and the warehouse's highest ids, which are found meanwhile."""
+    """The records with their key, staged, and the result of :func:`_open_index`, which runs meanwhile."""
     keyed = records.withColumn(key, _KEYS[key]())
-    return together(warehouse.spark, partial(scratch.stage, keyed, "records"), warehouse.highest_ids)
+    return together(warehouse.spark, partial(scratch.stage, keyed, "records"), partial(_open_index, warehouse))
+
+
+def _stage_unseen(links: DataFrame, index: KeyIndex, all_sightings: bool, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Stage and count the links whose key is not logged: all of them, or each key's from its first snapshot."""
+    known = index.already_logged(links, "entry_key")
+    unseen = lookup(links, known, "entry_key", "left_anti") if all_sightings else reconcile.new_entries(links, known)
+    unseen, counts = scratch.stage_counting(unseen, "unseen", rows=F.lit(True))
+    return unseen, counts["rows"]
+
+
+def _judge_legacy_lines(lines: DataFrame, warehouse: Warehouse, quarantine: Quarantine, scratch: Scratch) -> _Judged:
+    """Grow the dimensions, and decide the ``fate`` of every record."""
+    adapted = legacy.adapt_lines(legacy.scan_lines(lines))
+    adapted, (index, highest_ids) = _stage_keyed(adapted, "loss_key", scratch, warehouse)
+    records, unusable = legacy.usable(adapted), legacy.unusable(adapted)
+    added, known, _ = together(
+        warehouse.spark,
+        lambda: _grow_dimensions(records, warehouse, by_loose_name_and_bucket, highest_ids, quarantine, scratch),
+        lambda: scratch.stage(index.already_logged(records, "loss_key"), "known"),
+        lambda: quarantine("rejected_lines", unusable),
+    )
+    placed = reconcile.with_foreign_keys(records, warehouse, by_loose_name_and_bucket)
+    placed = scratch.stage(placed.withColumn("reason", legacy.reject_reason()), "placed")
+    sighted, _ = _stage_screened(legacy.with_sightings(placed, known), "loss_key", scratch, index)
+
+    logged, renamed, repeated = map(F.col, ("is_logged", "is_renamed_copy", "is_repeated"))
+    fate = F.when(F.isnotnull("reason"), "rejected").when(logged | renamed, "logged").when(repeated, "repeated")
+    reason = F.coalesce("reason", F.when(renamed & ~logged & ~repeated, _ALREADY_LOGGED))
+    judged = sighted.withColumns({"fate": fate.otherwise("appended"), "reason": reason})
+    fates = judged.select("file_name", "fate").union(unusable.select("file_name", F.lit("unreadable")))
+    return _Judged(judged, _rejects(judged, records.columns), legacy.file_accounts(lines, fates), added, index)
 
 
 def _grow_dimensions(
@@ -167,21 +236,22 @@ def _rejects(placed: DataFrame, columns: list[str]) -> DataFrame:
     return placed.where(F.isnotnull("reason")).select(*columns, "reason")
 
 
-def _stage_new(new: DataFrame, key: str, scratch: Scratch, warehouse: Warehouse) -> tuple[DataFrame, int]:
-    """Stage the new records, and count those that have no ``reason`` to be rejected.
+def _stage_screened(placed: DataFrame, key: str, scratch: Scratch, index: KeyIndex) -> tuple[DataFrame, int]:
+    """Stage placed records with ``is_renamed_copy``, and count those with neither that nor a ``reason``.
 
-    One more reason is added here: ``already_logged``, under the key that a record's facts would get. Keys
-    have no separators, so the model 'T-1 Ukraine' with no producer is the stored 'T-1' from Ukraine. Its
-    facts then carry another key than its records, and every load would add them again. This is rare,
-    and the log is read again only if it happens.
+    A renamed copy is logged under the key that its facts would get. Keys have no separators, so the model
+    'T-1 Ukraine' with no producer is the stored 'T-1' from Ukraine. Its facts then carry another key than its
+    records, and every load would add them again. This is rare, and the index is asked again only if it happens.
     """
-    storable, as_stored = F.isnull("reason"), _KEYS[key]("stored_model")
-    renamed = storable & (F.col("model") != F.col("stored_model")) & (F.col(key) != as_stored)
-    new, counts = scratch.stage_counting(new, "new", storable=storable, renamed=renamed)
-    if counts["renamed"]:
-        logged = reconcile.already_logged(new.where(renamed).withColumn(key, as_stored), key, warehouse)
-        logged = logged.toDF("stored_key").withColumn("clash", F.lit("already_logged"))
-        marked = lookup(new.withColumn("stored_key", F.coalesce(as_stored, key)), logged, "stored_key")
-        marked = marked.withColumn("reason", F.coalesce("reason", "clash")).select(*new.columns)
-        new, counts = scratch.stage_counting(marked, "screened", storable=storable)
-    return new, counts["storable"]
+    storable, as_stored = F.isnull("reason"), _KEYS[key]("stored_category", "stored_model")
+    respelt = (F.col("model") != F.col("stored_model")) | (F.col("category") != F.col("stored_category"))
+    renamed = storable & respelt & (F.col(key) != as_stored)
+    placed, counts = scratch.stage_counting(placed, "unscreened", storable=storable, renamed=renamed)
+    if not counts["renamed"]:
+        return placed.withColumn("is_renamed_copy", F.lit(False)), counts["storable"]
+    logged = index.already_logged(placed.where(renamed).withColumn(key, as_stored), key)
+    logged = logged.toDF("stored_key").withColumn("found", F.lit(True))
+    marked = lookup(placed.withColumn("stored_key", F.coalesce(as_stored, key)), logged, "stored_key")
+    marked = marked.select(*placed.columns, F.isnotnull("found").alias("is_renamed_copy"))
+    marked, counts = scratch.stage_counting(marked, "screened", storable=storable & ~F.col("is_renamed_copy"))
+    return marked, counts["storable"]

@@ -42,11 +42,16 @@ class Evidence:
         For more rows the logs stay whole: it is cheaper to reduce every fetch to its date than to
         shuffle raw texts and pages.
         """
-        if row_count > MAX_BROADCAST_LINKS:
-            return self
-        cited = F.broadcast(rows.select(F.xxhash64("link_final").alias("cited")))
         logs = (self.ocr_texts, self.link_headers, self.post_pages)
-        return Evidence(*(log.join(cited, F.xxhash64("url") == F.col("cited"), "left_semi") for log in logs))
+        return Evidence(*(only_cited(log, rows.select("link_final"), row_count) for log in logs))
+
+
+def only_cited(fetches: DataFrame, links: DataFrame, link_count: int) -> DataFrame:
+    """Leave out the rows whose ``url`` is not among a column of links, if those are few enough to broadcast."""
+    if link_count > MAX_BROADCAST_LINKS:
+        return fetches
+    cited = F.broadcast(links.select(F.xxhash64(*links.columns).alias("cited")))
+    return fetches.join(cited, F.xxhash64("url") == F.col("cited"), "left_semi")
 
 
 def distinct_links(entries: DataFrame) -> DataFrame:
@@ -161,7 +166,7 @@ def attach_dates(rows: DataFrame, link_dates: DataFrame) -> DataFrame:
 @reusable
 def _own_timestamp(host: str) -> Column:
     def link_to(path: Column) -> Column:
-        anchors = listing.anchors(html.visible("html"))
+        anchors = listing.anchors("html")
         return F.get(F.filter(anchors, lambda anchor: html.attribute(anchor, "href") == path), 0)
 
     own_link = bind(F.regexp_replace("url", rf"^https?://\Q{host}\E(?![^/?#])", ""), link_to)

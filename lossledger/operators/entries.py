@@ -125,4 +125,4 @@ def with_rule_target(rows: DataFrame) -> DataFrame:
 
 @reusable
 def _main_image(page: str) -> Column:
-    return html.link(html.first_tag_with_id(html.visible(page), MAIN_IMAGE_ID), "src")
+    return html.link(html.first_tag_with_id(page, MAIN_IMAGE_ID), "src")

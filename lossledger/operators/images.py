@@ -14,7 +14,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -118,10 +118,10 @@ def recognize_cascade(pictures: DataFrame, window: DateWindow, recognizer: Recog
     return map_pictures(pictures, lambda picture: _cascade(picture, recognizer, window), fields)
 
 
-def recognition_summary(texts: DataFrame) -> DataFrame:
-    """One row on the output of :func:`recognize_cascade`: what was read, what was dated, and what failed."""
+def recognition_counts() -> tuple[Column, ...]:
+    """Aggregates over the output of :func:`recognize_cascade`: what was read, what was dated, and what failed."""
     first, readable = F.col("attempt") == 1, F.col("readable")
-    return texts.agg(
+    return (
         F.count_if(first).alias("pictures"),
         F.count_if(first & ~readable).alias("unreadable"),
         F.count("event_date").alias("dated"),

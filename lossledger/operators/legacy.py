@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lossledger.functions import classify, csv
 from lossledger.functions.text import title_case, without_apostrophes
 from lossledger.operators.reconcile import first_sightings
-from lossledger.operators.skew import broadcast_or_salt
+from lossledger.operators.skew import broadcast_or_salt, lookup
 
 # Our columns, and their names in the files' headers.
 HEADER_NAMES = {
@@ -19,6 +19,8 @@ HEADER_NAMES = {
     "action": "Action Type",
     "link": "Source Link",
 }
+# What a load can make of a record line, in the order in which it is decided.
+FATES = ("unreadable", "rejected", "logged", "repeated", "appended")
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:
@@ -103,3 +105,38 @@ def new_records(records: DataFrame, logged_keys: DataFrame) -> DataFrame:
     The key leaves out the outcome, so an old file never logs a loss again in an outdated state.
     """
     return first_sightings(records, "loss_key", logged_keys, ["file_name"])
+
+
+def with_sightings(records: DataFrame, logged_keys: DataFrame) -> DataFrame:
+    """Add whether a record's ``loss_key`` ``is_logged``, and whether it ``is_repeated`` from an earlier file.
+
+    Records with a ``reason`` to be rejected hide no other record.
+    """
+    accepted = F.isnull("reason")
+    keys = records.where(accepted).groupBy("loss_key").agg(F.min("file_name").alias("first_file"))
+    keys = keys.join(logged_keys.withColumn("is_logged", F.lit(True)), "loss_key", "left")
+    found = lookup(records.where(accepted), keys, "loss_key")
+    return found.unionByName(records.where(~accepted), allowMissingColumns=True).select(
+        *records.columns,
+        F.isnotnull("is_logged").alias("is_logged"),
+        (F.col("first_file") < F.col("file_name")).eqNullSafe(True).alias("is_repeated"),
+    )
+
+
+def file_accounts(lines: DataFrame, fates: DataFrame) -> DataFrame:
+    """One row per file among the lines: ``header_ok``, its ``records``, and how many met each of the ``FATES``.
+
+    ``fates`` has the ``file_name`` and ``fate`` of every record. ``problem`` tells why nothing in a file can be
+    loaded: ``unreadable_file``, ``empty_file`` or ``bad_header``. It is null for any other file.
+    """
+    line, names = F.col("line"), F.lit(list(HEADER_NAMES.values()))
+    complete = F.when(F.col("line_no") == 0, F.array_size(F.array_except(names, csv.fields(line))) == 0)
+    header_ok = F.count_if(complete) > 0
+    problem = (
+        F.when(F.count_if(line.isNull()) > 0, "unreadable_file")
+        .when(F.count_if(line != "") == 0, "empty_file")
+        .when(~header_ok, "bad_header")
+    )
+    counts = (F.count_if(F.col("fate") == fate).alias(fate) for fate in FATES)
+    both = lines.unionByName(fates.withColumn("line", F.lit("")), allowMissingColumns=True).groupBy("file_name")
+    return both.agg(header_ok.alias("header_ok"), F.count("fate").alias("records"), *counts, problem.alias("problem"))

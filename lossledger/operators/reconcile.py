@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from lossledger.functions import classify
 from lossledger.functions.columns import filter_here
 from lossledger.functions.text import match_key
-from lossledger.operators.skew import HASH_BUCKETS, hash_bucket, lookup
-from lossledger.operators.star import Star, logged_keys, model_key, named_models
+from lossledger.operators.skew import HASH_BUCKETS, broadcast_or_salt, hash_bucket, lookup
+from lossledger.operators.star import Star, model_key, named_models
 
 SNAPSHOT_ORDER = ("fetched_at", "page_id")
 
@@ -91,7 +91,7 @@ def with_new_ids(members: DataFrame, key: str, highest_id: int) -> DataFrame:
 
 
 def with_category_id(rows: DataFrame, categories: DataFrame, key: CategoryKey) -> DataFrame:
-    """Add the smallest ``category_id`` whose key is that of the row's category; else null."""
+    """Add the smallest ``category_id`` with the key of the row's category, and its ``stored_category`` spelling."""
     keyed = rows.withColumn("category_key", key(F.col("category"), classify.equipment_type("category")))
     return lookup(keyed, _category_ids(categories, key), "category_key").drop("category_key")
 
@@ -102,7 +102,7 @@ def with_side_id(records: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def with_foreign_keys(records: DataFrame, star: Star, key: CategoryKey) -> DataFrame:
-    """Add ``side_id``, ``category_id``, ``model_id`` and the model's ``stored_model`` spelling.
+    """Add ``side_id``, ``category_id``, ``model_id`` and the spellings ``stored_category`` and ``stored_model``.
 
     Each dimension is first reduced to its smallest id per key, so no record is multiplied.
     """
@@ -128,16 +128,7 @@ def model_members(models: DataFrame, star: Star, key: CategoryKey, highest_id: i
     return with_new_ids(placed, "model_key", highest_id)
 
 
-def already_logged(records: DataFrame, key: str, star: Star) -> DataFrame:
-    """The distinct values of the records' ``key`` that the log has.
-
-    If the records are few, as in a routine load, Spark filters the log by them as it is scanned
-    and shuffles none of it. Otherwise it folds repeated keys first.
-    """
-    return logged_keys(star, key).select(key).join(records.select(key).distinct(), key, "left_semi")
-
-
-def first_sightings(records: DataFrame, key: str, known: DataFrame, order: Sequence[str]) -> DataFrame:
+def first_sightings(records: DataFrame, key: str, known: DataFrame | None, order: Sequence[str]) -> DataFrame:
     """The records of each key outside ``known``, from the first page or file that holds the key.
 
     ``order`` ranks the pages or files, and its last column identifies them. All records of the
@@ -145,12 +136,12 @@ def first_sightings(records: DataFrame, key: str, known: DataFrame, order: Seque
     """
     place = order[-1]
     first = records.groupBy(key).agg(F.min(F.struct(*order))[place].alias(place))
-    return lookup(records, first.join(known, key, "left_anti"), [key, place], "left_semi")
+    return lookup(records, first.join(known, key, "left_anti") if known else first, [key, place], "left_semi")
 
 
-def new_entries(entries: DataFrame, star: Star) -> DataFrame:
-    """The entries whose ``entry_key`` is not logged yet, each from its first snapshot."""
-    return first_sightings(entries, "entry_key", already_logged(entries, "entry_key", star), SNAPSHOT_ORDER)
+def new_entries(entries: DataFrame, logged: DataFrame) -> DataFrame:
+    """The entries whose ``entry_key`` is not among the ``logged`` ones, each from its first snapshot."""
+    return first_sightings(entries, "entry_key", logged, SNAPSHOT_ORDER)
 
 
 def entry_reject_reason(has_model: Column) -> Column:
@@ -166,6 +157,31 @@ def foreseen_rejects(entries: DataFrame, models: DataFrame, countries: DataFrame
     return screened.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def page_states(pages: DataFrame, entries: DataFrame, logged: DataFrame, models: DataFrame, star: Star) -> DataFrame:
+    """Add each page's ``status``, and count its ``entries`` as ``loaded``, ``blocked`` or ``waiting``.
+
+    An entry is loaded if its key is among the ``logged`` ones and it brings no new category and none of the new
+    ``models``. Otherwise it is blocked if a load would reject it. A page takes the least finished state among its
+    entries, and is ``empty`` without any.
+    """
+    flags = {
+        "entry_key": logged.withColumn("is_logged", F.lit(True)),
+        "model_key": models.select("model_key", "accepted"),
+        "country": _country_ids(star.countries).toDF("country", "side_id"),
+        "category": _category_ids(star.categories, by_exact_name).withColumnRenamed("category_key", "category"),
+    }
+    judged = entries.withColumn("model_key", model_key())
+    for key, table in flags.items():
+        judged = broadcast_or_salt(judged, table, key)
+    loaded = F.isnotnull("is_logged") & F.isnotnull("category_id") & F.isnull("accepted")
+    rejected = F.isnotnull(entry_reject_reason(has_model=F.coalesce("accepted", F.lit(True))))
+    states = {"entries": F.lit(True), "loaded": loaded, "blocked": ~loaded & rejected, "waiting": ~loaded & ~rejected}
+    counts = judged.groupBy("page_id").agg(*(F.count_if(holds).alias(name) for name, holds in states.items()))
+    status = F.coalesce(*(F.when(F.col(name) > 0, name) for name in ("waiting", "blocked", "loaded")), F.lit("empty"))
+    filled = (F.coalesce(name, F.lit(0)).alias(name) for name in states)
+    return pages.join(counts, "page_id", "left").select(*pages.columns, status.alias("status"), *filled)
+
+
 def project_facts(units: DataFrame, provenance: Provenance) -> DataFrame:
     """Shape placed, dated units as rows of the log."""
     return units.select(
@@ -196,4 +212,5 @@ def _country_ids(countries: DataFrame) -> DataFrame:
 
 def _category_ids(categories: DataFrame, key: CategoryKey) -> DataFrame:
     stored_key = key(F.col("c_eng_name"), F.col("c_type")).alias("category_key")
-    return categories.groupBy(stored_key).agg(F.min("id").alias("category_id"))
+    oldest = F.min("id").alias("category_id"), F.min_by("c_eng_name", "id").alias("stored_category")
+    return categories.groupBy(stored_key).agg(*oldest)

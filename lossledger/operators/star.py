@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +20,28 @@ class Star(Protocol):
     facts: DataFrame
 
 
+class StarView(NamedTuple):
+    """A :class:`Star` made of any four tables, such as a warehouse's dimensions and some of its facts."""
+
+    countries: DataFrame
+    categories: DataFrame
+    models: DataFrame
+    facts: DataFrame
+
+
 def model_key() -> Column:
     """What makes two models the same, whatever their spelling."""
     return match_key("category", "model", "producer")
 
 
-def loss_key(model: str = "model") -> Column:
+def loss_key(category: str = "category", model: str = "model") -> Column:
     """What makes two records the same loss, even if its outcome has changed."""
-    return match_key("country", "category", model, "link_original")
+    return match_key("country", category, model, "link_original")
 
 
-def entry_key(model: str = "model") -> Column:
+def entry_key(category: str = "category", model: str = "model") -> Column:
     """What makes two records the same entry: the same loss with the same outcome."""
-    return match_key("country", "category", model, "link_original", "action")
+    return match_key("country", category, model, "link_original", "action")
 
 
 def with_side(facts: DataFrame, countries: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lossledger.functions.dates import CONFLICT_START
-from lossledger.loading import facts_of, load_legacy_lines
+from lossledger.loading import account_for_legacy_lines, facts_of, load_legacy_lines
 from lossledger.operators import legacy, reconcile
 from lossledger.operators.reconcile import Provenance
 from lossledger.plans.loads import LOADED_FACT_COLUMNS, report_counts
@@ -22,7 +22,7 @@ from lossledger.storage import Output, stage
 
 def scanned_lines(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Every record line with its status and values."""
-    return legacy.scan_lines(read_csv_lines(spark, folder) if folder else Archive(spark, source).legacy_lines())
+    return legacy.scan_lines(_lines(spark, source, folder))
 
 
 def legacy_records(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
@@ -43,16 +43,34 @@ def incremental_load_csv(
 ) -> DataFrame:
     """Grow the dimensions and log every legacy record not logged yet, with a stand-in date.
 
-    Returns the appended facts. Publishes ``load_counts``, ``rejected_lines``, ``rejected_models``
-    and ``rejected_records``. Running it again adds only what is still missing.
+    Returns the appended facts. Publishes ``load_counts``, ``file_accounts``, and the quarantines
+    ``rejected_files``, ``rejected_lines``, ``rejected_models`` and ``rejected_records``. Running it again adds
+    only what is still missing.
     """
     target, out = open_warehouse(spark, source, warehouse), Output(spark, output)
     provenance = Provenance(conflict_id, source_name)
-    lines = scanned_lines(spark, source, folder)
+    lines = _lines(spark, source, folder)
     report_counts(out, load_legacy_lines(lines, target, out.table, provenance, event_date))
     return facts_of(target, provenance).select(*LOADED_FACT_COLUMNS)
 
 
+def reconcile_legacy_files(
+    spark: SparkSession,
+    source: str,
+    *,
+    folder: str | None = None,
+    warehouse: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Account for every file, empty ones too, by what a load would make of its records.
+
+    A record is ``unreadable``, ``rejected``, already ``logged``, ``repeated`` from a file with an earlier name, or
+    else ``appended``. Publishes ``file_accounts``, and leaves the warehouse as it is.
+    """
+    stored, out = ParquetWarehouse(spark, warehouse or source), Output(spark, output)
+    return account_for_legacy_lines(_lines(spark, source, folder), stored, out.table).drop("problem")
+
+
 def scan_entries_csv(
     spark: SparkSession, source: str, *, folder: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -78,3 +96,7 @@ def new_models_legacy(spark: SparkSession, source: str, *, folder: str | None =
     """List the models that a legacy load would add or refuse, with their numbers of records."""
     found = reconcile.new_models(legacy_records(spark, source, folder), ParquetWarehouse(spark, source))
     return found.select("model_key", "category", "model", "producer", "records", "accepted")
+
+
+def _lines(spark: SparkSession, source: str, folder: str | None) -> DataFrame:
+    return read_csv_lines(spark, folder) if folder else Archive(spark, source).legacy_lines()

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossledger.bookkeeping.key_index import KeyIndex
 from lossledger.functions.classify import canonical_country
 from lossledger.functions.dates import DEFAULT_AS_OF
 from lossledger.functions.text import title_case
@@ -87,7 +88,7 @@ def count_new_members(spark: SparkSession, source: str) -> DataFrame:
 def new_entries_legacy(spark: SparkSession, source: str) -> DataFrame:
     """List the legacy records whose loss is not logged with any outcome, each from its first file."""
     records = stage(legacy_records(spark, source).withColumn("loss_key", star.loss_key()), "records")
-    found = legacy.new_records(records, reconcile.already_logged(records, "loss_key", ParquetWarehouse(spark, source)))
+    found = legacy.new_records(records, KeyIndex(ParquetWarehouse(spark, source)).already_logged(records, "loss_key"))
     return found.select("file_name", "line_no", "loss_key", F.col("action").alias("impact_type"))
 
 

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow, day_literal
 from lossledger.imaging.stamps import read_stamp
@@ -18,7 +19,7 @@ from lossledger.plans.extraction import archived_entries
 from lossledger.sources.archive import Archive
 from lossledger.sources.files import read_picture_files
 from lossledger.sources.warehouse import ParquetWarehouse
-from lossledger.storage import Output, stage
+from lossledger.storage import Output, stage, table_path
 
 
 def scan_images(spark: SparkSession, source: str, *, folder: str | None = None, output: str | None = None) -> DataFrame:
@@ -46,8 +47,8 @@ def recognize_cascade(
 ) -> DataFrame:
     """Read each picture in one treatment after another until it yields a date.
 
-    ``recognizer`` is any function from a picture to its text. It may fail on single pictures, but the job
-    fails if every call does. Publishes ``recognized_texts``, and the failures in ``recognition_summary``.
+    ``recognizer`` is any function from a picture to its text. Where it fails, the text is null and the job
+    goes on. Publishes ``recognized_texts``, and the failures in ``recognition_summary``.
     """
     return _recognize(_pictures(spark, source, folder), recognizer, DateWindow(as_of), Output(spark, output))
 
@@ -65,12 +66,13 @@ def photo_report(
     """Write the loss report from the archived photos themselves instead of from logged recognitions.
 
     Each cited photo is read once, as in ``recognize_cascade``; one that is not archived falls back on
-    its file date. Publishes ``recognized_texts``, ``recognition_summary`` and ``reports``.
+    its file date. A recogniser that fails in every call fails the job, since the report would look sound.
+    Publishes ``recognized_texts``, ``recognition_summary`` and ``reports``.
     """
     archive, out, window = Archive(spark, source), Output(spark, output), DateWindow(as_of)
     entries = stage(archived_entries(archive), "entries")
     cited = _pictures(spark, source, folder).join(dating.distinct_links(entries).toDF("url"), "url", "left_semi")
-    texts = _recognize(cited, recognizer, window, out)
+    texts = _recognize(cited, recognizer, window, out, must_work=True)
     evidence = dating.Evidence(
         texts.withColumn("fetched_at", day_literal(as_of).cast("timestamp_ntz")),
         archive.table("link_headers"),
@@ -109,12 +111,22 @@ def similar_pictures(
     return picture_copies.similar_pictures(_pictures(spark, source, folder), max_distance)
 
 
-def _recognize(pictures: DataFrame, recognizer: Recognizer, window: DateWindow, out: Output) -> DataFrame:
-    texts = stage(images.recognize_cascade(pictures, window, recognizer), "recognized-texts")
-    summary = out.table("recognition_summary", images.recognition_summary(texts)).first()
-    if summary.failed_calls == summary.calls > 0:
-        raise RuntimeError(f"the recogniser failed in all {summary.calls} calls; the executors' logs say why")
-    return out.table("recognized_texts", texts.drop("readable"))
+def _recognize(
+    pictures: DataFrame, recognizer: Recognizer, window: DateWindow, out: Output, must_work: bool = False
+) -> DataFrame:
+    """Publish the texts, and the summary that is counted while they are written."""
+    counted = Observation()
+    texts = images.recognize_cascade(pictures, window, recognizer)
+    texts = texts.observe(counted, *images.recognition_counts()).drop("readable")
+
+    def write(path: str) -> None:
+        texts.write.parquet(path)
+        summary = counted.get
+        out.table("recognition_summary", out.spark.createDataFrame(pa.Table.from_pylist([summary])))
+        if must_work and summary["failed_calls"] == summary["calls"] > 0:
+            raise RuntimeError(f"the recogniser failed in all {summary['calls']} calls; the executors' logs say why")
+
+    return out.spark.read.schema(texts.schema).parquet(out.folder(table_path("", "recognized_texts"), write))
 
 
 def _pictures(spark: SparkSession, source: str, folder: str | None) -> DataFrame:

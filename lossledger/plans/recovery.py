@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow
 from lossledger.loading import load_entries
 from lossledger.operators.reconcile import Provenance
-from lossledger.plans.extraction import archived_links, archived_targets
+from lossledger.plans.extraction import archived_links
 from lossledger.schemas import CATEGORIES, FACTS, MODELS, WAREHOUSE_TABLES
 from lossledger.sources.archive import Archive
 from lossledger.sources.warehouse import ParquetWarehouse
@@ -60,10 +60,10 @@ def resume_load(
     archive, out, original = Archive(spark, source), Output(spark, output), ParquetWarehouse(spark, source)
     folder = out.folder("warehouse", lambda path: ParquetWarehouse(spark, path).fill_from(original))
     copy = ParquetWarehouse(spark, folder)
-    links, targets = stage(archived_links(archive), "links"), stage(archived_targets(archive), "landing-targets")
+    links, landing_pages = stage(archived_links(archive), "links"), archive.table("landing_pages")
 
     def load(target: ParquetWarehouse) -> None:
-        load_entries(links, targets, archive.evidence(), target, out.table, Provenance(), DateWindow(as_of))
+        load_entries(links, landing_pages, archive.evidence(), target, out.table, Provenance(), DateWindow(as_of))
 
     def census() -> list[int]:
         return together(spark, *(copy.read(table).count for table in WAREHOUSE_TABLES))

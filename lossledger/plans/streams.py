@@ -65,7 +65,7 @@ def stream_incremental_load(
     source_name: str = Provenance.source_name,
 ) -> DataFrame:
     """Load listing pages into the warehouse as they arrive; return this run's facts per entry key."""
-    archive, target = Archive(spark, source), open_warehouse(spark, source, warehouse)
+    archive, target = Archive(spark, source), open_warehouse(spark, source, warehouse, many_loads=True)
     loads: list[Provenance] = []
 
     def next_load() -> Provenance:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow
-from lossledger.operators import dating, star, warehouse_audit
+from lossledger.operators import dating, retractions, star, warehouse_audit
 from lossledger.operators.dating import DEFAULT_POST_HOST
 from lossledger.operators.entries import correct
-from lossledger.operators.pages import links_and_problems
+from lossledger.operators.pages import links_and_problems, listed_links
 from lossledger.operators.skew import lookup
 from lossledger.plans.extraction import archived_links
 from lossledger.plans.history import newest_links
@@ -135,3 +135,21 @@ def merge_duplicate_models(spark: SparkSession, source: str, *, warehouse: str |
         )
         target.replace(MODELS, target.models.join(duplicates, "id", "left_anti"))
     return duplicates
+
+
+def retract_dropped_facts(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
+    """Take out of the log the facts whose entries drop rules have since marked as page errors; return them.
+
+    They move, with their ``rule_id`` and ``entry_key``, to the warehouse's table ``retracted_facts``. Both tables
+    change in one commit, so a stop loses and doubles no fact, and a second run finds nothing to do.
+    """
+    archive, target = Archive(spark, source), open_warehouse(spark, source, warehouse)
+    dropped = retractions.dropped_entries(listed_links(archive.listing_pages()), archive.table("correction_rules"))
+    retracted = stage(retractions.retracted_facts(stage(dropped, "dropped-entries"), target), "retracted-facts")
+    target.update(
+        FACTS,
+        affected=partial(retractions.among, retracted=retracted, how="left_semi"),
+        changed=partial(retractions.among, retracted=retracted, how="left_anti"),
+        retracted_facts=retracted,
+    )
+    return retracted

@@ -1,17 +1,29 @@
 """Folders of raw files as tables, and the report as files.
 
-As everywhere in Spark, a name that starts with ``_`` or ``.`` marks bookkeeping, such as ``_SUCCESS``, and
-is not data. A picture whose address starts like that is stored with ``%5F`` or ``%2E`` instead.
+Raw files are listed and read on the executors. Each gives a row, at any depth, whatever its name and size.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import codecs
+import io
+import posixpath
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pyarrow.fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lossledger.imaging.bitmap import HEAD_BYTES, decode_bitmap, is_other_picture
 from lossledger.operators.skew import lookup, shuffle_partitions
-from lossledger.storage import FileSystem, stage
+from lossledger.sources.folders import LASTING_ERRORS, Folder, read_bytes
+from lossledger.storage import Scratch, stage, unique_name
+
+# A larger CSV file is read in pieces of this size, by many tasks.
+SPLIT_BYTES = 16 << 20
+# Below the longest file name that the usual file systems allow.
+_NAME_LENGTH = 200
 
 REPORT_SCHEMA = (
     "page_id bigint, row_index bigint, equipment_type string, category string, model string, "
@@ -30,68 +42,76 @@ _REPORT_DIALECT = {
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``<page_id>.html`` file: its ``page_id``, ``source_path`` and whole ``html``.
+    """One row per ``<page_id>.html`` file: its ``page_id``, ``source_path`` and whole ``html``, null if unreadable.
 
     Files are read as bytes, so line ends, outer white space and byte order marks all survive.
     """
-    files = _all_files(spark, "html").format("binaryFile").load(folder)
-    return files.select(
-        F.regexp_extract("path", r"(?i)/(-?[0-9]+)\.html$", 1).try_cast("bigint").alias("page_id"),
-        F.col("path").alias("source_path"),
+
+    def read(files: pyarrow.fs.FileSystem, name: str, size: int) -> list[tuple]:
+        return [(name, read_bytes(files, name))]
+
+    source = Folder.at(spark, folder)
+    return source.read_files(source.list_files(spark, ".html"), read, "name string, content binary").select(
+        F.regexp_extract("name", r"(?i)(?:^|/)(-?[0-9]+)\.html$", 1).try_cast("bigint").alias("page_id"),
+        F.concat(F.lit(f"{unquote(source.uri)}/"), "name").alias("source_path"),
         F.col("content").cast("string").alias("html"),
     )
 
 
 def read_picture_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of JPEG, PNG, GIF or BMP files as a pixel table; ``pixels`` is null if unreadable.
-
-    A file's name is its percent-encoded ``url``. Spark lists empty files but reads none, so they are
-    taken from its listing, as unreadable pictures.
-    """
-
-    def url(path: str) -> Column:
-        file_name = _percent_decode(F.substring_index(path, "/", -1))
-        return F.coalesce(_percent_decode(file_name), file_name).alias("url")
-
-    images = _all_files(spark).format("image").load(folder).select("image.*")
-    pictures = images.select(
-        url("origin"),
-        "height",
-        "width",
-        F.col("nChannels").alias("n_channels"),
-        F.when(F.col("height") > 0, F.col("data")).alias("pixels"),
-    )
-    filled = _all_files(spark).format("binaryFile").load(folder)
-    listed = spark.createDataFrame(pa.table({"path": pa.array(filled.inputFiles(), pa.string())}))
-    empty = listed.select(url("path")).exceptAll(filled.select(url("_metadata.file_path")))
-    return pictures.unionByName(empty, allowMissingColumns=True)
+    """A folder of BMP, JPEG, PNG, GIF or TIFF files as a pixel table; ``pixels`` is null if unreadable.
 
+    A file's ``url`` is its percent-decoded path within the folder. If several paths decode alike, the last keeps
+    the url and the others go by their full addresses, so urls are unique.
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    Plain bitmaps are decoded where they are read. Only Spark's image source has the other formats' codecs, so such
+    files are first copied to scratch space, under names that it will not pass over.
+    """
+    source, scratch = Folder.at(spark, folder), Scratch(spark, "pictures")
+    scratch.make_folder(copies_path := posixpath.join(scratch.root, "copies"))
+    copies = Folder.at(spark, copies_path)
+
+    def sniff(files: pyarrow.fs.FileSystem, name: str, size: int, url: str) -> list[tuple]:
+        return [(name, size, url, is_other_picture(read_bytes(files, name, HEAD_BYTES) or b""))]
+
+    def decode(files: pyarrow.fs.FileSystem, name: str, size: int, url: str) -> list[tuple]:
+        picture = decode_bitmap(read_bytes(files, name))
+        return [(url, *[None] * 4) if picture is None else (url, *picture.shape, picture.tobytes())]
+
+    decoded = F.coalesce(_percent_decode(F.col("name")), "name")
+    keeps_url = F.row_number().over(Window.partitionBy(decoded).orderBy(F.desc("name"))) == 1
+    url = F.when(keeps_url, decoded).otherwise(F.concat(F.lit(f"{source.uri}/"), "name"))
+    listed = source.list_files(spark).withColumn("url", url)
+    sniffed = source.read_files(listed, sniff, "name string, size bigint, url string, is_other boolean")
+    sniffed, counts = scratch.stage_counting(sniffed, "files", others=F.col("is_other"))
+
+    plain, others = (sniffed.where(F.col("is_other") == wanted).drop("is_other") for wanted in (False, True))
+    pictures = source.read_files(plain, decode, "url string, height int, width int, n_channels int, pixels binary")
+    if not counts["others"]:
+        return pictures
+    _copy_pictures(source, others, copies)
+    images = spark.read.format("image").load(copies_path, recursiveFileLookup=True).select("image.*")
+    spelt_url = F.unhex(F.replace(F.regexp_extract("origin", r"/copies/([0-9a-f/]+)\.img$", 1), F.lit("/")))
+    pixels = F.when(F.col("height") > 0, F.col("data"))
+    return pictures.union(images.select(spelt_url.cast("string"), "height", "width", "nChannels", pixels))
+
+
+def read_csv_lines(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """A folder's CSV files as a line table: ``file_name``, ``line_no`` from 0, and ``line``.
 
-    A file is named by its path within the folder, so namesakes in two subfolders stay apart.
-    A large file is read in many splits. Each numbers its own lines, and the splits' line counts
-    give their offsets. The numbering is staged, so that a retried task cannot alter it later.
+    A file is named by its path within the folder, so namesakes in two subfolders stay apart. Every listed file
+    gives a row: an empty one has one empty line, and an unreadable one null lines.
+
+    A large file is read in many splits. Each numbers its own lines, and the splits' line counts give their offsets.
     """
-    prefix = FileSystem(spark, folder).qualified(folder).rstrip("/") + "/"
-    lines = stage(
-        _all_files(spark, "csv")
-        .text(folder)
-        .select(
-            _percent_decode(F.substr("_metadata.file_path", F.lit(len(prefix) + 1))).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        ),
-        "csv-lines",
-    )
-    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
-    shifts = (
-        lines.groupBy("file_name", "split")
-        .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
-        .select("file_name", "split", (lines_before - F.col("first_serial")).alias("shift"))
-    )
+    source = Folder.at(spark, folder)
+    starts = F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(split_bytes))
+    splits = source.list_files(spark, ".csv").withColumn("start", F.explode(starts))
+    splits = splits.withColumn("size", F.least(F.col("size") - F.col("start"), F.lit(split_bytes)))
+    lines = source.read_files(splits, _lines_of_split, "file_name string, split bigint, serial int, line binary")
+    lines = stage(lines.withColumn("line", F.make_valid_utf8(F.col("line").cast("string"))), "csv-lines")
+    lines_before = F.sum("count").over(Window.partitionBy("file_name").orderBy("split")) - F.col("count")
+    shifts = lines.groupBy("file_name", "split").count().select("file_name", "split", lines_before.alias("shift"))
     return lines.join(shifts, ["file_name", "split"]).select(
         "file_name", (F.col("serial") + F.col("shift")).cast("int").alias("line_no"), "line"
     )
@@ -140,12 +160,40 @@ def sheet_name(url: Column | str) -> Column:
     return F.concat_ws("-", F.right(F.regexp_replace(url, "[^A-Za-z0-9]+", "-"), F.lit(80)), F.md5(url))
 
 
-def _all_files(spark: SparkSession, ending: str | None = None) -> DataFrameReader:
-    """A reader of the files at any depth, or of those with an ending in any case."""
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if ending:
-        return reader.option("pathGlobFilter", "*." + "".join(f"[{letter}{letter.upper()}]" for letter in ending))
-    return reader
+def _copy_pictures(source: Folder, listed: DataFrame, copies: Folder) -> None:
+    """Copy each file to a path that spells its url in hex. A copy is written aside and renamed, so it is whole."""
+    opened = []
+
+    def copy(files: pyarrow.fs.FileSystem, name: str, size: int, url: str) -> list[tuple]:
+        if not opened:
+            opened.append(copies.open())
+        digits, partial = url.encode().hex(), unique_name("_partial")
+        path = "/".join(digits[at : at + _NAME_LENGTH] for at in range(0, len(digits), _NAME_LENGTH)) + ".img"
+        with opened[0].open_output_stream(partial) as stream:
+            # Spark would pass over the empty copy of a file that has just become unreadable.
+            stream.write(read_bytes(files, name) or b"?")
+        if "/" in path:
+            opened[0].create_dir(posixpath.dirname(path))
+        opened[0].move(partial, path)
+        return []
+
+    source.read_files(listed, copy, "name string").write.format("noop").mode("append").save()
+
+
+def _lines_of_split(files: pyarrow.fs.FileSystem, name: str, size: int, start: int) -> Iterator[tuple]:
+    """The lines from the first line feed before or in a split to the first at or after its end."""
+    try:
+        with io.BufferedReader(files.open_input_file(name)) as file:
+            if start:
+                file.seek(start - 1)
+                file.readline(size + 1)
+            content = file.read(max(0, start + size - file.tell()))
+            if content and not content.endswith(b"\n"):
+                content += file.readline()
+        lines = content.splitlines() if start else content.removeprefix(codecs.BOM_UTF8).splitlines() or [b""]
+    except LASTING_ERRORS:
+        lines = [None]
+    return ((name, start, serial, line) for serial, line in enumerate(lines))
 
 
 def _percent_decode(text: Column) -> Column:

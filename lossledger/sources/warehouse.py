@@ -19,6 +19,8 @@ from lossledger.storage import FileSystem, Scratch, swap_in, table_path, togethe
 _APPEND, _REPLACE = "append", "replace"
 # In an append's folder: an empty namesake of each stored file whose place it takes.
 _SUPERSEDED = "_superseded"
+# In an append's folder: rows for audit tables, which are committed with it.
+_AUDITS = "_audits"
 # Where the ids of each growing dimension stand: in the dimension itself, and as foreign keys.
 ID_COLUMNS = {
     CATEGORIES: {CATEGORIES: "id", MODELS: "category_type_id", FACTS: "equipment_category"},
@@ -38,6 +40,9 @@ class Warehouse(ABC):
     """A stored star schema with one writer at a time. Each access reads the current state."""
 
     spark: SparkSession
+    # The folder of the tables in :mod:`lossledger.bookkeeping`, if it has one, and whether loads may write there.
+    books: str | None = None
+    keeps_books = False
 
     @abstractmethod
     def read(self, table: str) -> DataFrame:
@@ -51,18 +56,23 @@ class Warehouse(ABC):
     def append(self, table: str, rows: DataFrame) -> int:
         """Add all of the rows or none, and return their number. They may derive from the table."""
 
+    def appended_facts(self) -> DataFrame:
+        """A part of the log that holds at least the facts which this object has appended."""
+        return self.facts
+
     def recover(self) -> None:
         """Finish what a stopped writer had committed. A writer calls this before it reads."""
 
-    def highest_ids(self) -> dict[str, int]:
+    def highest_ids(self, facts: DataFrame | None = None) -> dict[str, int]:
         """The highest category id and model id in use, at least 0, from one pass over each table.
 
-        Foreign keys count too: a dangling one must not come to life and name a new member.
+        Foreign keys count too: a dangling one must not come to life and name a new member. ``facts`` may
+        stand in for the log, if the rest of it is known.
         """
 
         def ids_in(table: str) -> DataFrame:
             ids = (F.col(at[table]) if table in at else F.lit(0) for at in ID_COLUMNS.values())
-            return self.read(table).select(*ids).toDF(*ID_COLUMNS)
+            return (facts if facts and table == FACTS else self.read(table)).select(*ids).toDF(*ID_COLUMNS)
 
         ids = reduce(DataFrame.union, map(ids_in, (CATEGORIES, MODELS, FACTS)))
         return ids.agg(*(F.greatest(F.max(name), F.lit(0)).alias(name) for name in ID_COLUMNS)).first().asDict()
@@ -103,14 +113,21 @@ class ParquetWarehouse(Warehouse):
     """
 
     moves_at_once = 32
+    keeps_books = True
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self.books = posixpath.join(root, "_books")
         self._files = FileSystem(spark, root)
         self._pending = posixpath.join(root, "_pending")
+        self._first_append: int | None = None
 
     def read(self, table: str) -> DataFrame:
+        return self._read_files(table, self.paths(table))
+
+    def paths(self, table: str) -> list[str]:
+        """The folders and files that make up a table now."""
         stored = table_path(self.root, table)
         paths = [stored]
         for change in self._committed_changes():
@@ -119,7 +136,13 @@ class ParquetWarehouse(Warehouse):
                 if superseded := set(self._superseded(change.folder)):
                     kept = [posixpath.join(stored, name) for name in set(self._files.names(stored)) - superseded]
                 paths = [*filter(self._files.exists, kept), change.folder]
-        return self._read_files(table, paths)
+        return paths
+
+    def read_audit(self, name: str) -> DataFrame:
+        """An audit table that :meth:`update` has written to."""
+        pending = (posixpath.join(change.folder, _AUDITS) for change in self._committed_changes())
+        places = (table_path(folder, name) for folder in (self.root, *pending))
+        return self.spark.read.parquet(*filter(self._files.exists, places))
 
     def create(self, table: str, rows: DataFrame) -> None:
         conform(table, rows).write.parquet(table_path(self.root, table))
@@ -129,21 +152,29 @@ class ParquetWarehouse(Warehouse):
         folder = self._write_change(table, _APPEND, rows.observe(written, F.count("*").alias("rows")))
         added = written.get["rows"]
         if added:
+            if table == FACTS:
+                written_at = self._files.earliest_change(folder)
+                self._first_append = min(written_at, self._first_append or written_at)
             self._files.mark_committed(folder)
             self.recover()
         else:
             self._retire(folder)
         return added
 
+    def appended_facts(self) -> DataFrame:
+        since = F.timestamp_millis(F.lit(self._first_append).cast("bigint"))
+        return self.facts.where(F.col("_metadata.file_modification_time") >= since)
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Swap a whole table for the rows. The former table is kept under ``_replaced``."""
         self._files.mark_committed(self._write_change(table, _REPLACE, rows))
         self.recover()
 
-    def update(self, table: str, affected: Transform, changed: Transform) -> None:
+    def update(self, table: str, affected: Transform, changed: Transform, **audits: DataFrame) -> None:
         """Pass the files that hold an ``affected`` row through ``changed``, all or nothing.
 
-        Other files are left alone. The former versions are kept under ``_applied``.
+        Other files are left alone. The former versions are kept under ``_applied``. The rows of ``audits`` are
+        appended to the tables of those names as part of the same change.
         """
         self.recover()
         located = self.read(table).withColumn("_file", F.col("_metadata.file_name"))
@@ -152,6 +183,8 @@ class ParquetWarehouse(Warehouse):
             rows = self._read_files(table, [posixpath.join(table_path(self.root, table), name) for name in names])
             folder = self._write_change(table, _APPEND, changed(rows))
             self._for_each(names, lambda name: self._files.touch(posixpath.join(folder, _SUPERSEDED, name)))
+            for name, audited in audits.items():
+                audited.write.parquet(table_path(posixpath.join(folder, _AUDITS), name))
             self._files.mark_committed(folder)
             self.recover()
 
@@ -185,13 +218,19 @@ class ParquetWarehouse(Warehouse):
     def _finish_append(self, folder: str, target: str) -> None:
         if self._files.is_file(target):
             self._files.move(target, posixpath.join(folder, "part-initial.parquet"))
-        # An object store moves by copying, so a crash can leave a file in both places.
         stored, former = set(self._files.names(target)), posixpath.join(folder, unique_name("_former"))
         leaving = stored.intersection(self._superseded(folder))
         self._for_each(leaving, lambda name: self._files.move(*(posixpath.join(at, name) for at in (target, former))))
+        self._move_all_in(folder, target)
+        for name in self._files.names(posixpath.join(folder, _AUDITS)):
+            self._move_all_in(posixpath.join(folder, _AUDITS, name), posixpath.join(self.root, name))
+        self._retire(folder)
+
+    def _move_all_in(self, folder: str, target: str) -> None:
+        # An object store moves by copying, so a crash can leave a file in both places.
+        stored = set(self._files.names(target))
         arriving = [name for name in self._files.names(folder) if name.endswith(".parquet") and name not in stored]
         self._for_each(arriving, lambda name: self._move_in(posixpath.join(folder, name), target))
-        self._retire(folder)
 
     def _superseded(self, folder: str) -> list[str]:
         return self._files.names(posixpath.join(folder, _SUPERSEDED))
@@ -215,35 +254,40 @@ class ParquetWarehouse(Warehouse):
 class WarehouseCopy(ParquetWarehouse):
     """A scratch copy of a warehouse for a dry run.
 
-    Appended rows are kept apart and read after the original's, so only an update has to copy a table.
+    Appended rows are kept apart and read after the original's, so only an update has to copy a table. It consults
+    the original's books and writes none, unless it is to take so many loads that books of its own pay.
     """
 
-    def __init__(self, original: Warehouse) -> None:
+    def __init__(self, original: ParquetWarehouse, keeps_books: bool = False) -> None:
         super().__init__(original.spark, Scratch(original.spark, "warehouse").root)
+        self.keeps_books = keeps_books
+        self.books = self.books if keeps_books else original.books
         self._original = original
         self._replaced: set[str] = set()
 
-    def read(self, table: str) -> DataFrame:
-        parts = [] if table in self._replaced else [self._original.read(table)]
-        if self._files.exists(table_path(self.root, table)):
-            parts.append(super().read(table))
-        return reduce(DataFrame.union, parts)
+    def paths(self, table: str) -> list[str]:
+        given = [] if table in self._replaced else self._original.paths(table)
+        return given + (super().paths(table) if self._files.exists(table_path(self.root, table)) else [])
 
     def replace(self, table: str, rows: DataFrame) -> None:
         super().replace(table, rows)
         self._replaced.add(table)
 
-    def update(self, table: str, affected: Transform, changed: Transform) -> None:
+    def update(self, table: str, affected: Transform, changed: Transform, **audits: DataFrame) -> None:
         if table not in self._replaced:
             self.replace(table, self.read(table))
-        super().update(table, affected, changed)
+        super().update(table, affected, changed, **audits)
 
 
-def open_warehouse(spark: SparkSession, source: str, location: str | None = None) -> ParquetWarehouse:
+def open_warehouse(
+    spark: SparkSession, source: str, location: str | None = None, many_loads: bool = False
+) -> ParquetWarehouse:
     """The warehouse that a job may change: the one at ``location``, ready for writing.
 
     Without a location the job is a dry run, on a copy of the warehouse under ``source``.
     """
-    warehouse = ParquetWarehouse(spark, location) if location else WarehouseCopy(ParquetWarehouse(spark, source))
+    warehouse = ParquetWarehouse(spark, location or source)
+    if not location:
+        warehouse = WarehouseCopy(warehouse, keeps_books=many_loads)
     warehouse.recover()
     return warehouse

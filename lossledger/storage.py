@@ -38,6 +38,10 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
+    def earliest_change(self, folder: str) -> int:
+        """When the oldest file in a folder was written, in milliseconds by the file system's own clock."""
+        return min(entry.getModificationTime() for entry in self._fs.listStatus(self._path(folder)))
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

@@ -93,14 +93,13 @@ def load_warehouse(
     A key is taken from the first page to arrive on which it can be stored, so the cuts between
     batches do not matter. The log itself tells what is loaded, so a repeated batch adds nothing.
     """
-    targets = _landing_targets(archive)
 
     def load(batch: DataFrame, number: int) -> None:
         def quarantine(name: str, rejects: DataFrame) -> None:
             _table(inbox, output, name).write(rejects, number)
 
         links = entries.corrected_links(spread(batch, "page_id"), archive.table("correction_rules"))
-        inputs = links, targets, archive.evidence()
+        inputs = links, archive.table("landing_pages"), archive.evidence()
         load_entries(*inputs, warehouse, quarantine, provenance(), window, post_host, in_arrival_order=True)
 
     return StreamJob(inbox.stream("listing_pages"), load, _table(inbox, output, "rejected_entries"))

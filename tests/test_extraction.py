@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 import time
 from datetime import date
 from html.parser import HTMLParser
@@ -86,9 +87,11 @@ def test_tag_soup_is_read_as_an_html_parser_reads_it(spark, archive):
         *["<li>", "</li>", "<a href=' x&amp;y '>", '<A title="href=no" HREF="z">', "<a name=n>", "</a>", "<abbr>"] * 3,
         *["<!-- </ul><h3> -->", "<script>'<ul>'</script>", "<ulx>", "<link>", "<b>", "</b>", "<br/>"],
         *["(1, sunk)", " ", "&nbsp;", "&lt;li&gt;", "it&#39;s", "é 1 < 2 "] * 2,
+        *(f'<i title="{markup}">' for markup in ("<!--", "<script>", "<ul>", "</ul></h3>", "<li>", "</a></li>")),
+        *["<img alt=\"<a href='no'>\">", "<ul title='<h3>'><!-- <b> --><li id='<li>'><img alt='<style>'>"] * 2,
     ]
     draw = random.Random(3)
-    markups = ["".join(draw.choices(pieces, k=120)) for _ in range(400)]
+    markups = ["".join(draw.choices(pieces, k=120)) for _ in range(600)]
     blocks, links = [], []
     for page_id, markup in enumerate(markups):
         for pos, block in enumerate(Reader(markup).blocks):
@@ -107,6 +110,40 @@ def test_tag_soup_is_read_as_an_html_parser_reads_it(spark, archive):
     assert rows_of(extraction.evidence_links(spark, source), *columns) == bag(links)
 
 
+def test_markup_in_attribute_values_changes_no_entry(spark, archive):
+    decoys = ["<!-- flag", "<script>", "<style>", "<ul>", "</ul>", "<h3>", "<li>", "<a href='x'>", "<img src=Italy>"]
+    page, post = listing(item("T-64", ("host", "1, sunk"), (POST, "2, sunk"))), SAMPLE["post_pages"][1][-1]
+
+    def with_decoy(markup, decoy):
+        return re.sub(r"<[a-z0-9]+", lambda tag: f'{tag[0]} alt="{decoy}"', markup)
+
+    source = archive(
+        listing_pages=pages(*(with_decoy(page, decoy) for decoy in decoys)),
+        landing_pages=[("host", at(0), with_decoy("<p>" + landing("b.jpg"), "<!-- <img id=main-image src=no>"))],
+        post_pages=[(POST, 1, at(0), with_decoy(post, "<span>Jan 1, 2022</span></a><!--"))],
+    )
+    assert rows_of(extraction.extract_entries(spark, source), "block_pos", "model", "producer", "link_final") == {
+        (2, "T-64", "USSR", link): len(decoys) for link in ("b.jpg", POST)
+    }
+    assert evidence.post_dates(spark, source).first().event_date == date(2022, 3, 8)
+
+
+def test_an_end_tag_in_an_unclosed_comment_closes_nothing(spark, archive):
+    blocks = extraction.page_blocks(spark, archive(listing_pages=pages("<ul>a<!-- </ul>", "<h3>a<script></h3>")))
+    assert rows_of(blocks, "broken", "text") == {(True, None): 2}
+
+
+def test_rare_and_unknown_entities_cost_about_as_much_as_common_ones(spark, archive):
+    def seconds(entity, character):
+        source = archive(listing_pages=pages(f"<h3>{entity * 100_000}</h3>"))
+        started = time.monotonic()
+        assert extraction.page_blocks(spark, source).collect()[0].text == character * 100_000
+        return time.monotonic() - started
+
+    common = seconds("&amp;", "&")
+    assert max(seconds("&Acy;", "\N{CYRILLIC CAPITAL LETTER A}"), seconds("&foo;", "&foo;")) < 3 * common + 1
+
+
 def test_huge_pages_are_read_whole_and_in_linear_time(spark, archive):
     link = ("a.jpg", "1, sunk")
     many_sections = listing(item("A", link)) * 20_000

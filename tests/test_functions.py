@@ -57,9 +57,9 @@ def test_hidden_markup_is_removed_even_if_it_never_closes(spark):
         "a<!-- <script> -->b": "ab",
         "a<script>b<h3>c</h3>": "a",
         "a<!-- b": "a",
-        "<scripted>a": "<scripted>a",
+        "<scripted>a": "a",
     }
-    check(spark, html.visible(TEXT), cases)
+    check(spark, html.text(TEXT), cases)
 
 
 def test_attributes_in_any_style(spark):

@@ -1,4 +1,7 @@
 from datetime import date
+from pathlib import Path
+
+import pytest
 
 from lossledger.plans import legacy
 from lossledger.sources.files import read_csv_lines
@@ -32,12 +35,12 @@ def test_lines_are_read_by_their_own_header(spark, archive, tmp_path):
     assert ("plain", 3, "malformed", "too,few") in rows_of(spark.read.parquet(f"{tmp_path}/rejected_lines.parquet"))
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, configure, tmp_path):
-    configure({"spark.sql.files.maxPartitionBytes": "2048", "spark.sql.files.openCostInBytes": "1"})
+@pytest.mark.parametrize(("line_end", "split_bytes"), [("\r\n", 2048), ("\r\n", 3), ("\n", 5), ("\r", 100)])
+def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path, line_end, split_bytes):
     files = {"long file+1.csv": [f"line {n}" if n % 7 else "" for n in range(3_000)], "short.csv": ["é", "b"]}
     for name, content in files.items():
-        (tmp_path / name).write_bytes("\r\n".join(content).encode())
-    assert rows_of(read_csv_lines(spark, str(tmp_path))) == bag(lines(files))
+        (tmp_path / name).write_bytes(line_end.join(content).encode("utf-8-sig"))
+    assert rows_of(read_csv_lines(spark, str(tmp_path), split_bytes)) == bag(lines(files))
 
 
 def test_a_folder_is_loaded_once_and_outcomes_do_not_make_a_record_new(spark, archive, tmp_path):
@@ -94,3 +97,48 @@ def test_a_record_logged_under_its_stored_model_is_quarantined(spark, archive, t
     )
     assert legacy.incremental_load_csv(spark, source, output=str(tmp_path)).isEmpty()
     assert rows_of(spark.read.parquet(f"{tmp_path}/rejected_records.parquet"), "reason") == {("already_logged",): 1}
+
+
+def test_every_file_of_a_folder_is_accounted_for_and_loaded_or_quarantined(spark, archive, tmp_path):
+    new, renamed = "Tanks,T-1,Ukraine,Russia,Sunk,b.jpg", "Tanks,T-1 Ukraine,,Russia,Sunk,a.jpg"
+    files = {
+        ".hidden/a%20b.csv": [HEADER, "Tanks,T-1,Ukraine,Russia,,b.jpg", renamed],
+        "_old.csv": [HEADER, new, new, "", "cut,off", "Tanks,T-1,Ukraine,Russia,Sunk,a.jpg"],
+        "z[1].CSV": [HEADER, new, renamed, "Tanks,T-9,Atlantis,Russia,Sunk,c.jpg"],
+        "header only.csv": [HEADER],
+        "semicolons.csv": [HEADER.replace(",", ";"), "a;b"],
+        "empty.csv": [],
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(content))
+    source = archive(
+        countries_orgs=COUNTRIES,
+        equipment_categories=[(1, "Battle", "Tanks")],
+        equipment_types=[(1, 1, "T-1", 2)],
+        daily_losses_log=[fact()],
+    )
+    before = {file: file.read_bytes() for file in Path(source).iterdir()}
+    accounts = [
+        (".hidden/a%20b.csv", True, 2, 0, 1, 1, 0, 0),
+        ("_old.csv", True, 4, 1, 0, 1, 0, 2),
+        ("z[1].CSV", True, 3, 0, 1, 1, 1, 0),
+        ("header only.csv", True, 0, 0, 0, 0, 0, 0),
+        ("semicolons.csv", False, 1, 1, 0, 0, 0, 0),
+        ("empty.csv", False, 0, 0, 0, 0, 0, 0),
+    ]
+    assert rows_of(legacy.reconcile_legacy_files(spark, source, folder=str(tmp_path))) == bag(accounts)
+    assert {file: file.read_bytes() for file in Path(source).iterdir()} == before
+
+    facts = legacy.incremental_load_csv(spark, source, folder=str(tmp_path), output=f"{source}/out")
+    assert rows_of(facts, "source_link_original") == {("b.jpg",): 2}
+    assert rows_of(spark.read.parquet(f"{source}/out/file_accounts.parquet").drop("problem")) == bag(accounts)
+    assert rows_of(spark.read.parquet(f"{source}/out/rejected_files.parquet")) == bag(
+        [("semicolons.csv", "bad_header"), ("empty.csv", "empty_file")]
+    )
+
+
+def test_an_empty_folder_has_no_lines_and_a_missing_one_is_refused(spark, tmp_path):
+    assert read_csv_lines(spark, str(tmp_path)).collect() == []
+    with pytest.raises(FileNotFoundError):
+        read_csv_lines(spark, f"{tmp_path}/missing")

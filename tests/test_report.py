@@ -3,7 +3,7 @@ from datetime import date
 
 from lossledger.plans import evidence
 from lossledger.sources.files import read_reports
-from tests.support import SAMPLE, at, item, listing, rows_of
+from tests.support import PICTURE, SAMPLE, at, bag, item, listing, rows_of
 
 
 def test_sample_report(spark, archive):
@@ -32,3 +32,25 @@ def test_files_hold_exactly_the_rows_of_the_latest_run(spark, archive, tmp_path)
     expected = sorted(report.where("page_id = 7").drop("page_id").collect())
     assert lines == [["" if value is None else str(value) for value in row] for row in expected]
     assert [line[header.index("action_label")] for line in lines] == sorted(labels)
+
+
+def test_published_sheets_read_exactly_so(spark, archive, tmp_path):
+    newer = listing(item("T-1", (PICTURE, '1 and 2, sunk; "ж"'), ("nowhere", "two\nlines"), flag="none"))
+    pages = [(1, "https://a.example/x", at(5), newer), (2, "https://a.example/x", at(0), SAMPLE["listing_pages"][0][3])]
+    evidence.publish_reports(spark, archive(**SAMPLE), output=str(tmp_path))
+    records = evidence.publish_reports(spark, archive(**SAMPLE | {"listing_pages": pages}), output=str(tmp_path))
+
+    unit = (
+        f'"Battle";"Tanks";"T-1";"1 and 2, sunk; ""ж""";"Sunk";"2";"{PICTURE}";"{PICTURE}";"";"Russian Federation";'
+        '"Pic: attempt 2";"x03.04.2022";"2022-04-03"'
+    )
+    expected = (
+        '"";"Equipment Type";"Equipment Category";"Equipment Model";"Action ID & Types";"Action Type";"Number of IDs";'
+        '"Source Link Original";"Source Link Final";"Equipment Producer";"Impacted Country";"Attempt";'
+        f'"Recognized Text";"Event Date"\n"0";{unit}\n"1";{unit}\n'
+        '"2";"Battle";"Tanks";"T-1";"two\nlines";"two\nlines";"1";"nowhere";"";"";"Russian Federation";"";"";""\n'
+    )
+    (file,) = tmp_path.glob("[!_]*/listing=*/part-*")
+    assert file.read_bytes().decode() == expected
+    lines = csv.reader(expected.splitlines(keepends=True), delimiter=";")
+    assert rows_of(records) == bag((pages[0][1], number, fields) for number, fields in enumerate(lines))
