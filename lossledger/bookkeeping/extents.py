@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from lossledger.schemas import CATEGORIES, COUNTRIES, FACTS, MODELS
 from lossledger.sources.warehouse import ParquetWarehouse
 
-# Below every id and every file's time.
-BEFORE_ALL = -(1 << 62)
+# Beyond every id and every file's time.
+BEFORE_ALL, AFTER_ALL = -(1 << 62), 1 << 62
 
 
 class Extent(NamedTuple):

@@ -9,7 +9,7 @@ same with a whole index, a stale one or none, and a crash between an append and
 from __future__ import annotations
 
 import posixpath
-from functools import reduce
+from functools import partial, reduce
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.bookkeeping.extents import BEFORE_ALL, Extent, facts_after, survey
+from lossledger.bookkeeping.extents import AFTER_ALL, BEFORE_ALL, Extent, facts_after, survey
 from lossledger.functions.text import match_key
 from lossledger.operators.star import StarView, keyed_facts
 from lossledger.schemas import CATEGORIES, MODELS
 from lossledger.sources.warehouse import Warehouse
-from lossledger.storage import FileSystem, Output, table_path, unique_name
+from lossledger.storage import FileSystem, Output, table_path, together, unique_name
 
 FACTS_PER_BUCKET = 2_000_000
 # Up to so many keys are looked up by their hashes. More are joined with all of the index, with the same result.
@@ -103,10 +103,9 @@ class KeyIndex:
 
     def _add_segment(self) -> None:
         star, kept = self._uncovered(), list(self.segments)
-        changed_at = F.unix_micros("_metadata.file_modification_time")
-        ends = (F.coalesce(F.max(value), F.lit(BEFORE_ALL)) for value in (changed_at, *_FOREIGN_KEYS))
-        facts, until, *highest_ids = star.facts.agg(F.count("*"), *ends).first()
-        extent, keys = Extent(self._covered_until, max(until, self._covered_until), *highest_ids), _keys_of(star)
+        ends = (F.coalesce(F.max(column), F.lit(BEFORE_ALL)) for column in _FOREIGN_KEYS)
+        facts, *highest_ids = star.facts.agg(F.count("*"), *ends).first()
+        extent, keys = Extent(self._covered_until, AFTER_ALL, *highest_ids), _keys_of(star)
         while kept and kept[-1].facts <= 2 * facts:
             younger = kept.pop()
             extent = Extent(younger.extent.after, *map(max, younger.extent[1:], extent[1:]))
@@ -117,8 +116,9 @@ class KeyIndex:
         placed = hashed.withColumn("bucket", F.pmod("hash", F.lit(buckets))).repartition("kind", "bucket")
         writer = placed.sortWithinPartitions("kind", "bucket", "hash").write.partitionBy("kind", "bucket")
         books = Output(self.warehouse.spark, self.warehouse.books)
-        books.folder(folder, writer.parquet)
-        self._publish(books, [*kept, Segment(folder, facts, buckets, survey(self.warehouse, [extent])[2][0], extent)])
+        write, look = partial(books.folder, folder, writer.parquet), partial(survey, self.warehouse, [extent])
+        _, (whole, _, (digest,)) = together(books.spark, write, look)
+        self._publish(books, [*kept, Segment(folder, facts, buckets, digest, extent._replace(until=whole.until))])
 
     def _publish(self, books: Output, segments: list[Segment]) -> None:
         """Swap in the list of segments, then set aside the folders that it does not name."""

@@ -71,16 +71,21 @@ def load_entries(
     """
     with Scratch(warehouse.spark, "load") as scratch:
         links, (index, highest_ids) = _stage_keyed(links, "entry_key", scratch, warehouse)
-        added, (unseen, count) = together(
+        known = index.already_logged(links, "entry_key")
+        if in_arrival_order:
+            unseen = lookup(links, known, "entry_key", "left_anti")
+        else:
+            unseen = reconcile.new_entries(links, known)
+        added, (unseen, counts) = together(
             warehouse.spark,
             partial(_grow_dimensions, links, warehouse, by_exact_name, highest_ids, quarantine, scratch),
-            partial(_stage_unseen, links, index, in_arrival_order, scratch),
+            partial(scratch.stage_counting, unseen, "unseen", rows=F.lit(True)),
         )
         reason = reconcile.entry_reject_reason(has_model=F.isnotnull("model_id"))
         new = reconcile.with_foreign_keys(unseen, warehouse, by_exact_name).withColumn("reason", reason)
         if in_arrival_order:
             new = reconcile.first_sightings(new, "entry_key", None, ["reason", "page_id"])
-        targets = landing_targets(dating.only_cited(landing_pages, unseen.select("link_original"), count))
+        targets = landing_targets(dating.only_cited(landing_pages, unseen.select("link_original"), counts["rows"]))
         new, storable = _stage_screened(resolve_links(new, targets, "page_id"), "entry_key", scratch, index)
         new = new.withColumn("reason", F.coalesce("reason", F.when(F.col("is_renamed_copy"), _ALREADY_LOGGED)))
 
@@ -173,14 +178,6 @@ def _stage_keyed(records: DataFrame, key: str, scratch: Scratch, warehouse: Ware
     return together(warehouse.spark, partial(scratch.stage, keyed, "records"), partial(_open_index, warehouse))
 
 
-def _stage_unseen(links: DataFrame, index: KeyIndex, all_sightings: bool, scratch: Scratch) -> tuple[DataFrame, int]:
-    """Stage and count the links whose key is not logged: all of them, or each key's from its first snapshot."""
-    known = index.already_logged(links, "entry_key")
-    unseen = lookup(links, known, "entry_key", "left_anti") if all_sightings else reconcile.new_entries(links, known)
-    unseen, counts = scratch.stage_counting(unseen, "unseen", rows=F.lit(True))
-    return unseen, counts["rows"]
-
-
 def _judge_legacy_lines(lines: DataFrame, warehouse: Warehouse, quarantine: Quarantine, scratch: Scratch) -> _Judged:
     """Grow the dimensions, and decide the ``fate`` of every record."""
     adapted = legacy.adapt_lines(legacy.scan_lines(lines))
@@ -189,7 +186,7 @@ def _judge_legacy_lines(lines: DataFrame, warehouse: Warehouse, quarantine: Quar
     added, known, _ = together(
         warehouse.spark,
         lambda: _grow_dimensions(records, warehouse, by_loose_name_and_bucket, highest_ids, quarantine, scratch),
-        lambda: scratch.stage(index.already_logged(records, "loss_key"), "known"),
+        partial(scratch.stage, index.already_logged(records, "loss_key"), "known"),
         lambda: quarantine("rejected_lines", unusable),
     )
     placed = reconcile.with_foreign_keys(records, warehouse, by_loose_name_and_bucket)

@@ -136,7 +136,7 @@ def first_sightings(records: DataFrame, key: str, known: DataFrame | None, order
     """
     place = order[-1]
     first = records.groupBy(key).agg(F.min(F.struct(*order))[place].alias(place))
-    return lookup(records, first.join(known, key, "left_anti") if known else first, [key, place], "left_semi")
+    return lookup(records, first if known is None else first.join(known, key, "left_anti"), [key, place], "left_semi")
 
 
 def new_entries(entries: DataFrame, logged: DataFrame) -> DataFrame:

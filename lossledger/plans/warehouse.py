@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossledger.bookkeeping.page_record import keys_unchanged
 from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow
 from lossledger.operators import dating, retractions, star, warehouse_audit
 from lossledger.operators.dating import DEFAULT_POST_HOST
@@ -112,11 +113,12 @@ def backfill_fact_dates(
         F.col("link_final").alias("source_link_final"), "event_date", F.col("facts").alias("facts_updated")
     )
     found = stage(found, "found-dates")
-    target.update(
-        FACTS,
-        affected=lambda facts: lookup(facts.where(F.isnull("event_date")), found, "source_link_final", "left_semi"),
-        changed=lambda facts: warehouse_audit.fill_dates(facts, found),
-    )
+    with keys_unchanged(target):
+        target.update(
+            FACTS,
+            affected=lambda facts: lookup(facts.where(F.isnull("event_date")), found, "source_link_final", "left_semi"),
+            changed=lambda facts: warehouse_audit.fill_dates(facts, found),
+        )
     return found
 
 

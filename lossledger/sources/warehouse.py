@@ -72,7 +72,7 @@ class Warehouse(ABC):
 
         def ids_in(table: str) -> DataFrame:
             ids = (F.col(at[table]) if table in at else F.lit(0) for at in ID_COLUMNS.values())
-            return (facts if facts and table == FACTS else self.read(table)).select(*ids).toDF(*ID_COLUMNS)
+            return (self.read(table) if facts is None or table != FACTS else facts).select(*ids).toDF(*ID_COLUMNS)
 
         ids = reduce(DataFrame.union, map(ids_in, (CATEGORIES, MODELS, FACTS)))
         return ids.agg(*(F.greatest(F.max(name), F.lit(0)).alias(name) for name in ID_COLUMNS)).first().asDict()

@@ -12,6 +12,7 @@ from lossledger.bookkeeping import key_index
 from lossledger.bookkeeping.key_index import KeyIndex
 from lossledger.plans import loads
 from lossledger.plans.recovery import PlannedStop
+from lossledger.plans.warehouse import backfill_fact_dates
 from lossledger.schemas import CATEGORIES, FACTS, MODELS, SCHEMAS
 from lossledger.sources.warehouse import ParquetWarehouse
 from lossledger.storage import Output
@@ -203,3 +204,22 @@ def test_the_record_counts_each_entry_once_and_a_refresh_equals_a_new_one(spark,
     assert (3, "u", "loaded", 2, 2, 0, 0) in anew
     write_table(Path(source, "listing_pages.parquet"), "listing_pages", [page(2, "unread"), *pages[2:], page(6, "c")])
     assert rows_of(loads.loaded_pages(spark, source, output=str(tmp_path))) == anew
+
+
+def test_a_new_rule_reopens_only_its_pages_a_backfill_none_and_a_lost_fact_all(spark, archive):
+    log = [fact(), fact(source_link_original="b.jpg")]
+    pages, texts = [page(1, "a", "b"), page(2, "a")], [("a.jpg", 1, at(0), "2.4.22")]
+    source = archive(**STORED | {FACTS: log}, listing_pages=pages, ocr_texts=texts)
+
+    def refreshed():
+        record = loads.loaded_pages(spark, source, output=f"{source}/_books")
+        return sorted(record.select("page_id", "status", "entries").collect())
+
+    assert refreshed() == [(1, "loaded", 2), (2, "loaded", 1)]
+    assert not backfill_fact_dates(spark, source, warehouse=source).isEmpty()
+    write_table(Path(source, "listing_pages.parquet"), "listing_pages", [page(1, "a", "b"), page(2, "x", "y", "z")])
+    rule = (1, "drop", "Tanks", "t-1", None, "b.jpg", RUSSIA, None)
+    write_table(Path(source, "correction_rules.parquet"), "correction_rules", [rule])
+    assert refreshed() == [(1, "loaded", 1), (2, "loaded", 1)]
+    ParquetWarehouse(spark, source).replace(FACTS, spark.createDataFrame(log[1:], SCHEMAS[FACTS]))
+    assert refreshed() == [(1, "waiting", 1), (2, "waiting", 3)]
