@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -71,18 +72,25 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
 def article_blocks(page: Outline, template: Template) -> list[Block]:
     """The blocks of a page's article, in page order."""
     blocks = _unmarked_blocks(page)
-    slots = [block for block in blocks if block.token not in template.fixed]
-    if len(slots) < len(blocks):
+    if any(block.token in template.fixed for block in blocks):
         # Where the title and most of the prose are fixed, the pages are versions of one article, not a template.
         whole = _within(_article(page, blocks, template._replace(fixed=frozenset())), page, blocks)
         fixed = [block for block in whole if block.token in template.fixed]
         if 2 * _prose(fixed) > _prose(whole) and any(block.element.name == "h1" for block in fixed):
             return whole
 
-    inside = _within(_article(page, blocks, template), page, slots)
-    if inside and all(block.element.name != "h1" for block in inside):
-        titles = [block for block in slots[: slots.index(inside[0])] if block.element.name == "h1"]
-        return titles[-1:] + inside
+    def belongs(block: Block, following: Block | None) -> bool:
+        """A fixed subheading, such as "Ingredients", stays if it heads text of this article."""
+        heads_text = following is not None and following.prose > 0 and following.token not in template.fixed
+        return block.token not in template.fixed or heads_text and block.element.name in HEADINGS - {"h1"}
+
+    found = _within(_article(page, blocks, template), page, blocks)
+    inside = [block for block, following in pairwise([*found, None]) if belongs(block, following)]
+    if not _prose(inside):
+        return []
+    if all(block.element.name != "h1" for block in inside):
+        before = blocks[: blocks.index(inside[0])]
+        return [block for block in before if block.element.name == "h1" and belongs(block, None)][-1:] + inside
     return inside
 
 

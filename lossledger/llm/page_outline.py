@@ -39,6 +39,10 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share "
     "sidebar social subscribe".split()
 )
+# An id is often made from a heading, as in "related-work". It counts only if its other words are among these.
+_LAYOUT_WORDS = _FURNITURE_WORDS | frozenset(
+    "area bar block bottom box container left links list main page right section site slot top wrap wrapper".split()
+)
 # These make a header the article's own, which holds its title.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class that starts like this tells a state or a topic, not what the element is.
@@ -66,7 +70,7 @@ class Element:
 
 
 class Block(NamedTuple):
-    """A run of text between block tags. ``prose`` counts its characters outside links."""
+    """A run of text between block tags. ``prose`` counts its characters outside links; in an article, 1 or more."""
 
     element: Element
     token: int
@@ -83,7 +87,7 @@ class Outline:
         # The open tags, each with whether it hides its content.
         self._open: list[tuple[str, bool]] = []
         self._open_names: Counter[str] = Counter()
-        self._runs, self._prose, self._hiding = [], 0, 0
+        self._runs, self._prose, self._hiding, self._in_link = [], 0, 0, False
 
         at = 0
         for markup in _MARKUP.finditer(html):
@@ -104,7 +108,7 @@ class Outline:
         if run and not self._hiding:
             run = unescape(_OVERLONG_NUMBER.sub(r"\1", run) if "&#" in run else run)
             self._runs.append(run)
-            self._prose += 0 if self._open_names["a"] else len(run.strip())
+            self._prose += 0 if self._in_link else len(run.strip())
 
     def _start(self, name: str, attributes: str) -> None:
         if name in _VOID:
@@ -113,6 +117,7 @@ class Outline:
             self._add_text(" " if name == "br" else "")
             return
         is_block = name in _BLOCKS
+        self._in_link |= name == "a" and "href" in attributes.lower()
         if not is_block and attributes.endswith("/") and name != "a":
             return
         classes, words, hidden = _read_attributes(attributes) if attributes else ("", set(), False)
@@ -131,6 +136,7 @@ class Outline:
         self._hiding += hides
 
     def _end(self, name: str) -> None:
+        self._in_link &= name != "a"
         if name in HEADINGS and self._element.name in HEADINGS:
             name = self._element.name
         if not self._open_names[name]:
@@ -154,7 +160,10 @@ class Outline:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._runs).split()):
             self.tokens.append(_token(text, self._element) + TEXT)
-            self.blocks.append(Block(self._element, self.tokens[-1], text, min(len(text), self._prose)))
+            prose = min(len(text), max(self._prose, self._open_names["article"]))
+            self.blocks.append(Block(self._element, self.tokens[-1], text, prose))
+            # A link that is never closed must not turn the rest of the page into a menu.
+            self._in_link = False
         self._runs, self._prose = [], 0
 
 
@@ -165,7 +174,12 @@ def _token(value: str, within: Element) -> int:
 def _read_attributes(attributes: str) -> tuple[str, set[str], bool]:
     """What names an element's part, without digits; all the words that describe it; and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    words = {word.lower() for name in names if not name.startswith(_QUALIFIERS) for word in _NAME_WORD.findall(name)}
+    classes, ids, roles = (values.get(name, "").split() for name in ("class", "id", "role"))
+    names, id_words = classes + ids + roles, _words(ids)
+    words = _words(classes + roles) | (id_words if id_words <= _LAYOUT_WORDS else set())
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
     return "-".join(_NAME_WORD.findall(names[0])) if names else "", words, hidden
+
+
+def _words(names: list[str]) -> set[str]:
+    return {word.lower() for name in names if not name.startswith(_QUALIFIERS) for word in _NAME_WORD.findall(name)}

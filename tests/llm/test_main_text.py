@@ -88,7 +88,7 @@ def test_a_class_that_crosses_another_is_split_by_slot():
     assert list(places_in_page([1, 7, 99, 2, 8, 3], class_of)) == places
 
 
-def test_copies_versions_and_shared_passages_are_not_template(spark):
+def test_copies_versions_shared_passages_and_subheadings_stay(spark):
     def page(host, number, *blocks):
         markup = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}</p>" for block in blocks[1:])
         return f"http://{host}/{number}", f"<nav>{number}</nav><article>{markup}</article>", "\n\n".join(blocks)
@@ -98,6 +98,9 @@ def test_copies_versions_and_shared_passages_are_not_template(spark):
     rows = [page("copies.test", n, "Title", story) for n in range(9)]
     rows += [page("versions.test", n, "Title", story, f"Update {n}.") for n in range(9)]
     rows += [page("quotes.test", n, f"Title {n}", sentence(draw, 9), *[passage] * (n % 3 > 0)) for n in range(30)]
+    for n in range(5):
+        recipe = f"<div><h1>Dish {n}</h1><h2>Method</h2><p>Stir it {n} times, then serve.<h2>See also</h2></div>"
+        rows.append((f"http://cook.test/{n}", recipe, f"Dish {n}\n\nMethod\n\nStir it {n} times, then serve."))
     assert extracted(spark, rows) == bag(rows)
 
 
@@ -133,6 +136,8 @@ def test_odd_pages_and_a_hot_host_without_broadcasts(spark, configure):
         ("<div class='post has-comments'><p>Story</div><ol class=comment-list><li>A much longer comment", ["Story"]),
         ("<div>Some unnamed side text</div><main><p>Story <a href=x>with a link</a></main>", ["Story with a link"]),
         ("<div><a href=a>Home</a> <a href=b>About</a></div><div><p>The story</div>", ["The story"]),
+        ("<a name=top><a href=x>Home<div><h2 id=related-work>Work</h2><p>Story</div>", ["Work", "Story"]),
+        ("<nav>m</nav><article><p><a href=x>Only a link</a></article>", ["Only a link"]),
         ("<div class=x>Even</div><div class=y>Tied</div>", ["Even", "Tied"]),
     ],
     ids=lambda value: value[:30] if isinstance(value, str) else "",
