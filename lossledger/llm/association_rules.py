@@ -97,17 +97,23 @@ def _baskets(examples: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def _frequent_sets(baskets: DataFrame, min_share: float) -> DataFrame:
-    sets = FPGrowth(minSupport=min_share, numPartitions=shuffle_partitions(baskets)).fit(baskets).freqItemsets
+    sets = FPGrowth(minSupport=min_share).fit(_dealt_out(baskets)).freqItemsets
     tokens = F.transform(F.sort_array("items"), lambda item: F.substr(item, F.lit(_COUNT_DIGITS + 1)))
     return sets.where(F.size("items") > 1).select(tokens.alias("items"), F.col("freq").alias("support"))
 
 
 def _with_confidence(candidates: DataFrame, examples: DataFrame) -> DataFrame:
-    spared = matching_rules(examples.where(~F.col("bad")), candidates.select("items")).groupBy("items").count()
+    good = _dealt_out(examples.where(~F.col("bad")))
+    spared = matching_rules(good, candidates.select("items")).groupBy("items").count()
     confidence = F.col("support") / (F.col("support") + F.coalesce("count", F.lit(0)))
     return candidates.join(spared, "items", "left").select("items", "support", confidence.alias("confidence"))
 
 
+def _dealt_out(examples: DataFrame) -> DataFrame:
+    """Combining tokens costs far more per byte than Spark assumes when it sizes a scan's tasks."""
+    return examples.repartition(shuffle_partitions(examples), "key")
+
+
 def _without_extensions(rules: DataFrame) -> DataFrame:
     within = matching_rules(rules.select(F.col("items").alias("key"), F.col("items").alias("tokens")), rules)
     extensions = within.where(F.size("items") < F.size("key")).select(F.col("key").alias("items"))
