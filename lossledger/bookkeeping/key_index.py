@@ -48,12 +48,11 @@ class KeyIndex:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self.segments: list[Segment] = []
+        self.segments = self._stored_segments()
         self._is_complete = False
-        if stored := self._stored_segments():
-            whole, _, digests = survey(warehouse, [segment.extent for segment in stored])
-            valid = takewhile(lambda pair: pair[0].digest == pair[1], zip(stored, digests))
-            self.segments = [segment for segment, _ in valid]
+        if self.segments:
+            whole, _, digests = survey(warehouse, [segment.extent for segment in self.segments])
+            self._drop_stale(digests)
             self._is_complete = bool(self.segments) and whole.until <= self._covered_until
 
     def already_logged(self, records: DataFrame, key: str) -> DataFrame:
@@ -116,9 +115,19 @@ class KeyIndex:
         placed = hashed.withColumn("bucket", F.pmod("hash", F.lit(buckets))).repartition("kind", "bucket")
         writer = placed.sortWithinPartitions("kind", "bucket", "hash").write.partitionBy("kind", "bucket")
         books = Output(self.warehouse.spark, self.warehouse.books)
-        write, look = partial(books.folder, folder, writer.parquet), partial(survey, self.warehouse, [extent])
-        _, (whole, _, (digest,)) = together(books.spark, write, look)
-        self._publish(books, [*kept, Segment(folder, facts, buckets, digest, extent._replace(until=whole.until))])
+        look = partial(survey, self.warehouse, [extent, *(segment.extent for segment in self.segments)])
+        _, (whole, _, (digest, *former)) = together(books.spark, partial(books.folder, folder, writer.parquet), look)
+        # A new file whose time falls into an old span, as a skewed clock may cause, has not been read yet.
+        if self._drop_stale(former):
+            self._add_segment()
+        else:
+            self._publish(books, [*kept, Segment(folder, facts, buckets, digest, extent._replace(until=whole.until))])
+
+    def _drop_stale(self, digests: list[int]) -> bool:
+        """Forget the first segment whose digest has changed, and all after it. Tells whether there was one."""
+        stale = [at for at, segment in enumerate(self.segments) if segment.digest != digests[at]]
+        self.segments = self.segments[: min(stale, default=None)]
+        return bool(stale)
 
     def _publish(self, books: Output, segments: list[Segment]) -> None:
         """Swap in the list of segments, then set aside the folders that it does not name."""

@@ -3,7 +3,7 @@
 Each step works out what is missing from what is stored, and each append is all or nothing. A load
 that was stopped anywhere is therefore resumed by running it again, and no fact can refer to a
 member that was not written. What is stored is looked up in :mod:`lossledger.bookkeeping`, so a routine
-load reads no old fact and parses no finished page.
+load reads no old fact and parses no old page.
 """
 
 from __future__ import annotations

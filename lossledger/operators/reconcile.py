@@ -157,12 +157,11 @@ def foreseen_rejects(entries: DataFrame, models: DataFrame, countries: DataFrame
     return screened.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def page_states(pages: DataFrame, entries: DataFrame, logged: DataFrame, models: DataFrame, star: Star) -> DataFrame:
-    """Add each page's ``status``, and count its ``entries`` as ``loaded``, ``blocked`` or ``waiting``.
+def with_load_state(entries: DataFrame, logged: DataFrame, models: DataFrame, star: Star) -> DataFrame:
+    """Add each entry's ``state``: ``loaded``, ``blocked`` or ``waiting``.
 
-    An entry is loaded if its key is among the ``logged`` ones and it brings no new category and none of the new
-    ``models``. Otherwise it is blocked if a load would reject it. A page takes the least finished state among its
-    entries, and is ``empty`` without any.
+    An entry is loaded if its ``entry_key`` is among the ``logged`` ones and it brings no new category and none of
+    the new ``models``. Otherwise it is blocked if a load would reject it.
     """
     flags = {
         "entry_key": logged.withColumn("is_logged", F.lit(True)),
@@ -175,11 +174,23 @@ def page_states(pages: DataFrame, entries: DataFrame, logged: DataFrame, models:
         judged = broadcast_or_salt(judged, table, key)
     loaded = F.isnotnull("is_logged") & F.isnotnull("category_id") & F.isnull("accepted")
     rejected = F.isnotnull(entry_reject_reason(has_model=F.coalesce("accepted", F.lit(True))))
-    states = {"entries": F.lit(True), "loaded": loaded, "blocked": ~loaded & rejected, "waiting": ~loaded & ~rejected}
-    counts = judged.groupBy("page_id").agg(*(F.count_if(holds).alias(name) for name, holds in states.items()))
-    status = F.coalesce(*(F.when(F.col(name) > 0, name) for name in ("waiting", "blocked", "loaded")), F.lit("empty"))
-    filled = (F.coalesce(name, F.lit(0)).alias(name) for name in states)
-    return pages.join(counts, "page_id", "left").select(*pages.columns, status.alias("status"), *filled)
+    state = F.when(loaded, "loaded").when(rejected, "blocked").otherwise("waiting")
+    return judged.select(*entries.columns, state.alias("state"))
+
+
+def page_states(pages: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add each page's ``status``, and count its ``entries`` by their ``state``.
+
+    A page's ``loaded_before`` counts further loaded entries, which are not given. It takes the least finished state
+    among its entries, and is ``empty`` without any.
+    """
+    states = ("loaded", "blocked", "waiting")
+    counts = entries.groupBy("page_id").agg(*(F.count_if(F.col("state") == name).alias(name) for name in states))
+    counted = pages.join(counts, "page_id", "left").fillna(0, ["loaded_before", *states])
+    status = F.coalesce(*(F.when(F.col(name) > 0, name) for name in reversed(states)), F.lit("empty"))
+    return counted.withColumn("loaded", F.col("loaded") + F.col("loaded_before")).select(
+        *pages.drop("loaded_before").columns, status.alias("status"), sum(map(F.col, states)).alias("entries"), *states
+    )
 
 
 def project_facts(units: DataFrame, provenance: Provenance) -> DataFrame:

@@ -128,20 +128,23 @@ def test_a_stale_index_is_not_trusted_and_is_made_again(spark, warehouse, table,
 
 
 def test_a_file_that_arrives_with_an_old_time_is_noticed(warehouse):
-    KeyIndex(warehouse).catch_up()
+    writer = KeyIndex(warehouse).catch_up()
     late = Path(warehouse.root, f"{FACTS}.parquet", "late.parquet")
     write_table(late, FACTS, [fact(source_link_original="z.jpg")])
     os.utime(late, (1_000, 1_000))
     assert found(KeyIndex(warehouse), key("z")) == [key("z")]
+    writer.catch_up(append(warehouse, *[fact()] * 50))
+    with corrupted(fact_files(warehouse.root)):
+        assert found(KeyIndex(warehouse), key("z")) == [key("z")]
 
 
-def test_a_routine_load_reads_no_old_fact_and_parses_no_finished_page(spark, archive, tmp_path):
+def test_a_routine_load_reads_no_old_fact_and_parses_no_old_page(spark, archive, tmp_path):
     source = archive(**STORED, listing_pages=[page(1, "a", "b"), page(2, "c", side="Nobody"), page(4)])
     options = {"warehouse": source, "output": str(tmp_path)}
     assert rows_of(loads.incremental_load(spark, source, **options), "source_link_original") == {("b.jpg",): 1}
 
-    # Finished pages get other entries here, which would be loaded if they were parsed again.
-    pages = [page(1, "x"), page(2, "c", side="Nobody"), page(3, "late"), page(4, "y"), page(5, "a", "b", "new")]
+    # The old pages get other entries here, which would be loaded if they were parsed again.
+    pages = [page(1, "x"), page(2, "z"), page(3, "late"), page(4, "y"), page(5, "a", "b", "new")]
     write_table(Path(source, "listing_pages.parquet"), "listing_pages", pages)
     with corrupted(fact_files(source)):
         assert rows_of(loads.new_entries(spark, source), "link_original") == bag([["c.jpg"], ["late.jpg"], ["new.jpg"]])
@@ -157,6 +160,9 @@ def test_a_withdrawn_rule_and_a_mended_reject_are_taken_up(spark, archive):
     pages = [page(1, "a", "b"), page(2, "c", side="Ukraine")]
     source = archive(**STORED | {"countries_orgs": COUNTRIES[::2]}, listing_pages=pages, correction_rules=[rule])
     assert loads.incremental_load(spark, source, warehouse=source).isEmpty()
+    patch = (2, "patch", "Tanks", "t-1", "1, destroyed", "c.jpg", "Ukraine", "7, destroyed")
+    write_table(Path(source, "correction_rules.parquet"), "correction_rules", [rule, patch])
+    assert rows_of(loads.new_entries(spark, source), "link_original", "action_label") == {("c.jpg", "7, destroyed"): 1}
     changes = ("countries_orgs", [*COUNTRIES[::2], (7, "Ukraine")], "c.jpg"), ("correction_rules", [], "b.jpg")
     for table, rows, link in changes:
         write_table(Path(source, f"{table}.parquet"), table, rows)
