@@ -86,7 +86,7 @@ def test_a_much_lost_model_and_a_huge_file_never_meet_in_one_task(spark, configu
 def test_pages_are_parsed_once_in_the_jvm_without_a_shuffle(spark, archive, capsys):
     links = pages.listed_links(Archive(spark, archive(**SAMPLE)).table("listing_pages"))
     plan = final_plan(links.select("page_id", "country", "category", "model", "action"), capsys)
-    assert plan.count("(script|style)") == 1
+    assert plan.count("(?<tag>h3|ul)") == 1
     assert not re.search("Exchange|Python|InArrow|InPandas", plan)
     assert "ReadSchema: struct<page_id:bigint,html:string>" in plan
 
