@@ -1,6 +1,6 @@
-"""Telling, without opening a file of the log, whether a part of the warehouse is still as it was.
+"""Telling, without reading a fact, whether a part of the warehouse is still as it was.
 
-A growing warehouse only gains files that are newer and members whose ids are higher than all before. So a part
+A growing warehouse only gains facts at later positions and members with higher ids than all before. So a part
 of it is described by upper ends, and by a digest of what lies below them. Anything but growth changes the digest.
 """
 
@@ -14,14 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.schemas import CATEGORIES, COUNTRIES, FACTS, MODELS
-from lossledger.sources.warehouse import ParquetWarehouse
-
-# Beyond every id and every file's time.
-BEFORE_ALL, AFTER_ALL = -(1 << 62), 1 << 62
+from lossledger.sources.warehouse import BEFORE_ALL, Warehouse
 
 
 class Extent(NamedTuple):
-    """The log's files changed ``after`` one microsecond and ``until`` another, and the members up to three ids."""
+    """The log ``after`` one position and ``until`` another, and the members up to three ids."""
 
     after: int
     until: int
@@ -33,10 +30,10 @@ class Extent(NamedTuple):
 _TABLES = (FACTS, COUNTRIES, CATEGORIES, MODELS)
 
 
-def survey(warehouse: ParquetWarehouse, extents: Sequence[Extent] = ()) -> tuple[Extent, int, list[int]]:
+def survey(warehouse: Warehouse, extents: Sequence[Extent] = ()) -> tuple[Extent, int, list[int]]:
     """The extent of the whole warehouse, its digest, and the digest of each of the ``extents``.
 
-    This lists the log's files and reads the dimensions.
+    This lists the log's parts and reads the dimensions.
     """
     table, position = F.col("table"), F.col("position")
 
@@ -49,21 +46,14 @@ def survey(warehouse: ParquetWarehouse, extents: Sequence[Extent] = ()) -> tuple
 
     ends = (F.coalesce(F.max(F.when(table == name, position)), F.lit(BEFORE_ALL)) for name in _TABLES)
     digests = map(digest, (F.lit(True), *map(holds, extents)))
-    ends, (whole, *parts) = _inventory(warehouse).agg(F.array(*ends), F.array(*digests)).first()
+    ends, (whole, *parts) = _inventory(warehouse, extents).agg(F.array(*ends), F.array(*digests)).first()
     return Extent(BEFORE_ALL, *ends), whole, parts
 
 
-def facts_after(warehouse: ParquetWarehouse, moment: int) -> DataFrame:
-    """The facts in the files that are newer than a microsecond. Spark opens no other file."""
-    if moment == BEFORE_ALL:
-        return warehouse.facts
-    return warehouse.facts.where(F.col("_metadata.file_modification_time") > F.timestamp_micros(F.lit(moment)))
-
-
-def _inventory(warehouse: ParquetWarehouse) -> DataFrame:
-    """A ``position`` and a ``hash`` for every member and every file of the log. A file may change its name."""
-    files = warehouse.spark.read.format("binaryFile").load(warehouse.paths(FACTS))
-    parts = [files.select(F.lit(FACTS), F.unix_micros("modificationTime"), F.xxhash64("modificationTime", "length"))]
+def _inventory(warehouse: Warehouse, extents: Sequence[Extent]) -> DataFrame:
+    """A ``position`` and a ``hash`` for every member and every part of the log."""
+    log = warehouse.log_parts(end for extent in extents for end in (extent.after, extent.until))
+    parts = [log.select(F.lit(FACTS), "position", "hash")]
     for name in _TABLES[1:]:
         parts.append(warehouse.read(name).select(F.lit(name), "id", F.xxhash64(F.to_json(F.struct("*")))))
     return reduce(DataFrame.union, parts).toDF("table", "position", "hash")

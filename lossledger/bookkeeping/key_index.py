@@ -1,8 +1,8 @@
 """The keys and highest ids of the log, stored so that a load need not read the log to learn them.
 
-The index is a short list of segments. Each holds the keys of the files written in one span of time, partitioned
+The index is a short list of segments. Each holds the keys of one span of the log's positions, partitioned
 and sorted by the keys' hashes. A new segment takes in the youngest ones that are not much larger, so their number
-grows with the logarithm of the log. Files that no valid segment covers are simply read, so the answers are the
+grows with the logarithm of the log. Facts that no valid segment covers are simply read, so the answers are the
 same with a whole index, a stale one or none, and a crash between an append and its indexing does no harm.
 """
 
@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.bookkeeping.extents import AFTER_ALL, BEFORE_ALL, Extent, facts_after, survey
+from lossledger.bookkeeping.extents import Extent, survey
 from lossledger.functions.text import match_key
 from lossledger.operators.star import StarView, keyed_facts
 from lossledger.schemas import CATEGORIES, MODELS
-from lossledger.sources.warehouse import Warehouse
+from lossledger.sources.warehouse import AFTER_ALL, BEFORE_ALL, Warehouse
 from lossledger.storage import FileSystem, Output, table_path, together, unique_name
 
 FACTS_PER_BUCKET = 2_000_000
@@ -73,7 +73,7 @@ class KeyIndex:
         """:meth:`Warehouse.highest_ids`, from the dimensions and the figures kept with the segments."""
         if not self.segments:
             return self.warehouse.highest_ids()
-        highest = self.warehouse.highest_ids(facts_after(self.warehouse, self._covered_until))
+        highest = self.warehouse.highest_ids(self.warehouse.facts_after(self._covered_until))
         for extent in (segment.extent for segment in self.segments):
             highest[CATEGORIES] = max(highest[CATEGORIES], extent.highest_category)
             highest[MODELS] = max(highest[MODELS], extent.highest_model)
@@ -85,7 +85,7 @@ class KeyIndex:
         return reduce(DataFrame.union, map(self._read, self.segments), nothing)
 
     def catch_up(self, appended: int = 0) -> KeyIndex:
-        """Index the files that no segment covers, given how many facts were ``appended`` since it was opened."""
+        """Index the facts that no segment covers, given how many were ``appended`` since it was opened."""
         self._is_complete &= not appended
         if self.warehouse.keeps_books and not self._is_complete:
             self._add_segment()
@@ -98,7 +98,7 @@ class KeyIndex:
 
     def _uncovered(self) -> StarView:
         stored = self.warehouse
-        return StarView(stored.countries, stored.categories, stored.models, facts_after(stored, self._covered_until))
+        return StarView(stored.countries, stored.categories, stored.models, stored.facts_after(self._covered_until))
 
     def _add_segment(self) -> None:
         star, kept = self._uncovered(), list(self.segments)
@@ -117,7 +117,7 @@ class KeyIndex:
         books = Output(self.warehouse.spark, self.warehouse.books)
         look = partial(survey, self.warehouse, [extent, *(segment.extent for segment in self.segments)])
         _, (whole, _, (digest, *former)) = together(books.spark, partial(books.folder, folder, writer.parquet), look)
-        # A new file whose time falls into an old span, as a skewed clock may cause, has not been read yet.
+        # New facts that fall into an old span, by a skewed clock or a reused number, have not been read yet.
         if self._drop_stale(former):
             self._add_segment()
         else:

@@ -28,6 +28,7 @@ _HELP = {
     "output": "folder for the job's tables",
     "warehouse": "warehouse folder to change; without it the job is a dry run on a copy",
     "database": "JDBC url; set LOSSLEDGER_DB_USER and LOSSLEDGER_DB_PASSWORD",
+    "books": "folder in which loads of this database keep its keys and finished pages",
     "layout": "JSON object with any of schema, tables, columns and generated_ids",
     "headers": "the header line, with ';' between its fields",
     "folder": "folder of raw files to read instead of the table",

@@ -26,6 +26,8 @@ ID_COLUMNS = {
     CATEGORIES: {CATEGORIES: "id", MODELS: "category_type_id", FACTS: "equipment_category"},
     MODELS: {MODELS: "id", FACTS: "equipment_type"},
 }
+# Beyond every id and every position in the log.
+BEFORE_ALL, AFTER_ALL = -(1 << 62), 1 << 62
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -56,9 +58,20 @@ class Warehouse(ABC):
     def append(self, table: str, rows: DataFrame) -> int:
         """Add all of the rows or none, and return their number. They may derive from the table."""
 
+    @abstractmethod
     def appended_facts(self) -> DataFrame:
         """A part of the log that holds at least the facts which this object has appended."""
-        return self.facts
+
+    @abstractmethod
+    def log_parts(self, cuts: Iterable[int]) -> DataFrame:
+        """The log as parts with a ``position``, which is higher for later appends, and a ``hash``. No fact is read.
+
+        No part reaches over one of the ``cuts``. The hashes of an unchanged span add up alike however it is cut.
+        """
+
+    @abstractmethod
+    def facts_after(self, position: int) -> DataFrame:
+        """The facts of the :meth:`log_parts` beyond a position. The others are not read."""
 
     def recover(self) -> None:
         """Finish what a stopped writer had committed. A writer calls this before it reads."""
@@ -165,6 +178,17 @@ class ParquetWarehouse(Warehouse):
         since = F.timestamp_millis(F.lit(self._first_append).cast("bigint"))
         return self.facts.where(F.col("_metadata.file_modification_time") >= since)
 
+    def log_parts(self, cuts: Iterable[int]) -> DataFrame:
+        """A part is a file, at the microsecond of its last change. It may change its name."""
+        files = self.spark.read.format("binaryFile").load(self.paths(FACTS))
+        position, content = F.unix_micros("modificationTime"), F.xxhash64("modificationTime", "length")
+        return files.select(position.alias("position"), content.alias("hash"))
+
+    def facts_after(self, position: int) -> DataFrame:
+        if position == BEFORE_ALL:
+            return self.facts
+        return self.facts.where(F.col("_metadata.file_modification_time") > F.timestamp_micros(F.lit(position)))
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Swap a whole table for the rows. The former table is kept under ``_replaced``."""
         self._files.mark_committed(self._write_change(table, _REPLACE, rows))
