@@ -32,6 +32,7 @@ _HELP = {
     "layout": "JSON object with any of schema, tables, columns and generated_ids",
     "headers": "the header line, with ';' between its fields",
     "folder": "folder of raw files to read instead of the table",
+    "formats": "which files of the picture table are read: bmp, or all",
     "inbox": "folder in which new rows arrive; without it the archive is replayed",
     "as_of": "last valid day of a loss",
     "recognizer": "function from a picture to its text, as module:name",

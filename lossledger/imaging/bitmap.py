@@ -12,17 +12,6 @@ _INFO_START = 14
 # Width, height, bits per pixel and compression. The oldest kind of header has no compression.
 _INFO_FIELDS = "<4xii2xHI"
 _OLD_INFO_FIELDS = "<4xHH2xH"
-# How JPEG, PNG, GIF and TIFF files begin.
-_OTHER_SIGNATURES = (b"\xff\xd8\xff", b"\x89PNG", b"GIF8", b"II*\0", b"MM\0*")
-# So many bytes tell a file's format.
-HEAD_BYTES = _INFO_START + struct.calcsize(_INFO_FIELDS)
-
-
-def is_other_picture(head: bytes) -> bool:
-    """Whether a file begins like a picture, but not like a plain 24-bit bitmap."""
-    if head.startswith(b"BM") and len(head) >= HEAD_BYTES:
-        return struct.unpack_from(_INFO_FIELDS, head, _INFO_START)[2:] != (24, 0)
-    return head.startswith(_OTHER_SIGNATURES)
 
 
 def decode_bitmap(content: bytes | None) -> np.ndarray | None:

@@ -97,6 +97,15 @@ def scan_images(pictures: DataFrame) -> DataFrame:
     return map_pictures(pictures, scan, f"readable boolean, {_PIXEL_FIELDS}")
 
 
+def picture_sizes(pictures: DataFrame) -> DataFrame:
+    """The number of ``pixels`` of each readable picture."""
+
+    def count(picture: np.ndarray | None) -> list[tuple]:
+        return [] if picture is None else [(picture.shape[0] * picture.shape[1],)]
+
+    return map_pictures(pictures, count, "pixels bigint")
+
+
 def preprocess_images(pictures: DataFrame, treatments: Mapping[int, Treatment] = ATTEMPTS) -> DataFrame:
     """A pixel table with one row per readable picture and treatment, numbered in ``attempt``."""
 

@@ -1,14 +1,17 @@
 """Jobs on the pictures themselves: decoding, treatment, text recognition and copies.
 
-Where a job takes ``folder``, it reads that folder of picture files instead of ``picture_files``.
+Where a job takes ``folder``, it reads that folder of picture files instead of ``picture_files``. A folder's
+files may have any usual format. Of the table, only plain bitmaps are read, unless ``formats`` is ``all``.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow, day_literal
 from lossledger.imaging.stamps import read_stamp
@@ -17,22 +20,36 @@ from lossledger.operators.images import Recognizer
 from lossledger.plans.evidence import publish_report
 from lossledger.plans.extraction import archived_entries
 from lossledger.sources.archive import Archive
-from lossledger.sources.files import read_picture_files
+from lossledger.sources.pictures import PictureWork, file_format, map_picture_folder, map_picture_table
 from lossledger.sources.warehouse import ParquetWarehouse
 from lossledger.storage import Output, stage, table_path
 
 
-def scan_images(spark: SparkSession, source: str, *, folder: str | None = None, output: str | None = None) -> DataFrame:
+def scan_images(
+    spark: SparkSession, source: str, *, folder: str | None = None, formats: str = "bmp", output: str | None = None
+) -> DataFrame:
     """Decode every picture, flagging the unreadable ones. Publishes ``pixels``, with the bytes."""
-    stored = Output(spark, output).table("pixels", images.scan_images(_pictures(spark, source, folder)))
+    stored = Output(spark, output).table("pixels", _work_on(spark, source, folder, formats, images.scan_images))
     return stored.drop("byte_sum", "pixels")
 
 
+def picture_formats(spark: SparkSession, source: str) -> DataFrame:
+    """Take stock of the archived pictures by file format, to learn what ``formats="all"`` would add.
+
+    Counts each format's ``files`` and their ``bytes``, how many are ``readable``, and the ``pixels`` of those.
+    """
+    files = Archive(spark, source).picture_files()
+    described = files.select("url", file_format("content").alias("format"), F.length("content").alias("bytes"))
+    measured = described.join(map_picture_table(files, images.picture_sizes), "url", "left")
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("bytes", "pixels"))
+    return measured.groupBy("format").agg(F.count("*").alias("files"), F.count("pixels").alias("readable"), *totals)
+
+
 def preprocess_images(
-    spark: SparkSession, source: str, *, folder: str | None = None, output: str | None = None
+    spark: SparkSession, source: str, *, folder: str | None = None, formats: str = "bmp", output: str | None = None
 ) -> DataFrame:
     """Give every picture the five treatments. Publishes ``treated_pixels``, with the bytes."""
-    treated = images.preprocess_images(_pictures(spark, source, folder))
+    treated = _work_on(spark, source, folder, formats, images.preprocess_images)
     return Output(spark, output).table("treated_pixels", treated).drop("pixels")
 
 
@@ -41,6 +58,7 @@ def recognize_cascade(
     source: str,
     *,
     folder: str | None = None,
+    formats: str = "bmp",
     output: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     recognizer: Recognizer = read_stamp,
@@ -50,7 +68,8 @@ def recognize_cascade(
     ``recognizer`` is any function from a picture to its text. Where it fails, the text is null and the job
     goes on. Publishes ``recognized_texts``, and the failures in ``recognition_summary``.
     """
-    return _recognize(_pictures(spark, source, folder), recognizer, DateWindow(as_of), Output(spark, output))
+    read = partial(images.recognize_cascade, window=DateWindow(as_of), recognizer=recognizer)
+    return _publish_texts(_work_on(spark, source, folder, formats, read), Output(spark, output))
 
 
 def photo_report(
@@ -58,6 +77,7 @@ def photo_report(
     source: str,
     *,
     folder: str | None = None,
+    formats: str = "bmp",
     output: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     post_host: str = dating.DEFAULT_POST_HOST,
@@ -71,8 +91,12 @@ def photo_report(
     """
     archive, out, window = Archive(spark, source), Output(spark, output), DateWindow(as_of)
     entries = stage(archived_entries(archive), "entries")
-    cited = _pictures(spark, source, folder).join(dating.distinct_links(entries).toDF("url"), "url", "left_semi")
-    texts = _recognize(cited, recognizer, window, out, must_work=True)
+
+    def read_cited(pictures: DataFrame) -> DataFrame:
+        cited = pictures.join(dating.distinct_links(entries).toDF("url"), "url", "left_semi")
+        return images.recognize_cascade(cited, window, recognizer)
+
+    texts = _publish_texts(_work_on(spark, source, folder, formats, read_cited), out, must_work=True)
     evidence = dating.Evidence(
         texts.withColumn("fetched_at", day_literal(as_of).cast("timestamp_ntz")),
         archive.table("link_headers"),
@@ -111,12 +135,9 @@ def similar_pictures(
     return picture_copies.similar_pictures(_pictures(spark, source, folder), max_distance)
 
 
-def _recognize(
-    pictures: DataFrame, recognizer: Recognizer, window: DateWindow, out: Output, must_work: bool = False
-) -> DataFrame:
+def _publish_texts(texts: DataFrame, out: Output, must_work: bool = False) -> DataFrame:
     """Publish the texts, and the summary that is counted while they are written."""
     counted = Observation()
-    texts = images.recognize_cascade(pictures, window, recognizer)
     texts = texts.observe(counted, *images.recognition_counts()).drop("readable")
 
     def write(path: str) -> None:
@@ -129,5 +150,14 @@ def _recognize(
     return out.spark.read.schema(texts.schema).parquet(out.folder(table_path("", "recognized_texts"), write))
 
 
+def _work_on(spark: SparkSession, source: str, folder: str | None, formats: str, work: PictureWork) -> DataFrame:
+    if formats not in ("bmp", "all"):
+        raise ValueError("formats must be 'bmp' or 'all'")
+    if folder:
+        return map_picture_folder(spark, folder, work)
+    files = Archive(spark, source).picture_files()
+    return map_picture_table(files, work) if formats == "all" else work(files)
+
+
 def _pictures(spark: SparkSession, source: str, folder: str | None) -> DataFrame:
-    return read_picture_files(spark, folder) if folder else Archive(spark, source).picture_files()
+    return map_picture_folder(spark, folder, images.scan_images) if folder else Archive(spark, source).picture_files()

@@ -76,7 +76,7 @@ class Folder:
         levels, folders, count = [], spark.range(1, numPartitions=1).select(F.lit("").alias("name")), 1
         while count:
             dealt = folders.repartition(min(count, 2 * cores), "name")
-            level = self._map(dealt, children, "name string, size bigint, is_folder boolean")
+            level = self.map_rows(dealt, children, "name string, size bigint, is_folder boolean")
             level, counts = scratch.stage_counting(level, f"depth-{len(levels)}", folders=F.col("is_folder"))
             levels.append(level.where(~F.col("is_folder")).drop("is_folder"))
             folders, count = level.where("is_folder").select("name"), counts["folders"]
@@ -86,9 +86,10 @@ class Folder:
         """The rows that ``work`` makes of each listed row. These are dealt out by their total ``size`` in bytes."""
         (cost,) = listed.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()
         tasks = max(listed.sparkSession.sparkContext.defaultParallelism, (cost or 0) // BYTES_PER_TASK)
-        return self._map(listed.repartition(tasks, *listed.columns), work, schema)
+        return self.map_rows(listed.repartition(tasks, *listed.columns), work, schema)
 
-    def _map(self, rows: DataFrame, work: FileWork, schema: str) -> DataFrame:
+    def map_rows(self, rows: DataFrame, work: FileWork, schema: str) -> DataFrame:
+        """The rows that ``work`` makes of each row, in the task that holds it."""
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
