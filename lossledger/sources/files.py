@@ -6,8 +6,11 @@ Raw files are listed and read on the executors. Each gives a row, at any depth,
 from __future__ import annotations
 
 import codecs
+import gzip
 import io
+import zlib
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import unquote
 
 import pyarrow.fs
@@ -20,6 +23,7 @@ from lossledger.storage import stage
 
 # A larger CSV file is read in pieces of this size, by many tasks.
 SPLIT_BYTES = 16 << 20
+_PACKED = ".gz"
 
 REPORT_SCHEMA = (
     "page_id bigint, row_index bigint, equipment_type string, category string, model string, "
@@ -61,12 +65,20 @@ def read_csv_lines(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BY
     gives a row: an empty one has one empty line, and an unreadable one null lines.
 
     A large file is read in many splits. Each numbers its own lines, and the splits' line counts give their offsets.
+    A ``.csv.gz`` file cannot be split, so one task streams it.
     """
+
+    def read(files: pyarrow.fs.FileSystem, name: str, size: int, start: int) -> Iterator[tuple]:
+        is_packed = name.lower().endswith(_PACKED)
+        lines = _unpacked_lines(files, name) if is_packed else _lines_of_split(files, name, size, start)
+        return ((name, start, serial, line) for serial, line in enumerate(lines))
+
     source = Folder.at(spark, folder)
-    starts = F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(split_bytes))
-    splits = source.list_files(spark, ".csv").withColumn("start", F.explode(starts))
-    splits = splits.withColumn("size", F.least(F.col("size") - F.col("start"), F.lit(split_bytes)))
-    lines = source.read_files(splits, _lines_of_split, "file_name string, split bigint, serial int, line binary")
+    step = F.when(F.lower("name").endswith(_PACKED), F.col("size") + 1).otherwise(split_bytes)
+    starts = F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("size") - 1, F.lit(0)), step)
+    splits = source.list_files(spark, (".csv", f".csv{_PACKED}")).withColumn("start", F.explode(starts))
+    splits = splits.withColumn("size", F.least(F.col("size") - F.col("start"), step))
+    lines = source.read_files(splits, read, "file_name string, split bigint, serial int, line binary")
     lines = stage(lines.withColumn("line", F.make_valid_utf8(F.col("line").cast("string"))), "csv-lines")
     lines_before = F.sum("count").over(Window.partitionBy("file_name").orderBy("split")) - F.col("count")
     shifts = lines.groupBy("file_name", "split").count().select("file_name", "split", lines_before.alias("shift"))
@@ -118,7 +130,7 @@ def sheet_name(url: Column | str) -> Column:
     return F.concat_ws("-", F.right(F.regexp_replace(url, "[^A-Za-z0-9]+", "-"), F.lit(80)), F.md5(url))
 
 
-def _lines_of_split(files: pyarrow.fs.FileSystem, name: str, size: int, start: int) -> Iterator[tuple]:
+def _lines_of_split(files: pyarrow.fs.FileSystem, name: str, size: int, start: int) -> list[bytes | None]:
     """The lines from the first line feed before or in a split to the first at or after its end."""
     try:
         with io.BufferedReader(files.open_input_file(name)) as file:
@@ -128,7 +140,20 @@ def _lines_of_split(files: pyarrow.fs.FileSystem, name: str, size: int, start: i
             content = file.read(max(0, start + size - file.tell()))
             if content and not content.endswith(b"\n"):
                 content += file.readline()
-        lines = content.splitlines() if start else content.removeprefix(codecs.BOM_UTF8).splitlines() or [b""]
+        return content.splitlines() if start else content.removeprefix(codecs.BOM_UTF8).splitlines() or [b""]
     except LASTING_ERRORS:
-        lines = [None]
-    return ((name, start, serial, line) for serial, line in enumerate(lines))
+        return [None]
+
+
+def _unpacked_lines(files: pyarrow.fs.FileSystem, name: str) -> Iterator[bytes | None]:
+    """The lines of a gzip file. Its checksum is tested first, since a damaged file can unpack to plausible records."""
+    try:
+        with files.open_input_file(name) as packed, gzip.GzipFile(fileobj=packed, mode="rb") as file:
+            while file.read(SPLIT_BYTES):
+                pass
+            file.seek(0)
+            text = io.TextIOWrapper(file, "utf-8-sig", "surrogateescape")
+            for line in chain([text.readline()], text):
+                yield line.removesuffix("\n").encode(errors="surrogateescape")
+    except (*LASTING_ERRORS, gzip.BadGzipFile, EOFError, zlib.error):
+        yield None

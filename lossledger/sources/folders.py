@@ -60,7 +60,7 @@ class Folder:
         files, root = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.uri))
         return pyarrow.fs.SubTreeFileSystem(root, files)
 
-    def list_files(self, spark: SparkSession, ending: str = "") -> DataFrame:
+    def list_files(self, spark: SparkSession, ending: str | tuple[str, ...] = "") -> DataFrame:
         """The ``name``, a path within the folder, and ``size`` of each file at any depth with an ending, in any case.
 
         The subfolders of one depth are listed side by side. The listing is staged, so all later steps see one state.

@@ -1,3 +1,4 @@
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -138,6 +139,18 @@ def test_every_file_of_a_folder_is_accounted_for_and_loaded_or_quarantined(spark
     )
 
 
+def test_a_packed_file_gives_the_lines_of_the_plain_one_and_a_damaged_one_none(spark, tmp_path):
+    # The invalid byte and the damage to the packed files are made up for the test.
+    content = f"\ufeff{HEADER}\r\nж,b\rc\n\n".encode() + b"d\xff\n" + b"".join(b"%d\n" % n for n in range(99))
+    packed = gzip.compress(content)
+    damaged = {"cut.csv.gz": packed[:-20], "wrong.csv.gz": packed[:-8] + bytes(8), "plain.csv.gz": content}
+    for name, stored in {"a.csv": content, "_A.CSV.GZ": packed, "empty.csv.gz": b"", **damaged}.items():
+        (tmp_path / name).write_bytes(stored)
+    expected = [HEADER, "ж,b", "c", "", "d\ufffd", *map(str, range(99))]
+    files = {"a.csv": expected, "_A.CSV.GZ": expected, "empty.csv.gz": [""], **dict.fromkeys(damaged, [None])}
+    assert rows_of(read_csv_lines(spark, str(tmp_path), split_bytes=50)) == bag(lines(files))
+
+
 def test_an_empty_folder_has_no_lines_and_a_missing_one_is_refused(spark, tmp_path):
     assert read_csv_lines(spark, str(tmp_path)).collect() == []
     with pytest.raises(FileNotFoundError):
