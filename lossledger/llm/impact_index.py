@@ -2,7 +2,8 @@
 
 A posting is one component of one vector, and its impact is that component's size, quantised. Postings
 of one dimension and signed impact form a segment. A search adds whole segments to its accumulators,
-highest impact first, for a batch of queries together.
+highest impact first, for a batch of queries together. The segments between two proofs form a tier, and
+are added in one step.
 
 What a vector has not yet been credited with can change its score by at most that remainder's length
 times the query's. A vector whose best case lies below the k-th best worst case, or below the k-th best
@@ -12,6 +13,8 @@ scored exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +29,7 @@ _RESCORED_PER_RESULT = 16
 # Far more than the accumulators' rounding errors, as a share of the greatest possible score.
 _ROUNDING_MARGIN = 1e-9
 # So many accumulators, one per vector and query, are held at a time.
-_ACCUMULATORS = 1 << 20
+_ACCUMULATORS = 1 << 18
 
 
 class ImpactIndex(NamedTuple):
@@ -70,34 +73,50 @@ def build_index(ids: np.ndarray, vectors: np.ndarray) -> ImpactIndex:
 def search_index(index: ImpactIndex, queries: np.ndarray, own_ids: np.ndarray | None, leaders: Leaders) -> int:
     """Offer the leaders each query's possible members, but not its own id. Returns the postings that were read."""
     at_once, read = _ACCUMULATORS // len(index.ids) + 1, 0
+    impacts_of = cache(partial(_tier_impacts, index))
     for first in range(0, len(queries), at_once):
         active = np.arange(first, min(first + at_once, len(queries)))
-        scores = np.zeros((len(index.ids), len(active)))
+        scores = np.zeros((len(active), len(index.ids)))
         if own_ids is not None:
-            scores[index.ids[:, None] == own_ids[active]] = -np.inf
-        read += _accumulate(index, queries, active, scores, leaders)
+            scores[own_ids[active, None] == index.ids] = -np.inf
+        read += _accumulate(index, impacts_of, queries, active, scores, leaders)
     return read
 
 
+def _tier_impacts(index: ImpactIndex, tier: int) -> np.ndarray:
+    """A tier's postings laid out by dimension and vector, so that one product credits them to many queries."""
+    first, end = index.tier_ends[tier - 1] if tier else 0, index.tier_ends[tier]
+    sizes, rows = np.diff(index.starts[first : end + 1]), index.postings[index.starts[first] : index.starts[end]]
+    impacts = np.zeros(index.vectors.T.shape)
+    impacts[index.dimensions[first:end].repeat(sizes), rows] = index.impacts[first:end].repeat(sizes)
+    return impacts
+
+
 def _accumulate(
-    index: ImpactIndex, queries: np.ndarray, active: np.ndarray, scores: np.ndarray, leaders: Leaders
+    index: ImpactIndex,
+    impacts_of: Callable[[int], np.ndarray],
+    queries: np.ndarray,
+    active: np.ndarray,
+    scores: np.ndarray,
+    leaders: Leaders,
 ) -> int:
-    rank, done, read = -min(leaders.k, len(scores)), 0, 0
-    for end, remainders in zip(index.tier_ends, index.remainders):
+    """Accumulators count in lengths of their query, so that a remainder bounds the error of all queries alike."""
+    rank, done, read = -min(leaders.k, len(index.ids)), 0, 0
+    for tier, (end, remainders) in enumerate(zip(index.tier_ends, index.remainders)):
         asked = queries[active]
-        weights = np.ascontiguousarray(asked.T, float)
-        for segment in range(done, end):
-            rows = index.postings[index.starts[segment] : index.starts[segment + 1]]
-            scores[rows] += index.impacts[segment] * weights[index.dimensions[segment]]
+        lengths = np.maximum(lengths_of(asked), 1)
+        scores += (asked / lengths[:, None]) @ impacts_of(tier)
         read, done = read + len(active) * int(index.starts[end] - index.starts[done]), end
 
-        by_query, slack = np.ascontiguousarray(scores.T), np.outer(lengths_of(asked), remainders)
-        to_beat = np.maximum(np.partition(by_query - slack, rank, axis=1)[:, rank], leaders.to_beat(active))
-        possible = (by_query + slack >= to_beat[:, None]) & (by_query > -np.inf)
+        worst_cases = scores - remainders
+        worst_cases.partition(rank)
+        to_beat = np.maximum(worst_cases[:, rank], leaders.to_beat(active) / lengths)
+        possible = scores + remainders >= np.maximum(to_beat, np.finfo(float).min)[:, None]
         proven = (possible.sum(axis=1) <= _RESCORED_PER_RESULT * leaders.k) | (end == len(index.impacts))
-        found, rows = np.nonzero(possible & proven[:, None])
-        leaders.offer(active[found], index.ids[rows], exact_products(asked, found, index.vectors, rows))
-        if proven.all():
+        if proven.any():
+            found, rows = np.divmod(np.flatnonzero(possible & proven[:, None]), len(index.ids))
+            leaders.offer(active[found], index.ids[rows], exact_products(asked, found, index.vectors, rows))
+            active, scores = active[~proven], scores[~proven]
+        if not len(active):
             break
-        active, scores = active[~proven], scores.compress(~proven, axis=1)
     return read
