@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lossledger.functions.columns import filter_here
 from lossledger.operators.skew import hash_bucket, shuffle_partitions, top_per_group
 from lossledger.storage import Scratch, stage, table_path
 
@@ -31,6 +32,7 @@ MAX_SCORE = 10**38 - 1
 SCORE_TYPE = "decimal(38, 0)"
 
 _TASKS_PER_CORE = 2
+_BLOCK_CODEC = "zstd"
 # Below this, doubles add and multiply whole numbers exactly, with room to spare for a rounded bound.
 _EXACT_IN_DOUBLES = 2.0**52
 
@@ -76,8 +78,8 @@ def quantised(vector: Column | str, scale: int = 256) -> Column:
 
 def usable_vectors(rows: DataFrame, *more: str) -> DataFrame:
     """One row per ``vec_id``, its greatest, of those with no null in id, ``vector`` or the ``more`` columns."""
-    rows = rows.select(F.col("vec_id").cast("long"), "vector", *more).dropna()
-    complete = rows.where(F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf))
+    rows = rows.select(F.col("vec_id").cast("long"), "vector", *more).dropna(subset=["vec_id", *more])
+    complete = filter_here(rows, F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf))
     return complete.groupBy("vec_id").agg(F.max(F.struct("vector", *more)).alias("row")).select("vec_id", "row.*")
 
 
@@ -86,8 +88,8 @@ def index_blocks(vectors: DataFrame, build: Callable[[pa.Table], Arrays], compon
 
     def store(block: pa.Table) -> pa.Table:
         stored = io.BytesIO()
-        np.savez_compressed(stored, **build(block.sort_by("vec_id")))
-        return pa.table({"block": [stored.getvalue()]})
+        np.savez(stored, **build(block.sort_by("vec_id")))
+        return pa.table({"block": [pa.compress(stored.getvalue(), _BLOCK_CODEC, asbytes=True)]})
 
     blocks = _lots(vectors, components)
     tasks = min(blocks, max(shuffle_partitions(vectors), _tasks(vectors)))
@@ -163,7 +165,8 @@ def _searcher(batch: Broadcast, keys: Sequence[str], search: Search, k: int) ->
         leaders = Leaders(len(queries), k)
         for rows in stored:
             for block in rows["block"] if len(queries) else ():
-                search(dict(np.load(io.BytesIO(block.as_py()))), queries, leaders)
+                arrays = pa.input_stream(block.as_buffer(), _BLOCK_CODEC).read()
+                search(dict(np.load(io.BytesIO(arrays))), queries, leaders)
         found = np.nonzero(leaders.scores > -np.inf)
         scores = pa.array([Decimal(int(score)) for score in leaders.scores[found]], pa.decimal128(38, 0))
         finds = queries.select(keys).take(found[0]).append_column("vec_id", [leaders.ids[found]])
