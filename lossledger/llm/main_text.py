@@ -89,31 +89,47 @@ def article_blocks(page: Outline, template: Template) -> list[Block]:
     if not _prose(inside):
         return []
     if all(block.element.name != "h1" for block in inside):
-        before = blocks[: blocks.index(inside[0])]
-        return [block for block in before if block.element.name == "h1" and belongs(block, None)][-1:] + inside
+        before = [block for block in blocks[: blocks.index(inside[0])] if belongs(block, None)]
+        return _opening(page, before, inside) + inside
     return inside
 
 
+def _opening(page: Outline, before: list[Block], body: list[Block]) -> list[Block]:
+    """The last title ``before`` the body and, if its parent wraps the body too, the lead between the two."""
+    titles = [at for at, block in enumerate(before) if block.element.name == "h1"]
+    if not titles:
+        return []
+    title, *between = before[titles[-1] :]
+    wrapper = title.element.parent
+    has_lead = wrapper.parent and _within([wrapper], page, body)
+    return [title, *(block for block in between if has_lead and block.prose)]
+
+
 def _unmarked_blocks(page: Outline) -> list[Block]:
-    """The blocks outside marked elements. A mark does not count on what wraps the article, nor on its title."""
-    prose, titles, mains = Counter(), Counter(), Counter()
+    """The blocks outside marked elements. A mark does not count on what wraps the article, nor on its headings.
+
+    The header or footer of an inset, such as a table's first row or a quotation's source, is part of the text.
+    """
+    prose, mains, own_headers = Counter(), Counter(), _own_headers(page)
     for block in page.blocks:
         prose[block.element] += block.prose if block.element.name not in HEADINGS else 0
     for element in reversed(page.elements[1:]):
         prose[element.parent] += prose[element]
-        titles[element.parent] += titles[element] + (element.name == "h1")
         mains[element.parent] += mains[element] + (element.name == "main")
 
-    marks, in_article, whole = {None: None}, {None: False}, prose[page.elements[0]]
+    marks, in_article, in_inset, whole = {None: None}, {None: False}, {None: False}, prose[page.elements[0]]
     for element in page.elements:
-        holds_article = element.name == "main" or mains[element] or titles[element] and 2 * prose[element] > whole
+        holds_article = element.name == "main" or mains[element] or element.has_title and 2 * prose[element] > whole
         mark = None if holds_article and element.name in CONTAINERS else element.marked
         if element.name == "article" and in_article[element.parent] == "article" and not holds_article:
             mark = "comment"
-        if mark == "header" and in_article[element.parent]:
+        if mark in ("header", "footer") and in_inset[element.parent]:
+            mark = None
+        if mark == "header" and (in_article[element.parent] or element in own_headers):
             mark = "title"
         marks[element] = mark if mark and marks[element.parent] in (None, "title") else marks[element.parent]
         in_article[element] = element.name if element.name in ("article", "main") else in_article[element.parent]
+        in_inset[element] = element.is_inset or in_inset[element.parent]
     return [
         block
         for block in page.blocks
@@ -121,6 +137,17 @@ def _unmarked_blocks(page: Outline) -> list[Block]:
     ]
 
 
+def _own_headers(page: Outline) -> set[Element]:
+    """The headers that head a text rather than the page: those of sections, and those right before a paragraph."""
+    found, next_name = set(), {}
+    for element in reversed(page.elements[1:]):
+        parent = element.parent
+        if element.marked == "header" and parent.parent and (parent.name == "section" or next_name.get(parent) == "p"):
+            found.add(element)
+        next_name[parent] = element.name
+    return found
+
+
 def _article(page: Outline, blocks: list[Block], template: Template) -> list[Element]:
     """Descend from the whole page while the containers of one role hold most of the prose that is usual there."""
     present, varying = Counter(), Counter()
@@ -132,28 +159,35 @@ def _article(page: Outline, blocks: list[Block], template: Template) -> list[Ele
     for element in page.elements:
         in_record[element] = in_record[element.parent] or element.role in template.records and element.name != "section"
         declared[element] = declared[element.parent] or element.name in ("article", "main")
-    weights, children = Counter(), defaultdict(list)
+    weights, outside_records, children = Counter(), Counter(), defaultdict(list)
     for element, token, _, prose in blocks:
         if prose and token not in template.fixed:
             role = element.role
             usual = max(1, template.usual_prose.get(role, present[role]) - present[role] + varying[role])
             factor = RECORD_WEIGHT ** in_record[element] * DECLARED_WEIGHT ** declared[element]
             weights[element] += factor * usual * prose / varying[role]
+            outside_records[element] += not in_record[element] and element.name not in HEADINGS
     for element in reversed(page.elements[1:]):
         weights[element.parent] += weights[element]
+        outside_records[element.parent] += outside_records[element]
         children[element.parent].append(element)
 
     chosen = page.elements[:1]
     while chosen[0].name != "article":
         below, by_role = [child for element in chosen for child in children[element]], Counter()
         for child in below:
-            by_role[child.role] += weights[child] * (child.name in CONTAINERS)
+            by_role[child.role] += weights[child] * (child.name in CONTAINERS and not child.is_inset)
         role, heaviest = max(by_role.items(), key=lambda item: item[1], default=(None, 0))
         total = sum(weights[element] for element in chosen)
         paragraphs = total - sum(weights[child] for child in below if child.name != "p")
         if 2 * heaviest <= total or paragraphs >= OWN_PROSE_SHARE * total:
             break
         holders = [at for at, child in enumerate(below) if child.role == role and weights[child]]
+        is_titled_text = chosen[0].parent and {"h1", "p"} <= {child.name for child in below if weights[child]}
+        # A heavy part without a title of its own may be only one of several parts of the article.
+        if not any(below[at].has_title for at in holders) and (is_titled_text or below[holders[0]].name == "section"):
+            parts = (child for child in below if is_titled_text or child.name == "section")
+            return [part for part in parts if outside_records[part] or part.role == role or part.name in HEADINGS]
         chosen = below[holders[0] : holders[-1] + 1]
     return chosen
 

@@ -26,22 +26,24 @@ _BLOCKS = HEADINGS | CONTAINERS | _FURNITURE | frozenset(
     "address blockquote caption dd details dl dt fieldset figcaption figure hgroup li ol p pre summary tfoot th "
     "thead ul".split()
 )
+_INSETS = frozenset("blockquote details figure".split())
 _VOID = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas datalist label object select svg template video".split())
+_UNSEEN = frozenset("annotation audio button canvas datalist label object select svg template video".split())
 _RAW_TEXT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
 # The open elements that a start tag closes, besides paragraphs and headings, which every block closes.
 _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSES["tr"] = {"td", "th", "tr"}
 # The words by which sites name what surrounds an article, in classes, ids and ARIA roles.
-_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement promo sponsor sponsored".split())
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer "
-    "header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share "
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus "
+    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share "
     "sidebar social subscribe".split()
 )
 # An id is often made from a heading, as in "related-work". It counts only if its other words are among these.
 _LAYOUT_WORDS = _FURNITURE_WORDS | frozenset(
-    "area bar block bottom box container left links list main page right section site slot top wrap wrapper".split()
+    "area bar block bottom box container left links list main page right section site slot thread top wrap "
+    "wrapper".split()
 )
 # These make a header the article's own, which holds its title.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -49,13 +51,16 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _QUALIFIERS = ("has-", "with-", "no-", "tag-", "category-")
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+# In SVG and XHTML, a tag such as <title/> closes itself and has no content.
+_OPEN_TAG_REST = rf"""(?=[\s/>])(?!/>){_TAG_REST}(?<![\s"']/)"""
 _MARKUP = re.compile(
-    rf"<(?:!--(?:-?>|.*?(?:-->|\Z))|({_RAW_TEXT})(?=[\s/>]){_TAG_REST}.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)"
+    rf"<(?:!--(?:-?>|.*?(?:--!?>|\Z))|({_RAW_TEXT}){_OPEN_TAG_REST}.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_TAG_REST})>?|[!?/][^>]*+>?)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
 
 
@@ -67,6 +72,13 @@ class Element:
     role: int
     parent: Element | None
     marked: str | None = None
+    has_title: bool = False
+    has_head_cell: bool = False
+
+    @property
+    def is_inset(self) -> bool:
+        """Whether it is a quotation, a figure or a table of data: a piece of a text, not a layout around one."""
+        return (self.name in _INSETS or self.name == "table" and self.has_head_cell) and not self.has_title
 
 
 class Block(NamedTuple):
@@ -89,12 +101,12 @@ class Outline:
         self._open_names: Counter[str] = Counter()
         self._runs, self._prose, self._hiding, self._in_link = [], 0, 0, False
 
-        at = 0
+        at = int(html.startswith("\N{BYTE ORDER MARK}"))
         for markup in _MARKUP.finditer(html):
             self._add_text(html[at : markup.start()])
             at = markup.end()
             _, closing, name, attributes = markup.groups()
-            if name and closing:
+            if name and closing and name.lower() != "br":
                 self._end(name.lower())
             elif name:
                 self._start(name.lower(), attributes)
@@ -126,10 +138,14 @@ class Outline:
                 self._end(inside)
             self._end_block()
             marked = name if name in _FURNITURE or name == "form" else min(words & _FURNITURE_WORDS, default=None)
-            marked = "title" if marked == "header" and words & _ARTICLE_WORDS else marked
-            self._element = Element(name, _token(f"{name}.{classes}", self._element), self._element, marked)
+            if marked == "header" and "site" in words:
+                marked = "masthead"
+            elif marked == "header" and (words & _ARTICLE_WORDS or name in HEADINGS):
+                marked = "title"
+            role = _token(f"{name}.{classes}", self._element)
+            self._element = Element(name, role, self._element, marked, has_title=name == "h1")
             self.elements.append(self._element)
-            self.tokens.append(self._element.role)
+            self.tokens.append(role)
         hides = hidden or name in _UNSEEN or not (is_block or words.isdisjoint(_ADVERT_WORDS))
         self._open.append((name, hides))
         self._open_names[name] += 1
@@ -154,7 +170,9 @@ class Outline:
         if name in _BLOCKS:
             self._end_block()
             self.tokens.append(self._element.role + END)
-            self._element = self._element.parent
+            closed, self._element = self._element, self._element.parent
+            self._element.has_title |= closed.has_title
+            self._element.has_head_cell |= name == "th" or closed.has_head_cell and name != "table"
         return name
 
     def _end_block(self) -> None:
@@ -177,7 +195,7 @@ def _read_attributes(attributes: str) -> tuple[str, set[str], bool]:
     classes, ids, roles = (values.get(name, "").split() for name in ("class", "id", "role"))
     names, id_words = classes + ids + roles, _words(ids)
     words = _words(classes + roles) | (id_words if id_words <= _LAYOUT_WORDS else set())
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
+    hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     return "-".join(_NAME_WORD.findall(names[0])) if names else "", words, hidden
 
 

@@ -147,7 +147,49 @@ def test_one_page_by_itself(page, expected):
 
 
 @pytest.mark.parametrize(
-    "piece", ["<", "<a ", "<a b='", "<!--", "<script ", "<div>x", "<b>", "</i>", "<b><p>x</b>", "&a"]
+    ("page", "expected"),
+    [
+        ("<article><p>*<table><tr class=header><th>a<tr><td>b<tr class=footer><td>c</table>", "*abc"),
+        ("<article><p>*<blockquote><p>a<footer>b</footer></blockquote><footer>x</footer>", "*ab"),
+        ("<table><tr class=header><th>x<tr><td><h1>T</h1><p>*<tr class=footer><td>y</table>", "T*"),
+        ("<div><p>a<table><tr><th>b<td class=v>*<td>c</table><p>d</div>", "ab*cd"),
+        ("<div><h1 class=page-header>T</h1><p>*<h2 class=section-header>a</h2><ul><li>b</div>", "T*ab"),
+        ("<div><header><h1>T</h1></header><p>*<section><header><h2>a</h2></header>*</section></div>", "T*a*"),
+        ("<div><header class=site-header><h1>x</h1></header><p>*</div>", "*"),
+        ("<div><header><h1>x</h1></header><h1>T</h1><p>*</div>", "T*"),
+        ("<div><h1>T</h1><div class=k>a</div><a href=u>x</a><div class=m><p>*</div></div>", "Ta*"),
+        ("<h1>T</h1><div class=k>x</div><div class=m><p>*</div>", "T*"),
+        ("<div><h1>T</h1><p>a</p><div class=m><p>*</div><h2>b</h2><p>c</div><div class=k>x</div>", "Ta*bc"),
+        ("<h1>T</h1><section id=k><h2>a</h2>b</section><section id=m>*</section><section id=n>c</section>", "Tab*c"),
+        ("<section class=k>x</section><section class=m><h1>T</h1><p>*</section>", "T*"),
+        ("<article><svg><title/></svg><script src='s' /><p>*<!-- x --!><p>a<iframe src=u/>y</iframe>", "*a"),
+        ("\N{BYTE ORDER MARK}<p>*<b style='Visibility: hidden'>x</b><p style=backface-visibility:hidden>a", "*a"),
+        ("<p>*<ins class=adsbygoogle>x</ins><div id=disqus_thread>y</div><p>a</br>b", ["*", "a b"]),
+    ],
+)
+def test_light_parts_of_an_article_stay_beside_its_heaviest(page, expected):
+    long_text = " ".join(["word"] * 50)
+    assert alone(page.replace("*", long_text)) == [block.replace("*", long_text) for block in expected]
+
+
+def test_all_sections_of_an_article_stay_but_an_unnamed_one_of_comments(spark):
+    def page(number):
+        draw = random.Random(number)
+        blocks = title, lead, first, body, last = [sentence(draw, words) for words in (4, 9, 12, 200, 7)]
+        comments = [f"<div><div>{sentence(draw, 2)}</div><p>{sentence(draw, 40)}</div>" for _ in range(number % 6)]
+        markup = (
+            f"<div class=a><h1>{title}</h1><div class=b>{lead}</div><div class=c>Please support us.</div>"
+            f"<section class=d><p>{first}</section><section class=e><p>{body}</section><section class=f><p>{last}"
+            f"</section><section class=g><h3>Readers on {title}</h3>{''.join(comments)}</section></div>"
+        )
+        return f"https://parts.test/{number}", markup, "\n\n".join(blocks)
+
+    rows = list(map(page, range(24)))
+    assert extracted(spark, rows) == bag(rows)
+
+
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<a b='", "<!--", "<script ", "<div>x", "<b>", "</i>", "<b><p>x</b>", "&a", "<table><th>x"]
 )
 def test_damaged_markup_takes_linear_time(piece):
     started = time.process_time()
