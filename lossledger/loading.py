@@ -23,7 +23,7 @@ from lossledger.operators.dating import DEFAULT_POST_HOST, Evidence
 from lossledger.operators.entries import landing_targets, resolve_links
 from lossledger.operators.reconcile import CategoryKey, Provenance, by_exact_name, by_loose_name_and_bucket
 from lossledger.operators.report import expand_units
-from lossledger.operators.skew import lookup
+from lossledger.operators.skew import Join, join_for
 from lossledger.operators.star import StarView, entry_key, loss_key, named_facts
 from lossledger.schemas import CATEGORIES, FACTS, MODELS
 from lossledger.sources.warehouse import ParquetWarehouse, Warehouse, WarehouseCopy
@@ -70,10 +70,10 @@ def load_entries(
     ``afterwards`` gets the staged links and the index once the facts are in.
     """
     with Scratch(warehouse.spark, "load") as scratch:
-        links, (index, highest_ids) = _stage_keyed(links, "entry_key", scratch, warehouse)
+        links, join, index, highest_ids = _stage_keyed(links, "entry_key", scratch, warehouse)
         known = index.already_logged(links, "entry_key")
         if in_arrival_order:
-            unseen = lookup(links, known, "entry_key", "left_anti")
+            unseen = join(links, known, "entry_key", "left_anti")
         else:
             unseen = reconcile.new_entries(links, known)
         added, (unseen, counts) = together(
@@ -81,18 +81,18 @@ def load_entries(
             partial(_grow_dimensions, links, warehouse, by_exact_name, highest_ids, quarantine, scratch),
             partial(scratch.stage_counting, unseen, "unseen", rows=F.lit(True)),
         )
-        reason = reconcile.entry_reject_reason(has_model=F.isnotnull("model_id"))
-        new = reconcile.with_foreign_keys(unseen, warehouse, by_exact_name).withColumn("reason", reason)
+        join, reason = join_for(counts["rows"]), reconcile.entry_reject_reason(has_model=F.isnotnull("model_id"))
+        new = reconcile.with_foreign_keys(unseen, warehouse, by_exact_name, join).withColumn("reason", reason)
         if in_arrival_order:
             new = reconcile.first_sightings(new, "entry_key", None, ["reason", "page_id"])
         targets = landing_targets(dating.only_cited(landing_pages, unseen.select("link_original"), counts["rows"]))
-        new, storable = _stage_screened(resolve_links(new, targets, "page_id"), "entry_key", scratch, index)
+        new, storable = _stage_screened(resolve_links(new, targets, "page_id", join), "entry_key", scratch, index)
         new = new.withColumn("reason", F.coalesce("reason", F.when(F.col("is_renamed_copy"), _ALREADY_LOGGED)))
 
         def append_facts() -> int:
             accepted = new.where(F.isnull("reason"))
             link_dates = dating.date_evidence(evidence.narrowed_to(accepted, storable), window, post_host)
-            units = expand_units(dating.attach_dates(accepted, link_dates))
+            units = expand_units(dating.attach_dates(accepted, link_dates, join))
             return warehouse.append(FACTS, reconcile.project_facts(units, provenance))
 
         refuse = partial(quarantine, "rejected_entries", _rejects(new, [*links.columns, "link_final"]))
@@ -172,16 +172,19 @@ def _open_index(warehouse: Warehouse) -> tuple[KeyIndex, dict[str, int]]:
     return index, index.highest_ids()
 
 
-def _stage_keyed(records: DataFrame, key: str, scratch: Scratch, warehouse: Warehouse) -> list:
-    """The records with their key, staged, and the result of :func:`_open_index`, which runs meanwhile."""
-    keyed = records.withColumn(key, _KEYS[key]())
-    return together(warehouse.spark, partial(scratch.stage, keyed, "records"), partial(_open_index, warehouse))
+def _stage_keyed(
+    records: DataFrame, key: str, scratch: Scratch, warehouse: Warehouse
+) -> tuple[DataFrame, Join, KeyIndex, dict[str, int]]:
+    """The records with their key, staged, the join for so many, and what :func:`_open_index` finds meanwhile."""
+    write = partial(scratch.stage_counting, records.withColumn(key, _KEYS[key]()), "records", rows=F.lit(True))
+    (keyed, counts), opened = together(warehouse.spark, write, partial(_open_index, warehouse))
+    return keyed, join_for(counts["rows"]), *opened
 
 
 def _judge_legacy_lines(lines: DataFrame, warehouse: Warehouse, quarantine: Quarantine, scratch: Scratch) -> _Judged:
     """Grow the dimensions, and decide the ``fate`` of every record."""
     adapted = legacy.adapt_lines(legacy.scan_lines(lines))
-    adapted, (index, highest_ids) = _stage_keyed(adapted, "loss_key", scratch, warehouse)
+    adapted, join, index, highest_ids = _stage_keyed(adapted, "loss_key", scratch, warehouse)
     records, unusable = legacy.usable(adapted), legacy.unusable(adapted)
     added, known, _ = together(
         warehouse.spark,
@@ -189,9 +192,9 @@ def _judge_legacy_lines(lines: DataFrame, warehouse: Warehouse, quarantine: Quar
         partial(scratch.stage, index.already_logged(records, "loss_key"), "known"),
         lambda: quarantine("rejected_lines", unusable),
     )
-    placed = reconcile.with_foreign_keys(records, warehouse, by_loose_name_and_bucket)
+    placed = reconcile.with_foreign_keys(records, warehouse, by_loose_name_and_bucket, join)
     placed = scratch.stage(placed.withColumn("reason", legacy.reject_reason()), "placed")
-    sighted, _ = _stage_screened(legacy.with_sightings(placed, known), "loss_key", scratch, index)
+    sighted, _ = _stage_screened(legacy.with_sightings(placed, known, join), "loss_key", scratch, index)
 
     logged, renamed, repeated = map(F.col, ("is_logged", "is_renamed_copy", "is_repeated"))
     fate = F.when(F.isnotnull("reason"), "rejected").when(logged | renamed, "logged").when(repeated, "repeated")
@@ -243,12 +246,12 @@ def _stage_screened(placed: DataFrame, key: str, scratch: Scratch, index: KeyInd
     storable, as_stored = F.isnull("reason"), _KEYS[key]("stored_category", "stored_model")
     respelt = (F.col("model") != F.col("stored_model")) | (F.col("category") != F.col("stored_category"))
     renamed = storable & respelt & (F.col(key) != as_stored)
-    placed, counts = scratch.stage_counting(placed, "unscreened", storable=storable, renamed=renamed)
+    placed, counts = scratch.stage_counting(placed, "unscreened", rows=F.lit(True), storable=storable, renamed=renamed)
     if not counts["renamed"]:
         return placed.withColumn("is_renamed_copy", F.lit(False)), counts["storable"]
     logged = index.already_logged(placed.where(renamed).withColumn(key, as_stored), key)
     logged = logged.toDF("stored_key").withColumn("found", F.lit(True))
-    marked = lookup(placed.withColumn("stored_key", F.coalesce(as_stored, key)), logged, "stored_key")
+    marked = join_for(counts["rows"])(placed.withColumn("stored_key", F.coalesce(as_stored, key)), logged, "stored_key")
     marked = marked.select(*placed.columns, F.isnotnull("found").alias("is_renamed_copy"))
     marked, counts = scratch.stage_counting(marked, "screened", storable=storable & ~F.col("is_renamed_copy"))
     return marked, counts["storable"]

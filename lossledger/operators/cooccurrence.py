@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.operators.skew import lookup, top_per_group
+from lossledger.operators.skew import broadcast_or_salt, lookup, top_per_group
 from lossledger.operators.tiles import cut_into_tiles, pairs_within
 from lossledger.storage import stage
 
@@ -23,7 +23,7 @@ def shared_evidence(facts: DataFrame, min_links: int) -> DataFrame:
     shown = facts.select("source_link_final", "equipment_type").toDF("link", "model")
     shown = stage(shown.dropna().distinct(), "shown")
     crowds = shown.groupBy("link").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    shared = stage(lookup(shown, crowds, "link", "inner"), "shared")
+    shared = stage(broadcast_or_salt(shown, crowds, "link", "inner"), "shared")
     aside = stage(top_per_group(shared, ["model"], [F.desc("crowd"), "link"], min_links - 1), "aside")
 
     kept = cut_into_tiles(shared.join(aside, ["link", "model"], "left_anti"), "link", "model")

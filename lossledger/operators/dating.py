@@ -16,7 +16,7 @@ from lossledger.functions import classify, dates, html, listing
 from lossledger.functions.columns import bind, reusable
 from lossledger.functions.dates import DateWindow
 from lossledger.functions.text import trim, without_white_space
-from lossledger.operators.skew import lookup
+from lossledger.operators.skew import Join, lookup
 
 OCR_ATTEMPTS = 5
 HEADER_ATTEMPT = OCR_ATTEMPTS + 1
@@ -148,13 +148,13 @@ def date_evidence(evidence: Evidence, window: DateWindow, host: str = DEFAULT_PO
     return pictures.unionByName(posts).withColumnRenamed("url", "link_final")
 
 
-def attach_dates(rows: DataFrame, link_dates: DataFrame) -> DataFrame:
+def attach_dates(rows: DataFrame, link_dates: DataFrame, join: Join = lookup) -> DataFrame:
     """Give each row the date fields of its ``link_final``.
 
     A link that was never fetched has failed its last attempt. A row without a link gets nulls.
     """
     post = classify.is_post("link_final")
-    return lookup(rows, link_dates, "link_final").select(
+    return join(rows, link_dates, "link_final").select(
         *rows.columns,
         F.coalesce("date_source", F.when(post, "post").when(~post, "metadata")).alias("date_source"),
         F.coalesce("attempt", F.when(post, POST_ATTEMPTS).when(~post, HEADER_ATTEMPT)).alias("attempt"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lossledger.functions import classify, html
 from lossledger.functions.columns import reusable
 from lossledger.operators.pages import LINK_POSITION, listed_links
-from lossledger.operators.skew import lookup
+from lossledger.operators.skew import Join, lookup
 
 # The id of the element with which image hosts show the picture itself.
 MAIN_IMAGE_ID = "main-image"
@@ -45,7 +45,9 @@ def landing_targets(landing_pages: DataFrame) -> DataFrame:
     return landing_images(landing_pages).groupBy("url").agg(latest["main_image"].alias("target"))
 
 
-def resolve_links(links: DataFrame, targets: DataFrame, spread_by: str = "link_original") -> DataFrame:
+def resolve_links(
+    links: DataFrame, targets: DataFrame, spread_by: str = "link_original", join: Join = lookup
+) -> DataFrame:
     """Add ``route`` and ``link_final``: the link itself, or one hop on for a landing page.
 
     Only landing links need a partner. The others pass through the join under their ``spread_by``
@@ -55,7 +57,7 @@ def resolve_links(links: DataFrame, targets: DataFrame, spread_by: str = "link_o
     routed = links.withColumn("route", classify.route("link_original"))
     keyed = routed.withColumn("_landing", F.when(is_landing, link).otherwise(F.col(spread_by).cast("string")))
     return (
-        lookup(keyed, targets.withColumnRenamed("url", "_landing"), "_landing")
+        join(keyed, targets.withColumnRenamed("url", "_landing"), "_landing")
         .withColumn("link_final", F.when(is_landing, F.col("target")).otherwise(link))
         .drop("_landing", "target")
     )

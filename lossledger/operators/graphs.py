@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lossledger.functions import classify
 from lossledger.functions.columns import filter_here
 from lossledger.functions.text import match_key
-from lossledger.operators.skew import lookup, salted_lookup, shuffle_partitions
+from lossledger.operators.skew import broadcast_or_salt, lookup, salted_lookup, shuffle_partitions
 from lossledger.storage import Relay, Scratch, stage
 
 
@@ -139,7 +139,7 @@ def _slips(names: DataFrame) -> DataFrame:
     )
     filed = stage(filed, "patterns")
     hubs = filed.groupBy("pattern").agg(F.min("node").alias("hub"), F.count("*").alias("keys"))
-    return filed.join(hubs.where(F.col("keys") > 1), "pattern").select("node", "hub")
+    return broadcast_or_salt(filed, hubs.where(F.col("keys") > 1), "pattern", "inner").select("node", "hub")
 
 
 def _undirected(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lossledger.functions import classify, csv
 from lossledger.functions.text import title_case, without_apostrophes
 from lossledger.operators.reconcile import first_sightings
-from lossledger.operators.skew import broadcast_or_salt, lookup
+from lossledger.operators.skew import Join, broadcast_or_salt, lookup
 
 # Our columns, and their names in the files' headers.
 HEADER_NAMES = {
@@ -107,7 +107,7 @@ def new_records(records: DataFrame, logged_keys: DataFrame) -> DataFrame:
     return first_sightings(records, "loss_key", logged_keys, ["file_name"])
 
 
-def with_sightings(records: DataFrame, logged_keys: DataFrame) -> DataFrame:
+def with_sightings(records: DataFrame, logged_keys: DataFrame, join: Join = lookup) -> DataFrame:
     """Add whether a record's ``loss_key`` ``is_logged``, and whether it ``is_repeated`` from an earlier file.
 
     Records with a ``reason`` to be rejected hide no other record.
@@ -115,7 +115,7 @@ def with_sightings(records: DataFrame, logged_keys: DataFrame) -> DataFrame:
     accepted = F.isnull("reason")
     keys = records.where(accepted).groupBy("loss_key").agg(F.min("file_name").alias("first_file"))
     keys = keys.join(logged_keys.withColumn("is_logged", F.lit(True)), "loss_key", "left")
-    found = lookup(records.where(accepted), keys, "loss_key")
+    found = join(records.where(accepted), keys, "loss_key")
     return found.unionByName(records.where(~accepted), allowMissingColumns=True).select(
         *records.columns,
         F.isnotnull("is_logged").alias("is_logged"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lossledger.operators.dating import post_timestamps
 from lossledger.operators.entries import landing_images
 from lossledger.operators.images import measure_pictures
-from lossledger.operators.skew import lookup
+from lossledger.operators.skew import broadcast_or_salt, lookup
 
 
 def fetch_outcomes(
@@ -39,13 +39,13 @@ def vanished_evidence(fetches: DataFrame, pictures: DataFrame, facts: DataFrame)
     """The addresses that have failed ever since a fetch that worked, and what is at stake with each.
 
     ``archived`` tells whether a readable copy of the picture is stored, and ``units`` counts the facts
-    that cite the address. ``fetches`` is read twice, so it should be staged.
+    that cite the address. ``fetches`` is read several times, so it should be staged.
     """
     address = ["kind", "url"]
     latest = F.max(F.struct(F.col("fetched_at").alias("last_good_at"), "picture_url"))
     last_good = fetches.where("worked").groupBy(*address).agg(latest.alias("good"))
     vanished = (
-        lookup(fetches.where(~F.col("worked")), last_good, address, "inner")
+        broadcast_or_salt(fetches.where(~F.col("worked")), last_good, address, "inner")
         .where(F.col("fetched_at") > F.col("good.last_good_at"))
         .groupBy(*address, "good")
         .agg(F.min("fetched_at").alias("failing_since"), F.count("*").alias("failures"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lossledger.operators.analytics import count_units
 from lossledger.operators.images import measure_pictures
-from lossledger.operators.skew import lookup
+from lossledger.operators.skew import broadcast_or_salt, lookup
 from lossledger.operators.tiles import cut_into_tiles, pairs_between, pairs_within
 from lossledger.storage import stage, together
 
@@ -33,7 +33,7 @@ def reposted_pictures(pictures: DataFrame, facts: DataFrame) -> DataFrame:
     groups = members.groupBy("digest").agg(
         F.min("url").alias("first_url"), F.count("*").alias("copies"), F.sum("units").alias("group_units")
     )
-    reposts = lookup(members, groups.where(F.col("copies") > 1), "digest", "inner")
+    reposts = broadcast_or_salt(members, groups.where(F.col("copies") > 1), "digest", "inner")
     return reposts.select("url", "first_url", "copies", "units", "group_units")
 
 

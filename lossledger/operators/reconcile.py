@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lossledger.functions import classify
 from lossledger.functions.columns import filter_here
 from lossledger.functions.text import match_key
-from lossledger.operators.skew import HASH_BUCKETS, broadcast_or_salt, hash_bucket, lookup
+from lossledger.operators.skew import HASH_BUCKETS, Join, broadcast_or_salt, hash_bucket, lookup
 from lossledger.operators.star import Star, model_key, named_models
 
 SNAPSHOT_ORDER = ("fetched_at", "page_id")
@@ -90,18 +90,18 @@ def with_new_ids(members: DataFrame, key: str, highest_id: int) -> DataFrame:
     return members.withColumn("id", turn * HASH_BUCKETS + hash_bucket(key) + 1 + highest_id)
 
 
-def with_category_id(rows: DataFrame, categories: DataFrame, key: CategoryKey) -> DataFrame:
+def with_category_id(rows: DataFrame, categories: DataFrame, key: CategoryKey, join: Join = lookup) -> DataFrame:
     """Add the smallest ``category_id`` with the key of the row's category, and its ``stored_category`` spelling."""
     keyed = rows.withColumn("category_key", key(F.col("category"), classify.equipment_type("category")))
-    return lookup(keyed, _category_ids(categories, key), "category_key").drop("category_key")
+    return join(keyed, _category_ids(categories, key), "category_key").drop("category_key")
 
 
-def with_side_id(records: DataFrame, countries: DataFrame) -> DataFrame:
+def with_side_id(records: DataFrame, countries: DataFrame, join: Join = lookup) -> DataFrame:
     """Add the smallest ``side_id`` whose name is exactly the record's country; else null."""
-    return lookup(records, _country_ids(countries).toDF("country", "side_id"), "country")
+    return join(records, _country_ids(countries).toDF("country", "side_id"), "country")
 
 
-def with_foreign_keys(records: DataFrame, star: Star, key: CategoryKey) -> DataFrame:
+def with_foreign_keys(records: DataFrame, star: Star, key: CategoryKey, join: Join = lookup) -> DataFrame:
     """Add ``side_id``, ``category_id``, ``model_id`` and the spellings ``stored_category`` and ``stored_model``.
 
     Each dimension is first reduced to its smallest id per key, so no record is multiplied.
@@ -111,8 +111,8 @@ def with_foreign_keys(records: DataFrame, star: Star, key: CategoryKey) -> DataF
         .groupBy("model_key")
         .agg(F.min("id").alias("model_id"), F.min_by("model", "id").alias("stored_model"))
     )
-    placed = with_category_id(with_side_id(records, star.countries), star.categories, key)
-    return lookup(placed.withColumn("model_key", model_key()), models, "model_key")
+    placed = with_category_id(with_side_id(records, star.countries, join), star.categories, key, join)
+    return join(placed.withColumn("model_key", model_key()), models, "model_key")
 
 
 def category_members(records: DataFrame, star: Star, key: CategoryKey, highest_id: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 HASH_BUCKETS = 1024
 MAX_SALTED_KEYS = 1024
 ROWS_PER_SALT = 500
+# So many narrow rows do no harm even if they all meet in one task.
+ROWS_PER_TASK = 1_000_000
+
+# Any of the joins below: ``join(rows, table, on, how="left")``.
+Join = Callable[..., DataFrame]
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -22,13 +27,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     just aggregated on the key would skip its own. Leading the key with its hash restores that
     shuffle. It also lets the sort compare eight bytes instead of addresses that all start alike.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _key_names(on)
     hashed = [side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table)]
     return hashed[0].join(hashed[1], ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: str, counts: DataFrame | None = None, how: str = "left"
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], counts: DataFrame | None = None, how: str = "left"
 ) -> DataFrame:
     """:func:`lookup` that splits the hottest keys itself, whatever the session's adaptive settings.
 
@@ -36,21 +41,22 @@ def salted_lookup(
     them, so it should be staged. The rows of a hot key are dealt out by the partition that they come
     from, which a retry repeats, and its row of ``table`` is copied to each share.
     """
+    keys = _key_names(on)
     if counts is None:
-        counts = rows.groupBy(on).agg(F.count("*").alias("rows"))
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("rows"))
     hottest = counts.where(F.col("rows") > ROWS_PER_SALT).orderBy(F.desc("rows")).limit(MAX_SALTED_KEYS)
     needed = F.least(F.ceil(F.col("rows") / ROWS_PER_SALT), F.lit(shuffle_partitions(rows)))
-    hot = dict(hottest.select(F.xxhash64(on), needed).collect())
+    hot = dict(hottest.select(F.xxhash64(*keys), needed).collect())
     if not hot:
         return lookup(rows, table, on, how)
     by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
-    salts = F.coalesce(F.try_element_at(by_hash, F.xxhash64(on)), F.lit(1))
+    salts = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
     dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(dealt, copied, [on, "_salt"], how).drop("_salt")
+    return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def broadcast_or_salt(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+def broadcast_or_salt(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join on a key that is expected to be hot, without counting the keys unless that is needed.
 
     If Spark's estimate of ``table`` is within the session's broadcast threshold, no key's rows have to
@@ -58,10 +64,15 @@ def broadcast_or_salt(rows: DataFrame, table: DataFrame, on: str, how: str = "le
     """
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if size <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
-        return rows.join(F.broadcast(table), on, how)
+        return rows.join(F.broadcast(table), _key_names(on), how)
     return salted_lookup(rows, table, on, how=how)
 
 
+def join_for(row_count: int) -> Join:
+    """The join for so many staged rows. Their hot keys are looked for only if one could overload a task."""
+    return lookup if row_count <= ROWS_PER_TASK else broadcast_or_salt
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a table of a few small files out to all cores before costly work on each row.
 
@@ -132,3 +143,7 @@ def with_neighbours(
         F.coalesce(F.lag(value).over(in_hour), "_before").alias("previous"),
         F.coalesce(F.lead(value).over(in_hour), "_after").alias("next"),
     )
+
+
+def _key_names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

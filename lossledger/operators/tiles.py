@@ -9,22 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.operators.skew import hash_bucket, lookup, shuffle_partitions
-from lossledger.storage import stage
+from lossledger.operators.skew import broadcast_or_salt, hash_bucket, salted_lookup, shuffle_partitions
+from lossledger.storage import Scratch, stage
 
 TILE_SIZE = 256
 
 
 def cut_into_tiles(rows: DataFrame, group: str, member: str) -> DataFrame:
     """The rows ``(group, tile, members)``, staged. A member must occur only once in its group."""
-    needed = rows.groupBy(group).agg(F.ceil(F.count("*") / TILE_SIZE).alias("tiles"))
-    tile = hash_bucket(member, buckets=F.coalesce("tiles", F.lit(1)))
-    tiles = (
-        lookup(rows, needed.where(F.col("tiles") > 1), group)
-        .groupBy(F.col(group).alias("group"), tile.alias("tile"))
-        .agg(F.collect_list(member).alias("members"))
-    )
-    return stage(tiles, "tiles")
+    members = rows.select(group, member).toDF("group", "member")
+    sizes = members.groupBy("group").agg(F.count("*").alias("rows"))
+    tile = hash_bucket("member", buckets=F.coalesce(F.ceil(F.col("rows") / TILE_SIZE), F.lit(1)))
+    with Scratch(rows.sparkSession, "tiling") as scratch:
+        large = scratch.stage(sizes.where(F.col("rows") > TILE_SIZE), "large-groups")
+        tiles = salted_lookup(members, large, "group", counts=large).groupBy("group", tile.alias("tile"))
+        return stage(tiles.agg(F.collect_list("member").alias("members")), "tiles")
 
 
 def pairs_within(tiles: DataFrame) -> DataFrame:
@@ -38,7 +37,8 @@ def pairs_between(tiles: DataFrame, group_pairs: DataFrame) -> DataFrame:
     """Repeat each row for the members ``a`` < ``b`` that its disjoint ``group_a`` and ``group_b`` pair."""
     left = tiles.select("group", "members").toDF("group_a", "members_a")
     right = tiles.select("group", "members").toDF("group_b", "members_b")
-    return _unfold(group_pairs.join(left, "group_a").join(right, "group_b")).select("a", "b", *group_pairs.columns)
+    tile_pairs = broadcast_or_salt(broadcast_or_salt(group_pairs, left, "group_a", "inner"), right, "group_b", "inner")
+    return _unfold(tile_pairs).select("a", "b", *group_pairs.columns)
 
 
 def _unfold(tile_pairs: DataFrame) -> DataFrame:

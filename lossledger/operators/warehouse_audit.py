@@ -110,7 +110,7 @@ def adjustments(entries: DataFrame, current_pages: DataFrame, star: Star) -> Dat
     shown = entries.select("url", entry_key().alias("entry_key"), loss_key().alias("loss_key")).distinct()
     listed_losses = current.select(loss_key().alias("loss_key"), F.lit(True).alias("listed")).distinct()
     judged = (
-        lookup(lookup(shown, current_pages, "url"), listed_losses, "loss_key")
+        broadcast_or_salt(broadcast_or_salt(shown, current_pages, "url"), listed_losses, "loss_key")
         .groupBy("entry_key")
         .agg(F.bool_or("broken").alias("broken"), F.bool_or("listed").alias("listed"))
         .where(~F.col("broken"))
@@ -194,7 +194,7 @@ def undated_links(facts: DataFrame) -> DataFrame:
 def fill_dates(facts: DataFrame, found: DataFrame) -> DataFrame:
     """The log with each ``event_date`` of ``found`` filled in. Dated facts bypass the join."""
     undated = facts.where(F.isnull("event_date")).drop("event_date")
-    filled = lookup(undated, found.select("source_link_final", "event_date"), "source_link_final")
+    filled = broadcast_or_salt(undated, found.select("source_link_final", "event_date"), "source_link_final")
     return facts.where(F.isnotnull("event_date")).unionByName(filled)
 
 
@@ -218,7 +218,7 @@ def repoint_facts(facts: DataFrame, duplicates: DataFrame) -> DataFrame:
     """The log with every model of :func:`duplicate_models` replaced by its survivor."""
     moves = duplicates.select(F.col("id").alias("equipment_type"), "survivor_id")
     return (
-        facts.join(moves, "equipment_type", "left")
+        broadcast_or_salt(facts, moves, "equipment_type")
         .withColumn("equipment_type", F.coalesce("survivor_id", "equipment_type"))
         .select(*facts.columns)
     )
@@ -226,7 +226,7 @@ def repoint_facts(facts: DataFrame, duplicates: DataFrame) -> DataFrame:
 
 def _find(rows: DataFrame, foreign_key: str, dimension: DataFrame, marker: str) -> DataFrame:
     """Add ``marker``, which is null unless the foreign key is an id of the dimension."""
-    return rows.join(dimension.select(F.col("id").alias(foreign_key), F.lit(1).alias(marker)), foreign_key, "left")
+    return broadcast_or_salt(rows, dimension.select("id", F.lit(1)).toDF(foreign_key, marker), foreign_key)
 
 
 def _audit_names(dimension: DataFrame, name: str, check: str) -> TableAudit:

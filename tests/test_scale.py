@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossledger.functions.dates import DateWindow
-from lossledger.operators import dating, entries, legacy, pages, star
+from lossledger.operators import dating, entries, legacy, pages, reconcile, skew, star, warehouse_audit
 from lossledger.operators.skew import lookup, salted_lookup, top_per_group, with_neighbours
 from lossledger.plans import analytics
+from lossledger.plans.legacy import incremental_load_csv
+from lossledger.plans.loads import incremental_load
+from lossledger.plans.sql import statement
 from lossledger.sources.archive import Archive
 from lossledger.storage import Output, checkpoint_root, stage
-from tests.support import SAMPLE, at, bag, rows_of
+from tests.support import SAMPLE, at, bag, rows_of, sql_result
 
 
 def final_plan(frame, capsys):
@@ -83,6 +86,52 @@ def test_a_much_lost_model_and_a_huge_file_never_meet_in_one_task(spark, configu
         assert max(rows_of(joined.select(F.spark_partition_id(), column)).values()) < 32_000 / 5
 
 
+@pytest.fixture
+def plain_shuffles(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "32"})
+
+
+def fullest_share(frame, *columns):
+    sizes = rows_of(frame.select(F.spark_partition_id(), *columns))
+    return max(sizes.values()) / sizes.total()
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_hot_key_of_two_columns_is_salted_with_the_same_rows(spark, plain_shuffles, how):
+    keys = "if(id % 2 = 0, 0, id % 50) AS a", "if(id % 4 = 0, NULL, 'x') AS b"
+    rows, table = spark.range(32_000, numPartitions=16).selectExpr(*keys), spark.range(1, 7).selectExpr(*keys, "id")
+    joined = skew.broadcast_or_salt(rows, table, ("a", "b"), how)
+    assert rows_of(joined) == rows_of(rows.join(table, ["a", "b"], how))
+    assert fullest_share(joined.where("a = 0"), *joined.columns) < 0.3
+
+
+def test_a_large_load_spreads_its_one_side_model_and_link(spark, archive, plain_shuffles):
+    join, hot = skew.join_for(skew.ROWS_PER_TASK + 1), F.when(F.col("id") >= 0, "hot")
+    names = "country", "link_original", "link_final"
+    rows = spark.range(16_000, numPartitions=32).withColumns(dict.fromkeys(names, hot))
+    one = spark.range(1).select("id", hot.alias("name"))
+    dates = one.withColumns(dict.fromkeys(("link_final", "date_source", "recognized_text", "event_date"), hot))
+    facts = rows.select((F.col("id") / 16_000).cast("long").alias("equipment_type"))
+    for joined, column in (
+        (reconcile.with_side_id(rows, one.toDF("id", "full_name"), join), "side_id"),
+        (entries.resolve_links(rows, one.select("name", "name").toDF("url", "target"), join=join), "link_final"),
+        (dating.attach_dates(rows, dates.withColumnRenamed("id", "attempt"), join), "event_date"),
+        (warehouse_audit.repoint_facts(facts, one.withColumn("survivor_id", F.lit(5))), "equipment_type"),
+    ):
+        assert fullest_share(joined, column) < 0.2
+
+
+@pytest.mark.parametrize("load", [incremental_load, incremental_load_csv])
+def test_a_load_with_salted_joins_logs_the_same_facts(spark, data_dir, configure, monkeypatch, load):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    source = str(data_dir / "sf0.001")
+    _, expected = sql_result(statement(load.__name__), source)
+    assert expected and rows_of(load(spark, source)) == expected
+
+
 def test_pages_are_parsed_once_in_the_jvm_without_a_shuffle(spark, archive, capsys):
     links = pages.listed_links(Archive(spark, archive(**SAMPLE)).table("listing_pages"))
     plan = final_plan(links.select("page_id", "country", "category", "model", "action"), capsys)
