@@ -22,7 +22,7 @@ from lossledger.functions.text import match_key
 from lossledger.operators.star import StarView, keyed_facts
 from lossledger.schemas import CATEGORIES, MODELS
 from lossledger.sources.warehouse import AFTER_ALL, BEFORE_ALL, Warehouse
-from lossledger.storage import FileSystem, Output, table_path, together, unique_name
+from lossledger.storage import FileSystem, Output, Scratch, stage, table_path, together, unique_name
 
 FACTS_PER_BUCKET = 2_000_000
 # Up to so many keys are looked up by their hashes. More are joined with all of the index, with the same result.
@@ -44,7 +44,7 @@ class Segment(NamedTuple):
 
 
 class KeyIndex:
-    """What a warehouse has logged. Only the one writer of a warehouse may :meth:`catch_up`."""
+    """What a warehouse has logged. Only the one writer of a warehouse may :meth:`catch_up` or :meth:`rebuild`."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -92,6 +92,23 @@ class KeyIndex:
             self._is_complete = True
         return self
 
+    def rebuild(self) -> DataFrame:
+        """Index the whole log anew, for changes that its parts do not show, such as a fact edited in a database.
+
+        Returns the ``kind``, ``key`` and ``error`` of every key that a load would have misjudged: a ``missing`` one
+        would have been logged twice, and a ``stale`` one never. The old segments stand until the new one is complete.
+        """
+        with Scratch(self.warehouse.spark, "rebuild") as scratch:
+            believed = self.keys().select("kind", "key")
+            if not self._is_complete:
+                believed = believed.union(_keys_of(self._uncovered()))
+            believed = scratch.stage(believed.distinct(), "believed")
+            self.segments, self._is_complete = [], False
+            found = self.catch_up().keys().select("kind", "key")
+            claims = believed.withColumn("error", F.lit("stale")).union(found.withColumn("error", F.lit("missing")))
+            errors = claims.groupBy("kind", "key").agg(F.when(F.count("*") == 1, F.min("error")).alias("error"))
+            return stage(errors.dropna(), "index-errors")
+
     @property
     def _covered_until(self) -> int:
         return self.segments[-1].extent.until if self.segments else BEFORE_ALL

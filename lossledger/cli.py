@@ -29,6 +29,7 @@ _HELP = {
     "warehouse": "warehouse folder to change; without it the job is a dry run on a copy",
     "database": "JDBC url; set LOSSLEDGER_DB_USER and LOSSLEDGER_DB_PASSWORD",
     "books": "folder in which loads of this database keep its keys and finished pages",
+    "rebuild": "read the whole log again, and report where the index was wrong",
     "layout": "JSON object with any of schema, tables, columns and generated_ids",
     "headers": "the header line, with ';' between its fields",
     "folder": "folder of raw files to read instead of the table",
@@ -101,7 +102,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, hint: object, defau
     }
     shown_default = "" if default is None or callable(default) else f"(default: {default})"
     about = f"{_HELP.get(name, '')} {shown_default}".strip()
-    command.add_argument(f"--{name.replace('_', '-')}", default=default, help=about, type=converters.get(kind, kind))
+    reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": converters.get(kind, kind)}
+    command.add_argument(f"--{name.replace('_', '-')}", default=default, help=about, **reading)
 
 
 def _database(url: str) -> DatabaseSettings:

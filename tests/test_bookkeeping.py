@@ -127,6 +127,13 @@ def test_a_stale_index_is_not_trusted_and_is_made_again(spark, warehouse, table,
     assert reopened.segments and found(reopened, *asked) == expected
 
 
+def test_rebuilding_a_sound_index_or_none_finds_no_error_and_leaves_one_segment(warehouse):
+    assert KeyIndex(warehouse).rebuild().isEmpty()
+    index = KeyIndex(warehouse).catch_up(append(warehouse, fact(source_link_original="1.jpg")))
+    assert len(index.segments) == 2 and index.rebuild().isEmpty()
+    assert [segment.facts for segment in KeyIndex(warehouse).segments] == [84]
+
+
 def test_a_file_that_arrives_with_an_old_time_is_noticed(warehouse):
     writer = KeyIndex(warehouse).catch_up()
     late = Path(warehouse.root, f"{FACTS}.parquet", "late.parquet")

@@ -27,3 +27,8 @@ def test_a_plain_query_is_stored_under_its_name_and_shown(spark, archive, tmp_pa
     main(["limit_links", archive(**SAMPLE), "--k", "1", "--output", str(tmp_path)])
     assert rows_of(spark.read.parquet(f"{tmp_path}/limit_links.parquet"), "kind") == {("picture",): 1, ("post",): 1}
     assert "link_final" in capsys.readouterr().out
+
+
+def test_a_boolean_option_is_a_flag():
+    parse = build_parser().parse_args
+    assert [parse(["index_log", "folder", *flag]).rebuild for flag in ([], ["--rebuild"])] == [False, True]
