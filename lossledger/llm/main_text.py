@@ -23,9 +23,11 @@ from lossledger.llm.rows import own, packed, unpacked
 from lossledger.operators.skew import broadcast_or_salt
 from lossledger.storage import Scratch, stage
 
-# How much prose counts towards being the article if it is in a record, and if the markup calls it the main part.
+# How much prose counts towards being the article if it is in a record, if the markup calls it the main part, and
+# if that part also has the page's title.
 RECORD_WEIGHT = 0.05
 DECLARED_WEIGHT = 10
+TITLED_WEIGHT = 1000
 # An element is not searched further for the article once its own paragraphs hold this share of its prose.
 OWN_PROSE_SHARE = 0.1
 
@@ -115,11 +117,12 @@ def _unmarked_blocks(page: Outline) -> list[Block]:
         prose[block.element] += block.prose if block.element.name not in HEADINGS else 0
     for element in reversed(page.elements[1:]):
         prose[element.parent] += prose[element]
-        mains[element.parent] += mains[element] + (element.name == "main")
+        mains[element] += element.name == "main" or element is page.titled_article
+        mains[element.parent] += mains[element]
 
     marks, in_article, in_inset, whole = {None: None}, {None: False}, {None: False}, prose[page.elements[0]]
     for element in page.elements:
-        holds_article = element.name == "main" or mains[element] or element.has_title and 2 * prose[element] > whole
+        holds_article = mains[element] or element.has_title and 2 * prose[element] > whole
         mark = None if holds_article and element.name in CONTAINERS else element.marked
         if element.name == "article" and in_article[element.parent] == "article" and not holds_article:
             mark = "comment"
@@ -155,16 +158,17 @@ def _article(page: Outline, blocks: list[Block], template: Template) -> list[Ele
         present[block.element.role] += block.prose
         varying[block.element.role] += block.prose * (block.token not in template.fixed)
 
-    in_record, declared = {None: False}, {None: False}
+    in_record, declared = {None: False}, {None: 1}
     for element in page.elements:
         in_record[element] = in_record[element.parent] or element.role in template.records and element.name != "section"
-        declared[element] = declared[element.parent] or element.name in ("article", "main")
+        by_name = DECLARED_WEIGHT if element.name in ("article", "main") else 1
+        declared[element] = TITLED_WEIGHT if element is page.titled_article else max(by_name, declared[element.parent])
     weights, outside_records, children = Counter(), Counter(), defaultdict(list)
     for element, token, _, prose in blocks:
         if prose and token not in template.fixed:
             role = element.role
             usual = max(1, template.usual_prose.get(role, present[role]) - present[role] + varying[role])
-            factor = RECORD_WEIGHT ** in_record[element] * DECLARED_WEIGHT ** declared[element]
+            factor = RECORD_WEIGHT ** in_record[element] * declared[element]
             weights[element] += factor * usual * prose / varying[role]
             outside_records[element] += not in_record[element] and element.name not in HEADINGS
     for element in reversed(page.elements[1:]):
@@ -172,6 +176,9 @@ def _article(page: Outline, blocks: list[Block], template: Template) -> list[Ele
         outside_records[element.parent] += outside_records[element]
         children[element.parent].append(element)
 
+    def is_only_records(part: Element) -> bool:
+        return bool(weights[part]) and not (outside_records[part] or part.name in HEADINGS or part.is_inset)
+
     chosen = page.elements[:1]
     while chosen[0].name != "article":
         below, by_role = [child for element in chosen for child in children[element]], Counter()
@@ -183,11 +190,13 @@ def _article(page: Outline, blocks: list[Block], template: Template) -> list[Ele
         if 2 * heaviest <= total or paragraphs >= OWN_PROSE_SHARE * total:
             break
         holders = [at for at, child in enumerate(below) if child.role == role and weights[child]]
+        holders = [at for at in holders if below[at] is page.titled_article] or holders
         is_titled_text = chosen[0].parent and {"h1", "p"} <= {child.name for child in below if weights[child]}
         # A heavy part without a title of its own may be only one of several parts of the article.
         if not any(below[at].has_title for at in holders) and (is_titled_text or below[holders[0]].name == "section"):
-            parts = (child for child in below if is_titled_text or child.name == "section")
-            return [part for part in parts if outside_records[part] or part.role == role or part.name in HEADINGS]
+            parts = below if is_titled_text else [it for it in below if it.name == "section" and weights[it]]
+            kept = [part for part in parts if part.role == role or not is_only_records(part)]
+            return chosen if kept == below else kept
         chosen = below[holders[0] : holders[-1] + 1]
     return chosen
 

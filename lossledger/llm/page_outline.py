@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 from html import unescape
 from typing import NamedTuple
 
@@ -34,11 +35,11 @@ _RAW_TEXT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
 _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSES["tr"] = {"td", "th", "tr"}
 # The words by which sites name what surrounds an article, in classes, ids and ARIA roles.
-_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement promo sponsor sponsored".split())
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus "
-    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share "
-    "sidebar social subscribe".split()
+    "alertdialog banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "related replies respond share sharing sidebar social subscribe".split()
 )
 # An id is often made from a heading, as in "related-work". It counts only if its other words are among these.
 _LAYOUT_WORDS = _FURNITURE_WORDS | frozenset(
@@ -47,8 +48,10 @@ _LAYOUT_WORDS = _FURNITURE_WORDS | frozenset(
 )
 # These make a header the article's own, which holds its title.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
-# A class that starts like this tells a state or a topic, not what the element is.
-_QUALIFIERS = ("has-", "with-", "no-", "tag-", "category-")
+# A title in an element with one of these marks is the site's name.
+_SITE_HEADERS = frozenset("banner header masthead".split())
+# A class that starts or ends like this tells a state or a topic, not what the element is.
+_QUALIFIER = re.compile("^(?:has|with|no|tag|category)-|-(?:open|closed|enabled|disabled)$")
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 # In SVG and XHTML, a tag such as <title/> closes itself and has no content.
@@ -116,6 +119,17 @@ class Outline:
         self._end_block()
         self.tokens.append(END)
 
+    @cached_property
+    def titled_article(self) -> Element | None:
+        """The ``<article>`` that holds every title but the site's name, if there is one."""
+        owner = {None: None}
+        for element in self.elements:
+            may_own = element.name == "article" or element.marked in _SITE_HEADERS
+            owner[element] = owner[element.parent] or (element if may_own else None)
+        owners = {owner[element] for element in self.elements if element.name == "h1"}
+        claims = [element for element in owners if element is None or element.name == "article"]
+        return claims[0] if len(claims) == 1 else None
+
     def _add_text(self, run: str) -> None:
         if run and not self._hiding:
             run = unescape(_OVERLONG_NUMBER.sub(r"\1", run) if "&#" in run else run)
@@ -200,4 +214,4 @@ def _read_attributes(attributes: str) -> tuple[str, set[str], bool]:
 
 
 def _words(names: list[str]) -> set[str]:
-    return {word.lower() for name in names if not name.startswith(_QUALIFIERS) for word in _NAME_WORD.findall(name)}
+    return {word.lower() for name in names if not _QUALIFIER.search(name) for word in _NAME_WORD.findall(name)}

@@ -161,6 +161,11 @@ def test_one_page_by_itself(page, expected):
         ("<h1>T</h1><div class=k>x</div><div class=m><p>*</div>", "T*"),
         ("<div><h1>T</h1><p>a</p><div class=m><p>*</div><h2>b</h2><p>c</div><div class=k>x</div>", "Ta*bc"),
         ("<h1>T</h1><section id=k><h2>a</h2>b</section><section id=m>*</section><section id=n>c</section>", "Tab*c"),
+        ("<div><h1>T</h1><p>a</p>b<div class=m><p>*</div><ul><li><a href=u>c</a></ul></div>", "Tab*c"),
+        ("<header><h1>x</h1></header><article><h1>T</h1><p>a</article><article><p>*</article><div>*</div>", "Ta"),
+        ("<div class='page sidebar-right'><article><h1>T</h1><p>a</article></div><div id=comments>*</div>", "Ta"),
+        ("<div class=sidebar><article><h1>x</h1><p>y</article></div><div><h1>T</h1><p>*</div>", "T*"),
+        ("<article class='post comments-open'><h2>T</h2><p>*<div id=respond>x</div></article>", "T*"),
         ("<section class=k>x</section><section class=m><h1>T</h1><p>*</section>", "T*"),
         ("<article><svg><title/></svg><script src='s' /><p>*<!-- x --!><p>a<iframe src=u/>y</iframe>", "*a"),
         ("\N{BYTE ORDER MARK}<p>*<b style='Visibility: hidden'>x</b><p style=backface-visibility:hidden>a", "*a"),
