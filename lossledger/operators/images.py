@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
@@ -31,8 +32,8 @@ cloudpickle.register_pickle_by_value(lossledger)
 
 Recognizer = Callable[[np.ndarray], str]
 
-# Adjusting multiplies a picture's size, so results go back in batches of about this many bytes.
-BATCH_BYTES = 16 << 20
+# Adjusting multiplies a picture's size, so results go back once they take about this many bytes of memory.
+BATCH_BYTES = 2 << 20
 _PIXEL_FIELDS = "height int, width int, n_channels int, byte_sum bigint, pixel_sha256 string, pixels binary"
 _DROP_WHITE_SPACE = dict.fromkeys(map(ord, WHITE_SPACE))
 
@@ -45,7 +46,7 @@ def map_pictures(
 ) -> DataFrame:
     """The ``keep`` columns beside each row of ``fields`` that ``work`` makes from a picture.
 
-    ``work`` gets ``None`` for an unreadable picture.
+    ``work`` gets ``None`` for an unreadable picture. Pictures are taken out of Spark's batch one at a time.
     """
     stored = ["content"] if "content" in pictures.columns else ["height", "width", "n_channels", "pixels"]
     schema = StructType([*pictures.select(*keep).schema, *StructType.fromDDL(fields)])
@@ -57,10 +58,11 @@ def map_pictures(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, size = [], 0
-            for row in batch.to_pylist():
+            for values in zip(*batch.columns):
+                row = {name: value.as_py() for name, value in zip((*keep, *stored), values)}
                 for result in work(_picture_of(row)):
                     rows.append((*(row[name] for name in keep), *result))
-                    size += sum(len(value) for value in result if isinstance(value, bytes))
+                    size += _memory_of(rows[-1])
                     if size >= BATCH_BYTES:
                         yield to_batch(rows)
                         rows, size = [], 0
@@ -167,6 +169,11 @@ def _picture_of(row: Mapping[str, Any]) -> np.ndarray | None:
     return picture.repeat(3, axis=2) if row["n_channels"] == 1 else picture[:, :, :3]
 
 
+def _memory_of(value: Any) -> int:
+    """The bytes that Python needs for a value, with all that it contains."""
+    return sys.getsizeof(value) + (sum(map(_memory_of, value)) if isinstance(value, (list, tuple)) else 0)
+
+
 def _describe(picture: np.ndarray) -> tuple:
     pixels = picture.tobytes()
     return *picture.shape, int(picture.sum(dtype=np.int64)), hashlib.sha256(pixels).hexdigest(), pixels

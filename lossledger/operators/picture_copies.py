@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,7 +93,7 @@ def worth_comparing(signed: DataFrame, max_distance: float) -> DataFrame:
         pairs = lookup(pairs, signed.select("url", "sketch").toDF(side, f"sketch_{side}"), side, "inner")
     margin = 255 * -math.log(SKETCH_MISS_RATE) / SKETCH_VALUES
     limit = max_distance + math.sqrt(2 * max_distance * margin) + 2 * margin / 3
-    return pairs.where(F.pandas_udf(_mean_distances, "double")("sketch_a", "sketch_b") <= limit).select("a", "b")
+    return pairs.where(F.arrow_udf(_mean_distances, "double")("sketch_a", "sketch_b") <= limit).select("a", "b")
 
 
 def _with_distances(candidates: DataFrame, signed: DataFrame) -> DataFrame:
@@ -101,12 +101,14 @@ def _with_distances(candidates: DataFrame, signed: DataFrame) -> DataFrame:
     content = signed.select("url", "digest", "pixels")
     with_first = lookup(candidates, content.toDF("a", "group_a", "pixels_a"), "a", "inner")
     with_both = lookup(with_first, content.toDF("b", "group_b", "pixels_b"), "b", "inner")
-    distance = F.pandas_udf(_mean_distances, "double")("pixels_a", "pixels_b")
+    distance = F.arrow_udf(_mean_distances, "double")("pixels_a", "pixels_b")
     return with_both.select("group_a", "group_b", distance.alias("distance"))
 
 
-def _mean_distances(first: pd.Series, second: pd.Series) -> pd.Series:
+def _mean_distances(first: pa.Array, second: pa.Array) -> pa.Array:
+    """Only the pair being compared is copied out of Spark's batch."""
+
     def distance(a: bytes, b: bytes) -> float:
         return np.abs(np.frombuffer(a, np.uint8).astype(np.int16) - np.frombuffer(b, np.uint8)).mean()
 
-    return pd.Series(list(map(distance, first, second)), dtype="float64")
+    return pa.array([distance(a.as_py(), b.as_py()) for a, b in zip(first, second)], pa.float64())

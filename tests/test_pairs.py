@@ -1,13 +1,14 @@
 import itertools
 import math
 import random
+import sys
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lossledger.operators import picture_copies, tiles
+from lossledger.operators import images, picture_copies, tiles
 from lossledger.plans import analytics, pictures
 from lossledger.sources.archive import Archive
 from lossledger.storage import stage
@@ -67,6 +68,17 @@ def test_unrelated_grey_photos_are_not_compared_pixel_by_pixel(spark, archive, u
     assert sum(math.comb(row["count"], 2) for row in buckets) < unrelated
 
 
+def test_signatures_do_not_pile_up_in_a_worker(spark):
+    def sign(picture):
+        return [([row.tobytes() for row in picture.reshape(80, -1)], sys.getallocatedblocks())]
+
+    files = spark.range(5_000, numPartitions=1).select(F.col("id").alias("url"), F.lit(bitmap(photo(0))))
+    signed = images.map_pictures(files.toDF("url", "content"), sign, "bands array<binary>, objects bigint")
+    bands, held = signed.agg(F.sum(F.size("bands")), F.max("objects") - F.min("objects")).first()
+    assert bands == 400_000
+    assert held < bands / 4
+
+
 @pytest.mark.parametrize("min_links", [1, 2, 4])
 def test_shared_evidence_equals_a_comparison_of_all_pairs(spark, archive, min_links):
     draw = random.Random(5)
