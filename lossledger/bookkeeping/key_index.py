@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lossledger.bookkeeping.extents import Extent, survey
 from lossledger.functions.text import match_key
+from lossledger.operators.skew import hash_bucket
 from lossledger.operators.star import StarView, keyed_facts
 from lossledger.schemas import CATEGORIES, MODELS
 from lossledger.sources.warehouse import AFTER_ALL, BEFORE_ALL, Warehouse
@@ -57,17 +58,20 @@ class KeyIndex:
 
     def already_logged(self, records: DataFrame, key: str) -> DataFrame:
         """The distinct values of the staged records' ``key``, an ``entry_key`` or a ``loss_key``, that the log has."""
-        wanted = records.select(key).distinct()
+        return self.keys_for(records, key).join(records.select(key).distinct(), key, "left_semi")
+
+    def keys_for(self, records: DataFrame, key: str) -> DataFrame:
+        """:meth:`already_logged` and perhaps other logged keys, which spares a shuffle of the records' keys."""
         logged = [] if self._is_complete else [keyed_facts(self._uncovered(), key).select(key)]
         if self.segments:
-            hashes = [row[0] for row in wanted.select(F.xxhash64(key)).limit(MAX_PROBES + 1).collect()]
+            hashes = [row[0] for row in records.select(F.xxhash64(key)).distinct().limit(MAX_PROBES + 1).collect()]
             for segment in self.segments:
                 keys = self._read(segment).where(F.col("kind") == key)
                 if len(hashes) <= MAX_PROBES:
                     buckets = {value % segment.buckets for value in hashes}
                     keys = keys.where(f"{_is_in('bucket', buckets)} AND {_is_in('hash', hashes)}")
                 logged.append(keys.select(F.col("key").alias(key)))
-        return reduce(DataFrame.union, logged).distinct().join(wanted, key, "left_semi")
+        return reduce(DataFrame.union, logged).distinct()
 
     def highest_ids(self) -> dict[str, int]:
         """:meth:`Warehouse.highest_ids`, from the dimensions and the figures kept with the segments."""
@@ -128,8 +132,8 @@ class KeyIndex:
             facts, keys = facts + younger.facts, keys.union(self._read(younger).select("kind", "key"))
 
         buckets, folder = facts // FACTS_PER_BUCKET + 1, unique_name("keys")
-        hashed = keys.distinct().withColumn("hash", F.xxhash64("key"))
-        placed = hashed.withColumn("bucket", F.pmod("hash", F.lit(buckets))).repartition("kind", "bucket")
+        dealt = keys.distinct().withColumn("bucket", hash_bucket("key", buckets=buckets)).repartition("kind", "bucket")
+        placed = dealt.withColumn("hash", F.xxhash64("key"))
         writer = placed.sortWithinPartitions("kind", "bucket", "hash").write.partitionBy("kind", "bucket")
         books = Output(self.warehouse.spark, self.warehouse.books)
         look = partial(survey, self.warehouse, [extent, *(segment.extent for segment in self.segments)])

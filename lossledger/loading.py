@@ -71,16 +71,12 @@ def load_entries(
     """
     with Scratch(warehouse.spark, "load") as scratch:
         links, join, index, highest_ids = _stage_keyed(links, "entry_key", scratch, warehouse)
-        known = index.already_logged(links, "entry_key")
+        added = _grow_dimensions(links, warehouse, by_exact_name, highest_ids, quarantine, scratch)
         if in_arrival_order:
-            unseen = join(links, known, "entry_key", "left_anti")
+            unseen = join(links, index.already_logged(links, "entry_key"), "entry_key", "left_anti")
         else:
-            unseen = reconcile.new_entries(links, known)
-        added, (unseen, counts) = together(
-            warehouse.spark,
-            partial(_grow_dimensions, links, warehouse, by_exact_name, highest_ids, quarantine, scratch),
-            partial(scratch.stage_counting, unseen, "unseen", rows=F.lit(True)),
-        )
+            unseen = reconcile.new_entries(links, index.keys_for(links, "entry_key"), scratch)
+        unseen, counts = scratch.stage_counting(unseen, "unseen", rows=F.lit(True))
         join, reason = join_for(counts["rows"]), reconcile.entry_reject_reason(has_model=F.isnotnull("model_id"))
         new = reconcile.with_foreign_keys(unseen, warehouse, by_exact_name, join).withColumn("reason", reason)
         if in_arrival_order:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from lossledger.functions import classify
 from lossledger.functions.columns import filter_here
 from lossledger.functions.text import match_key
-from lossledger.operators.skew import HASH_BUCKETS, Join, broadcast_or_salt, hash_bucket, lookup
+from lossledger.operators.skew import HASH_BUCKETS, Join, broadcast_or_salt, hash_bucket, lookup, sift
 from lossledger.operators.star import Star, model_key, named_models
+from lossledger.storage import Scratch
 
 SNAPSHOT_ORDER = ("fetched_at", "page_id")
 
@@ -128,20 +129,29 @@ def model_members(models: DataFrame, star: Star, key: CategoryKey, highest_id: i
     return with_new_ids(placed, "model_key", highest_id)
 
 
-def first_sightings(records: DataFrame, key: str, known: DataFrame | None, order: Sequence[str]) -> DataFrame:
+def first_sightings(
+    records: DataFrame, key: str, known: DataFrame | None, order: Sequence[str], scratch: Scratch | None = None
+) -> DataFrame:
     """The records of each key outside ``known``, from the first page or file that holds the key.
 
     ``order`` ranks the pages or files, and its last column identifies them. All records of the
     key in that one place stay, since they are separate units.
+
+    With a ``scratch`` folder, the keys are settled first, so that the other records need not be shuffled whole.
     """
     place = order[-1]
     first = records.groupBy(key).agg(F.min(F.struct(*order))[place].alias(place))
-    return lookup(records, first if known is None else first.join(known, key, "left_anti"), [key, place], "left_semi")
+    if known is not None:
+        first = first.join(known, key, "left_anti")
+    if scratch:
+        first = scratch.stage(first, "first-sightings")
+        records = sift(records, first, [key, place])
+    return lookup(records, first, [key, place], "left_semi")
 
 
-def new_entries(entries: DataFrame, logged: DataFrame) -> DataFrame:
+def new_entries(entries: DataFrame, logged: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The entries whose ``entry_key`` is not among the ``logged`` ones, each from its first snapshot."""
-    return first_sightings(entries, "entry_key", logged, SNAPSHOT_ORDER)
+    return first_sightings(entries, "entry_key", logged, SNAPSHOT_ORDER, scratch)
 
 
 def entry_reject_reason(has_model: Column) -> Column:

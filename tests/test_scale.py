@@ -15,7 +15,7 @@ from lossledger.plans.legacy import incremental_load_csv
 from lossledger.plans.loads import incremental_load
 from lossledger.plans.sql import statement
 from lossledger.sources.archive import Archive
-from lossledger.storage import Output, checkpoint_root, stage
+from lossledger.storage import Output, Scratch, checkpoint_root, stage
 from tests.support import SAMPLE, at, bag, rows_of, sql_result
 
 
@@ -132,6 +132,24 @@ def test_a_load_with_salted_joins_logs_the_same_facts(spark, data_dir, configure
     assert expected and rows_of(load(spark, source)) == expected
 
 
+@pytest.mark.parametrize(("sieve_words", "most_shuffled"), [(skew.SIEVE_WORDS, 300), (1, 20_000)])
+def test_only_new_entries_are_shuffled_whole(spark, plain_shuffles, monkeypatch, sieve_words, most_shuffled):
+    shuffled = []
+
+    def counting_lookup(rows, *arguments):
+        shuffled.append(rows.count())
+        return lookup(rows, *arguments)
+
+    monkeypatch.setattr(skew, "SIEVE_WORDS", sieve_words)
+    monkeypatch.setattr(reconcile, "lookup", counting_lookup)
+    columns = "nullif(id % 5000, 0) AS entry_key", "id div 10000 AS page_id", "-(id div 10000) AS fetched_at"
+    listed, logged = spark.range(20_000).selectExpr("id", *columns), spark.range(101, 9_000).toDF("entry_key")
+    with Scratch(spark, "sightings") as scratch:
+        new = reconcile.new_entries(listed, logged, scratch)
+        assert rows_of(new, "id") == bag([start + key] for start in (10_000, 15_000) for key in range(1, 101))
+    assert 200 <= sum(shuffled) <= most_shuffled
+
+
 def test_pages_are_parsed_once_in_the_jvm_without_a_shuffle(spark, archive, capsys):
     links = pages.listed_links(Archive(spark, archive(**SAMPLE)).table("listing_pages"))
     plan = final_plan(links.select("page_id", "country", "category", "model", "action"), capsys)
