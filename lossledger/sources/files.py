@@ -8,6 +8,7 @@ from __future__ import annotations
 import codecs
 import gzip
 import io
+import posixpath
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lossledger.operators.skew import lookup, shuffle_partitions
 from lossledger.sources.folders import LASTING_ERRORS, Folder, read_bytes
-from lossledger.storage import stage
+from lossledger.storage import FileSystem, stage
 
 # A larger CSV file is read in pieces of this size, by many tasks.
 SPLIT_BYTES = 16 << 20
@@ -39,6 +40,8 @@ _REPORT_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# How Spark spells null in a folder's name.
+_NO_PAGE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,9 +91,25 @@ def read_csv_lines(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BY
 
 
 def write_reports(report: DataFrame, folder: str) -> None:
-    """Write one ``;``-separated file per page, ``page_id=<id>/part-*.csv``, in row order."""
+    """Write one ``;``-separated file per page, ``page_id=<id>/part-*.csv``, in row order.
+
+    On a mounted file system, Hadoop starts three ``chmod`` processes per page unless it has its native library, and
+    then moves the pages into place one by one. There Spark words the lines, and each task stores its own files.
+    """
     by_page = report.repartition("page_id").sortWithinPartitions("page_id", "row_index")
-    by_page.write.partitionBy("page_id").options(**_REPORT_DIALECT).csv(folder)
+    files = FileSystem(report.sparkSession, folder)
+    if not files.is_mounted():
+        by_page.write.partitionBy("page_id").options(**_REPORT_DIALECT).csv(folder)
+        return
+    if files.exists(folder):
+        raise FileExistsError(f"{folder} already exists")
+    fields = report.drop("page_id").columns
+    name = F.format_string("page_id=%s/part-00000.csv", F.coalesce(F.col("page_id").cast("string"), F.lit(_NO_PAGE)))
+    line = F.concat(F.to_csv(F.struct(*fields), _REPORT_DIALECT), F.lit("\n"))
+    header = f"{_REPORT_DIALECT['sep'].join(fields)}\n".encode()
+    files.make_folder(folder)
+    Folder.at(report.sparkSession, folder).write_files(by_page.select(name.alias("name"), line.alias("line")), header)
+    files.touch(posixpath.join(folder, "_SUCCESS"))
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Listing and reading a folder of raw files on the executors.
+"""Listing, reading and writing a folder of raw files on the executors.
 
 Spark's own file sources list on the driver, and silently pass over empty files and names that start with ``_`` or
 ``.``. That is right for tables, but ``_DSC0001.bmp`` is a usual name for a photo. Here every file gives a row,
@@ -12,6 +12,8 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 from urllib.parse import quote
 
@@ -24,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import lossledger
-from lossledger.storage import FileSystem, Scratch
+from lossledger.storage import FileSystem, Scratch, unique_name
 
 # Tasks carry the helpers they call, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(lossledger)
@@ -88,6 +90,27 @@ class Folder:
         tasks = max(listed.sparkSession.sparkContext.defaultParallelism, (cost or 0) // BYTES_PER_TASK)
         return self.map_rows(listed.repartition(tasks, *listed.columns), work, schema)
 
+    def write_files(self, lines: DataFrame, header: bytes) -> None:
+        """Write each ``line`` to the file with its ``name``, after a header. A file's lines must lie together.
+
+        A file gets its name only when it is complete, so a retried or duplicated task puts the same file in its place.
+        """
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, rows = self.open(), (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            for name, own in groupby(rows, itemgetter(0)):
+                parent = posixpath.dirname(name)
+                draft = posixpath.join(parent, unique_name(".draft"))
+                files.create_dir(parent)
+                with files.open_output_stream(draft, buffer_size=_OPENING_BYTES) as file:
+                    file.write(header)
+                    file.writelines(line for _, line in own)
+                files.move(draft, name)
+            yield from ()
+
+        written = lines.select("name", F.col("line").cast("binary")).mapInArrow(run, "name string")
+        written.write.format("noop").mode("append").save()
+
     def map_rows(self, rows: DataFrame, work: FileWork, schema: str) -> DataFrame:
         """The rows that ``work`` makes of each row, in the task that holds it."""
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

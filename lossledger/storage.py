@@ -26,6 +26,10 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_mounted(self) -> bool:
+        """Whether this is the machines' own file system, such as a shared mount, and not a store like HDFS or S3."""
+        return self._fs.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

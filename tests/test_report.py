@@ -1,8 +1,12 @@
 import csv
 from datetime import date
 
+import pytest
+
 from lossledger.plans import evidence
-from lossledger.sources.files import read_reports
+from lossledger.sources.files import REPORT_SCHEMA, read_reports, write_reports
+from lossledger.sources.folders import Folder
+from lossledger.storage import FileSystem
 from tests.support import PICTURE, SAMPLE, at, bag, item, listing, rows_of
 
 
@@ -54,3 +58,37 @@ def test_published_sheets_read_exactly_so(spark, archive, tmp_path):
     assert file.read_bytes().decode() == expected
     lines = csv.reader(expected.splitlines(keepends=True), delimiter=";")
     assert rows_of(records) == bag((pages[0][1], number, fields) for number, fields in enumerate(lines))
+
+
+@pytest.fixture
+def awkward_report(spark):
+    # These garbled texts are made up for the test.
+    texts = [None, "", " ", ' a;"b" ', '"', "a\rb", "a\r\n\nb\n", "#\\", "\ufeffж😀\uffff", "NULL", "x" * 70_000]
+    rows = [
+        (page, index, *[text] * 5, index or None, *[text] * 5, None, text, date(2022, 4, 3) if index % 2 else None)
+        for index, text in enumerate(texts)
+        for page in (-1, 7, 1 << 40, None)
+    ]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def test_tasks_store_the_bytes_of_sparks_writer_without_its_side_files(awkward_report, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    write_reports(awkward_report, f"{tmp_path}/a mount")
+    with pytest.raises(FileExistsError):
+        write_reports(awkward_report, f"{tmp_path}/a mount")
+    monkeypatch.setattr(FileSystem, "is_mounted", lambda self: False)
+    write_reports(awkward_report, f"{tmp_path}/store")
+
+    def contents(pattern):
+        return sorted((file.parent.name, file.read_bytes()) for file in tmp_path.glob(pattern))
+
+    assert len(contents("a mount/*/*")) == 4
+    assert contents("a mount/*/*") == contents("store/*/*.csv")
+
+
+def test_a_repeated_write_leaves_one_whole_file(spark, tmp_path):
+    lines = spark.createDataFrame([("a/b.csv", "1\n"), ("a/b.csv", "2\n")], "name string, line string").coalesce(1)
+    for _ in range(2):
+        Folder.at(spark, str(tmp_path)).write_files(lines, b"n\n")
+    assert [(file.name, file.read_text()) for file in tmp_path.glob("a/*")] == [("b.csv", "n\n1\n2\n")]
