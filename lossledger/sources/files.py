@@ -10,13 +10,17 @@ import gzip
 import io
 import posixpath
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.csv
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lossledger.operators.skew import lookup, shuffle_partitions
 from lossledger.sources.folders import LASTING_ERRORS, Folder, read_bytes
@@ -24,6 +28,8 @@ from lossledger.storage import FileSystem, stage
 
 # A larger CSV file is read in pieces of this size, by many tasks.
 SPLIT_BYTES = 16 << 20
+# Reports are parsed about so many bytes at a time, be they many files or a part of one.
+REPORT_LOT_BYTES = 2 << 20
 _PACKED = ".gz"
 
 REPORT_SCHEMA = (
@@ -113,7 +119,13 @@ def write_reports(report: DataFrame, folder: str) -> None:
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files of :func:`write_reports` back into the rows they were written from."""
+    """Read the files of :func:`write_reports` back into the rows they were written from.
+
+    Spark's reader keeps an entry per page in one process and sets up a parser per file. A mounted folder is therefore
+    listed by the executors, which parse many reports at once.
+    """
+    if FileSystem(spark, folder).is_mounted():
+        return _read_mounted_reports(spark, Folder.at(spark, folder))
     # Spark takes "" for null too, unless null is given a spelling that no report uses.
     reader = spark.read.schema(REPORT_SCHEMA).options(**_REPORT_DIALECT, multiLine="true", lineSep="\n", nullValue="\0")
     report = reader.csv(folder)
@@ -149,6 +161,47 @@ def sheet_name(url: Column | str) -> Column:
     return F.concat_ws("-", F.right(F.regexp_replace(url, "[^A-Za-z0-9]+", "-"), F.lit(80)), F.md5(url))
 
 
+def _read_mounted_reports(spark: SparkSession, source: Folder) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(REPORT_SCHEMA))
+    dialect = {
+        "parse_options": pyarrow.csv.ParseOptions(delimiter=_REPORT_DIALECT["sep"], newlines_in_values=True),
+        "convert_options": pyarrow.csv.ConvertOptions(
+            column_types=schema, null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False
+        ),
+    }
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reports = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for lot in _report_lots(source.open(), reports):
+            whole = pyarrow.csv.ReadOptions(column_names=schema.names, block_size=len(lot) + 1, use_threads=False)
+            yield from pyarrow.csv.read_csv(pa.BufferReader(lot), whole, **dialect).to_batches()
+
+    page = F.regexp_extract("name", r"^page_id=([^/]+)/[^_./][^/]*$", 1)
+    listed = source.list_files(spark, ".csv").where(page != "").select("name", page.try_cast("bigint").alias("page_id"))
+    return listed.repartition(shuffle_partitions(listed), "name").mapInArrow(parse, REPORT_SCHEMA)
+
+
+def _report_lots(files: pyarrow.fs.FileSystem, reports: Iterable[tuple[str, int | None]]) -> Iterator[bytearray]:
+    """The reports' whole records, each led by its page id. A line feed between quotes ends no record."""
+    lot = bytearray()
+    for name, page_id in reports:
+        lead, in_quotes = f"{'' if page_id is None else page_id}{_REPORT_DIALECT['sep']}".encode(), False
+        with io.BufferedReader(files.open_input_file(name)) as file:
+            file.readline()
+            for line in file:
+                lot += line if in_quotes else lead + line
+                in_quotes ^= line.count(b'"') % 2 == 1
+                if not line.endswith(b"\n"):
+                    lot += b"\n"
+                if len(lot) >= REPORT_LOT_BYTES and not in_quotes:
+                    yield lot
+                    lot = bytearray()
+        if in_quotes:
+            raise ValueError(f"{name} ends within a quoted field")
+    if lot:
+        yield lot
+
+
 def _lines_of_split(files: pyarrow.fs.FileSystem, name: str, size: int, start: int) -> list[bytes | None]:
     """The lines from the first line feed before or in a split to the first at or after its end."""
     try:

@@ -92,3 +92,12 @@ def test_a_repeated_write_leaves_one_whole_file(spark, tmp_path):
     for _ in range(2):
         Folder.at(spark, str(tmp_path)).write_files(lines, b"n\n")
     assert [(file.name, file.read_text()) for file in tmp_path.glob("a/*")] == [("b.csv", "n\n1\n2\n")]
+
+
+@pytest.mark.parametrize("lot_bytes", [1, 1 << 20])
+def test_reports_are_listed_and_read_back_by_the_executors(spark, awkward_report, tmp_path, monkeypatch, lot_bytes):
+    monkeypatch.setattr("lossledger.sources.files.REPORT_LOT_BYTES", lot_bytes)
+    write_reports(awkward_report, f"{tmp_path}/reports")
+    read_back = read_reports(spark, f"{tmp_path}/reports")
+    assert not [file for file in read_back.inputFiles() if file.endswith(".csv")]
+    assert (read_back.dtypes, rows_of(read_back)) == (awkward_report.dtypes, rows_of(awkward_report))
