@@ -3,7 +3,7 @@ from datetime import date
 
 import pytest
 
-from lossledger.plans import evidence
+from lossledger.plans import evidence, pictures
 from lossledger.sources.files import REPORT_SCHEMA, read_reports, write_reports
 from lossledger.sources.folders import Folder
 from lossledger.storage import FileSystem
@@ -101,3 +101,9 @@ def test_reports_are_listed_and_read_back_by_the_executors(spark, awkward_report
     read_back = read_reports(spark, f"{tmp_path}/reports")
     assert not [file for file in read_back.inputFiles() if file.endswith(".csv")]
     assert (read_back.dtypes, rows_of(read_back)) == (awkward_report.dtypes, rows_of(awkward_report))
+
+
+def test_the_photo_report_stores_nothing_but_one_file_per_page(spark, archive, tmp_path):
+    report = pictures.photo_report(spark, archive(**SAMPLE), output=str(tmp_path))
+    assert [file.parent.name for file in tmp_path.glob("reports/*/*")] == ["page_id=1"]
+    assert rows_of(read_reports(spark, f"{tmp_path}/reports")) == rows_of(report)
