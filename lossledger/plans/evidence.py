@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow
 from lossledger.operators import dating, dating_audit
 from lossledger.operators.dating import DEFAULT_POST_HOST, Evidence
-from lossledger.operators.entries import resolve_entries
+from lossledger.operators.entries import ENTRY_COLUMNS, resolve_entries
 from lossledger.operators.report import READABLE_HEADERS, readable_records, report_rows
 from lossledger.operators.skew import lookup, shuffle_partitions
 from lossledger.plans.extraction import archived_citations, archived_entries, archived_targets
@@ -28,7 +28,7 @@ def publish_report(
 ) -> DataFrame:
     """Date the entries from the evidence, publish ``reports`` and return their rows."""
     link_dates = dating.date_evidence(evidence, window, post_host)
-    dated = stage(dating.attach_dates(entries, link_dates), "dated-entries")
+    dated = stage(dating.attach_dates(entries.select(*ENTRY_COLUMNS), link_dates), "dated-entries")
     # Writing costs by the file, not by the byte, so Spark must not merge these partitions.
     report = report_rows(dated.repartition(shuffle_partitions(dated), "page_id"))
     out.folder("reports", partial(write_reports, report))

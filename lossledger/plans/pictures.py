@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lossledger.functions.dates import DEFAULT_AS_OF, DateWindow, day_literal
 from lossledger.imaging.stamps import read_stamp
 from lossledger.operators import dating, images, link_rot, picture_copies
+from lossledger.operators.entries import ENTRY_COLUMNS
 from lossledger.operators.images import Recognizer
 from lossledger.plans.evidence import publish_report
 from lossledger.plans.extraction import archived_entries
@@ -90,7 +91,7 @@ def photo_report(
     Publishes ``recognized_texts``, ``recognition_summary`` and ``reports``.
     """
     archive, out, window = Archive(spark, source), Output(spark, output), DateWindow(as_of)
-    entries = stage(archived_entries(archive), "entries")
+    entries = stage(archived_entries(archive).select(*ENTRY_COLUMNS), "entries")
 
     def read_cited(pictures: DataFrame) -> DataFrame:
         cited = pictures.join(dating.distinct_links(entries).toDF("url"), "url", "left_semi")

@@ -110,7 +110,8 @@ def write_reports(report: DataFrame, folder: str) -> None:
     if files.exists(folder):
         raise FileExistsError(f"{folder} already exists")
     fields = report.drop("page_id").columns
-    name = F.format_string("page_id=%s/part-00000.csv", F.coalesce(F.col("page_id").cast("string"), F.lit(_NO_PAGE)))
+    page = F.coalesce(F.col("page_id").cast("string"), F.lit(_NO_PAGE))
+    name = F.concat(F.lit("page_id="), page, F.lit("/part-00000.csv"))
     line = F.concat(F.to_csv(F.struct(*fields), _REPORT_DIALECT), F.lit("\n"))
     header = f"{_REPORT_DIALECT['sep'].join(fields)}\n".encode()
     files.make_folder(folder)

@@ -18,6 +18,7 @@ from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute
 import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -97,14 +98,14 @@ class Folder:
         """
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, rows = self.open(), (row for batch in batches for row in zip(*batch.to_pydict().values()))
-            for name, own in groupby(rows, itemgetter(0)):
+            files, pieces = self.open(), (piece for batch in batches for piece in _joined_lines(*batch.columns))
+            for name, own in groupby(pieces, itemgetter(0)):
                 parent = posixpath.dirname(name)
                 draft = posixpath.join(parent, unique_name(".draft"))
                 files.create_dir(parent)
                 with files.open_output_stream(draft, buffer_size=_OPENING_BYTES) as file:
                     file.write(header)
-                    file.writelines(line for _, line in own)
+                    file.writelines(piece for _, piece in own)
                 files.move(draft, name)
             yield from ()
 
@@ -136,3 +137,11 @@ def read_bytes(files: pyarrow.fs.FileSystem, name: str, count: int | None = None
             return file.read(count)
     except LASTING_ERRORS:
         return None
+
+
+def _joined_lines(names: pa.Array, lines: pa.Array) -> Iterator[tuple[str, bytes]]:
+    """Each run of equal names, with its lines in one piece. Python then works by the file, not by the line."""
+    runs = pyarrow.compute.run_end_encode(names)
+    by_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], lines)
+    pieces = pyarrow.compute.binary_join(by_file, pa.scalar(b"", lines.type))
+    return zip(runs.values.to_pylist(), pieces.to_pylist())

@@ -1,12 +1,14 @@
 import csv
+import io
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
 from lossledger.plans import evidence, pictures
 from lossledger.sources.files import REPORT_SCHEMA, read_reports, write_reports
 from lossledger.sources.folders import Folder
-from lossledger.storage import FileSystem
+from lossledger.storage import FileSystem, Scratch
 from tests.support import PICTURE, SAMPLE, at, bag, item, listing, rows_of
 
 
@@ -94,6 +96,29 @@ def test_a_repeated_write_leaves_one_whole_file(spark, tmp_path):
     assert [(file.name, file.read_text()) for file in tmp_path.glob("a/*")] == [("b.csv", "n\n1\n2\n")]
 
 
+@pytest.mark.parametrize("large_types", ["false", "true"])
+def test_a_file_gets_the_lines_of_a_batch_in_one_write(spark, tmp_path, configure, large_types):
+    class MarkingFile(io.FileIO):
+        def write(self, piece):
+            return super().write(piece + b"|")
+
+    class MarkingFolder(Folder):
+        def open(self):
+            files = super().open()
+            return SimpleNamespace(
+                create_dir=files.create_dir,
+                move=files.move,
+                open_output_stream=lambda name, buffer_size: MarkingFile(tmp_path / name, "w"),
+            )
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    configure({"spark.sql.execution.arrow.useLargeVarTypes": large_types})
+    rows = [(f"out/{name}", str(number)) for number, name in enumerate("aaabbbbbbc")]
+    MarkingFolder.at(spark, str(tmp_path)).write_files(spark.createDataFrame(rows, ["name", "line"]).coalesce(1), b"n")
+    written = {file.name: file.read_text() for file in tmp_path.glob("out/*")}
+    assert written == {"a": "n|012|", "b": "n|3|4567|8|", "c": "n|9|"}
+
+
 @pytest.mark.parametrize("lot_bytes", [1, 1 << 20])
 def test_reports_are_listed_and_read_back_by_the_executors(spark, awkward_report, tmp_path, monkeypatch, lot_bytes):
     monkeypatch.setattr("lossledger.sources.files.REPORT_LOT_BYTES", lot_bytes)
@@ -107,3 +132,16 @@ def test_the_photo_report_stores_nothing_but_one_file_per_page(spark, archive, t
     report = pictures.photo_report(spark, archive(**SAMPLE), output=str(tmp_path))
     assert [file.parent.name for file in tmp_path.glob("reports/*/*")] == ["page_id=1"]
     assert rows_of(read_reports(spark, f"{tmp_path}/reports")) == rows_of(report)
+
+
+@pytest.mark.parametrize("job", [pictures.photo_report, evidence.loss_report])
+def test_a_report_stages_only_the_columns_that_it_shows_or_sorts_by(spark, archive, monkeypatch, job):
+    staged, stage = set(), Scratch.stage
+
+    def noting_columns(scratch, frame, name):
+        staged.update(frame.columns)
+        return stage(scratch, frame, name)
+
+    monkeypatch.setattr(Scratch, "stage", noting_columns)
+    report = job(spark, archive(**SAMPLE))
+    assert staged - set(report.columns) == {"block_pos", "item_pos", "link_pos"}
